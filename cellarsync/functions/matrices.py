@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cellarsync.schemas import VECTOR_WIDTH
 
@@ -39,6 +40,25 @@ def directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(to_matrix(vectors))
 
 
+def usable_directions(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the usable vectors, and their directions.
+
+    It decides as `vectors.is_usable` does, and is far cheaper for vectors that are here anyway.
+    """
+    widths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    positions = np.flatnonzero(widths == VECTOR_WIDTH)
+    matrix = to_matrix(vectors if len(positions) == len(vectors) else vectors.take(positions))
+    usable = np.isfinite(matrix).all(axis=1) & (matrix != 0).any(axis=1)
+    return positions[usable], unit_rows(matrix if usable.all() else matrix[usable])
+
+
+def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each distinct whole number occurs."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Cut an `n_rows` by `n_columns` comparison into runs of rows that are small in memory."""
     step = max(_MIN_SLICE_ROWS, _SCORES_PER_SLICE // max(1, n_columns))

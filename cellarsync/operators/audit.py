@@ -109,7 +109,7 @@ def repair_plan(entries: DataFrame, current: DataFrame) -> DataFrame:
 
 def sync_actions(changes: DataFrame, entries: DataFrame) -> DataFrame:
     """The least that the index needs for each changed wine, with the `stored_vector` to reuse."""
-    stored = narrow_to_keys(entries, changes).selectExpr(
+    stored = entries.selectExpr(
         KEY, "description AS stored_text", f"{_FIELDS} AS stored_fields", "vector AS stored_vector"
     )
     return (

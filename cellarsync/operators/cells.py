@@ -14,8 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarsync.functions.matrices import directions, row_slices, to_matrix, to_vectors, unit_rows
-from cellarsync.functions.vectors import DISTANCE_DECIMALS, is_usable
+from cellarsync.functions.matrices import (
+    positions_by_value,
+    row_slices,
+    to_matrix,
+    to_vectors,
+    unit_rows,
+    usable_directions,
+)
+from cellarsync.functions.vectors import DISTANCE_DECIMALS
 from cellarsync.schemas import VECTOR_WIDTH
 
 logger = logging.getLogger(__name__)
@@ -94,26 +101,23 @@ class _Pass:
         return np.where(has_direction, unit_rows(self.sums), self.centres).astype(np.float32)
 
 
-def train_cells(entries: DataFrame) -> Cells:
-    """Learn settled cells from the usable vectors. `entries` is read several times."""
-    vectors = entries.select("vector").where(is_usable())
-    count, distinct = _count(vectors)
+def train_cells(entries: DataFrame, settle: bool = True) -> Cells:
+    """Learn cells from the usable vectors of `entries`, which are read several times.
+
+    Passes go on until the centres are settled. Without `settle` they are moved only once, which
+    serves searches nearly as well; sizes and distances are then those from before that move.
+    """
+    vectors = entries.select("vector")
+    count, sample = _count_and_sample(vectors)
     if not count:
         return Cells(np.empty((0, VECTOR_WIDTH), np.float32), np.empty(0, np.int64), np.empty(0))
-    wanted = min(math.isqrt(count - 1) + 1, MAX_CELLS)
-    sample = _sample(vectors, distinct, wanted)
-    current = _run_pass(vectors, _first_centres(sample, wanted))
-    current = _add_missed_directions(vectors, current, wanted)
-    for number in range(1, MAX_PASSES):
-        following = _run_pass(vectors, current.means, previous=current.centres)
-        gain = current.distances.sum() - following.distances.sum()
-        logger.info("pass %d moved %d of %d vectors", number, following.moved, count)
-        small_gain = gain <= SETTLED_GAIN * current.distances.sum() + _SAME_DIRECTION * count
-        if small_gain and following.moved <= SETTLED_MOVES * count:
-            break
-        current = following
-    effort = _calibrate_effort(sample, current.centres, distinct)
-    return Cells(current.centres, current.sizes, current.distances / current.sizes, effort)
+    wanted = _cells_for(count)
+    result = _run_pass(vectors, _first_centres(sample, wanted))
+    if settle:
+        result = _settled(vectors, _with_missed_directions(vectors, result, wanted))
+    centres = result.centres if settle else result.means
+    effort = _calibrate_effort(sample, centres, count)
+    return Cells(centres, result.sizes, result.distances / result.sizes, effort)
 
 
 def assign_cells(entries: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -122,39 +126,41 @@ def assign_cells(entries: DataFrame, centres: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("int")
     def cell_of(vectors: pa.Array) -> pa.Array:
-        return _for_present(vectors, lambda rows, _: _nearest(rows, shared.value))
+        usable, rows = usable_directions(vectors)
+        return _scattered(_nearest(rows, shared.value), usable, len(vectors))
 
-    return entries.withColumn("cell_id", cell_of(F.when(is_usable(), F.col("vector"))))
+    return entries.withColumn("cell_id", cell_of.asNondeterministic()("vector"))
 
 
 def with_centre_distance(entries: DataFrame, n_cells: int) -> DataFrame:
     """Add `centre_distance`: how far each entry lies from the mean direction of its cell."""
 
     def tally(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return batch["cell_id"].to_numpy(), _with_counts(directions(batch["vector"]), 0)
+        usable, rows = usable_directions(batch["vector"])
+        return batch["cell_id"].take(usable).to_numpy(), _with_counts(rows, 0)
 
-    members = entries.where("cell_id IS NOT NULL").select("cell_id", "vector")
-    means = unit_rows(_totals_by_cell(members, n_cells, tally)[:, :VECTOR_WIDTH])
-    shared = entries.sparkSession.sparkContext.broadcast(means)
+    totals = _totals_by_cell(entries.select("cell_id", "vector"), n_cells, tally)
+    shared = entries.sparkSession.sparkContext.broadcast(unit_rows(totals[:, :VECTOR_WIDTH]))
 
     @F.arrow_udf("double")
     def distance(vectors: pa.Array, cells: pa.Array) -> pa.Array:
-        def to_own_mean(rows: np.ndarray, present: np.ndarray) -> np.ndarray:
-            return 1 - (rows * shared.value[cells.filter(present).to_numpy()]).sum(axis=1)
-
-        return _for_present(vectors, to_own_mean)
+        usable, rows = usable_directions(vectors)
+        means = shared.value[cells.take(usable).to_numpy()]
+        return _scattered(1 - np.einsum("ij,ij->i", rows, means), usable, len(vectors))
 
-    exact = distance(F.when(F.col("cell_id").isNotNull(), F.col("vector")), "cell_id")
+    exact = distance("vector", "cell_id")
     return entries.withColumn("centre_distance", F.round(exact, DISTANCE_DECIMALS))
 
 
-def _for_present(vectors: pa.Array, compute: Callable[..., np.ndarray]) -> pa.Array:
-    """Apply `compute` to the directions of the vectors that are not null; the rest give null."""
-    present = vectors.is_valid().to_numpy(zero_copy_only=False)
-    values = compute(directions(vectors.drop_null()), present)
-    result = np.zeros(len(vectors), values.dtype)
-    result[present] = values
-    return pa.array(result, mask=~present)
+def _cells_for(n_vectors: int) -> int:
+    return min(math.isqrt(max(0, n_vectors - 1)) + 1, MAX_CELLS)
+
+
+def _scattered(values: np.ndarray, positions: np.ndarray, length: int) -> pa.Array:
+    """An array that has `values` at `positions` and null elsewhere."""
+    result = np.ma.masked_all(length, values.dtype)
+    result[positions] = values
+    return pa.array(result)
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -183,7 +189,7 @@ def _run_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | No
 
     def tally(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         now, before = shared.value
-        rows = directions(batch["vector"])
+        _, rows = usable_directions(batch["vector"])
         cells = _nearest(rows, now)
         return cells, _with_counts(rows, 0 if before is None else cells != _nearest(rows, before))
 
@@ -194,6 +200,21 @@ def _run_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | No
     return _Pass(centres[used], sums[used], sizes[used], int(moved.sum()))
 
 
+def _settled(vectors: DataFrame, current: _Pass) -> _Pass:
+    """Move the centres until a pass shows that those before it needed no more moving."""
+    count = current.sizes.sum()
+    for number in range(2, MAX_PASSES + 1):
+        following = _run_pass(vectors, current.means, previous=current.centres)
+        logger.info("pass %d moved %d of %d vectors", number, following.moved, count)
+        before, after = current.distances.sum(), following.distances.sum()
+        small_gain = before - after <= SETTLED_GAIN * before + _SAME_DIRECTION * count
+        if small_gain and following.moved <= SETTLED_MOVES * count:
+            return current
+        current = following
+    logger.warning("the cells have not settled after %d passes", MAX_PASSES)
+    return current
+
+
 def _with_counts(rows: np.ndarray, moved: np.ndarray | int) -> np.ndarray:
     return np.column_stack([rows, np.ones(len(rows)), np.broadcast_to(moved, len(rows))])
 
@@ -227,23 +248,36 @@ def _totals_by_cell(rows: DataFrame, n_cells: int, tally: Callable) -> np.ndarra
 
 
 def _add_by_cell(totals: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
-    order = np.argsort(cells, kind="stable")
-    present, starts = np.unique(cells[order], return_index=True)
-    for cell, members in zip(present, np.split(order, starts[1:])):
+    for cell, members in positions_by_value(cells).items():
         totals[cell] += values[members].sum(axis=0)
 
 
-def _count(vectors: DataFrame) -> tuple[int, int]:
-    """The number of vectors, and about how many of them are distinct."""
-    return tuple(vectors.agg(F.count("*"), F.approx_count_distinct(F.xxhash64("vector"))).first())
+def _count_and_sample(vectors: DataFrame) -> tuple[int, np.ndarray]:
+    """Count the usable vectors and, in the same scan, draw the distinct directions of a sample."""
+
+    def draw(expected: int) -> tuple[int, np.ndarray]:
+        share = min(SAMPLE_PER_CELL * _cells_for(expected), MAX_SAMPLE) / max(1, expected)
+        marked = vectors.withColumn("drawn", F.rand(seed=0) < share)
+        found = marked.mapInArrow(_drawn_rows, "usable bigint, drawn array<float>").toArrow()
+        drawn = found["drawn"].combine_chunks().flatten().to_numpy().reshape(-1, VECTOR_WIDTH)
+        return int(found["usable"].to_numpy().sum()), drawn
+
+    rows = vectors.count()
+    count, sample = draw(rows)
+    if 0 < count < rows / 2:
+        count, sample = draw(count)
+    distinct = {row.tobytes(): position for position, row in enumerate(sample)}
+    return count, unit_rows(sample[[distinct[row] for row in sorted(distinct)]])
 
 
-def _sample(vectors: DataFrame, distinct: int, n_cells: int) -> np.ndarray:
-    """Distinct vectors drawn by their hash, so that copies of one vector cannot crowd out the rest."""
-    size = min(SAMPLE_PER_CELL * n_cells, MAX_SAMPLE)
-    drawn = vectors.withColumn("hash", F.xxhash64("vector"))
-    drawn = drawn.where(F.abs(F.col("hash") / 2.0**63) <= size / distinct)
-    return directions(drawn.dropDuplicates(["hash"]).toArrow().sort_by("hash")["vector"])
+def _drawn_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    count, drawn = 0, [np.empty((0, VECTOR_WIDTH))]
+    for batch in batches:
+        usable, rows = usable_directions(batch["vector"])
+        count += len(usable)
+        drawn.append(rows[batch["drawn"].to_numpy(zero_copy_only=False)[usable]])
+    numbers = np.vstack(drawn, dtype=np.float32).reshape(1, -1)
+    yield pa.record_batch({"usable": [count], "drawn": to_vectors(numbers)})
 
 
 def _first_centres(sample: np.ndarray, wanted: int, refinements: int = 6) -> np.ndarray:
@@ -267,16 +301,16 @@ def _first_centres(sample: np.ndarray, wanted: int, refinements: int = 6) -> np.
     return centres
 
 
-def _add_missed_directions(vectors: DataFrame, current: _Pass, wanted: int) -> _Pass:
-    """Find more centres when the sample was mostly one direction at different lengths."""
+def _with_missed_directions(vectors: DataFrame, current: _Pass, wanted: int) -> _Pass:
+    """Find more centres when copies of a few directions filled nearly all of the sample."""
     while 2 * len(current.centres) < wanted:
         placed = assign_cells(vectors, current.centres)
         measured = with_centre_distance(placed, len(current.centres))
         missed = measured.where("centre_distance > 0").select("vector")
-        count, distinct = _count(missed)
+        count, sample = _count_and_sample(missed)
         if not count:
             break
-        extra = _first_centres(_sample(missed, distinct, wanted), wanted - len(current.centres))
+        extra = _first_centres(sample, wanted - len(current.centres))
         wider = _run_pass(vectors, np.vstack([current.centres, extra]))
         if len(wider.centres) <= len(current.centres):
             break
@@ -285,19 +319,20 @@ def _add_missed_directions(vectors: DataFrame, current: _Pass, wanted: int) -> _
 
 
 def _calibrate_effort(
-    sample: np.ndarray, centres: np.ndarray, distinct: int, trials: int = 256, k: int = 10
+    sample: np.ndarray, centres: np.ndarray, count: int, trials: int = 256, k: int = 10
 ) -> int:
     """Twice the number of cells that hold 95% of the near neighbours of some sample vectors.
 
     Well-clustered vectors need few cells; vectors without structure end up being searched in full.
     """
     # The nearest neighbour within a tenth of the data is about the tenth nearest in all of it.
-    neighbours = min(math.ceil(k * len(sample) / distinct), len(sample) - 1)
+    neighbours = min(math.ceil(k * len(sample) / count), len(sample) - 1)
     if neighbours < 1:
         return MIN_EFFORT
-    queries = sample[:trials]
+    picks = np.random.default_rng(0).permutation(len(sample))[:trials]
+    queries = sample[picks]
     similarities = queries @ sample.T
-    np.fill_diagonal(similarities, -np.inf)
+    similarities[np.arange(len(picks)), picks] = -np.inf
     nearest = np.argpartition(-similarities, neighbours - 1, axis=1)[:, :neighbours]
     homes = _nearest(sample[nearest.ravel()], centres).reshape(nearest.shape)
     cell_ranks = np.argsort(np.argsort(-(queries @ centres.T), axis=1), axis=1) + 1

@@ -18,7 +18,7 @@ CSV_FIELDS = ("raw_id", *HEADER.split(",")[1:])
 CSV_SCHEMA = ", ".join(f"{name} string" for name in CSV_FIELDS)
 
 # Quotes are escaped by doubling them, and by nothing else.
-_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _VALUE_KINDS = ("null", "whole", "decimal", "text")
 
@@ -122,7 +122,7 @@ def _holds_data() -> Column:
 
 def _split(records: DataFrame) -> DataFrame:
     # Unpacking through a generator keeps later filters from parsing the record again per field.
-    fields = F.from_csv("csv_text", CSV_SCHEMA, _CSV_OPTIONS)
+    fields = F.from_csv("csv_text", CSV_SCHEMA, CSV_OPTIONS)
     return records.select("*", F.inline_outer(F.array(fields)))
 
 

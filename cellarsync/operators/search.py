@@ -11,21 +11,22 @@ A result has the query's identifying columns, `hit_rank`, every column of the en
 hits are ranked by that rounded value and then by `tie_break`. Unusable vectors take no part.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellarsync.functions.matrices import directions, row_slices
+from cellarsync.functions.matrices import directions, positions_by_value, row_slices, usable_directions
 from cellarsync.functions.vectors import DISTANCE_DECIMALS, fingerprint, is_usable
 from cellarsync.operators.keyed import salted_join
 from cellarsync.schemas import FIELDS, KEY
-from cellarsync.session import cut_lineage
+from cellarsync.session import cut_lineage, small_table
 
 # Up to this many queries (15 MiB of vectors) are broadcast; more are joined with the entries.
 MAX_BROADCAST_QUERIES = 10_000
@@ -33,6 +34,9 @@ MAX_BROADCAST_QUERIES = 10_000
 # A task of a joined search holds about this many entries and this many queries at most.
 TILE_ROWS = 16_384
 
+# A cell normally holds the square root of all entries; at this many times that it counts as crowded.
+_CROWDED_FACTOR = 8
+
 _STEPS_PER_UNIT = 10**DISTANCE_DECIMALS
 _TILE = ("cell_id", "_entry_block", "_query_block")
 
@@ -59,25 +63,24 @@ def nearest(
     if len(batch) > max_broadcast:
         return nearest_in_bulk(entries, cut_lineage(queries), k, tie_break)
     ranking = _Ranking.of(entries, queries, k, tie_break)
-    shared = entries.sparkSession.sparkContext.broadcast((batch, routes := _routes(batch)))
+    routes = _routes(batch)
+    shared = entries.sparkSession.sparkContext.broadcast((batch, routes))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, askers_by_cell = shared.value
-        for found in batches:
-            if askers_by_cell is None:
-                yield from ranking.best(pa.table(found), asked).to_batches()
-                continue
-            for cell in found["cell_id"].unique():
-                members = pa.table(found.filter(pc.equal(found["cell_id"], cell)))
-                askers = asked.take(askers_by_cell[cell.as_py()])
-                yield from ranking.best(members, askers).to_batches()
+        asked, askers = shared.value
+        for found in map(pa.table, batches):
+            if askers is None:
+                hits = [ranking.best(found, asked)]
+            else:
+                cells = positions_by_value(found["cell_id"].to_numpy()).items()
+                hits = [ranking.best(found.take(at), asked.take(askers[cell])) for cell, at in cells]
+            yield from pa.concat_tables(hits).combine_chunks().to_batches()
 
     if routes is not None:
-        entries = entries.where(f"cell_id IN ({', '.join(map(str, routes)) or 'NULL'})")
+        entries = entries.where(_in_cells(routes))
     if "filters" in batch.column_names:
         entries = entries.where(_loosest_filter(batch["filters"]))
-    hits = entries.where(is_usable()).mapInArrow(scan, ranking.schema(entries, queries))
-    return ranking.top(hits)
+    return ranking.top(entries.mapInArrow(scan, ranking.schema(entries, queries)))
 
 
 def nearest_in_bulk(
@@ -89,29 +92,30 @@ def nearest_in_bulk(
 ) -> DataFrame:
     """The `k` nearest entries of each query, when neither side fits in one place.
 
-    Equal queries are answered once, and of equal entries only the first `k` are compared, since no
-    other can be a hit. Both sides then meet by cell, in tiles of bounded size, so that neither a
-    crowded cell nor a popular one lands in a single task. Both inputs are read more than once and
-    should be stored or checkpointed.
+    Equal queries are answered once. Where copies crowd a cell, only the first `k` of equal entries
+    are compared, since no other can be a hit. Both sides then meet by cell, in tiles of bounded
+    size, so that neither a large cell nor a popular one lands in a single task. Both inputs are read
+    more than once and should be stored or checkpointed.
     """
     ranking = _Ranking.of(entries, queries, k, tie_break)
     if "cells" not in queries.columns:
         entries = entries.withColumn("cell_id", F.lit(0))
-        queries = queries.withColumn("cells", F.array(F.lit(0)))
+        queries = queries.where(is_usable()).withColumn("cells", F.array(F.lit(0)))
     filters = ["filters"] if "filters" in queries.columns else []
-    asked = queries.where(is_usable()).withColumn(
-        "_question", fingerprint("vector", "cells", *map(F.to_json, filters))
-    )
+    asked = queries.withColumn("_question", fingerprint("vector", "cells", *map(F.to_json, filters)))
     questions = asked.dropDuplicates(["_question"]).select(
         "_question", "vector", *filters, F.explode("cells").alias("cell_id")
     )
-    candidates = _without_surplus_copies(entries.where(is_usable()), ranking, bool(filters))
     per_question = replace(ranking, query_columns=("_question",))
 
     def search_tile(found: pa.Table, askers: pa.Table) -> pa.Table:
         return per_question.best(found, askers)
 
-    entry_tiles, query_tiles = _tiles(candidates, questions, tie_break, tile_rows)
+    demand = _rows_by_cell(questions)
+    candidates, supply = _thinned(entries.where(_in_cells(demand)), ranking, bool(filters))
+    layout = _tile_layout(entries.sparkSession, supply, demand, tile_rows)
+    entry_tiles = _tiled(candidates, layout, tie_break, "entry", "query")
+    query_tiles = _tiled(questions, layout, ["_question"], "query", "entry")
     hits = (
         entry_tiles.groupBy(*_TILE)
         .cogroup(query_tiles.groupBy(*_TILE))
@@ -159,7 +163,8 @@ class _Ranking:
     def best(self, entries: pa.Table, queries: pa.Table) -> pa.Table:
         """Each query's `k` best among these entries."""
         entries = entries.sort_by([(name, "ascending") for name in self.tie_break])
-        found, asked = directions(entries["vector"]), directions(queries["vector"])
+        usable, found = usable_directions(entries["vector"])
+        entries, asked = entries.drop_columns("vector").take(usable), directions(queries["vector"])
         count, k = len(found), min(self.k, len(found))
         best = np.empty((len(asked), k))
         for part in row_slices(len(asked) if k else 0, count):
@@ -194,10 +199,14 @@ def _routes(queries: pa.Table) -> dict[int, np.ndarray] | None:
     if "cells" not in queries.column_names:
         return None
     lists = queries["cells"].combine_chunks()
-    cells, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    order = np.argsort(cells, kind="stable")
-    present, starts = np.unique(cells[order], return_index=True)
-    return dict(zip(present.tolist(), np.split(rows[order], starts[1:])))
+    rows = pc.list_parent_indices(lists).to_numpy()
+    return {cell: rows[at] for cell, at in positions_by_value(lists.flatten().to_numpy()).items()}
+
+
+def _in_cells(cells: Iterable[int]) -> Column:
+    """A predicate on `cell_id` that prunes the folders of an index stored by cell."""
+    numbers = ", ".join(map(str, cells))
+    return F.expr(f"cell_id IN ({numbers})" if numbers else "false")
 
 
 def _passes(entries: pa.Table, filters: pa.ChunkedArray) -> np.ndarray:
@@ -238,36 +247,48 @@ def _loosest_filter(filters: pa.ChunkedArray) -> Column:
     return predicate
 
 
-def _without_surplus_copies(entries: DataFrame, ranking: _Ranking, filtered: bool) -> DataFrame:
+def _rows_by_cell(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("cell_id").count().collect())
+
+
+def _thinned(
+    entries: DataFrame, ranking: _Ranking, filtered: bool
+) -> tuple[DataFrame, dict[int, int]]:
+    """The entries without the copies that crowd a cell and cannot be hits, and the rows per cell."""
+    sizes = _rows_by_cell(entries)
+    limit = _CROWDED_FACTOR * math.sqrt(sum(sizes.values()))
+    crowded = [cell for cell, size in sizes.items() if size > limit]
+    if not crowded:
+        return entries, sizes
     fields = [F.to_json(F.struct(*FIELDS))] if filtered else []
     copies = Window.partitionBy("_same").orderBy(*ranking.tie_break)
-    return (
-        entries.withColumn("_same", fingerprint("vector", "cell_id", *fields))
+    first_copies = cut_lineage(
+        entries.where(_in_cells(crowded))
+        .withColumn("_same", fingerprint("vector", "cell_id", *fields))
         .withColumn("_copy", F.row_number().over(copies))
         .where(F.col("_copy") <= ranking.k)
         .drop("_same", "_copy")
     )
+    others = entries.where(~_in_cells(crowded))
+    return others.union(first_copies), sizes | _rows_by_cell(first_copies)
 
 
-def _tiles(
-    entries: DataFrame, questions: DataFrame, entry_key: Sequence[str], tile_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Cut both sides of each cell into blocks and give every row the tiles that its block is in."""
-
-    def blocks(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("cell_id").agg(F.ceil(F.count("*") / tile_rows).alias(f"_{side}_blocks"))
-
-    def tiled(rows: DataFrame, key: Sequence[str], side: str, other_side: str) -> DataFrame:
-        # Aliases give the columns new identities, which a cogroup needs when both sides share a source.
-        return rows.join(layout, "cell_id").select(
-            *(F.col(name).alias(name) for name in rows.columns),
-            F.pmod(F.xxhash64(*key), F.col(f"_{side}_blocks")).alias(f"_{side}_block"),
-            F.expr(f"explode(sequence(0, _{other_side}_blocks - 1))").alias(f"_{other_side}_block"),
-        )
-
-    # One short row per cell, and the number of cells is capped.
-    layout = F.broadcast(blocks(entries, "entry").join(blocks(questions, "query"), "cell_id"))
-    return (
-        tiled(entries, entry_key, "entry", "query"),
-        tiled(questions, ["_question"], "query", "entry"),
+def _tile_layout(
+    spark: SparkSession, supply: dict[int, int], demand: dict[int, int], tile_rows: int
+) -> DataFrame:
+    """Into how many blocks each side of a cell is cut. The cap on cells bounds this broadcast."""
+    blocks = [
+        (cell, math.ceil(size / tile_rows), math.ceil(demand[cell] / tile_rows))
+        for cell, size in supply.items()
+    ]
+    return F.broadcast(small_table(spark, blocks, "cell_id int, _entry_blocks int, _query_blocks int"))
+
+
+def _tiled(rows: DataFrame, layout: DataFrame, key: Sequence[str], side: str, other: str) -> DataFrame:
+    """Put each row into one block of its own side, and copy it to every block of the other."""
+    # Aliases give the columns new identities, which a cogroup needs when both sides share a source.
+    return rows.join(layout, "cell_id").select(
+        *(F.col(name).alias(name) for name in rows.columns),
+        F.pmod(F.hash(*key), F.col(f"_{side}_blocks")).alias(f"_{side}_block"),
+        F.expr(f"explode(sequence(0, _{other}_blocks - 1))").alias(f"_{other}_block"),
     )

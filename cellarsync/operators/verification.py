@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.errors import VerificationFailed
-from cellarsync.functions.vectors import cosine_distance, fingerprint, is_usable
+from cellarsync.functions.vectors import cosine_distance, is_usable
 from cellarsync.operators.keyed import narrow_to_keys
 from cellarsync.operators.search import nearest, nearest_in_bulk
-from cellarsync.schemas import KEY, WINE_COLUMNS
+from cellarsync.schemas import ENTRY_COLUMNS, KEY, WINE_COLUMNS
 from cellarsync.session import cut_lineage
 
 _VALUES = f"struct({', '.join(WINE_COLUMNS)})"
@@ -44,9 +44,7 @@ def check_changes(fresh: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _compared(fresh: DataFrame, entries: DataFrame) -> DataFrame:
-    stored = narrow_to_keys(entries, fresh).selectExpr(
-        KEY, f"{_VALUES} AS stored_values", "vector AS stored_vector"
-    )
+    stored = entries.selectExpr(KEY, f"{_VALUES} AS stored_values", "vector AS stored_vector")
     pairs = fresh.join(stored, KEY, "left").select(
         KEY,
         F.isnull("vector").alias("removed"),
@@ -63,7 +61,7 @@ def _compared(fresh: DataFrame, entries: DataFrame) -> DataFrame:
 
 def compare_indexes(entries: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Whether each wine of either index is in both, once, with the same fields, text and vector."""
-    content = fingerprint("vector", F.to_json(F.expr(_VALUES))).alias("content")
+    content = F.xxhash64(*ENTRY_COLUMNS).alias("content")
     both = entries.select(KEY, content, F.lit(1).alias("side")).union(
         rebuilt.select(KEY, content, F.lit(-1))
     )

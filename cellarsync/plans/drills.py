@@ -94,7 +94,8 @@ def retry_after_lost_write(sync: IndexSync) -> DataFrame:
         batch = sync.pull(start)
         if write_arrives:
             sync.apply(batch)
-        checks = cut_lineage(verification.own_distances(batch.rows, sync.index().entries))
+        written = sync.index().entries_for(batch.rows)
+        checks = cut_lineage(verification.own_distances(batch.rows, written))
         try:
             sync.advance(batch, checks)
         except VerificationFailed as failure:

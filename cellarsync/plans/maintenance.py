@@ -50,8 +50,9 @@ def reembed(index: VectorIndex, encoder: Encoder) -> VectorIndex:
     """
     expected = index.entries.count()
 
-    def check(written: DataFrame) -> None:
-        rows, whole = written.agg(F.count("*"), F.count_if(F.size("vector") == VECTOR_WIDTH)).first()
+    def check(written: VectorIndex) -> None:
+        is_whole = F.size("vector") == VECTOR_WIDTH
+        rows, whole = written.entries.agg(F.count("*"), F.count_if(is_whole)).first()
         if not rows == whole == expected:
             raise VerificationFailed(f"{expected} entries became {rows}, {whole} of them full width")
 

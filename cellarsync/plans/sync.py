@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarsync.errors import MissingBookmark, VerificationFailed
+from cellarsync.errors import MissingBookmark
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
 from cellarsync.operators import audit, verification
 from cellarsync.operators.embedding import described, embedding, index_rows
@@ -30,6 +30,9 @@ class ChangeSource(Protocol):
 
     def latest_commit(self) -> str: ...
 
+    def settled_commit(self) -> str:
+        """The newest stamp before which no commit can still complete."""
+
     def bookmark(self) -> str: ...
 
     def save_bookmark(self, bookmark: str) -> None: ...
@@ -49,12 +52,17 @@ class BuildReport:
 
 @dataclass(frozen=True)
 class Batch:
-    """The wines that changed after `bookmark`, as index rows that were embedded once and kept."""
+    """The wines that changed after `bookmark`, as index rows that were embedded once and kept.
+
+    `index` is the version that was current before the pull. Patching that one makes a batch fail
+    which another sync has overtaken, rather than put older rows over newer ones.
+    """
 
     bookmark: str
     next_bookmark: str
     size: int
     rows: DataFrame
+    index: VectorIndex
 
 
 @dataclass(frozen=True)
@@ -83,17 +91,15 @@ class IndexSync:
         cells; without them every search is exact and reads all vectors.
         """
         through = through or self.table.latest_commit()
-        entries = cut_lineage(self.rebuilt_entries(through))
-        embedded = entries.count()
-
-        def check(written: DataFrame) -> None:
-            if (found := written.count()) != embedded:
-                raise VerificationFailed(f"embedded {embedded} rows, but the index has {found}")
-
-        create = VectorIndex.create_approximate if approximate else VectorIndex.create
-        create(self.index_path, entries, encoder=self.encoder, check=check)
+        entries = self.rebuilt_entries(through)
+        if approximate:
+            entries = cut_lineage(entries)
+            index = VectorIndex.create_approximate(self.index_path, entries, self.encoder)
+        else:
+            index = VectorIndex.create(self.index_path, entries, encoder=self.encoder)
+        written = index.entries.count()
         self.table.save_bookmark(through)
-        report = BuildReport(embedded, embedded, through)
+        report = BuildReport(entries.count() if approximate else written, written, through)
         logger.info("built %s: %s", self.index_path, report)
         return report
 
@@ -112,21 +118,24 @@ class IndexSync:
         With `reuse_vectors`, a wine whose text the index already holds keeps its vector, and each
         row gets a `sync_action`. That trades a lookup in the index for calls of a costly model.
         """
+        index = self.index()
         changes = self.table.changes_since(bookmark, through).select(*TABLE_TYPES, "changed_at")
-        embed = self._reusing_vectors if reuse_vectors else self._embedding_all
-        rows = cut_lineage(embed(changes))
+        if reuse_vectors:
+            rows = cut_lineage(self._reusing_vectors(cut_lineage(changes), index))
+        else:
+            rows = cut_lineage(index_rows(changes, self.encoder))
         size, newest = rows.agg(F.count("*"), F.max("changed_at")).first()
-        return Batch(bookmark, newest or bookmark, size, rows)
+        return Batch(bookmark, newest or bookmark, size, rows, index)
 
     def apply(self, batch: Batch) -> VectorIndex:
         rows = batch.rows
         if "sync_action" in rows.columns:
             rows = rows.where("sync_action != 'skip'")
-        return self.index().replace(rows)
+        return batch.index.replace(rows)
 
     def verify(self, batch: Batch) -> DataFrame:
         """Check the batch against the index that a reader would now open."""
-        return verification.check_changes(batch.rows, self.index().entries)
+        return verification.check_changes(batch.rows, self.index().entries_for(batch.rows))
 
     def advance(self, batch: Batch, checks: DataFrame) -> None:
         """Save the batch's bookmark, or raise and leave the old one if a check is not healthy."""
@@ -134,11 +143,8 @@ class IndexSync:
         if batch.size:
             self.table.save_bookmark(batch.next_bookmark)
 
-    def _embedding_all(self, changes: DataFrame) -> DataFrame:
-        return index_rows(changes, self.encoder)
-
-    def _reusing_vectors(self, changes: DataFrame) -> DataFrame:
-        actions = audit.sync_actions(cut_lineage(changes), self.index().entries)
+    def _reusing_vectors(self, changes: DataFrame, index: VectorIndex) -> DataFrame:
+        actions = audit.sync_actions(changes, index.entries_for(changes))
         new_text = F.expr("if(sync_action IN ('insert', 'reembed'), description, NULL)")
         kept = F.expr("if(sync_action IN ('update_fields', 'skip'), stored_vector, NULL)")
         vector = F.coalesce(embedding(new_text, self.encoder), kept)

@@ -4,12 +4,15 @@ from cellarsync.operators.reviews import HEADER
 
 WINE = "wine_id, country, variety, points, price, description"
 
-FILLED_WINE = """
+# DuckDB refuses to narrow a number beyond the range of floats, where the nearest one is infinite.
+_NARROWED = "if({0} IS NULL OR isnan({0}), 0, coalesce(TRY_CAST({0} AS FLOAT), {0} * 'inf'))::FLOAT"
+
+FILLED_WINE = f"""
     wine_id,
     coalesce(country, 'unknown') AS country,
     coalesce(variety, 'unknown') AS variety,
-    if(points IS NULL OR isnan(points), 0, points)::FLOAT AS points,
-    if(price IS NULL OR isnan(price), 0, price)::FLOAT AS price,
+    {_NARROWED.format("points")} AS points,
+    {_NARROWED.format("price")} AS price,
     description
 """
 

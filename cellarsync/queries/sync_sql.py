@@ -98,10 +98,11 @@ SYNC_EQUALS_REBUILD = f"""
 
 SEARCH_BEFORE_AFTER_SYNC = f"""
     WITH {TEXT_SIDES},
-    old_entries AS (SELECT * FROM marked_wines JOIN searchable ON text = description)
+    old_entries AS (SELECT * FROM marked_wines JOIN searchable ON text = description),
+    earlier AS {top_ten("wine_id", entries="old_entries")},
+    later AS {top_ten("wine_id")}
     SELECT probe_id, wine_id, earlier.hit_rank AS rank_before, later.hit_rank AS rank_after
-    FROM {top_ten("wine_id", entries="old_entries")} earlier
-    FULL JOIN {top_ten("wine_id")} later USING (probe_id, wine_id)
+    FROM earlier FULL JOIN later USING (probe_id, wine_id)
 """
 
 EDIT_AND_SYNC = f"""

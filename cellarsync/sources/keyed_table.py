@@ -2,14 +2,14 @@
 
 import itertools
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarsync.errors import CommitConflict, NotFound, SchemaMismatch, VerificationFailed
-from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, newer_than
+from cellarsync.operators.keyed import latest_per_key, newer_than
 from cellarsync.schemas import INPUT_SCHEMAS, KEY, NO_COMMIT, TABLE_TYPES, WINE_COLUMNS
 from cellarsync.session import small_table
 from cellarsync.sources.versioned import Version
@@ -94,6 +94,10 @@ class KeyedTable:
     def latest_commit(self) -> str:
         return self._head().stamp
 
+    def settled_commit(self) -> str:
+        """The latest commit: no writer can still complete one before it."""
+        return self.latest_commit()
+
     def timeline(self) -> DataFrame:
         """One row per commit, newest first, with the bookmark on the commits that saved one."""
         commits = (
@@ -109,11 +113,11 @@ class KeyedTable:
 
     def snapshot(self, through: str | None = None) -> DataFrame:
         """The table now, or as it stood after the commit `through`."""
-        return next(self._history(through)).rows.drop(FOLDER_COLUMN)
+        return self._as_of(through).rows.drop(FOLDER_COLUMN)
 
     def snapshot_for(self, wanted: DataFrame, through: str | None = None) -> DataFrame:
-        """A part of the snapshot that has at least the wines in `wanted`; cheap if those are few."""
-        return narrow_to_keys(self.snapshot(through), wanted)
+        """The snapshot of the wines in `wanted`, read from only the files that hold them."""
+        return self._as_of(through).rows_for(wanted).drop(FOLDER_COLUMN)
 
     def lookup(self, wine_id: int) -> DataFrame:
         return self.snapshot().where(F.col(KEY) == wine_id)
@@ -129,7 +133,7 @@ class KeyedTable:
 
         Each upsert keeps its winning rows in a folder of their own, so only those are read.
         """
-        newest = next(self._history(through))
+        newest = self._as_of(through)
         later = itertools.takewhile(lambda version: version.stamp > bookmark, newest.history())
         with_rows = [version for version in later if version.is_overwrite or version.own_patch]
         if any(version.is_overwrite for version in with_rows):
@@ -141,15 +145,13 @@ class KeyedTable:
     def _head(self) -> Version:
         return Version.latest(self.spark, self.path)
 
-    def _history(self, through: str | None) -> Iterator[Version]:
-        """The versions up to the stamp `through`, newest first, ending in the empty table."""
+    def _as_of(self, through: str | None) -> Version:
+        """The last version up to the stamp `through`. Before its first commit a table is empty."""
         head = self._head()
         if not head.types:
             raise NotFound(f"there is no table at {self.path}")
-        for version in head.history():
-            if through is None or version.stamp <= through:
-                yield version
-        yield Version(self.spark, head.root, types=head.types)
+        reached = (past for past in head.history() if through is None or past.stamp <= through)
+        return next(reached, Version(self.spark, head.root, types=head.types))
 
     def _commit(self, change: Callable[[Version], Version | None]) -> str | None:
         for attempt in range(1, MAX_COMMIT_ATTEMPTS + 1):

@@ -18,8 +18,8 @@ from cellarsync.schemas import KEY
 from cellarsync.session import cut_lineage
 from cellarsync.sources.versioned import Version
 
-# Given the entries as read back from the new files; raises to keep them from being published.
-Check = Callable[[DataFrame], None]
+# Given the changed index, which reads the new files; raises to keep it from being published.
+Check = Callable[["VectorIndex"], None]
 
 
 def save_cells(spark: SparkSession, cells: Cells, path: str) -> DataFrame:
@@ -80,7 +80,7 @@ class VectorIndex:
         cls, path: str, entries: DataFrame, encoder: Encoder | None = None, check: Check | None = None
     ) -> "VectorIndex":
         """Learn cells from `entries`, which are read several times, and write them by cell."""
-        return cls.create(path, entries, train_cells(entries), encoder, check)
+        return cls.create(path, entries, train_cells(entries, settle=False), encoder, check)
 
     @property
     def rows(self) -> DataFrame:
@@ -91,6 +91,10 @@ class VectorIndex:
     def entries(self) -> DataFrame:
         return self.rows.where("NOT removed").drop("removed")
 
+    def entries_for(self, wines: DataFrame) -> DataFrame:
+        """The entries of these wines. For wines that were just changed, only patches are read."""
+        return self.version.rows_for(wines).where("NOT removed").drop("removed")
+
     @property
     def is_approximate(self) -> bool:
         return bool(self.version.notes["cells"])
@@ -168,7 +172,7 @@ class VectorIndex:
     @classmethod
     def _publish(cls, draft: Version, check: Check | None) -> "VectorIndex":
         if check:
-            check(cls(draft).entries)
+            check(cls(draft))
         return cls(draft.publish())
 
 

@@ -28,9 +28,6 @@ from cellarsync.schemas import KEY, NO_COMMIT
 from cellarsync.session import small_table
 from cellarsync.sources.files import Folder
 
-# Patches are folded into the data files once their keys are too many to broadcast.
-MAX_PATCH_ROWS = MAX_BROADCAST_KEYS
-
 # More patches than this are merged into one, so that reads do not slow down with every commit.
 MAX_PATCHES = 32
 
@@ -110,6 +107,14 @@ class Version:
         kept = rows.join(self._patched_keys(), self.key, "left_anti").select(*self.types)
         return kept.union(self.read_patches(self.patches).select(*self.types))
 
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows with a key in `wanted`. Only the data files that hold one are read in full."""
+        keys = wanted.select(self.key).distinct()
+        shared = F.broadcast if wanted.count() <= MAX_BROADCAST_KEYS else lambda rows: rows
+        unpatched = keys.join(self._patched_keys(), self.key, "left_anti")
+        narrowed = replace(self, data=sorted(self._files_holding(shared(unpatched))))
+        return narrowed.rows.join(shared(keys), self.key, "left_semi").select(*self.types)
+
     def read_patches(self, patches: Sequence[str]) -> DataFrame:
         """The newest row per key in these patches, with its commit's stamp as `changed_at`."""
         rows = self._scan_patches(patches)
@@ -140,18 +145,26 @@ class Version:
     def appended(self, rows: DataFrame) -> "Version":
         """Also `rows`, as new data files. Their keys must not be in a patch."""
         path = f"data/write={self._new_name()}"
-        self._write(rows.select(*self.types), path, self.folder_column)
+        rows = rows.select(*self.types)
+        if self.folder_column:
+            # Gathers each folder's rows into few files, and splits a hot folder over many tasks.
+            rows = rows.hint("rebalance", self.folder_column)
+        self._write(rows, path, self.folder_column)
         return replace(self, data=(*self.data, path))
 
     def patched(self, rows: DataFrame) -> "Version":
-        """With `rows`, one per key, in place of whatever their keys held. Only `rows` are written."""
+        """With `rows`, one per key, in place of whatever their keys held.
+
+        Only `rows` are written, until the keys of all patches are too many to broadcast when the
+        table is read. Then the patches are folded into the data files.
+        """
         path, count = self._write_patch(rows.withColumn("changed_at", F.lit(self.stamp)))
         if not count:
             return self
         draft = replace(
             self, patches=(*self.patches, path), patch_rows=self.patch_rows + count, own_patch=path
         )
-        if draft.patch_rows > MAX_PATCH_ROWS:
+        if draft.patch_rows > MAX_BROADCAST_KEYS:
             return draft.folded()
         if len(draft.patches) > MAX_PATCHES:
             merged, count = self._write_patch(draft.read_patches(draft.patches))
@@ -162,15 +175,17 @@ class Version:
         """The same rows without patches. Only data files that hold a patched key are rewritten."""
         if not self.patches:
             return self
-        data = self._scan_data()
-        holders = data.select(self.key, "_metadata.file_path").join(
-            self._patched_keys(), self.key, "left_semi"
-        )
-        touched = {_relative(row[0]) for row in holders.select("file_path").distinct().collect()}
-        untouched = sorted(set(map(_relative, data.inputFiles())) - touched)
+        touched = self._files_holding(self._patched_keys())
+        untouched = sorted(set(map(_relative, self._scan_data().inputFiles())) - touched)
         merged = replace(self, data=sorted(touched)).rows
         return replace(self, data=untouched, patches=(), patch_rows=0).appended(merged)
 
+    def _files_holding(self, keys: DataFrame) -> set[str]:
+        """The data files with one of these keys, found from the key column alone."""
+        located = self._scan_data().select(self.key, "_metadata.file_path")
+        files = located.join(keys, self.key, "left_semi").select("file_path").distinct()
+        return {_relative(row.file_path) for row in files.collect()}
+
     def _scan_data(self) -> DataFrame:
         schema = _schema(self.types | {"write": "string"})
         return _scan(self.spark, self.root, tuple(self.data), schema, base="data")
@@ -185,13 +200,13 @@ class Version:
 
     def _write_patch(self, rows: DataFrame) -> tuple[str, int]:
         path = f"patches/{self._new_name()}"
-        self._write(rows.select(*self.types, "changed_at"), path, None)
+        self._write(rows.select(*self.types, "changed_at").hint("rebalance"), path, None)
         return path, self._scan_patches([path]).count()
 
     def _write(self, rows: DataFrame, path: str, folder_column: str | None) -> None:
-        """Write evenly sized files, splitting a hot folder, sorted so that lookups skip pages."""
+        """Write files sorted by key, so that a lookup skips most of their pages."""
         folders = [folder_column] if folder_column else []
-        arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, self.key)
+        arranged = rows.sortWithinPartitions(*folders, self.key)
         arranged.write.partitionBy(*folders).parquet(f"{self.root}/{path}")
 
     def _new_name(self) -> str:

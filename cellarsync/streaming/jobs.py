@@ -46,7 +46,8 @@ def sync_index(commits: Commits, index_path: str, encoder: Encoder = DEFAULT_ENC
         winners = newer_than(arrived, index.rows) if index else latest_per_key(arrived)
         fresh = cut_lineage(index_rows(winners, encoder))
 
-        def check(entries: DataFrame) -> None:
+        def check(written: VectorIndex) -> None:
+            entries = written.entries_for(fresh)
             verification.require_healthy(verification.check_changes(fresh, entries))
 
         if index:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarsync.errors import CellarSyncError, VerificationFailed
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
 from cellarsync.operators.embedding import embedding
-from cellarsync.operators.search import filters_column
+from cellarsync.operators.filters import filters_column
 from cellarsync.plans import ingest, maintenance
 from cellarsync.plans.edit import edit_and_sync
 from cellarsync.plans.sync import IndexSync, poll, require_bookmark

@@ -1,9 +1,11 @@
-"""Text encoders. Every job that embeds takes one, so a model is exchanged without touching a job."""
+"""Text encoders. Every job that embeds takes one, so a model can be exchanged on its own."""
 
 import hashlib
+import string
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,24 +16,31 @@ from cellarsync.schemas import VECTOR_WIDTH
 
 Encode = Callable[[list[str]], np.ndarray]
 
+# Lower-cases ASCII letters, keeps digits and turns every other byte into a space.
+_TOKEN_BYTES = bytes(
+    byte if chr(byte) in string.ascii_letters + string.digits else ord(" ") for byte in range(256)
+).lower()
+
+_REMEMBERED_TOKENS = 100_000
 
-class Encoder(Protocol):
-    """A small, picklable description of a model."""
 
-    @property
-    def name(self) -> str:
-        """Saved with an index, so that vectors of two models are never mixed."""
+class Encoder(ABC):
+    """A small, picklable description of a model."""
 
-    @property
-    def batch_size(self) -> int:
-        """Most texts handed to the model in one call."""
+    # Saved with an index, so that vectors of two models are never mixed.
+    name: str
+    # Most texts handed to the model in one call.
+    batch_size: int
+    # Whether a text takes so long that it pays to spread the rows over all cores first.
+    is_costly = False
 
+    @abstractmethod
     def load(self) -> Encode:
         """Called once per task. Returns a function from texts to a matrix with a row for each."""
 
 
 @dataclass(frozen=True)
-class HashedEncoder:
+class HashedEncoder(Encoder):
     """A signed, hashed bag of words: deterministic, and it needs no model files.
 
     Tokens are the runs of ASCII letters and digits, lower-cased. The first eight hex digits of a
@@ -42,21 +51,22 @@ class HashedEncoder:
     batch_size: int = 2048
 
     def load(self) -> Encode:
-        return _hash_words
+        return partial(_hash_words, lru_cache(_REMEMBERED_TOKENS)(_token_slot))
 
 
-def _hash_words(texts: list[str]) -> np.ndarray:
-    pieces = pc.split_pattern_regex(pc.ascii_lower(pa.array(texts, pa.string())), "[^a-z0-9]+")
+def _hash_words(slot_of: Callable[[str], tuple[int, int]], texts: list[str]) -> np.ndarray:
+    spaced = pa.array([text.encode().translate(_TOKEN_BYTES) for text in texts], pa.string())
+    pieces = pc.ascii_split_whitespace(spaced)
     tokens = pieces.flatten().dictionary_encode()
-    slots = np.array([_token_slot(token) for token in tokens.dictionary.to_pylist()])
-    positions, signs = slots[tokens.indices.to_numpy()].T
-    cells = pc.list_parent_indices(pieces).to_numpy() * VECTOR_WIDTH + positions
-    sums = np.bincount(cells, weights=signs, minlength=len(texts) * VECTOR_WIDTH)
+    slots = np.array([slot_of(token) for token in tokens.dictionary.to_pylist()])
+    positions, signs = slots.T.take(tokens.indices.to_numpy(), axis=1)
+    places = pc.list_parent_indices(pieces).to_numpy() * VECTOR_WIDTH + positions
+    sums = np.bincount(places, weights=signs, minlength=len(texts) * VECTOR_WIDTH)
     return unit_rows(sums.reshape(-1, VECTOR_WIDTH))
 
 
 def _token_slot(token: str) -> tuple[int, int]:
-    """Position and sign of a token. Splitting leaves empty pieces at the ends; they weigh nothing."""
+    """Position and sign of a token. The empty pieces that splitting leaves weigh nothing."""
     if not token:
         return 0, 0
     digest = hashlib.md5(token.encode(), usedforsecurity=False).hexdigest()

@@ -8,16 +8,14 @@ import pyarrow.compute as pc
 
 from cellarsync.schemas import VECTOR_WIDTH
 
-# Similarities held in memory at once (8 MiB of doubles), and the fewest rows worth multiplying.
-_SCORES_PER_SLICE = 1 << 20
+# Numbers that one slice of a computation holds, and the fewest rows worth multiplying at once.
+_NUMBERS_PER_SLICE = 1 << 20
 _MIN_SLICE_ROWS = 64
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = VECTOR_WIDTH) -> np.ndarray:
     """One row per vector. None may be null or of another width."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, VECTOR_WIDTH)
+    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
@@ -26,41 +24,57 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """The rows scaled to length one in double precision. Rows of zeros stay as they are."""
-    rows = matrix.astype(np.float64)
-    lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))
-    lengths[lengths == 0] = 1
-    rows /= lengths[:, None]
-    return rows
-
-
-def directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors as unit rows, so that a matrix product gives cosine similarities."""
-    return unit_rows(to_matrix(vectors))
-
-
-def usable_directions(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the usable vectors, and their directions.
+def usable_rows(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the usable vectors, and those vectors as a matrix.
 
     It decides as `vectors.is_usable` does, and is far cheaper for vectors that are here anyway.
     """
     widths = pc.list_value_length(vectors).fill_null(0).to_numpy()
     positions = np.flatnonzero(widths == VECTOR_WIDTH)
     matrix = to_matrix(vectors if len(positions) == len(vectors) else vectors.take(positions))
-    usable = np.isfinite(matrix).all(axis=1) & (matrix != 0).any(axis=1)
-    return positions[usable], unit_rows(matrix if usable.all() else matrix[usable])
+    lengths = row_lengths(matrix)
+    usable = np.isfinite(lengths) & (lengths > 0)
+    return positions[usable], matrix if usable.all() else matrix[usable]
+
+
+def scattered(values: np.ndarray, positions: np.ndarray, length: int) -> pa.Array:
+    """An array that has `values` at `positions` and null elsewhere."""
+    result = np.ma.masked_all(length, values.dtype)
+    result[positions] = values
+    return pa.array(result)
+
+
+def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The dot product of each left row with the right row beside it, in double precision."""
+    return np.einsum("ij,ij->i", left, right, dtype=np.float64)
+
+
+def row_lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.sqrt(row_dots(matrix, matrix))
+
+
+def unit_rows(matrix: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+    """The rows scaled to length one in double precision, as `dtype`. Rows of zeros stay zero."""
+    lengths = row_lengths(matrix)
+    lengths[lengths == 0] = 1
+    return np.divide(matrix, lengths[:, None], out=np.empty(matrix.shape, dtype))
 
 
 def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    """Where each distinct whole number occurs."""
+    """Where each distinct whole number occurs, in rising order."""
     order = np.argsort(values, kind="stable")
     distinct, starts = np.unique(values[order], return_index=True)
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
+def add_rows(totals: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of `rows` to the row of `totals` that `targets` names for it."""
+    for target, members in positions_by_value(targets).items():
+        totals[target] += rows[members].sum(axis=0, dtype=totals.dtype)
+
+
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
-    """Cut an `n_rows` by `n_columns` comparison into runs of rows that are small in memory."""
-    step = max(_MIN_SLICE_ROWS, _SCORES_PER_SLICE // max(1, n_columns))
+    """Cut an `n_rows` by `n_columns` computation into runs of rows that are small in memory."""
+    step = max(_MIN_SLICE_ROWS, _NUMBERS_PER_SLICE // max(1, n_columns))
     for start in range(0, n_rows, step):
         yield slice(start, min(start + step, n_rows))

@@ -6,12 +6,12 @@ from functools import partial
 import numpy as np
 from pyspark import Broadcast
 
-from cellarsync.functions.encoders import Encode
+from cellarsync.functions.encoders import Encode, Encoder
 from cellarsync.functions.matrices import unit_rows
 
 
 @dataclass(frozen=True)
-class SentenceEncoder:
+class SentenceEncoder(Encoder):
     """The mean of a transformer's token states, scaled to unit length.
 
     A text longer than the model's window is encoded window by window and pooled over all of its
@@ -23,6 +23,7 @@ class SentenceEncoder:
     tokenizer: Broadcast
     window_tokens: int = 256
     batch_size: int = 256
+    is_costly = True
 
     def load(self) -> Encode:
         import onnxruntime

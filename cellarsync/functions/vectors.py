@@ -1,30 +1,19 @@
 """Expressions over vector columns.
 
-The checks use `array_min`, `array_max` and `array_contains` rather than lambdas, because these
-stay inside whole-stage code generation.
+The checks use `array_max` and `array_contains` rather than lambdas, because these stay inside
+whole-stage code generation.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellarsync.schemas import VECTOR_WIDTH
-
-DISTANCE_DECIMALS = 6
+from cellarsync.schemas import DISTANCE_DECIMALS, VECTOR_WIDTH
 
 
 def vector_problem(vector: str = "vector") -> Column:
     """Why cosine search cannot use the vector, or null if it can."""
-    # array_contains gives null, not false, when the array lacks the value but holds a null.
-    return F.expr(f"""
-        CASE
-            WHEN {vector} IS NULL THEN 'missing'
-            WHEN size({vector}) != {VECTOR_WIDTH} THEN 'wrong_width'
-            WHEN array_contains({vector}, float('NaN')) IS NOT FALSE
-                OR array_max({vector}) = float('Infinity')
-                OR array_min({vector}) = float('-Infinity') THEN 'not_finite'
-            WHEN array_max({vector}) = 0 AND array_min({vector}) = 0 THEN 'zero'
-        END
-    """)
+    is_zero = f"{vector} = array_repeat(0F, {VECTOR_WIDTH})"
+    return F.expr(f"CASE {_malformed_cases(vector)} WHEN {is_zero} THEN 'zero' END")
 
 
 def is_usable(vector: str = "vector") -> Column:
@@ -32,23 +21,37 @@ def is_usable(vector: str = "vector") -> Column:
     return vector_problem(vector).isNull()
 
 
-def is_storable(vector: str = "vector") -> Column:
-    """Whether the index accepts the vector. All zeros is accepted: empty text encodes to that."""
-    return F.coalesce(vector_problem(vector) == "zero", F.lit(True))
+def storage_problem(vector: str = "vector") -> Column:
+    """Why the index refuses the vector, or null. All zeros is fine: empty text encodes to that."""
+    return F.expr(f"CASE {_malformed_cases(vector)} END")
 
 
 def cosine_distance(left: str, right: str) -> Column:
-    """One minus cosine similarity in double precision, rounded; null unless both are usable."""
-    similarity = _dot(left, right) / F.sqrt(_dot(left, left) * _dot(right, right))
-    distance = F.when(F.col(left) == F.col(right), 0.0).otherwise(1 - similarity)
-    return F.when(is_usable(left) & is_usable(right), F.round(distance, DISTANCE_DECIMALS))
+    """One minus cosine similarity in double precision, rounded.
 
-
-def _dot(left: str, right: str) -> Column:
-    products = f"zip_with({left}, {right}, (x, y) -> double(x) * y)"
-    return F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)")
+    It is 0 for identical vectors, and otherwise null unless both are finite and have a direction.
+    """
+    similarity = f"try_divide({_dot(left, right)}, sqrt({_dot(left, left)} * {_dot(right, right)}))"
+    distance = f"nanvl(round(1 - {similarity}, {DISTANCE_DECIMALS}), NULL)"
+    return F.expr(f"if({left} = {right}, 0D, {distance})")
 
 
 def fingerprint(*values: Column | str) -> Column:
     """A 128-bit hash, so that equal vectors can be grouped without sorting on 384 numbers."""
     return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(seed), *values)) for seed in (1, 2)))
+
+
+def _malformed_cases(vector: str) -> str:
+    # array_contains gives null, not false, when the array lacks the value but holds a null.
+    # Spark orders NaN above infinity, so the maximum finds both.
+    return f"""
+        WHEN {vector} IS NULL THEN 'missing'
+        WHEN size({vector}) != {VECTOR_WIDTH} THEN 'wrong_width'
+        WHEN array_contains({vector}, float('-Infinity')) IS NOT FALSE
+            OR array_max({vector}) >= float('Infinity') THEN 'not_finite'
+    """
+
+
+def _dot(left: str, right: str) -> str:
+    products = f"zip_with({left}, {right}, (x, y) -> double(x) * y)"
+    return f"aggregate({products}, 0D, (total, product) -> total + product)"

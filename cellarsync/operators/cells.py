@@ -1,10 +1,5 @@
-"""Cells of similar vectors: the approximate cosine index, learnt by spherical k-means.
+"""Cells of similar vectors, into which an approximate cosine index is divided."""
 
-There are about as many cells as the square root of the number of vectors. First centres come from
-a bounded sample; every pass that moves them is a Spark job over all vectors.
-"""
-
-import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -14,50 +9,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarsync.functions.centres import nearest_centres
 from cellarsync.functions.matrices import (
-    positions_by_value,
-    row_slices,
+    add_rows,
+    row_dots,
+    scattered,
     to_matrix,
     to_vectors,
     unit_rows,
-    usable_directions,
+    usable_rows,
 )
-from cellarsync.functions.vectors import DISTANCE_DECIMALS
-from cellarsync.schemas import VECTOR_WIDTH
-
-logger = logging.getLogger(__name__)
+from cellarsync.schemas import DISTANCE_DECIMALS, VECTOR_WIDTH
+from cellarsync.session import task_count
 
 CELLS_SCHEMA = "cell_id int, centre array<float>, n_entries bigint, mean_distance double"
 
 # Bounds the broadcast centres at 96 MiB. Beyond four billion vectors the cells grow instead.
 MAX_CELLS = 65_536
 
-# The sample that the first centres are chosen from.
-SAMPLE_PER_CELL = 32
-MAX_SAMPLE = 2 * MAX_CELLS
-
-# Centres are settled once another pass would gain less than this share of the mean distance and
-# move less than this share of the vectors.
-SETTLED_GAIN = 0.02
-SETTLED_MOVES = 0.08
-MAX_PASSES = 50
-
 # A search reads at least this many cells unless it is told otherwise.
 MIN_EFFORT = 8
 
 # Per-task totals up to this size are added up directly; larger ones are shuffled by cell first.
 MAX_COLLECTED_BYTES = 64 << 20
 
-_SAME_DIRECTION = 1e-12
-_TOTALS_WIDTH = VECTOR_WIDTH + 2
-_TOTALS_SCHEMA = "cell_id int, totals array<double>"
+# For a batch of rows: the cell of each, and a row of numbers to add to that cell's totals.
+Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Cells:
     """Centres of unit length, with the number and mean distance of the vectors nearest to each.
 
-    `effort` is the number of cells that a search should read to find nearly all true neighbours.
+    Similar cells have numbers close to each other. `effort` is the number of cells that a search
+    should read to find nearly all true neighbours.
     """
 
     centres: np.ndarray
@@ -65,9 +50,12 @@ class Cells:
     mean_distances: np.ndarray
     effort: int = MIN_EFFORT
 
+    def __len__(self) -> int:
+        return len(self.centres)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         columns = {
-            "cell_id": np.arange(len(self.sizes), dtype=np.int32),
+            "cell_id": np.arange(len(self), dtype=np.int32),
             "centre": to_vectors(self.centres),
             "n_entries": self.sizes,
             "mean_distance": self.mean_distances,
@@ -81,43 +69,17 @@ class Cells:
         return cls(to_matrix(table["centre"]), sizes, distances, effort)
 
 
-@dataclass(frozen=True)
-class _Pass:
-    """What one pass found for the centres that attracted any vector."""
-
-    centres: np.ndarray
-    sums: np.ndarray
-    sizes: np.ndarray
-    moved: int
-
-    @property
-    def distances(self) -> np.ndarray:
-        """The total distance of each cell's vectors to its centre."""
-        return np.maximum(0, self.sizes - (self.sums * unit_rows(self.centres)).sum(axis=1))
-
-    @property
-    def means(self) -> np.ndarray:
-        has_direction = self.sums.any(axis=1, keepdims=True)
-        return np.where(has_direction, unit_rows(self.sums), self.centres).astype(np.float32)
+def cells_for(n_vectors: int) -> int:
+    """The square root, rounded up: choosing cells and reading one then cost about the same."""
+    return min(math.isqrt(max(0, n_vectors - 1)) + 1, MAX_CELLS)
 
 
-def train_cells(entries: DataFrame, settle: bool = True) -> Cells:
-    """Learn cells from the usable vectors of `entries`, which are read several times.
+def cells_per_group(n_cells: int, group_rows: int) -> int:
+    """How many neighbouring cells to handle as one, so that a group has up to `group_rows` entries.
 
-    Passes go on until the centres are settled. Without `settle` they are moved only once, which
-    serves searches nearly as well; sizes and distances are then those from before that move.
+    A cell holds about as many entries as there are cells. A small index still gets several groups.
     """
-    vectors = entries.select("vector")
-    count, sample = _count_and_sample(vectors)
-    if not count:
-        return Cells(np.empty((0, VECTOR_WIDTH), np.float32), np.empty(0, np.int64), np.empty(0))
-    wanted = _cells_for(count)
-    result = _run_pass(vectors, _first_centres(sample, wanted))
-    if settle:
-        result = _settled(vectors, _with_missed_directions(vectors, result, wanted))
-    centres = result.centres if settle else result.means
-    effort = _calibrate_effort(sample, centres, count)
-    return Cells(centres, result.sizes, result.distances / result.sizes, effort)
+    return max(1, min(group_rows // max(1, n_cells), math.isqrt(n_cells)))
 
 
 def assign_cells(entries: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -126,8 +88,9 @@ def assign_cells(entries: DataFrame, centres: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("int")
     def cell_of(vectors: pa.Array) -> pa.Array:
-        usable, rows = usable_directions(vectors)
-        return _scattered(_nearest(rows, shared.value), usable, len(vectors))
+        usable, rows = usable_rows(vectors)
+        cells = nearest_centres(unit_rows(rows, np.float32), shared.value)
+        return scattered(cells, usable, len(vectors))
 
     return entries.withColumn("cell_id", cell_of.asNondeterministic()("vector"))
 
@@ -135,206 +98,45 @@ def assign_cells(entries: DataFrame, centres: np.ndarray) -> DataFrame:
 def with_centre_distance(entries: DataFrame, n_cells: int) -> DataFrame:
     """Add `centre_distance`: how far each entry lies from the mean direction of its cell."""
 
-    def tally(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        usable, rows = usable_directions(batch["vector"])
-        return batch["cell_id"].take(usable).to_numpy(), _with_counts(rows, 0)
+    def directions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        usable, rows = usable_rows(batch["vector"])
+        return batch["cell_id"].take(usable).to_numpy(), unit_rows(rows)
 
-    totals = _totals_by_cell(entries.select("cell_id", "vector"), n_cells, tally)
-    shared = entries.sparkSession.sparkContext.broadcast(unit_rows(totals[:, :VECTOR_WIDTH]))
+    sums = totals_by_cell(entries.select("cell_id", "vector"), (n_cells, VECTOR_WIDTH), directions)
+    shared = entries.sparkSession.sparkContext.broadcast(unit_rows(sums))
 
     @F.arrow_udf("double")
     def distance(vectors: pa.Array, cells: pa.Array) -> pa.Array:
-        usable, rows = usable_directions(vectors)
+        usable, rows = usable_rows(vectors)
         means = shared.value[cells.take(usable).to_numpy()]
-        return _scattered(1 - np.einsum("ij,ij->i", rows, means), usable, len(vectors))
+        return scattered(1 - row_dots(unit_rows(rows), means), usable, len(vectors))
 
     exact = distance("vector", "cell_id")
     return entries.withColumn("centre_distance", F.round(exact, DISTANCE_DECIMALS))
 
 
-def _cells_for(n_vectors: int) -> int:
-    return min(math.isqrt(max(0, n_vectors - 1)) + 1, MAX_CELLS)
-
-
-def _scattered(values: np.ndarray, positions: np.ndarray, length: int) -> pa.Array:
-    """An array that has `values` at `positions` and null elsewhere."""
-    result = np.ma.masked_all(length, values.dtype)
-    result[positions] = values
-    return pa.array(result)
-
-
-def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The nearest centre of each row.
+def totals_by_cell(rows: DataFrame, shape: tuple[int, int], tally: Tally) -> np.ndarray:
+    """Add up what `tally` gives, to one row per cell. A task sends at most one row for each."""
 
-    Single precision decides, except for close calls. Those are repeated in double precision, so
-    that equal vectors get the same cell wherever in a batch they lie.
-    """
-    cells = np.empty(len(rows), np.int32)
-    for part in row_slices(len(rows), len(centres)):
-        scores = rows[part].astype(np.float32) @ centres.T
-        contenders = scores >= scores.max(axis=1, keepdims=True) - np.float32(1e-5)
-        best = contenders.argmax(axis=1)
-        close = np.flatnonzero(np.count_nonzero(contenders, axis=1) > 1)
-        if len(close):
-            rivals = np.flatnonzero(contenders[close].any(axis=0))
-            exact = rows[part][close] @ unit_rows(centres[rivals]).T
-            best[close] = rivals[exact.round(13).argmax(axis=1)]
-        cells[part] = best
-    return cells
-
-
-def _run_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None = None) -> _Pass:
-    """Give every vector to its nearest centre, counting those that `previous` placed elsewhere."""
-    shared = vectors.sparkSession.sparkContext.broadcast((centres, previous))
-
-    def tally(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        now, before = shared.value
-        _, rows = usable_directions(batch["vector"])
-        cells = _nearest(rows, now)
-        return cells, _with_counts(rows, 0 if before is None else cells != _nearest(rows, before))
-
-    totals = _totals_by_cell(vectors, len(centres), tally)
-    shared.destroy()
-    sums, sizes, moved = totals[:, :VECTOR_WIDTH], totals[:, -2].astype(np.int64), totals[:, -1]
-    used = sizes > 0
-    return _Pass(centres[used], sums[used], sizes[used], int(moved.sum()))
-
-
-def _settled(vectors: DataFrame, current: _Pass) -> _Pass:
-    """Move the centres until a pass shows that those before it needed no more moving."""
-    count = current.sizes.sum()
-    for number in range(2, MAX_PASSES + 1):
-        following = _run_pass(vectors, current.means, previous=current.centres)
-        logger.info("pass %d moved %d of %d vectors", number, following.moved, count)
-        before, after = current.distances.sum(), following.distances.sum()
-        small_gain = before - after <= SETTLED_GAIN * before + _SAME_DIRECTION * count
-        if small_gain and following.moved <= SETTLED_MOVES * count:
-            return current
-        current = following
-    logger.warning("the cells have not settled after %d passes", MAX_PASSES)
-    return current
-
-
-def _with_counts(rows: np.ndarray, moved: np.ndarray | int) -> np.ndarray:
-    return np.column_stack([rows, np.ones(len(rows)), np.broadcast_to(moved, len(rows))])
-
-
-def _totals_by_cell(rows: DataFrame, n_cells: int, tally: Callable) -> np.ndarray:
-    """Add up by cell the values that `tally` gives for each batch. Each task sends one row per cell."""
-
-    def add_up(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        totals = np.zeros((n_cells, _TOTALS_WIDTH))
-        for cells, values in pairs:
-            _add_by_cell(totals, cells, values)
+    def add_up(batches: Iterable[pa.RecordBatch], read: Tally) -> np.ndarray:
+        totals = np.zeros(shape)
+        for batch in batches:
+            add_rows(totals, *read(batch))
         return totals
 
-    def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        values = batch["totals"].flatten().to_numpy().reshape(-1, _TOTALS_WIDTH)
-        return batch["cell_id"].to_numpy(), values
-
-    def task_totals(read: Callable) -> Callable:
+    def task_totals(frame: DataFrame, read: Tally) -> DataFrame:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = add_up(map(read, batches))
-            used = np.flatnonzero(totals[:, -2]).astype(np.int32)
+            totals = add_up(batches, read)
+            used = np.flatnonzero(totals.any(axis=1)).astype(np.int32)
             yield pa.record_batch({"cell_id": used, "totals": to_vectors(totals[used])})
 
-        return task
-
-    tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
-    partial = rows.coalesce(tasks).mapInArrow(task_totals(tally), _TOTALS_SCHEMA)
-    if tasks * n_cells * _TOTALS_WIDTH * 8 > MAX_COLLECTED_BYTES:
-        partial = partial.repartition("cell_id").mapInArrow(task_totals(unpack), _TOTALS_SCHEMA)
-    return add_up(map(unpack, partial.toArrow().to_batches()))
-
-
-def _add_by_cell(totals: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
-    for cell, members in positions_by_value(cells).items():
-        totals[cell] += values[members].sum(axis=0)
-
-
-def _count_and_sample(vectors: DataFrame) -> tuple[int, np.ndarray]:
-    """Count the usable vectors and, in the same scan, draw the distinct directions of a sample."""
-
-    def draw(expected: int) -> tuple[int, np.ndarray]:
-        share = min(SAMPLE_PER_CELL * _cells_for(expected), MAX_SAMPLE) / max(1, expected)
-        marked = vectors.withColumn("drawn", F.rand(seed=0) < share)
-        found = marked.mapInArrow(_drawn_rows, "usable bigint, drawn array<float>").toArrow()
-        drawn = found["drawn"].combine_chunks().flatten().to_numpy().reshape(-1, VECTOR_WIDTH)
-        return int(found["usable"].to_numpy().sum()), drawn
-
-    rows = vectors.count()
-    count, sample = draw(rows)
-    if 0 < count < rows / 2:
-        count, sample = draw(count)
-    distinct = {row.tobytes(): position for position, row in enumerate(sample)}
-    return count, unit_rows(sample[[distinct[row] for row in sorted(distinct)]])
-
-
-def _drawn_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    count, drawn = 0, [np.empty((0, VECTOR_WIDTH))]
-    for batch in batches:
-        usable, rows = usable_directions(batch["vector"])
-        count += len(usable)
-        drawn.append(rows[batch["drawn"].to_numpy(zero_copy_only=False)[usable]])
-    numbers = np.vstack(drawn, dtype=np.float32).reshape(1, -1)
-    yield pa.record_batch({"usable": [count], "drawn": to_vectors(numbers)})
-
-
-def _first_centres(sample: np.ndarray, wanted: int, refinements: int = 6) -> np.ndarray:
-    """Choose centres far from each other (k-means++, some at a time) and fit them to the sample."""
-    random = np.random.default_rng(0)
-    gaps = np.full(len(sample), 2.0)
-    chosen: list[int] = []
-    while len(chosen) < wanted and (open_rows := np.flatnonzero(gaps > _SAME_DIRECTION)).size:
-        weights = gaps[open_rows] ** 2
-        size = min(wanted - len(chosen), 1 + wanted // 64, len(open_rows))
-        picks = random.choice(open_rows, size, replace=False, p=weights / weights.sum())
-        for part in row_slices(len(sample), size):
-            gaps[part] = np.minimum(gaps[part], 1 - (sample[part] @ sample[picks].T).max(axis=1))
-        chosen.extend(picks)
-    centres = sample[chosen].astype(np.float32)
-    for _ in range(refinements):
-        sums = np.zeros(centres.shape)
-        _add_by_cell(sums, _nearest(sample, centres), sample)
-        attracted = sums.any(axis=1)
-        centres[attracted] = unit_rows(sums[attracted])
-    return centres
-
-
-def _with_missed_directions(vectors: DataFrame, current: _Pass, wanted: int) -> _Pass:
-    """Find more centres when copies of a few directions filled nearly all of the sample."""
-    while 2 * len(current.centres) < wanted:
-        placed = assign_cells(vectors, current.centres)
-        measured = with_centre_distance(placed, len(current.centres))
-        missed = measured.where("centre_distance > 0").select("vector")
-        count, sample = _count_and_sample(missed)
-        if not count:
-            break
-        extra = _first_centres(sample, wanted - len(current.centres))
-        wider = _run_pass(vectors, np.vstack([current.centres, extra]))
-        if len(wider.centres) <= len(current.centres):
-            break
-        current = wider
-    return current
-
-
-def _calibrate_effort(
-    sample: np.ndarray, centres: np.ndarray, count: int, trials: int = 256, k: int = 10
-) -> int:
-    """Twice the number of cells that hold 95% of the near neighbours of some sample vectors.
-
-    Well-clustered vectors need few cells; vectors without structure end up being searched in full.
-    """
-    # The nearest neighbour within a tenth of the data is about the tenth nearest in all of it.
-    neighbours = min(math.ceil(k * len(sample) / count), len(sample) - 1)
-    if neighbours < 1:
-        return MIN_EFFORT
-    picks = np.random.default_rng(0).permutation(len(sample))[:trials]
-    queries = sample[picks]
-    similarities = queries @ sample.T
-    similarities[np.arange(len(picks)), picks] = -np.inf
-    nearest = np.argpartition(-similarities, neighbours - 1, axis=1)[:, :neighbours]
-    homes = _nearest(sample[nearest.ravel()], centres).reshape(nearest.shape)
-    cell_ranks = np.argsort(np.argsort(-(queries @ centres.T), axis=1), axis=1) + 1
-    needed = np.quantile(np.take_along_axis(cell_ranks, homes, axis=1), 0.95)
-    return max(MIN_EFFORT, math.ceil(2 * needed))
+        return frame.mapInArrow(task, "cell_id int, totals array<double>")
+
+    def subtotals(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return batch["cell_id"].to_numpy(), to_matrix(batch["totals"], shape[1])
+
+    tasks = task_count(rows.sparkSession)
+    partial = task_totals(rows.coalesce(tasks), tally)
+    if tasks * math.prod(shape) * 8 > MAX_COLLECTED_BYTES:
+        partial = task_totals(partial.repartition("cell_id"), subtotals)
+    return add_up(partial.toArrow().to_batches(), subtotals)

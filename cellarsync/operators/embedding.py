@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encode, Encoder
 from cellarsync.functions.matrices import to_vectors
 from cellarsync.schemas import VECTOR_WIDTH
+from cellarsync.session import task_count
 
 # What the index stores for a country or variety that the table leaves null.
 UNKNOWN = "unknown"
@@ -62,7 +63,12 @@ def _encode_checked(encode: Encode, texts: list[str], batch_size: int) -> np.nda
 def with_vectors(
     rows: DataFrame, text: str = "description", encoder: Encoder = DEFAULT_ENCODER
 ) -> DataFrame:
-    """Add or replace the column `vector`."""
+    """Add or replace the column `vector`.
+
+    Spark sizes tasks by bytes, which would leave a slow model a few long tasks on a small change.
+    """
+    if encoder.is_costly:
+        rows = rows.repartition(task_count(rows.sparkSession))
     return rows.withColumn("vector", embedding(text, encoder))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.schemas import KEY, VERSION_ORDER
@@ -25,13 +25,13 @@ def latest_per_key(
     Spark plans this filter as a group limit on both sides of the shuffle, so each map task sends
     at most one row per key and a hot key never piles up in one task.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in order))
-    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where("_rank = 1").drop("_rank")
+    greatest_first = ", ".join(f"{name} DESC" for name in order)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {greatest_first})"
+    return rows.withColumn("_rank", F.expr(rank)).where("_rank = 1").drop("_rank")
 
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str = KEY) -> DataFrame:
-    """Drop, during the scan, rows whose key is not in `wanted`, if that is small enough to broadcast.
+    """Drop rows whose key is not in `wanted` during the scan, if `wanted` can be broadcast.
 
     This keeps a small change from shuffling a large table. Otherwise `rows` come back whole, so
     the caller still has to join on the key.
@@ -45,11 +45,10 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str = KEY) -> DataFr
 def newer_than(
     incoming: DataFrame, stored: DataFrame, order: Sequence[str] = VERSION_ORDER
 ) -> DataFrame:
-    """The greatest incoming row of each wine, unless the wine's stored row is at least as great."""
-    held = narrow_to_keys(stored, incoming).select(
-        F.col(KEY).alias("_held_key"), F.struct(*order).alias("_held_order")
-    )
-    beaten = (F.col(KEY) == F.col("_held_key")) & (F.struct(*order) <= F.col("_held_order"))
+    """The greatest incoming row of each wine, unless its one stored row is at least as great."""
+    version = f"struct({', '.join(order)})"
+    held = stored.selectExpr(f"{KEY} AS _held_key", f"{version} AS _held_version")
+    beaten = F.expr(f"{KEY} = _held_key AND {version} <= _held_version")
     return latest_per_key(incoming, order=order).join(held, beaten, "left_anti")
 
 

@@ -7,7 +7,7 @@ An index that takes patches records for each row where it came from: `origin` is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarsync.functions.vectors import is_storable, vector_problem
+from cellarsync.functions.vectors import storage_problem
 from cellarsync.operators.embedding import fill_fields
 from cellarsync.schemas import ENTRY_COLUMNS, WINE_COLUMNS
 
@@ -39,5 +39,5 @@ def _problem() -> Column:
         F.when(F.col("patch_kind") == "delete", None)
         .when(F.col("patch_kind") != "replace", "unknown_kind")
         .when(F.isnull("description"), "no_description")
-        .when(~is_storable(), F.concat(F.lit("vector_"), vector_problem()))
+        .otherwise(F.concat(F.lit("vector_"), storage_problem()))
     )

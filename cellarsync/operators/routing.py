@@ -5,18 +5,23 @@ candidates as `effort` cells hold on average. Counting candidates, not only cell
 results full when cells are uneven, entries have been deleted or a filter leaves few.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarsync.functions.matrices import directions, row_slices
+from cellarsync.functions.matrices import row_slices, to_matrix, unit_rows
 from cellarsync.functions.vectors import is_usable
 from cellarsync.operators.cells import Cells
-from cellarsync.schemas import FIELDS
+from cellarsync.operators.filters import passing_by_cell
+
+Effort = int | Column | None
 
 
-def route(queries: DataFrame, cells: Cells, k: int, effort: int | Column | None = None) -> DataFrame:
+def route(queries: DataFrame, cells: Cells, k: int, effort: Effort = None) -> DataFrame:
     """The usable queries, each with `cells`: the cells to read for `k` hits, nearest first."""
     shared = queries.sparkSession.sparkContext.broadcast((cells.centres, cells.sizes))
     average_size = _average_size(cells)
@@ -24,19 +29,14 @@ def route(queries: DataFrame, cells: Cells, k: int, effort: int | Column | None
     @F.arrow_udf("array<int>")
     def cells_to_read(vectors: pa.Array, efforts: pa.Array) -> pa.Array:
         centres, sizes = shared.value
-        rows, wanted = directions(vectors).astype(np.float32), efforts.to_numpy()
-        parts = [
-            _outwards(rows[part] @ centres.T, sizes, wanted[part], average_size, k)
-            for part in row_slices(len(rows), len(centres))
-        ]
-        return pa.concat_arrays(parts)
+        return _choose_cells(vectors, efforts, centres, lambda _: sizes, average_size, k)
 
     chosen = cells_to_read.asNondeterministic()("vector", _effort(cells, effort))
     return queries.where(is_usable()).withColumn("cells", chosen)
 
 
 def route_filtered(
-    queries: DataFrame, entries: DataFrame, cells: Cells, k: int, effort: int | None = None
+    queries: DataFrame, entries: DataFrame, cells: Cells, k: int, effort: Effort = None
 ) -> DataFrame:
     """Like `route`, but only entries that pass a query's `filters` count as candidates.
 
@@ -48,74 +48,71 @@ def route_filtered(
 
     @F.arrow_udf("array<int>")
     def cells_to_read(vectors: pa.Array, efforts: pa.Array, passing: pa.Array) -> pa.Array:
-        centres = shared.value
-        rows, wanted = directions(vectors).astype(np.float32), efforts.to_numpy()
-        parts = []
-        for part in row_slices(len(rows), len(centres)):
-            scores = rows[part] @ centres.T
-            sizes = _dense_counts(passing[part], scores.shape)
-            parts.append(_outwards(scores, sizes, wanted[part], average_size, k))
-        return pa.concat_arrays(parts)
+        def sizes(part: slice) -> np.ndarray:
+            return _dense_counts(passing[part], len(shared.value))
+
+        return _choose_cells(vectors, efforts, shared.value, sizes, average_size, k)
 
     usable = queries.where(is_usable())
-    counts = _passing_by_cell(entries, usable.select("filters").distinct())
     chosen = cells_to_read.asNondeterministic()("vector", _effort(cells, effort), "passing")
-    return usable.join(counts, "filters").select(*queries.columns, chosen.alias("cells"))
+    counted = usable.join(passing_by_cell(entries, usable), "filters")
+    return counted.select(*queries.columns, chosen.alias("cells"))
 
 
-def _passing_by_cell(entries: DataFrame, filters: DataFrame) -> DataFrame:
-    """For each filter, how many entries of each cell pass it.
-
-    An unset filter matches everything. To keep the join an equi-join, each group of entries is
-    offered under the four combinations of its own and an unset country and variety.
-    """
-    groups = (
-        entries.where("cell_id IS NOT NULL")
-        .groupBy("cell_id", *FIELDS)
-        .agg(F.count("*").alias("n"))
-        .withColumn("country", F.expr("explode(array_distinct(array(country, NULL)))"))
-        .withColumn("variety", F.expr("explode(array_distinct(array(variety, NULL)))"))
-    )
-    # Spark orders NaN above every number, so it has to be ruled out on the greater side.
-    passes = F.expr("""
-        country <=> filters.country AND variety <=> filters.variety
-        AND (filters.min_points IS NULL OR nanvl(points, NULL) >= filters.min_points)
-        AND (filters.max_price IS NULL OR price <= nanvl(filters.max_price, NULL))
-    """)
-    return (
-        groups.join(filters, passes)
-        .groupBy("filters", "cell_id")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("filters")
-        .agg(F.collect_list(F.struct("cell_id", "n")).alias("passing"))
-    )
-
-
-def _effort(cells: Cells, effort: int | Column | None) -> Column:
+def _effort(cells: Cells, effort: Effort) -> Column:
     return F.lit(cells.effort if effort is None else effort)
 
 
 def _average_size(cells: Cells) -> float:
-    return float(cells.sizes.sum()) / max(1, len(cells.sizes))
+    return float(cells.sizes.sum()) / max(1, len(cells))
 
 
-def _dense_counts(passing: pa.ListArray, shape: tuple[int, int]) -> np.ndarray:
-    counts = passing.flatten()
-    owners = np.repeat(np.arange(len(passing)), passing.value_lengths().to_numpy())
-    sizes = np.zeros(shape, np.int64)
+def _dense_counts(passing: pa.ListArray, n_cells: int) -> np.ndarray:
+    counts, owners = passing.flatten(), pc.list_parent_indices(passing).to_numpy()
+    sizes = np.zeros((len(passing), n_cells), np.int64)
     sizes[owners, counts.field("cell_id").to_numpy()] = counts.field("n").to_numpy()
     return sizes
 
 
+def _choose_cells(
+    vectors: pa.Array,
+    efforts: pa.Array,
+    centres: np.ndarray,
+    sizes_for: Callable[[slice], np.ndarray],
+    average_size: float,
+    k: int,
+) -> pa.Array:
+    rows = unit_rows(to_matrix(vectors), np.float32)
+    least_cells = efforts.to_numpy()[:, None]
+    least_candidates = np.maximum(k, least_cells * average_size)
+    chosen = []
+    for part in row_slices(len(rows), len(centres)):
+        scores = rows[part] @ centres.T
+        sizes = np.broadcast_to(sizes_for(part), scores.shape)
+        chosen.append(_outwards(scores, sizes, least_cells[part], least_candidates[part]))
+    return pa.concat_arrays(chosen)
+
+
 def _outwards(
-    scores: np.ndarray, sizes: np.ndarray, efforts: np.ndarray, average_size: float, k: int
+    scores: np.ndarray, sizes: np.ndarray, least_cells: np.ndarray, least_candidates: np.ndarray
 ) -> pa.ListArray:
     """For each row of scores, the best cells with candidates until there are enough of both."""
-    order = np.argsort(-scores, axis=1)
-    candidates = np.take_along_axis(np.broadcast_to(sizes, scores.shape), order, axis=1)
-    occupied = candidates > 0
-    few_cells = occupied.cumsum(axis=1) <= efforts[:, None]
-    enough = np.maximum(k, efforts * average_size)[:, None]
-    chosen = occupied & (few_cells | (candidates.cumsum(axis=1) - candidates < enough))
+    n_cells = scores.shape[1]
+    # Ordering only the best few cells is much cheaper than ordering all, and nearly always enough.
+    for reach in (min(n_cells, 4 * int(least_cells.max()) + 8), n_cells):
+        order = _best_first(scores, reach)
+        candidates = np.take_along_axis(sizes, order, axis=1)
+        occupied = candidates > 0
+        enough_cells = occupied.cumsum(axis=1) >= least_cells
+        enough = enough_cells & (candidates.cumsum(axis=1) >= least_candidates)
+        if enough[:, -1].all():
+            break
+    chosen = occupied & (enough.cumsum(axis=1) <= 1)
     offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()])
     return pa.ListArray.from_arrays(offsets.astype(np.int32), order[chosen].astype(np.int32))
+
+
+def _best_first(scores: np.ndarray, count: int) -> np.ndarray:
+    best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
+    order = np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1)
+    return np.take_along_axis(best, order, axis=1)

@@ -2,7 +2,7 @@
 
 `queries` has a `vector` and the columns that identify a query. Two more columns are optional:
 
-- `filters`, made by `filters_column()`: only entries that pass can be hits.
+- `filters`, made by `filters.filters_column()`: only entries that pass can be hits.
 - `cells`, added by `routing.route`: only entries with one of these `cell_id` values are compared.
   Without it the search is exact.
 
@@ -12,19 +12,22 @@ hits are ranked by that rounded value and then by `tie_break`. Unusable vectors
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellarsync.functions.matrices import directions, positions_by_value, row_slices, usable_directions
-from cellarsync.functions.vectors import DISTANCE_DECIMALS, fingerprint, is_usable
-from cellarsync.operators.keyed import salted_join
+from cellarsync.functions.matrices import positions_by_value, to_matrix, usable_rows
+from cellarsync.functions.neighbours import Block, nearest_pairs
+from cellarsync.functions.vectors import fingerprint, is_usable
+from cellarsync.operators.cells import cells_per_group
+from cellarsync.operators.filters import loosest_filter, pair_filter
 from cellarsync.schemas import FIELDS, KEY
 from cellarsync.session import cut_lineage, small_table
 
@@ -34,20 +37,17 @@ MAX_BROADCAST_QUERIES = 10_000
 # A task of a joined search holds about this many entries and this many queries at most.
 TILE_ROWS = 16_384
 
-# A cell normally holds the square root of all entries; at this many times that it counts as crowded.
+# A cell normally holds the square root of all entries; with this many times that it is crowded.
 _CROWDED_FACTOR = 8
 
-_STEPS_PER_UNIT = 10**DISTANCE_DECIMALS
-_TILE = ("cell_id", "_entry_block", "_query_block")
+_TILE = ("_group", "_entry_block", "_query_block")
 
-
-def filters_column() -> Column:
-    """Country and variety to equal, least points and highest price. Null passes everything."""
-    return F.struct("country", "variety", "min_points", "max_price").alias("filters")
+# The entries, or a function that reads those of the given cells and can skip the rest unopened.
+Entries = DataFrame | Callable[[Collection[int]], DataFrame]
 
 
 def nearest(
-    entries: DataFrame,
+    entries: Entries,
     queries: DataFrame,
     k: int,
     tie_break: Sequence[str] = (KEY,),
@@ -59,32 +59,25 @@ def nearest(
     Too many are handed to `nearest_in_bulk`.
     """
     queries = queries.where(is_usable())
-    batch = queries.limit(max_broadcast + 1).toArrow()
-    if len(batch) > max_broadcast:
+    asked = queries.limit(max_broadcast + 1).toArrow()
+    if len(asked) > max_broadcast:
         return nearest_in_bulk(entries, cut_lineage(queries), k, tie_break)
+    if "cells" in asked.column_names:
+        entries = _of_cells(entries, pc.list_flatten(asked["cells"]).unique().to_pylist())
+    if "filters" in asked.column_names:
+        entries = entries.where(loosest_filter(asked["filters"]))
     ranking = _Ranking.of(entries, queries, k, tie_break)
-    routes = _routes(batch)
-    shared = entries.sparkSession.sparkContext.broadcast((batch, routes))
+    shared = entries.sparkSession.sparkContext.broadcast(asked.combine_chunks())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, askers = shared.value
-        for found in map(pa.table, batches):
-            if askers is None:
-                hits = [ranking.best(found, asked)]
-            else:
-                cells = positions_by_value(found["cell_id"].to_numpy()).items()
-                hits = [ranking.best(found.take(at), asked.take(askers[cell])) for cell, at in cells]
-            yield from pa.concat_tables(hits).combine_chunks().to_batches()
-
-    if routes is not None:
-        entries = entries.where(_in_cells(routes))
-    if "filters" in batch.column_names:
-        entries = entries.where(_loosest_filter(batch["filters"]))
+        for batch in batches:
+            yield from ranking.best(pa.table(batch), shared.value).to_batches()
+
     return ranking.top(entries.mapInArrow(scan, ranking.schema(entries, queries)))
 
 
 def nearest_in_bulk(
-    entries: DataFrame,
+    entries: Entries,
     queries: DataFrame,
     k: int,
     tie_break: Sequence[str] = (KEY,),
@@ -92,49 +85,51 @@ def nearest_in_bulk(
 ) -> DataFrame:
     """The `k` nearest entries of each query, when neither side fits in one place.
 
-    Equal queries are answered once. Where copies crowd a cell, only the first `k` of equal entries
-    are compared, since no other can be a hit. Both sides then meet by cell, in tiles of bounded
-    size, so that neither a large cell nor a popular one lands in a single task. Both inputs are read
-    more than once and should be stored or checkpointed.
+    Both sides meet by group of neighbouring cells, so a query travels once per group and not once
+    per cell. A group is cut into tiles of bounded size, so that neither a large cell nor a popular
+    one lands in a single task. Where copies crowd a cell, only the first `k` of equal entries are
+    compared, since no other can be a hit. Both inputs are read twice and should be stored.
     """
-    ranking = _Ranking.of(entries, queries, k, tie_break)
     if "cells" not in queries.columns:
         entries = entries.withColumn("cell_id", F.lit(0))
-        queries = queries.where(is_usable()).withColumn("cells", F.array(F.lit(0)))
-    filters = ["filters"] if "filters" in queries.columns else []
-    asked = queries.withColumn("_question", fingerprint("vector", "cells", *map(F.to_json, filters)))
-    questions = asked.dropDuplicates(["_question"]).select(
-        "_question", "vector", *filters, F.explode("cells").alias("cell_id")
-    )
-    per_question = replace(ranking, query_columns=("_question",))
-
-    def search_tile(found: pa.Table, askers: pa.Table) -> pa.Table:
-        return per_question.best(found, askers)
-
-    demand = _rows_by_cell(questions)
-    candidates, supply = _thinned(entries.where(_in_cells(demand)), ranking, bool(filters))
-    layout = _tile_layout(entries.sparkSession, supply, demand, tile_rows)
-    entry_tiles = _tiled(candidates, layout, tie_break, "entry", "query")
-    query_tiles = _tiled(questions, layout, ["_question"], "query", "entry")
-    hits = (
-        entry_tiles.groupBy(*_TILE)
-        .cogroup(query_tiles.groupBy(*_TILE))
-        .applyInArrow(search_tile, per_question.schema(entries, questions))
-    )
-    askers = asked.select("_question", *ranking.query_columns)
-    answers = salted_join(askers, per_question.top(hits), ["_question"], ranking.query_columns[0])
-    return answers.drop("_question")
-
-
-def nearest_others(entries: DataFrame, k: int) -> DataFrame:
-    """The `k` nearest other wines of every wine. `entries` has one routed row per wine."""
-    homes = entries.selectExpr(f"{KEY} AS similar_wine_id", "vector", "cells[0] AS cell_id")
-    hits = nearest_in_bulk(homes, entries.select(KEY, "vector", "cells"), k + 1, ["similar_wine_id"])
+        queries = queries.where(is_usable()).withColumn("cells", F.expr("array(0)"))
+    read = queries.selectExpr("explode(cells) AS cell_id").distinct()
+    entries = _of_cells(entries, [row.cell_id for row in read.collect()])
+    ranking = _Ranking.of(entries, queries, k, tie_break)
+    entries, cell_sizes = _without_surplus_copies(entries, ranking, "filters" in queries.columns)
+
+    width = cells_per_group(1 + max(cell_sizes, default=0), tile_rows // 2)
+    entries = entries.withColumn("_group", F.expr(f"cell_id DIV {width}"))
+    groups_read = f"explode(array_distinct(transform(cells, cell -> cell DIV {width})))"
+    queries = queries.withColumn("_group", F.expr(groups_read))
+    supply = Counter()
+    for cell, size in cell_sizes.items():
+        supply[cell // width] += size
+    layout = _tile_layout(queries, supply, tile_rows)
+
+    def search_tile(found: pa.Table, asked: pa.Table) -> pa.Table:
+        return ranking.best(found, asked)
+
+    entry_tiles = _tiled(entries, layout, tie_break, "entry", "query").groupBy(*_TILE)
+    query_tiles = _tiled(queries, layout, ranking.query_columns, "query", "entry").groupBy(*_TILE)
+    schema = ranking.schema(entries, queries)
+    return ranking.top(entry_tiles.cogroup(query_tiles).applyInArrow(search_tile, schema))
+
+
+def nearest_others(wines: DataFrame, k: int) -> DataFrame:
+    """The `k` nearest other wines of every wine. `wines` has one routed row for each."""
+    homes = wines.selectExpr(f"{KEY} AS similar_wine_id", "vector", "cells[0] AS cell_id")
+    hits = nearest_in_bulk(homes, wines.select(KEY, "vector", "cells"), k + 1, ["similar_wine_id"])
     rank = F.row_number().over(Window.partitionBy(KEY).orderBy("hit_rank"))
     others = hits.where(f"similar_wine_id != {KEY}").withColumn("hit_rank", rank)
     return others.where(F.col("hit_rank") <= k)
 
 
+def is_among(column: str, numbers: Collection[int]) -> Column:
+    """`isin` for whole numbers, as one expression rather than a call into the JVM for each."""
+    return F.expr(f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")
+
+
 @dataclass(frozen=True)
 class _Ranking:
     """Which hits to keep, first inside a task and then across tasks."""
@@ -161,30 +156,21 @@ class _Ranking:
         return schema.add("distance", "double")
 
     def best(self, entries: pa.Table, queries: pa.Table) -> pa.Table:
-        """Each query's `k` best among these entries."""
+        """A few rows per query, which include its `k` best among these entries."""
         entries = entries.sort_by([(name, "ascending") for name in self.tie_break])
-        usable, found = usable_directions(entries["vector"])
-        entries, asked = entries.drop_columns("vector").take(usable), directions(queries["vector"])
-        count, k = len(found), min(self.k, len(found))
-        best = np.empty((len(asked), k))
-        for part in row_slices(len(asked) if k else 0, count):
-            # Rounded distance and position form one whole number, so selecting also breaks ties.
-            order = asked[part] @ found.T
-            order *= -_STEPS_PER_UNIT
-            order += _STEPS_PER_UNIT + 0.5
-            np.floor(order, out=order)
-            order *= count
-            order += np.arange(count)
-            if "filters" in queries.column_names:
-                order[~_passes(entries, queries["filters"][part])] = np.inf
-            order.partition(k - 1, axis=1)
-            best[part] = order[:, :k]
-        is_hit = np.isfinite(best)
-        steps, positions = np.divmod(best[is_hit].astype(np.int64), max(1, count))
-        askers = np.nonzero(is_hit)[0]
+        usable, found = usable_rows(entries["vector"])
+        entries = entries.drop_columns("vector").take(usable)
+        filtered = "filters" in queries.column_names
+        askers, hits, distances = nearest_pairs(
+            to_matrix(queries["vector"]),
+            found,
+            self.k,
+            _blocks(entries, queries),
+            pair_filter(queries["filters"], entries) if filtered else None,
+        )
         columns = {name: queries[name].take(askers) for name in self.query_columns}
-        columns |= {name: entries[name].take(positions) for name in self.entry_columns}
-        return pa.table(columns | {"distance": steps / _STEPS_PER_UNIT})
+        columns |= {name: entries[name].take(hits) for name in self.entry_columns}
+        return pa.table(columns | {"distance": distances})
 
     def top(self, hits: DataFrame) -> DataFrame:
         """Each query's `k` best overall. Spark applies the limit before the shuffle as well."""
@@ -194,68 +180,35 @@ class _Ranking:
         return ranked.where(F.col("hit_rank") <= self.k)
 
 
-def _routes(queries: pa.Table) -> dict[int, np.ndarray] | None:
-    """The rows of `queries` that read each cell; None for an exact search."""
+def _blocks(entries: pa.Table, queries: pa.Table) -> list[Block]:
+    """Who is compared with whom: each cell's entries with the queries that read it, or else all."""
+    if not len(entries) or not len(queries):
+        return []
     if "cells" not in queries.column_names:
-        return None
-    lists = queries["cells"].combine_chunks()
-    rows = pc.list_parent_indices(lists).to_numpy()
-    return {cell: rows[at] for cell, at in positions_by_value(lists.flatten().to_numpy()).items()}
-
-
-def _in_cells(cells: Iterable[int]) -> Column:
-    """A predicate on `cell_id` that prunes the folders of an index stored by cell."""
-    numbers = ", ".join(map(str, cells))
-    return F.expr(f"cell_id IN ({numbers})" if numbers else "false")
-
-
-def _passes(entries: pa.Table, filters: pa.ChunkedArray) -> np.ndarray:
-    """A row per query and a column per entry. Null and NaN fail every filter that is set."""
-
-    def values(column: pa.ChunkedArray) -> np.ndarray:
-        return column.to_numpy(zero_copy_only=False)
-
-    passes = np.ones((len(filters), len(entries)), bool)
-    for name in ("country", "variety"):
-        wanted = pc.struct_field(filters, name)
-        known = wanted.drop_null().unique()
-        asked, held = (values(pc.index_in(side, known)) for side in (wanted, entries[name]))
-        passes &= values(wanted.is_null())[:, None] | (asked[:, None] == held)
-    for name, field, holds in (
-        ("min_points", "points", np.less_equal),
-        ("max_price", "price", np.greater_equal),
-    ):
-        limit = pc.struct_field(filters, name)
-        within = holds(values(limit)[:, None], values(entries[field]))
-        passes &= values(limit.is_null())[:, None] | within
-    return passes
-
-
-def _loosest_filter(filters: pa.ChunkedArray) -> Column:
-    """What every query demands of an entry, as a predicate that reaches the scan."""
-    conditions = {
-        "country": lambda wanted: F.col("country").isin(wanted.unique().to_pylist()),
-        "variety": lambda wanted: F.col("variety").isin(wanted.unique().to_pylist()),
-        "min_points": lambda wanted: F.col("points") >= pc.min(wanted).as_py(),
-        "max_price": lambda wanted: F.col("price") <= pc.max(wanted).as_py(),
-    }
-    predicate = F.lit(True)
-    for name, condition in conditions.items():
-        wanted = pc.struct_field(filters, name)
-        if not wanted.null_count:
-            predicate &= condition(wanted)
-    return predicate
-
-
-def _rows_by_cell(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("cell_id").count().collect())
-
-
-def _thinned(
+        return [(np.arange(len(queries)), np.arange(len(entries)))]
+    routes = queries["cells"].combine_chunks()
+    owners = pc.list_parent_indices(routes).to_numpy()
+    readers = positions_by_value(routes.flatten().to_numpy())
+    members = positions_by_value(entries["cell_id"].to_numpy())
+    return [(owners[readers[cell]], members[cell]) for cell in members.keys() & readers.keys()]
+
+
+def _of_cells(entries: Entries, cells: Collection[int]) -> DataFrame:
+    if isinstance(entries, DataFrame):
+        return entries.where(is_among("cell_id", cells))
+    return entries(cells)
+
+
+def _rows_by(rows: DataFrame, column: str) -> dict[int, int]:
+    """Rows per cell or per group of cells. The cap on cells bounds what is collected."""
+    return dict(rows.groupBy(column).count().collect())
+
+
+def _without_surplus_copies(
     entries: DataFrame, ranking: _Ranking, filtered: bool
 ) -> tuple[DataFrame, dict[int, int]]:
-    """The entries without the copies that crowd a cell and cannot be hits, and the rows per cell."""
-    sizes = _rows_by_cell(entries)
+    """The entries less the copies that crowd a cell and cannot be hits, and the rows per cell."""
+    sizes = _rows_by(entries, "cell_id")
     limit = _CROWDED_FACTOR * math.sqrt(sum(sizes.values()))
     crowded = [cell for cell, size in sizes.items() if size > limit]
     if not crowded:
@@ -263,32 +216,34 @@ def _thinned(
     fields = [F.to_json(F.struct(*FIELDS))] if filtered else []
     copies = Window.partitionBy("_same").orderBy(*ranking.tie_break)
     first_copies = cut_lineage(
-        entries.where(_in_cells(crowded))
-        .withColumn("_same", fingerprint("vector", "cell_id", *fields))
+        entries.where(is_among("cell_id", crowded))
+        .withColumn("_same", fingerprint("vector", F.size("vector"), "cell_id", *fields))
         .withColumn("_copy", F.row_number().over(copies))
         .where(F.col("_copy") <= ranking.k)
         .drop("_same", "_copy")
     )
-    others = entries.where(~_in_cells(crowded))
-    return others.union(first_copies), sizes | _rows_by_cell(first_copies)
+    others = entries.where(~is_among("cell_id", crowded))
+    return others.union(first_copies), sizes | _rows_by(first_copies, "cell_id")
 
 
-def _tile_layout(
-    spark: SparkSession, supply: dict[int, int], demand: dict[int, int], tile_rows: int
-) -> DataFrame:
-    """Into how many blocks each side of a cell is cut. The cap on cells bounds this broadcast."""
+def _tile_layout(queries: DataFrame, supply: dict[int, int], tile_rows: int) -> DataFrame:
+    """Into how many blocks each side of a group is cut. The cap on cells bounds this broadcast."""
+    demand = _rows_by(queries, "_group")
     blocks = [
-        (cell, math.ceil(size / tile_rows), math.ceil(demand[cell] / tile_rows))
-        for cell, size in supply.items()
+        (group, math.ceil(size / tile_rows), math.ceil(demand[group] / tile_rows))
+        for group, size in supply.items()
     ]
-    return F.broadcast(small_table(spark, blocks, "cell_id int, _entry_blocks int, _query_blocks int"))
+    schema = "_group bigint, _entry_blocks int, _query_blocks int"
+    return F.broadcast(small_table(queries.sparkSession, blocks, schema))
 
 
-def _tiled(rows: DataFrame, layout: DataFrame, key: Sequence[str], side: str, other: str) -> DataFrame:
+def _tiled(
+    rows: DataFrame, layout: DataFrame, key: Sequence[str], side: str, other: str
+) -> DataFrame:
     """Put each row into one block of its own side, and copy it to every block of the other."""
     # Aliases give the columns new identities, which a cogroup needs when both sides share a source.
-    return rows.join(layout, "cell_id").select(
-        *(F.col(name).alias(name) for name in rows.columns),
-        F.pmod(F.hash(*key), F.col(f"_{side}_blocks")).alias(f"_{side}_block"),
-        F.expr(f"explode(sequence(0, _{other}_blocks - 1))").alias(f"_{other}_block"),
+    return rows.join(layout, "_group").selectExpr(
+        *(f"{name} AS {name}" for name in rows.columns),
+        f"pmod(hash({', '.join(key)}), _{side}_blocks) AS _{side}_block",
+        f"explode(sequence(0, _{other}_blocks - 1)) AS _{other}_block",
     )

@@ -1,4 +1,4 @@
-"""Checks that a change has really reached the index. Each gives rows with `wine_id` and `healthy`."""
+"""Checks that a change has really reached the index. Each gives `wine_id` and `healthy`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellarsync.errors import VerificationFailed
 from cellarsync.functions.vectors import cosine_distance, is_usable
 from cellarsync.operators.keyed import narrow_to_keys
-from cellarsync.operators.search import nearest, nearest_in_bulk
+from cellarsync.operators.search import nearest
 from cellarsync.schemas import ENTRY_COLUMNS, KEY, WINE_COLUMNS
 from cellarsync.session import cut_lineage
 
@@ -15,7 +15,7 @@ _VALUES = f"struct({', '.join(WINE_COLUMNS)})"
 
 def require_healthy(checks: DataFrame) -> None:
     """Raise if any row's `healthy` is false. Null means that there was nothing to check."""
-    failures, example = checks.where("NOT healthy").agg(F.count("*"), F.min(KEY)).first()
+    failures, example = checks.where("NOT healthy").selectExpr("count(*)", f"min({KEY})").first()
     if failures:
         raise VerificationFailed(f"{failures} checks failed, the first for wine {example}")
 
@@ -26,73 +26,61 @@ def own_distances(fresh: DataFrame, entries: DataFrame) -> DataFrame:
     No cosine distance is below 0, so an entry at 0 from its own text is a nearest match for that
     text, however many copies of it exist. That proves it without a search of the whole index.
     """
-    return _compared(fresh.where(is_usable()), entries).selectExpr(
-        KEY, "own_distance", "own_distance <=> 0 AS healthy"
-    )
+    pairs = _beside_stored(fresh.where(is_usable()), entries)
+    closest = pairs.groupBy(KEY).agg(F.expr("min(own_distance) AS own_distance"))
+    return closest.selectExpr("*", "own_distance <=> 0 AS healthy")
 
 
 def check_changes(fresh: DataFrame, entries: DataFrame) -> DataFrame:
     """Whether each removed wine is gone, and each other one is there once with its new values.
 
-    A searchable row must also be a nearest match for its own text, as in `own_distances`.
+    It must also be a nearest match for its own text, as in `own_distances`.
     """
-    return _compared(fresh, entries).selectExpr(
-        KEY,
-        """if(removed, n_entries = 0,
-              n_entries = 1 AND same_values AND (own_distance <=> 0 OR NOT searchable)) AS healthy""",
-    )
-
-
-def _compared(fresh: DataFrame, entries: DataFrame) -> DataFrame:
-    stored = entries.selectExpr(KEY, f"{_VALUES} AS stored_values", "vector AS stored_vector")
-    pairs = fresh.join(stored, KEY, "left").select(
-        KEY,
-        F.isnull("vector").alias("removed"),
-        is_usable().alias("searchable"),
-        F.expr(f"{_VALUES} = stored_values").alias("same_values"),
-        cosine_distance("vector", "stored_vector").alias("own_distance"),
-    )
-    return pairs.groupBy(KEY, "removed", "searchable").agg(
-        F.count("same_values").alias("n_entries"),
-        F.every("same_values").alias("same_values"),
-        F.min("own_distance").alias("own_distance"),
-    )
+    matches = f"{_VALUES} <=> stored_values AND own_distance <=> 0"
+    as_expected = f"if(vector IS NULL, stored_values IS NULL, {matches})"
+    healthy = F.expr(f"count(*) = 1 AND every({as_expected}) AS healthy")
+    return _beside_stored(fresh, entries).groupBy(KEY).agg(healthy)
 
 
 def compare_indexes(entries: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Whether each wine of either index is in both, once, with the same fields, text and vector."""
-    content = F.xxhash64(*ENTRY_COLUMNS).alias("content")
-    both = entries.select(KEY, content, F.lit(1).alias("side")).union(
-        rebuilt.select(KEY, content, F.lit(-1))
-    )
+    content = f"xxhash64({', '.join(ENTRY_COLUMNS)}) AS content"
+    held = entries.selectExpr(KEY, content, "1 AS side")
+    expected = rebuilt.selectExpr(KEY, content, "-1 AS side")
     same = "count(*) = 2 AND sum(side) = 0 AND min(content) = max(content)"
-    return both.groupBy(KEY).agg(F.expr(same).alias("healthy"))
+    return held.union(expected).groupBy(KEY).agg(F.expr(f"{same} AS healthy"))
 
 
-def confirm_by_search(entries: DataFrame, probes: DataFrame, in_bulk: bool = False) -> DataFrame:
+def confirm_by_search(entries: DataFrame, probes: DataFrame) -> DataFrame:
     """Search each probe's `vector` and tell whether its `wine_id` comes back first.
 
     `probes` has one row per wine, may be routed and is read more than once. The result adds
-    `top_wine_id`, `distance` and `healthy`. Among equally near wines the probe's own one wins;
-    that is settled after the search, so that a text with many copies is still searched only once.
+    `top_wine_id`, `distance` and `healthy`. Among equally near wines the probe's own one wins.
+    That is settled after the search, which therefore need not list all copies of a text.
     """
     routed = "cells" in probes.columns
-    found = entries.select(F.col(KEY).alias("top_wine_id"), "vector", *["cell_id"] * routed)
-    search = nearest_in_bulk if in_bulk else nearest
-    best = cut_lineage(search(found, probes, 1, ["top_wine_id"]).drop("hit_rank"))
+    entries = entries.select(KEY, "vector", "cell_id") if routed else entries.select(KEY, "vector")
+    found = nearest(entries.withColumnRenamed(KEY, "top_wine_id"), probes, 1, ["top_wine_id"])
+    best = cut_lineage(found.drop("hit_rank"))
     beaten = best.where(f"top_wine_id != {KEY}").select(KEY, "distance")
-    own = narrow_to_keys(entries, beaten).selectExpr(KEY, "vector AS own", *["cell_id"] * routed)
+    own = narrow_to_keys(entries, beaten).withColumnRenamed("vector", "own_vector")
     ties = (
         beaten.join(probes, KEY)
         .join(own, KEY)
         .where("array_contains(cells, cell_id)" if routed else "true")
-        .where(cosine_distance("vector", "own") <= F.col("distance"))
+        .where(cosine_distance("vector", "own_vector") <= F.col("distance"))
         .selectExpr(KEY, f"{KEY} AS tied_wine_id")
         .distinct()
     )
     return (
         best.join(ties, KEY, "left")
         .withColumn("top_wine_id", F.coalesce("tied_wine_id", "top_wine_id"))
-        .withColumn("healthy", F.col("top_wine_id") == F.col(KEY))
+        .withColumn("healthy", F.expr(f"top_wine_id = {KEY}"))
         .drop("tied_wine_id")
     )
+
+
+def _beside_stored(fresh: DataFrame, entries: DataFrame) -> DataFrame:
+    stored = entries.selectExpr(KEY, f"{_VALUES} AS stored_values", "vector AS stored_vector")
+    pairs = fresh.join(stored, KEY, "left")
+    return pairs.withColumn("own_distance", cosine_distance("vector", "stored_vector"))

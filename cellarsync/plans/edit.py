@@ -26,7 +26,8 @@ class EditReport:
 
 def commit_edits(table: KeyedTable, edits: DataFrame) -> str | None:
     """Upsert each known wine's newest edit, all as one commit, and return its stamp."""
-    return table.upsert(cut_lineage(updates.edit_rows(edits, table.snapshot_for(edits))))
+    rows = cut_lineage(updates.edit_rows(edits, table.snapshot_for(edits)))
+    return table.upsert(rows, defer_rewrite=True)
 
 
 def edit_and_sync(sync: IndexSync, edits: DataFrame) -> EditReport:

@@ -44,7 +44,7 @@ def merge_export(records: DataFrame, table: KeyedTable, load_time: int | None =
     """
     export = reviews.loaded_reviews(records)
     changes = cut_lineage(updates.export_changes(export, table.snapshot(), _now(load_time)))
-    table.upsert(changes)
+    table.upsert(changes, defer_rewrite=True)
     return changes
 
 

@@ -22,7 +22,7 @@ def apply_patches(index: VectorIndex, patches: DataFrame, rejects_path: str) ->
     after a newer one, changes nothing.
     """
     merge_into_table(invalid_patches(patches), rejects_path, key="patch_id")
-    applied = index.rows.where("origin = 'patch'")
+    applied = narrow_to_keys(index.rows.where("origin = 'patch'"), patches)
     return index.replace(newer_than(patch_rows(patches), applied, order=["origin_id"]))
 
 
@@ -30,7 +30,7 @@ def insert_new_wines(index: VectorIndex, patches: DataFrame, rejects_path: str)
     """Add the newest valid 'replace' of each wine that the index lacks; set invalid ones aside."""
     offered = patches.where("patch_kind = 'replace'")
     merge_into_table(invalid_patches(offered), rejects_path, key="patch_id")
-    return index.insert(latest_per_key(patch_rows(offered), order=["origin_id"]))
+    return index.insert(cut_lineage(latest_per_key(patch_rows(offered), order=["origin_id"])))
 
 
 def repair(

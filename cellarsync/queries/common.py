@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarsync.operators.embedding import embedding
-from cellarsync.operators.search import filters_column
+from cellarsync.operators.filters import filters_column
 from cellarsync.plans.sync import IndexSync
 from cellarsync.session import new_workspace
 from cellarsync.sources.inputs import read_input

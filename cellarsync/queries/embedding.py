@@ -6,7 +6,7 @@ from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
 from cellarsync.functions.text import token_count
 from cellarsync.functions.vectors import is_usable
 from cellarsync.operators.audit import expected_entries
-from cellarsync.operators.embedding import described, embedding
+from cellarsync.operators.embedding import described, with_vectors
 from cellarsync.schemas import KEY
 from cellarsync.sources.inputs import read_input
 from cellarsync.sources.models import read_sentence_model
@@ -22,11 +22,8 @@ def embed_descriptions(
     spark: SparkSession, data_dir: str, encoder: Encoder = DEFAULT_ENCODER
 ) -> DataFrame:
     """The vector and the number of words of every current description."""
-    return described(WriteLog.open(spark, data_dir).snapshot()).select(
-        KEY,
-        token_count("description").alias("n_tokens"),
-        embedding("description", encoder).alias("vector"),
-    )
+    wines = with_vectors(described(WriteLog.open(spark, data_dir).snapshot()), encoder=encoder)
+    return wines.select(KEY, token_count("description").alias("n_tokens"), "vector")
 
 
 def embed_with_sentence_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
@@ -41,7 +38,7 @@ def embed_changed(
     """The vectors of only those descriptions that were committed after the bookmark."""
     log = WriteLog.open(spark, data_dir)
     changes = described(log.changes_since(log.bookmark()))
-    return changes.select(KEY, "commit_time", embedding("description", encoder).alias("vector"))
+    return with_vectors(changes, encoder=encoder).select(KEY, "commit_time", "vector")
 
 
 def embed_queries(
@@ -49,9 +46,6 @@ def embed_queries(
 ) -> DataFrame:
     """The vector of each user's search text, and whether it can be searched with."""
     requests = read_input(spark, data_dir, "search_requests").where("query_text IS NOT NULL")
-    return (
-        requests.select("request_id", "query_text")
-        .distinct()
-        .select("request_id", embedding("query_text", encoder).alias("vector"))
-        .withColumn("searchable", is_usable())
-    )
+    texts = requests.select("request_id", "query_text").distinct()
+    encoded = with_vectors(texts, "query_text", encoder)
+    return encoded.select("request_id", "vector", is_usable().alias("searchable"))

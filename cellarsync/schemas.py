@@ -2,6 +2,9 @@
 
 VECTOR_WIDTH = 384
 
+# Cosine distances are reported and ranked with this many decimals.
+DISTANCE_DECIMALS = 6
+
 # Stands in for a stamp where there is no commit or no bookmark. It sorts before every real stamp.
 NO_COMMIT = "0"
 

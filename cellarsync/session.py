@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A megabyte of text is thousands of rows to embed, so small shuffles are merged less eagerly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A sync repeats the same few dozen plans; these keep their planning and compiling short.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -58,6 +60,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession) -> int:
+    """A number of tasks that keeps every core busy, also on a cluster that has yet to scale up."""
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(cores, shuffle_width) if grows else cores
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few tuples as a DataFrame. Going through Arrow spares Spark a Python task per core."""
     struct = StructType.fromDDL(schema)

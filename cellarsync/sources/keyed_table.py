@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarsync.errors import CommitConflict, NotFound, SchemaMismatch, VerificationFailed
-from cellarsync.operators.keyed import latest_per_key, newer_than
+from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, newer_than
 from cellarsync.schemas import INPUT_SCHEMAS, KEY, NO_COMMIT, TABLE_TYPES, WINE_COLUMNS
 from cellarsync.session import small_table
-from cellarsync.sources.versioned import Version
+from cellarsync.sources.versioned import Layout, Version
 
 logger = logging.getLogger(__name__)
 
@@ -20,6 +20,8 @@ FOLDER_COLUMN = "country_folder"
 REQUIRED_COLUMNS = (KEY, "ts")
 MAX_COMMIT_ATTEMPTS = 20
 
+_BY_COUNTRY = Layout(KEY, FOLDER_COLUMN)
+
 
 def country_folder(country: Column) -> Column:
     """A readable folder name that is safe on any file system and differs for every country.
@@ -52,7 +54,7 @@ class KeyedTable:
 
         def change(head: Version) -> Version:
             draft = head.draft(bookmark=None)
-            draft = draft.overwritten(self._conform(wines, draft.stamp), KEY, FOLDER_COLUMN)
+            draft = draft.overwritten(self._conform(wines, draft.stamp), _BY_COUNTRY)
             if expected_rows is not None and (found := draft.rows.count()) != expected_rows:
                 raise VerificationFailed(f"wrote {found} rows to {self.path}, not {expected_rows}")
             return draft
@@ -72,8 +74,8 @@ class KeyedTable:
             draft = head.draft()
             incoming = self._conform(writes, draft.stamp)
             if not head.types:
-                return draft.overwritten(latest_per_key(incoming), KEY, FOLDER_COLUMN)
-            draft = draft.patched(newer_than(incoming, head.rows))
+                return draft.overwritten(latest_per_key(incoming), _BY_COUNTRY)
+            draft = draft.patched(newer_than(incoming, narrow_to_keys(head.rows, writes)))
             if not draft.own_patch:
                 return None
             return draft if defer_rewrite else draft.folded()

@@ -1,22 +1,30 @@
 """The stored vector index: each wine's fields, description and vector."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarsync.errors import EncoderMismatch, NotFound
 from cellarsync.functions.encoders import Encoder
 from cellarsync.operators import routing
-from cellarsync.operators.cells import Cells, assign_cells, train_cells
+from cellarsync.operators.cells import Cells, assign_cells, cells_per_group
 from cellarsync.operators.keyed import narrow_to_keys
-from cellarsync.operators.search import nearest, nearest_in_bulk
-from cellarsync.schemas import KEY
-from cellarsync.session import cut_lineage
-from cellarsync.sources.versioned import Version
+from cellarsync.operators.search import Entries, is_among, nearest
+from cellarsync.operators.training import train_cells
+from cellarsync.schemas import FIELDS, KEY
+from cellarsync.sources.versioned import Layout, Version
+
+# Small cells share a folder, up to this many entries, so that files do not get tiny. Inside it each
+# cell is one run of rows, which Parquet's page index lets a reader fetch alone.
+FOLDER_ROWS = 32_768
+FOLDER_COLUMN = "cell_group"
+
+_BY_CELL = Layout(KEY, FOLDER_COLUMN, run_column="cell_id")
 
 # Given the changed index, which reads the new files; raises to keep it from being published.
 Check = Callable[["VectorIndex"], None]
@@ -25,7 +33,7 @@ Check = Callable[["VectorIndex"], None]
 def save_cells(spark: SparkSession, cells: Cells, path: str) -> DataFrame:
     """Store cells for later builds and searches, and return them as read back."""
     draft = Version.latest(spark, path).draft(effort=cells.effort)
-    return draft.overwritten(cells.to_frame(spark), key="cell_id").publish().rows
+    return draft.overwritten(cells.to_frame(spark).coalesce(1), Layout("cell_id")).publish().rows
 
 
 def load_cells(spark: SparkSession, path: str) -> Cells:
@@ -38,22 +46,22 @@ class VectorIndex:
     """One version of an index. A change publishes and returns the next; this one stays readable.
 
     A change writes only the changed rows. Old and new row of a wine swap in a single commit, so a
-    search never finds the wine missing or doubled. An approximate index keeps each cell in a folder
-    of its own; entries with an unusable vector lie in one more, for lookups by key.
+    search never finds the wine missing or doubled. An approximate index is stored by cell; entries
+    with an unusable vector lie in a folder of their own, for lookups by key.
     """
 
     version: Version
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "VectorIndex":
+    def find(cls, spark: SparkSession, path: str) -> "VectorIndex | None":
         version = Version.latest(spark, path)
-        if not version.number:
-            raise NotFound(f"there is no index at {path}")
-        return cls(version)
+        return cls(version) if version.number else None
 
     @classmethod
-    def exists(cls, spark: SparkSession, path: str) -> bool:
-        return Version.latest(spark, path).number > 0
+    def open(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        if index := cls.find(spark, path):
+            return index
+        raise NotFound(f"there is no index at {path}")
 
     @classmethod
     def create(
@@ -66,34 +74,43 @@ class VectorIndex:
     ) -> "VectorIndex":
         """Write `entries` in place of any earlier index; grouped by `cells`, if there are any."""
         spark = entries.sparkSession
-        draft = Version.latest(spark, path).draft(encoder=encoder and encoder.name, cells=None)
-        if cells is None or not len(cells.centres):
-            return cls._publish(draft.overwritten(_stored_rows(entries, None)), check)
-        cells_folder = f"cells/{draft.stamp}"
-        save_cells(spark, cells, f"{draft.root}/{cells_folder}")
-        draft = draft.noted(cells=cells_folder)
-        rows = _stored_rows(entries, cells)
-        return cls._publish(draft.overwritten(rows, folder_column="cell_id"), check)
+        cells_folder = f"cells/{uuid.uuid4().hex}" if cells else None
+        encoder_name = encoder.name if encoder else None
+        draft = Version.latest(spark, path).draft(encoder=encoder_name, cells=cells_folder)
+        if cells:
+            save_cells(spark, cells, f"{draft.root}/{cells_folder}")
+        layout = _BY_CELL if cells else Layout(KEY)
+        return cls._publish(draft.overwritten(_stored_rows(entries, cells), layout), check)
 
     @classmethod
     def create_approximate(
-        cls, path: str, entries: DataFrame, encoder: Encoder | None = None, check: Check | None = None
+        cls,
+        path: str,
+        entries: DataFrame,
+        encoder: Encoder | None = None,
+        check: Check | None = None,
     ) -> "VectorIndex":
-        """Learn cells from `entries`, which are read several times, and write them by cell."""
+        """Learn cells from `entries`, which are read more than once, and write them by cell."""
         return cls.create(path, entries, train_cells(entries, settle=False), encoder, check)
 
-    @property
+    @cached_property
     def rows(self) -> DataFrame:
         """The entries, and for each removed wine a row that remembers which change removed it."""
-        return self.version.rows
+        return self.version.rows.drop(FOLDER_COLUMN)
 
-    @property
+    @cached_property
     def entries(self) -> DataFrame:
-        return self.rows.where("NOT removed").drop("removed")
+        return _entries(self.version.rows)
 
     def entries_for(self, wines: DataFrame) -> DataFrame:
         """The entries of these wines. For wines that were just changed, only patches are read."""
-        return self.version.rows_for(wines).where("NOT removed").drop("removed")
+        return _entries(self.version.rows_for(wines))
+
+    def entries_in(self, cells: Collection[int]) -> DataFrame:
+        """The entries of these cells, read without the folders and pages of other cells."""
+        width = _cells_per_folder(self.trained_cells)
+        in_folders = is_among(FOLDER_COLUMN, {cell // width for cell in cells})
+        return _entries(self.version.rows.where(in_folders).where(is_among("cell_id", cells)))
 
     @property
     def is_approximate(self) -> bool:
@@ -108,18 +125,18 @@ class VectorIndex:
 
     @cached_property
     def cells(self) -> Cells | None:
-        """The cells with the number of entries that each holds now."""
+        """The cells with the number of entries that each holds now. No vector is read for that."""
         if not self.is_approximate:
             return None
         counts = self.entries.where("cell_id IS NOT NULL").groupBy("cell_id").count().toArrow()
-        sizes = np.zeros(len(self.trained_cells.centres), np.int64)
+        sizes = np.zeros(len(self.trained_cells), np.int64)
         sizes[counts["cell_id"].to_numpy()] = counts["count"].to_numpy()
         return replace(self.trained_cells, sizes=sizes)
 
     def require_encoder(self, encoder: Encoder) -> None:
-        if (name := self.version.notes["encoder"]) != encoder.name:
-            held = name or "an outside model"
-            raise EncoderMismatch(f"{self.version.root} holds vectors of {held}, not {encoder.name}")
+        held = self.version.notes["encoder"] or "an outside model"
+        if held != encoder.name:
+            raise EncoderMismatch(f"{self.version.root} has vectors of {held}, not {encoder.name}")
 
     def replace(self, changes: DataFrame, check: Check | None = None) -> "VectorIndex":
         """Swap all entries of each wine in `changes` for its one row; a null vector leaves none."""
@@ -127,7 +144,7 @@ class VectorIndex:
         return self._publish(draft, check) if draft.own_patch else self
 
     def insert(self, entries: DataFrame) -> "VectorIndex":
-        """Add the wines that the index lacks, one row each."""
+        """Add the wines that the index lacks. `entries` has one row each and should be stored."""
         present = narrow_to_keys(self.entries, entries).select(KEY).distinct()
         return self.replace(entries.join(present, KEY, "left_anti"))
 
@@ -135,14 +152,13 @@ class VectorIndex:
         """Remove every entry of these wines."""
         present = narrow_to_keys(self.entries, wines).select(KEY).distinct()
         doomed = present.join(wines.select(KEY).distinct(), KEY)
-        blanks = {name: F.lit(None).cast(kind) for name, kind in self.entries.dtypes if name != KEY}
-        return self.replace(doomed.withColumns(blanks))
+        return self.replace(self.entries.limit(0).unionByName(doomed, allowMissingColumns=True))
 
     def compact(self) -> "VectorIndex":
         """Fold the patches into the data files now, rather than when enough have gathered."""
         return self._publish(self.version.draft().folded(), None) if self.version.patches else self
 
-    def route(self, queries: DataFrame, k: int, effort: int | Column | None = None) -> DataFrame:
+    def route(self, queries: DataFrame, k: int, effort: routing.Effort = None) -> DataFrame:
         """The queries with the cells that each has to read. Without cells, all is read."""
         if not self.is_approximate:
             return queries
@@ -150,6 +166,12 @@ class VectorIndex:
             return routing.route_filtered(queries, self.entries, self.cells, k, effort)
         return routing.route(queries, self.cells, k, effort)
 
+    def candidates(self, columns: Sequence[str]) -> Entries:
+        """These columns and the vectors, in the form in which the search operators take entries."""
+        if not self.is_approximate:
+            return self.entries.select(*columns, "vector")
+        return lambda cells: self.entries_in(cells).select(*columns, "vector", "cell_id")
+
     def search(
         self,
         queries: DataFrame,
@@ -157,17 +179,12 @@ class VectorIndex:
         columns: Sequence[str] = (KEY,),
         tie_break: Sequence[str] = (KEY,),
         effort: int | None = None,
-        in_bulk: bool = False,
     ) -> DataFrame:
-        """The `k` nearest entries of each query, through the cells if the index has any.
-
-        `in_bulk` skips the attempt to broadcast queries that are known to be many.
-        """
-        entries = self.entries.select(*columns, "vector", *["cell_id"] * self.is_approximate)
-        routed = self.route(queries, k, effort)
-        if in_bulk:
-            return nearest_in_bulk(entries, cut_lineage(routed), k, tie_break)
-        return nearest(entries, routed, k, tie_break)
+        """`columns` of the `k` nearest entries of each query, through the cells if there are any."""
+        filtered_on = FIELDS if "filters" in queries.columns else ()
+        unasked = [name for name in filtered_on if name not in columns]
+        candidates = self.candidates([*columns, *unasked])
+        return nearest(candidates, self.route(queries, k, effort), k, tie_break).drop(*unasked)
 
     @classmethod
     def _publish(cls, draft: Version, check: Check | None) -> "VectorIndex":
@@ -176,6 +193,17 @@ class VectorIndex:
         return cls(draft.publish())
 
 
+def _cells_per_folder(cells: Cells) -> int:
+    return cells_per_group(len(cells), FOLDER_ROWS)
+
+
 def _stored_rows(entries: DataFrame, cells: Cells | None) -> DataFrame:
     rows = entries.withColumn("removed", F.isnull("vector"))
-    return rows if cells is None else assign_cells(rows, cells.centres)
+    if not cells:
+        return rows
+    folder = F.expr(f"cell_id DIV {_cells_per_folder(cells)}")
+    return assign_cells(rows, cells.centres).withColumn(FOLDER_COLUMN, folder)
+
+
+def _entries(stored_rows: DataFrame) -> DataFrame:
+    return stored_rows.where("NOT removed").drop("removed", FOLDER_COLUMN)

@@ -1,7 +1,7 @@
 """Parquet folders that change atomically.
 
-Spark's own overwrite removes old files before the new ones are complete. Here data is only ever
-written to new folders, and one small numbered JSON file then says which folders make up the table:
+Spark's own overwrite removes old files before the new ones are complete. Here Spark only ever
+writes to new folders, and one small numbered JSON file then says which of them make up the table:
 
     <root>/commits/0000000007.json
     <root>/data/write=<id>/[<folder column>=<value>/]*.parquet
@@ -14,7 +14,7 @@ it opened. Nothing is deleted.
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, fields, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from functools import cached_property, lru_cache
 from urllib.parse import unquote
 
@@ -31,22 +31,43 @@ from cellarsync.sources.files import Folder
 # More patches than this are merged into one, so that reads do not slow down with every commit.
 MAX_PATCHES = 32
 
+# Short pages, so that reading one run of rows brings along little of its neighbours.
+_RUN_OPTIONS = {"parquet.page.row.count.limit": "256"}
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The key, and the columns whose values get a folder and, inside files, a run of rows each."""
+
+    key: str = KEY
+    folder_column: str | None = None
+    run_column: str | None = None
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write sorted files, so that a lookup skips most of their pages."""
+        folders = [self.folder_column] if self.folder_column else []
+        runs = [self.run_column] if self.run_column else []
+        if folders:
+            # Gathers each folder's rows into few files, and splits a hot folder over many tasks.
+            rows = rows.hint("rebalance", *folders)
+        writer = rows.sortWithinPartitions(*folders, *runs, self.key).write.partitionBy(*folders)
+        writer.options(**(_RUN_OPTIONS if runs else {})).parquet(path)
+
 
 @dataclass(frozen=True)
 class Version:
     """One state of a stored table.
 
-    `draft()` starts the next one. `overwritten`, `appended`, `patched` and `folded` write files and
-    return a draft that includes them; it can be read and checked before `publish()` shows it.
+    `draft()` starts the next one. `overwritten`, `patched` and `folded` write files and return a
+    draft that includes them; it can be read and checked before `publish()` shows it.
     """
 
     spark: SparkSession
     root: str
     number: int = 0
     stamp: str = NO_COMMIT
-    key: str = KEY
+    layout: Layout = Layout()
     types: dict[str, str] = field(default_factory=dict)
-    folder_column: str | None = None
     data: Sequence[str] = ()
     patches: Sequence[str] = ()
     patch_rows: int = 0
@@ -64,7 +85,8 @@ class Version:
 
     @classmethod
     def _load(cls, spark: SparkSession, root: str, name: str) -> "Version":
-        return cls(spark, root, **json.loads(Folder(spark, f"{root}/commits").read_bytes(name)))
+        state = json.loads(Folder(spark, f"{root}/commits").read_bytes(name))
+        return cls(spark, root, layout=Layout(**state.pop("layout")), **state)
 
     def history(self) -> Iterator["Version"]:
         """This version and the ones before it, newest first, read only as far as they are used."""
@@ -84,15 +106,13 @@ class Version:
             own_patch=None,
         )
 
-    def noted(self, **notes: str | int | None) -> "Version":
-        return replace(self, notes=self.notes | notes)
-
     def publish(self) -> "Version":
         """Make this draft the latest version, unless another writer has taken its number."""
         state = {item.name: getattr(self, item.name) for item in fields(self)}
         del state["spark"], state["root"]
+        content = json.dumps(state, indent=1, default=asdict).encode()
         commits = Folder(self.spark, f"{self.root}/commits")
-        if not commits.create(_commit_name(self.number), json.dumps(state, indent=1).encode()):
+        if not commits.create(_commit_name(self.number), content):
             raise CommitConflict(f"{self.root} already has a commit {self.number}")
         return self
 
@@ -101,56 +121,30 @@ class Version:
         """The data files' rows, with each patched key replaced by its newest patch row."""
         if not self.types:
             raise NotFound(f"nothing is stored at {self.root}")
-        rows = self._scan_data().select(*self.types)
+        kept = self._unpatched(self._scan_data()).select(*self.types)
         if not self.patches:
-            return rows
-        kept = rows.join(self._patched_keys(), self.key, "left_anti").select(*self.types)
-        return kept.union(self.read_patches(self.patches).select(*self.types))
+            return kept
+        return kept.union(self.read_patches(self.patches).drop("changed_at"))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows with a key in `wanted`. Only the data files that hold one are read in full."""
-        keys = wanted.select(self.key).distinct()
-        shared = F.broadcast if wanted.count() <= MAX_BROADCAST_KEYS else lambda rows: rows
-        unpatched = keys.join(self._patched_keys(), self.key, "left_anti")
-        narrowed = replace(self, data=sorted(self._files_holding(shared(unpatched))))
-        return narrowed.rows.join(shared(keys), self.key, "left_semi").select(*self.types)
+        """The rows with a key in `wanted`. For few keys, only files with one are read in full."""
+        key = self.layout.key
+        keys = wanted.select(key)
+        if keys.count() > MAX_BROADCAST_KEYS:
+            return self.rows.join(keys.distinct(), key, "left_semi").select(*self.types)
+        files = self._files_holding(F.broadcast(self._unpatched(keys)))
+        narrowed = replace(self, data=sorted(files))
+        return narrowed.rows.join(F.broadcast(keys), key, "left_semi").select(*self.types)
 
     def read_patches(self, patches: Sequence[str]) -> DataFrame:
         """The newest row per key in these patches, with its commit's stamp as `changed_at`."""
         rows = self._scan_patches(patches)
-        return latest_per_key(rows, [self.key], ["changed_at"]) if len(patches) > 1 else rows
-
-    def overwritten(
-        self, rows: DataFrame, key: str = KEY, folder_column: str | None = None
-    ) -> "Version":
-        """Only `rows`, in one folder per value of `folder_column` if that is given."""
-        emptied = self.emptied(dict(rows.dtypes), key, folder_column)
-        return emptied.appended(rows)
-
-    def emptied(
-        self, types: dict[str, str], key: str = KEY, folder_column: str | None = None
-    ) -> "Version":
-        """No rows, under these column types."""
-        return replace(
-            self,
-            key=key,
-            types=types,
-            folder_column=folder_column,
-            data=(),
-            patches=(),
-            patch_rows=0,
-            is_overwrite=True,
-        )
+        return latest_per_key(rows, [self.layout.key], ["changed_at"]) if len(patches) > 1 else rows
 
-    def appended(self, rows: DataFrame) -> "Version":
-        """Also `rows`, as new data files. Their keys must not be in a patch."""
-        path = f"data/write={self._new_name()}"
-        rows = rows.select(*self.types)
-        if self.folder_column:
-            # Gathers each folder's rows into few files, and splits a hot folder over many tasks.
-            rows = rows.hint("rebalance", self.folder_column)
-        self._write(rows, path, self.folder_column)
-        return replace(self, data=(*self.data, path))
+    def overwritten(self, rows: DataFrame, layout: Layout = Layout()) -> "Version":
+        """Only `rows`, under their own column types."""
+        emptied = replace(self, data=(), patches=(), patch_rows=0, is_overwrite=True)
+        return replace(emptied, layout=layout, types=dict(rows.dtypes))._appended(rows)
 
     def patched(self, rows: DataFrame) -> "Version":
         """With `rows`, one per key, in place of whatever their keys held.
@@ -178,51 +172,57 @@ class Version:
         touched = self._files_holding(self._patched_keys())
         untouched = sorted(set(map(_relative, self._scan_data().inputFiles())) - touched)
         merged = replace(self, data=sorted(touched)).rows
-        return replace(self, data=untouched, patches=(), patch_rows=0).appended(merged)
+        return replace(self, data=untouched, patches=(), patch_rows=0)._appended(merged)
+
+    def _appended(self, rows: DataFrame) -> "Version":
+        path = f"data/write={self._new_name()}"
+        self.layout.write(rows, f"{self.root}/{path}")
+        return replace(self, data=(*self.data, path))
+
+    def _write_patch(self, rows: DataFrame) -> tuple[str, int]:
+        path = f"patches/{self._new_name()}"
+        rows = rows.select(*self.types, "changed_at").hint("rebalance")
+        Layout(self.layout.key).write(rows, f"{self.root}/{path}")
+        return path, self._scan_patches([path]).count()
+
+    def _new_name(self) -> str:
+        return f"{self.stamp}-{uuid.uuid4().hex[:12]}"
 
     def _files_holding(self, keys: DataFrame) -> set[str]:
         """The data files with one of these keys, found from the key column alone."""
-        located = self._scan_data().select(self.key, "_metadata.file_path")
-        files = located.join(keys, self.key, "left_semi").select("file_path").distinct()
+        located = self._scan_data().select(self.layout.key, "_metadata.file_path")
+        files = located.join(keys, self.layout.key, "left_semi").select("file_path").distinct()
         return {_relative(row.file_path) for row in files.collect()}
 
+    def _unpatched(self, rows: DataFrame) -> DataFrame:
+        if not self.patches:
+            return rows
+        return rows.join(self._patched_keys(), self.layout.key, "left_anti")
+
+    def _patched_keys(self) -> DataFrame:
+        keys = self._scan_patches(self.patches).select(self.layout.key)
+        return F.broadcast(keys) if self.patch_rows <= MAX_BROADCAST_KEYS else keys
+
     def _scan_data(self) -> DataFrame:
         schema = _schema(self.types | {"write": "string"})
         return _scan(self.spark, self.root, tuple(self.data), schema, base="data")
 
     def _scan_patches(self, patches: Sequence[str]) -> DataFrame:
         schema = _schema(self.types | {"changed_at": "string"})
-        return _scan(self.spark, self.root, tuple(patches), schema)
-
-    def _patched_keys(self) -> DataFrame:
-        keys = self._scan_patches(self.patches).select(self.key)
-        return F.broadcast(keys) if self.patch_rows <= MAX_BROADCAST_KEYS else keys
-
-    def _write_patch(self, rows: DataFrame) -> tuple[str, int]:
-        path = f"patches/{self._new_name()}"
-        self._write(rows.select(*self.types, "changed_at").hint("rebalance"), path, None)
-        return path, self._scan_patches([path]).count()
-
-    def _write(self, rows: DataFrame, path: str, folder_column: str | None) -> None:
-        """Write files sorted by key, so that a lookup skips most of their pages."""
-        folders = [folder_column] if folder_column else []
-        arranged = rows.sortWithinPartitions(*folders, self.key)
-        arranged.write.partitionBy(*folders).parquet(f"{self.root}/{path}")
-
-    def _new_name(self) -> str:
-        return f"{self.stamp}-{uuid.uuid4().hex[:12]}"
+        return _scan(self.spark, self.root, tuple(patches), schema).drop("_metadata")
 
 
 def store_table(rows: DataFrame, root: str, key: str = KEY) -> DataFrame:
     """Make `rows` the table at `root` in one commit, and return them as read back."""
-    return Version.latest(rows.sparkSession, root).draft().overwritten(rows, key).publish().rows
+    draft = Version.latest(rows.sparkSession, root).draft()
+    return draft.overwritten(rows, Layout(key)).publish().rows
 
 
 def merge_into_table(rows: DataFrame, root: str, key: str) -> DataFrame:
     """Add or replace `rows`, one per key, in the table at `root`. Repeating it changes no row."""
     draft = Version.latest(rows.sparkSession, root).draft()
     if not draft.types:
-        return draft.overwritten(rows, key).publish().rows
+        return draft.overwritten(rows, Layout(key)).publish().rows
     draft = draft.patched(rows)
     return (draft.publish() if draft.own_patch else draft).rows
 

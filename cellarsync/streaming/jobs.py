@@ -38,16 +38,16 @@ def sync_index(commits: Commits, index_path: str, encoder: Encoder = DEFAULT_ENC
     """
 
     def job(writes: DataFrame) -> None:
-        spark = writes.sparkSession
         arrived = timeline.of_commits(writes, commits()).select(*TABLE_TYPES)
-        index = VectorIndex.open(spark, index_path) if VectorIndex.exists(spark, index_path) else None
-        if index:
+        if index := VectorIndex.find(writes.sparkSession, index_path):
             index.require_encoder(encoder)
-        winners = newer_than(arrived, index.rows) if index else latest_per_key(arrived)
+            winners = newer_than(arrived, narrow_to_keys(index.rows, writes))
+        else:
+            winners = latest_per_key(arrived)
         fresh = cut_lineage(index_rows(winners, encoder))
 
         def check(written: VectorIndex) -> None:
-            entries = written.entries_for(fresh)
+            entries = written.entries_for(fresh) if index else written.entries
             verification.require_healthy(verification.check_changes(fresh, entries))
 
         if index:

@@ -9,13 +9,13 @@ from pathlib import Path
 import numpy as np
 from pyspark import cloudpickle
 
-from cellarsync.functions.encoders import DEFAULT_ENCODER
+from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
-class RecordingEncoder:
+class RecordingEncoder(Encoder):
     """The default encoder, noting each call's texts in a folder."""
 
     folder: Path
@@ -39,7 +39,7 @@ class RecordingEncoder:
 
 
 @dataclass(frozen=True)
-class ConstantEncoder:
+class ConstantEncoder(Encoder):
     width: int = 384
     value: float = 1.0
     name: str = "constant"

@@ -2,9 +2,11 @@ import numpy as np
 import pytest
 
 from cellarsync.operators import cells as cells_module
-from cellarsync.operators.cells import MIN_EFFORT, assign_cells, train_cells
+from cellarsync.operators import training
+from cellarsync.operators.cells import MIN_EFFORT, assign_cells
 from cellarsync.operators.routing import route
 from cellarsync.operators.search import nearest
+from cellarsync.operators.training import train_cells
 from cellarsync.schemas import VECTOR_WIDTH
 from cellarsync.sources.vector_index import load_cells, save_cells
 from tests.support import clustered_vectors, vector_table
@@ -23,7 +25,7 @@ def test_copies_at_any_length_share_one_cell(spark):
 
 
 def test_rare_directions_get_cells_although_copies_fill_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(cells_module, "SAMPLE_PER_CELL", 2)
+    monkeypatch.setattr(training, "SAMPLE_PER_CELL", 2)
     common, *rare = clustered_vectors(21, 21)
     cells = train_cells(vector_table(spark, [*[common] * 880, *rare]))
     assert 15 <= len(cells.sizes) <= 30
@@ -31,7 +33,7 @@ def test_rare_directions_get_cells_although_copies_fill_the_sample(spark, monkey
 
 
 def test_few_usable_vectors_among_many_are_all_found(spark, monkeypatch):
-    monkeypatch.setattr(cells_module, "SAMPLE_PER_CELL", 2)
+    monkeypatch.setattr(training, "SAMPLE_PER_CELL", 2)
     cells = train_cells(vector_table(spark, [*[[1.0]] * 5000, *clustered_vectors(4, 4)]))
     assert (len(cells.sizes), cells.sizes.sum()) == (2, 4)
 

@@ -5,11 +5,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cellarsync.functions.matrices import usable_directions
+from cellarsync.functions.matrices import usable_rows
 from cellarsync.functions.vectors import is_usable
-from cellarsync.operators.cells import assign_cells, train_cells
+from cellarsync.operators.cells import assign_cells
 from cellarsync.operators.routing import route
 from cellarsync.operators.search import nearest, nearest_in_bulk, nearest_others
+from cellarsync.operators.training import train_cells
 from cellarsync.operators.verification import confirm_by_search
 from cellarsync.queries import search_sql
 from cellarsync.queries.common import probe_vectors
@@ -70,10 +71,10 @@ def test_spark_and_tasks_agree_on_what_is_usable(spark, odd_dir):
     patches = read_input(spark, odd_dir, "index_patches")
     table = patches.select("vector", is_usable().alias("usable")).toArrow()
     expected = [unit(vector) is not None for vector in table["vector"].to_pylist()]
-    positions, _ = usable_directions(table["vector"])
+    positions, _ = usable_rows(table["vector"])
     assert table["usable"].to_pylist() == expected
     assert positions.tolist() == np.flatnonzero(expected).tolist()
-    assert usable_directions(pa.array([], table["vector"].type))[0].size == 0
+    assert usable_rows(pa.array([], table["vector"].type))[0].size == 0
 
 
 def test_a_filter_that_nothing_passes_gives_no_rows(spark, odd_dir):

@@ -6,7 +6,6 @@ Each one writes bookmarks and an index, so it is run on a copy of the table.
 import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 

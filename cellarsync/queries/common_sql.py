@@ -5,7 +5,9 @@ from cellarsync.operators.reviews import HEADER
 WINE = "wine_id, country, variety, points, price, description"
 
 # DuckDB refuses to narrow a number beyond the range of floats, where the nearest one is infinite.
-_NARROWED = "if({0} IS NULL OR isnan({0}), 0, coalesce(TRY_CAST({0} AS FLOAT), {0} * 'inf'))::FLOAT"
+_NARROWED = """
+    if({0} IS NULL OR isnan({0}), 0, coalesce(TRY_CAST({0} AS FLOAT), {0} * 'inf'::DOUBLE))::FLOAT
+"""
 
 FILLED_WINE = f"""
     wine_id,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellarsync.functions.vectors import is_usable, vector_problem
 from cellarsync.operators.embedding import described, fill_fields
-from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, salted_join
+from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, never_broadcast, salted_join
 from cellarsync.schemas import FIELDS, KEY, WINE_COLUMNS
 
 _FIELDS = f"struct({', '.join(FIELDS)})"
@@ -104,7 +104,7 @@ def repair_plan(entries: DataFrame, current: DataFrame) -> DataFrame:
     )
     newest = latest_per_key(reusable, (KEY, "_text"), ["kept_entry_id"])
     expected = expected_entries(current).select("*", text)
-    return expected.join(newest, [KEY, "_text"], "left").drop("_text")
+    return expected.join(never_broadcast(newest), [KEY, "_text"], "left").drop("_text")
 
 
 def sync_actions(changes: DataFrame, entries: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def sync_actions(changes: DataFrame, entries: DataFrame) -> DataFrame:
     )
     return (
         fill_fields(changes)
-        .join(stored, KEY, "left")
+        .join(never_broadcast(stored), KEY, "left")
         .selectExpr(
             *changes.columns,
             "stored_vector",

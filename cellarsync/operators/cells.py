@@ -82,6 +82,11 @@ def cells_per_group(n_cells: int, group_rows: int) -> int:
     return max(1, min(group_rows // max(1, n_cells), math.isqrt(n_cells)))
 
 
+def rows_by(rows: DataFrame, column: str) -> dict[int, int]:
+    """Rows per cell or per group of cells. The cap on cells bounds what is collected."""
+    return dict(rows.groupBy(column).count().collect())
+
+
 def assign_cells(entries: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add `cell_id`, the nearest centre's number. It is null for a vector that is not usable."""
     shared = entries.sparkSession.sparkContext.broadcast(centres)

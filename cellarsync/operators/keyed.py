@@ -42,6 +42,11 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str = KEY) -> DataFr
     return rows.join(F.broadcast(keys), key, "left_semi")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """For a join side with vectors: Spark takes an array for one number when it estimates size."""
+    return rows.hint("merge")
+
+
 def newer_than(
     incoming: DataFrame, stored: DataFrame, order: Sequence[str] = VERSION_ORDER
 ) -> DataFrame:

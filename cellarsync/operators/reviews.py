@@ -23,9 +23,14 @@ CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _VALUE_KINDS = ("null", "whole", "decimal", "text")
 
 
+def data_records(records: DataFrame) -> DataFrame:
+    """The records that are neither empty nor a header."""
+    return records.where(_holds_data())
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """The nine fields of each record as text, empty ones as null. Headers are skipped."""
-    return _split(records.where(_holds_data())).drop("csv_text")
+    return _split(data_records(records)).drop("csv_text")
 
 
 def valid_reviews(records: DataFrame) -> DataFrame:

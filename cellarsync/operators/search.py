@@ -12,36 +12,32 @@ hits are ranked by that rounded value and then by `tie_break`. Unusable vectors
 """
 
 import math
-from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellarsync.functions.matrices import positions_by_value, to_matrix, usable_rows
 from cellarsync.functions.neighbours import Block, nearest_pairs
+from cellarsync.functions.predicates import is_among
 from cellarsync.functions.vectors import fingerprint, is_usable
-from cellarsync.operators.cells import cells_per_group
+from cellarsync.operators.cells import rows_by
 from cellarsync.operators.filters import loosest_filter, pair_filter
+from cellarsync.operators.tiles import TILE_ROWS, cogroup_tiles
 from cellarsync.schemas import FIELDS, KEY
-from cellarsync.session import cut_lineage, small_table
+from cellarsync.session import cut_lineage
 
-# Up to this many queries (15 MiB of vectors) are broadcast; more are joined with the entries.
-MAX_BROADCAST_QUERIES = 10_000
-
-# A task of a joined search holds about this many entries and this many queries at most.
-TILE_ROWS = 16_384
+# Up to this many queries (48 MiB of vectors) are broadcast; more are joined with the entries.
+MAX_BROADCAST_QUERIES = 32_768
 
 # A cell normally holds the square root of all entries; with this many times that it is crowded.
 _CROWDED_FACTOR = 8
 
-_TILE = ("_group", "_entry_block", "_query_block")
-
 # The entries, or a function that reads those of the given cells and can skip the rest unopened.
 Entries = DataFrame | Callable[[Collection[int]], DataFrame]
 
@@ -85,10 +81,9 @@ def nearest_in_bulk(
 ) -> DataFrame:
     """The `k` nearest entries of each query, when neither side fits in one place.
 
-    Both sides meet by group of neighbouring cells, so a query travels once per group and not once
-    per cell. A group is cut into tiles of bounded size, so that neither a large cell nor a popular
-    one lands in a single task. Where copies crowd a cell, only the first `k` of equal entries are
-    compared, since no other can be a hit. Both inputs are read twice and should be stored.
+    The two sides meet in tiles of bounded size. Where copies crowd a cell, only the first `k` of
+    equal entries are compared, since no other can be a hit. Both inputs are read more than once
+    and should be stored.
     """
     if "cells" not in queries.columns:
         entries = entries.withColumn("cell_id", F.lit(0))
@@ -98,22 +93,11 @@ def nearest_in_bulk(
     ranking = _Ranking.of(entries, queries, k, tie_break)
     entries, cell_sizes = _without_surplus_copies(entries, ranking, "filters" in queries.columns)
 
-    width = cells_per_group(1 + max(cell_sizes, default=0), tile_rows // 2)
-    entries = entries.withColumn("_group", F.expr(f"cell_id DIV {width}"))
-    groups_read = f"explode(array_distinct(transform(cells, cell -> cell DIV {width})))"
-    queries = queries.withColumn("_group", F.expr(groups_read))
-    supply = Counter()
-    for cell, size in cell_sizes.items():
-        supply[cell // width] += size
-    layout = _tile_layout(queries, supply, tile_rows)
-
     def search_tile(found: pa.Table, asked: pa.Table) -> pa.Table:
         return ranking.best(found, asked)
 
-    entry_tiles = _tiled(entries, layout, tie_break, "entry", "query").groupBy(*_TILE)
-    query_tiles = _tiled(queries, layout, ranking.query_columns, "query", "entry").groupBy(*_TILE)
-    schema = ranking.schema(entries, queries)
-    return ranking.top(entry_tiles.cogroup(query_tiles).applyInArrow(search_tile, schema))
+    tiles = cogroup_tiles(entries, tie_break, queries, ranking.query_columns, cell_sizes, tile_rows)
+    return ranking.top(tiles.applyInArrow(search_tile, ranking.schema(entries, queries)))
 
 
 def nearest_others(wines: DataFrame, k: int) -> DataFrame:
@@ -125,11 +109,6 @@ def nearest_others(wines: DataFrame, k: int) -> DataFrame:
     return others.where(F.col("hit_rank") <= k)
 
 
-def is_among(column: str, numbers: Collection[int]) -> Column:
-    """`isin` for whole numbers, as one expression rather than a call into the JVM for each."""
-    return F.expr(f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")
-
-
 @dataclass(frozen=True)
 class _Ranking:
     """Which hits to keep, first inside a task and then across tasks."""
@@ -157,9 +136,10 @@ class _Ranking:
 
     def best(self, entries: pa.Table, queries: pa.Table) -> pa.Table:
         """A few rows per query, which include its `k` best among these entries."""
-        entries = entries.sort_by([(name, "ascending") for name in self.tie_break])
         usable, found = usable_rows(entries["vector"])
         entries = entries.drop_columns("vector").take(usable)
+        order = pc.sort_indices(entries, [(name, "ascending") for name in self.tie_break])
+        entries, found = entries.take(order), found[order.to_numpy()]
         filtered = "filters" in queries.column_names
         askers, hits, distances = nearest_pairs(
             to_matrix(queries["vector"]),
@@ -199,16 +179,11 @@ def _of_cells(entries: Entries, cells: Collection[int]) -> DataFrame:
     return entries(cells)
 
 
-def _rows_by(rows: DataFrame, column: str) -> dict[int, int]:
-    """Rows per cell or per group of cells. The cap on cells bounds what is collected."""
-    return dict(rows.groupBy(column).count().collect())
-
-
 def _without_surplus_copies(
     entries: DataFrame, ranking: _Ranking, filtered: bool
 ) -> tuple[DataFrame, dict[int, int]]:
     """The entries less the copies that crowd a cell and cannot be hits, and the rows per cell."""
-    sizes = _rows_by(entries, "cell_id")
+    sizes = rows_by(entries, "cell_id")
     limit = _CROWDED_FACTOR * math.sqrt(sum(sizes.values()))
     crowded = [cell for cell, size in sizes.items() if size > limit]
     if not crowded:
@@ -223,27 +198,4 @@ def _without_surplus_copies(
         .drop("_same", "_copy")
     )
     others = entries.where(~is_among("cell_id", crowded))
-    return others.union(first_copies), sizes | _rows_by(first_copies, "cell_id")
-
-
-def _tile_layout(queries: DataFrame, supply: dict[int, int], tile_rows: int) -> DataFrame:
-    """Into how many blocks each side of a group is cut. The cap on cells bounds this broadcast."""
-    demand = _rows_by(queries, "_group")
-    blocks = [
-        (group, math.ceil(size / tile_rows), math.ceil(demand[group] / tile_rows))
-        for group, size in supply.items()
-    ]
-    schema = "_group bigint, _entry_blocks int, _query_blocks int"
-    return F.broadcast(small_table(queries.sparkSession, blocks, schema))
-
-
-def _tiled(
-    rows: DataFrame, layout: DataFrame, key: Sequence[str], side: str, other: str
-) -> DataFrame:
-    """Put each row into one block of its own side, and copy it to every block of the other."""
-    # Aliases give the columns new identities, which a cogroup needs when both sides share a source.
-    return rows.join(layout, "_group").selectExpr(
-        *(f"{name} AS {name}" for name in rows.columns),
-        f"pmod(hash({', '.join(key)}), _{side}_blocks) AS _{side}_block",
-        f"explode(sequence(0, _{other}_blocks - 1)) AS _{other}_block",
-    )
+    return others.union(first_copies), sizes | rows_by(first_copies, "cell_id")

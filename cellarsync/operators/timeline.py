@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from cellarsync.functions.predicates import is_among
 from cellarsync.functions.stamps import DAY_DIGITS, HOUR_DIGITS, stamp_millis, stamp_of
 from cellarsync.schemas import KEY, NO_COMMIT
 
 # Size of a distinct-count sketch as a power of two. 14 gives a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# Up to this many commits become a filter on the scan of the writes; more are joined with them.
+MAX_LISTED_COMMITS = 10_000
+
 
 def completed(timeline: DataFrame) -> DataFrame:
     """The commits that count, with an empty bookmark read as none."""
@@ -24,7 +28,11 @@ def completed(timeline: DataFrame) -> DataFrame:
 
 def of_commits(writes: DataFrame, commits: DataFrame) -> DataFrame:
     """The writes that belong to one of `commits`."""
-    return writes.join(commits.select("commit_time"), "commit_time", "left_semi")
+    stamps = commits.select("commit_time")
+    listed = [row.commit_time for row in stamps.coalesce(1).take(MAX_LISTED_COMMITS + 1)]
+    if len(listed) > MAX_LISTED_COMMITS:
+        return writes.join(stamps, "commit_time", "left_semi").select(*writes.columns)
+    return writes.where(is_among("commit_time", listed))
 
 
 def commit_sizes(writes: DataFrame) -> DataFrame:

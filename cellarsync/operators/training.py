@@ -72,7 +72,7 @@ def train_cells(entries: DataFrame, settle: bool = True) -> Cells:
 
     Passes over all vectors go on until the centres are settled. Without `settle`, the vectors are
     read only once, to draw a sample on which the centres move one step. That serves searches nearly
-    as well; sizes and distances are then those of the sample.
+    as well; sizes and distances are then those of the sample before that step.
     """
     vectors = entries.select("vector")
     if settle:
@@ -83,10 +83,12 @@ def train_cells(entries: DataFrame, settle: bool = True) -> Cells:
         return Cells(np.empty((0, VECTOR_WIDTH), np.float32), np.empty(0, np.int64), np.empty(0))
     wanted = cells_for(total)
     sample = _sample_directions(vectors, size, wanted)
-    first = _run_pass(vectors, first_centres(sample, wanted))
-    last = _settled(vectors, first) if settle else _run_pass(vectors, first.means)
-    effort = _calibrated_effort(sample, last.centres, total)
-    return Cells(last.centres, last.sizes, last.distances / last.sizes, effort)
+    found = _run_pass(vectors, first_centres(sample, wanted))
+    if settle:
+        found = _settled(vectors, found)
+    centres = found.centres if settle else found.means
+    effort = _calibrated_effort(sample, centres, total)
+    return Cells(centres, found.sizes, found.distances / found.sizes, effort)
 
 
 def _training_sample(vectors: DataFrame) -> tuple[DataFrame, int, int]:

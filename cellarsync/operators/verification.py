@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellarsync.errors import VerificationFailed
 from cellarsync.functions.vectors import cosine_distance, is_usable
-from cellarsync.operators.keyed import narrow_to_keys
+from cellarsync.operators.keyed import narrow_to_keys, never_broadcast
 from cellarsync.operators.search import nearest
 from cellarsync.schemas import ENTRY_COLUMNS, KEY, WINE_COLUMNS
 from cellarsync.session import cut_lineage
@@ -82,5 +82,5 @@ def confirm_by_search(entries: DataFrame, probes: DataFrame) -> DataFrame:
 
 def _beside_stored(fresh: DataFrame, entries: DataFrame) -> DataFrame:
     stored = entries.selectExpr(KEY, f"{_VALUES} AS stored_values", "vector AS stored_vector")
-    pairs = fresh.join(stored, KEY, "left")
+    pairs = fresh.join(never_broadcast(stored), KEY, "left")
     return pairs.withColumn("own_distance", cosine_distance("vector", "stored_vector"))

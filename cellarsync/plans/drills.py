@@ -159,8 +159,13 @@ def race_writers(
         table.upsert(share, defer_rewrite=True)
 
     def keep_syncing() -> None:
+        seen = None
         while not all(writer.done() for writer in writing):
-            sync.run()
+            if (latest := table.latest_commit()) == seen:
+                time.sleep(_IDLE_SECONDS)
+            else:
+                seen = latest
+                sync.run()
         sync.run()
 
     def keep_searching() -> tuple[int, int]:

@@ -38,7 +38,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "stream-ingest")
     table = KeyedTable(spark, f"{workspace}/table", {"file_name": "string"})
     records = read_input(spark, data_dir, "review_csv")
-    backfill(records, "record_id", jobs.ingest_records(table), workspace)
+    backfill(records, "record_id", jobs.ingest_records(table, f"{workspace}/counts"), workspace)
     return table.snapshot().select(*WINE_COLUMNS, "file_name")
 
 

@@ -12,7 +12,8 @@ from cellarsync.errors import CommitConflict, NotFound, SchemaMismatch, Verifica
 from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, newer_than
 from cellarsync.schemas import INPUT_SCHEMAS, KEY, NO_COMMIT, TABLE_TYPES, WINE_COLUMNS
 from cellarsync.session import small_table
-from cellarsync.sources.versioned import Layout, Version
+from cellarsync.sources.layout import Layout
+from cellarsync.sources.versioned import Version
 
 logger = logging.getLogger(__name__)
 

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +11,25 @@ from pyspark.sql import functions as F
 
 from cellarsync.errors import EncoderMismatch, NotFound
 from cellarsync.functions.encoders import Encoder
+from cellarsync.functions.predicates import is_among
 from cellarsync.operators import routing
 from cellarsync.operators.cells import Cells, assign_cells, cells_per_group
 from cellarsync.operators.keyed import narrow_to_keys
-from cellarsync.operators.search import Entries, is_among, nearest
+from cellarsync.operators.search import Entries, nearest
 from cellarsync.operators.training import train_cells
 from cellarsync.schemas import FIELDS, KEY
-from cellarsync.sources.versioned import Layout, Version
+from cellarsync.sources.layout import Layout
+from cellarsync.sources.versioned import Version
 
 # Small cells share a folder, up to this many entries, so that files do not get tiny. Inside it each
 # cell is one run of rows, which Parquet's page index lets a reader fetch alone.
 FOLDER_ROWS = 32_768
 FOLDER_COLUMN = "cell_group"
 
-_BY_CELL = Layout(KEY, FOLDER_COLUMN, run_column="cell_id")
+# Spark splits a folder over tasks by its bytes, of which copies of one vector take very few. So a
+# folder with this many times the average of entries is also salted, this many ways.
+_HOT_FOLDER_FACTOR = 3
+_HOT_FOLDER_SALTS = 32
 
 # Given the changed index, which reads the new files; raises to keep it from being published.
 Check = Callable[["VectorIndex"], None]
@@ -79,7 +84,7 @@ class VectorIndex:
         draft = Version.latest(spark, path).draft(encoder=encoder_name, cells=cells_folder)
         if cells:
             save_cells(spark, cells, f"{draft.root}/{cells_folder}")
-        layout = _BY_CELL if cells else Layout(KEY)
+        layout = _by_cell(cells, entries.columns) if cells else Layout(KEY)
         return cls._publish(draft.overwritten(_stored_rows(entries, cells), layout), check)
 
     @classmethod
@@ -121,7 +126,7 @@ class VectorIndex:
         """The cells as they were learnt."""
         if not self.is_approximate:
             return None
-        return load_cells(self.version.spark, f"{self.version.root}/{self.version.notes['cells']}")
+        return _own_cells(self.version.spark, f"{self.version.root}/{self.version.notes['cells']}")
 
     @cached_property
     def cells(self) -> Cells | None:
@@ -193,10 +198,24 @@ class VectorIndex:
         return cls(draft.publish())
 
 
+@lru_cache(maxsize=1)
+def _own_cells(spark: SparkSession, path: str) -> Cells:
+    """A build's cells never change, so the versions that patch it need not read them again."""
+    return load_cells(spark, path)
+
+
 def _cells_per_folder(cells: Cells) -> int:
     return cells_per_group(len(cells), FOLDER_ROWS)
 
 
+def _by_cell(cells: Cells, columns: Sequence[str]) -> Layout:
+    sizes = np.add.reduceat(cells.sizes, range(0, len(cells), _cells_per_folder(cells)))
+    hot = ", ".join(map(str, np.flatnonzero(sizes > _HOT_FOLDER_FACTOR * sizes.mean())))
+    values = ", ".join(name for name in columns if name != "vector")
+    spread = f"if({FOLDER_COLUMN} IN ({hot}), pmod(hash({values}), {_HOT_FOLDER_SALTS}), 0)"
+    return Layout(KEY, FOLDER_COLUMN, run_column="cell_id", salt=spread if hot else "0")
+
+
 def _stored_rows(entries: DataFrame, cells: Cells | None) -> DataFrame:
     rows = entries.withColumn("removed", F.isnull("vector"))
     if not cells:

@@ -8,7 +8,8 @@ writes to new folders, and one small numbered JSON file then says which of them
     <root>/patches/<id>/*.parquet
 
 A job that stops before that file exists has changed nothing, and a reader keeps the version that
-it opened. Nothing is deleted.
+it opened. Nothing is deleted. A patch holds one new row for each of its keys; readers drop the
+older rows of those keys with an anti join.
 """
 
 import json
@@ -27,31 +28,14 @@ from cellarsync.operators.keyed import MAX_BROADCAST_KEYS, latest_per_key
 from cellarsync.schemas import KEY, NO_COMMIT
 from cellarsync.session import small_table
 from cellarsync.sources.files import Folder
+from cellarsync.sources.layout import Layout
 
 # More patches than this are merged into one, so that reads do not slow down with every commit.
 MAX_PATCHES = 32
 
-# Short pages, so that reading one run of rows brings along little of its neighbours.
-_RUN_OPTIONS = {"parquet.page.row.count.limit": "256"}
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The key, and the columns whose values get a folder and, inside files, a run of rows each."""
-
-    key: str = KEY
-    folder_column: str | None = None
-    run_column: str | None = None
-
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write sorted files, so that a lookup skips most of their pages."""
-        folders = [self.folder_column] if self.folder_column else []
-        runs = [self.run_column] if self.run_column else []
-        if folders:
-            # Gathers each folder's rows into few files, and splits a hot folder over many tasks.
-            rows = rows.hint("rebalance", *folders)
-        writer = rows.sortWithinPartitions(*folders, *runs, self.key).write.partitionBy(*folders)
-        writer.options(**(_RUN_OPTIONS if runs else {})).parquet(path)
+# Patches with too many keys to broadcast are folded into the data files once they have this share
+# of their rows. Over time, that bounds what is rewritten to a few rows for each one that changed.
+FOLD_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -124,17 +108,15 @@ class Version:
         kept = self._unpatched(self._scan_data()).select(*self.types)
         if not self.patches:
             return kept
-        return kept.union(self.read_patches(self.patches).drop("changed_at"))
+        return kept.union(self._current_patch_rows().select(*self.types))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows with a key in `wanted`. For few keys, only files with one are read in full."""
+        """The rows with a key in `wanted`. Only data files that hold one are read in full."""
         key = self.layout.key
         keys = wanted.select(key)
-        if keys.count() > MAX_BROADCAST_KEYS:
-            return self.rows.join(keys.distinct(), key, "left_semi").select(*self.types)
-        files = self._files_holding(F.broadcast(self._unpatched(keys)))
-        narrowed = replace(self, data=sorted(files))
-        return narrowed.rows.join(F.broadcast(keys), key, "left_semi").select(*self.types)
+        joinable = F.broadcast if keys.count() <= MAX_BROADCAST_KEYS else DataFrame.distinct
+        narrowed = replace(self, data=sorted(self._files_holding(joinable(self._unpatched(keys)))))
+        return narrowed.rows.join(joinable(keys), key, "left_semi").select(*self.types)
 
     def read_patches(self, patches: Sequence[str]) -> DataFrame:
         """The newest row per key in these patches, with its commit's stamp as `changed_at`."""
@@ -149,8 +131,7 @@ class Version:
     def patched(self, rows: DataFrame) -> "Version":
         """With `rows`, one per key, in place of whatever their keys held.
 
-        Only `rows` are written, until the keys of all patches are too many to broadcast when the
-        table is read. Then the patches are folded into the data files.
+        Only `rows` are written, until so many have gathered that the patches are folded.
         """
         path, count = self._write_patch(rows.withColumn("changed_at", F.lit(self.stamp)))
         if not count:
@@ -158,10 +139,10 @@ class Version:
         draft = replace(
             self, patches=(*self.patches, path), patch_rows=self.patch_rows + count, own_patch=path
         )
-        if draft.patch_rows > MAX_BROADCAST_KEYS:
+        if draft._is_due_for_folding():
             return draft.folded()
         if len(draft.patches) > MAX_PATCHES:
-            merged, count = self._write_patch(draft.read_patches(draft.patches))
+            merged, count = self._write_patch(draft._current_patch_rows().hint("rebalance"))
             return replace(draft, patches=(merged,), patch_rows=count)
         return draft
 
@@ -174,6 +155,11 @@ class Version:
         merged = replace(self, data=sorted(touched)).rows
         return replace(self, data=untouched, patches=(), patch_rows=0)._appended(merged)
 
+    def _is_due_for_folding(self) -> bool:
+        if self.patch_rows <= MAX_BROADCAST_KEYS:
+            return False
+        return self.patch_rows > FOLD_SHARE * self._scan_data().count()
+
     def _appended(self, rows: DataFrame) -> "Version":
         path = f"data/write={self._new_name()}"
         self.layout.write(rows, f"{self.root}/{path}")
@@ -181,8 +167,8 @@ class Version:
 
     def _write_patch(self, rows: DataFrame) -> tuple[str, int]:
         path = f"patches/{self._new_name()}"
-        rows = rows.select(*self.types, "changed_at").hint("rebalance")
-        Layout(self.layout.key).write(rows, f"{self.root}/{path}")
+        flat = replace(self.layout, folder_column=None)
+        flat.write(rows.select(*self.types, "changed_at"), f"{self.root}/{path}")
         return path, self._scan_patches([path]).count()
 
     def _new_name(self) -> str:
@@ -199,8 +185,17 @@ class Version:
             return rows
         return rows.join(self._patched_keys(), self.layout.key, "left_anti")
 
-    def _patched_keys(self) -> DataFrame:
-        keys = self._scan_patches(self.patches).select(self.layout.key)
+    def _current_patch_rows(self) -> DataFrame:
+        """Unlike a window, this lets filters reach the scan and leaves the vectors unshuffled."""
+        rows = self._scan_patches(self.patches)
+        if len(self.patches) == 1:
+            return rows
+        rivals = self._patched_keys("changed_at").toDF("rival", "rival_changed_at")
+        is_outdated = F.expr(f"{self.layout.key} = rival AND changed_at < rival_changed_at")
+        return rows.join(rivals, is_outdated, "left_anti")
+
+    def _patched_keys(self, *more_columns: str) -> DataFrame:
+        keys = self._scan_patches(self.patches).select(self.layout.key, *more_columns)
         return F.broadcast(keys) if self.patch_rows <= MAX_BROADCAST_KEYS else keys
 
     def _scan_data(self) -> DataFrame:

@@ -38,4 +38,4 @@ def backfill(
             Stream(rows, job, folder.path_of("progress")).drain()
     if not folder.exists("progress"):
         # Spark starts no batch without files, but the job's empty results should still exist.
-        job(table.limit(0))
+        job(table.limit(0), 0)

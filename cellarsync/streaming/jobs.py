@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
 from cellarsync.operators import reviews, timeline, verification
-from cellarsync.operators.embedding import index_rows
+from cellarsync.operators.embedding import described, index_rows
 from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, newer_than
 from cellarsync.plans.maintenance import apply_patches
 from cellarsync.schemas import KEY, NO_COMMIT, TABLE_TYPES
-from cellarsync.session import cut_lineage
+from cellarsync.session import cut_lineage, small_table
 from cellarsync.sources.keyed_table import KeyedTable
 from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.versioned import Version, merge_into_table, store_table
@@ -25,11 +25,30 @@ from cellarsync.streaming.runner import BatchJob
 
 logger = logging.getLogger(__name__)
 
+INGEST_COUNTS_SCHEMA = "batch_id bigint, records_kept bigint, records_dropped bigint"
+
 # Gives the completed commits. It is asked anew for every batch, and writes of other commits are
-# dropped, so a commit's files should arrive only once it has completed.
+# dropped. Where writes can arrive before their commit completes, use `holding_open_commits`.
 Commits = Callable[[], DataFrame]
 
 
+def holding_open_commits(job: BatchJob, states: Callable[[], DataFrame], path: str) -> BatchJob:
+    """Offer writes to `job` again with every batch, until their commit has completed or failed.
+
+    `states` gives the commit timeline. The waiting writes are kept at `path`.
+    """
+
+    def holding_job(writes: DataFrame, batch_id: int) -> None:
+        # Read before the job looks, so that a commit completing in between is held, not lost.
+        closed = cut_lineage(states().where("commit_state != 'inflight'").select("commit_time"))
+        held = Version.latest(writes.sparkSession, path)
+        offered = writes.unionByName(held.rows) if held.number else writes
+        job(offered, batch_id)
+        store_table(offered.join(closed, "commit_time", "left_anti"), path)
+
+    return holding_job
+
+
 def sync_index(commits: Commits, index_path: str, encoder: Encoder = DEFAULT_ENCODER) -> BatchJob:
     """Embed and replace the wines for which a batch of writes brings a newer version.
 
@@ -37,7 +56,7 @@ def sync_index(commits: Commits, index_path: str, encoder: Encoder = DEFAULT_ENC
     progress moves, and the batch is delivered again.
     """
 
-    def job(writes: DataFrame) -> None:
+    def job(writes: DataFrame, batch_id: int) -> None:
         arrived = timeline.of_commits(writes, commits()).select(*TABLE_TYPES)
         if index := VectorIndex.find(writes.sparkSession, index_path):
             index.require_encoder(encoder)
@@ -48,7 +67,7 @@ def sync_index(commits: Commits, index_path: str, encoder: Encoder = DEFAULT_ENC
 
         def check(written: VectorIndex) -> None:
             entries = written.entries_for(fresh) if index else written.entries
-            verification.require_healthy(verification.check_changes(fresh, entries))
+            verification.require_healthy(verification.compare_indexes(entries, described(fresh)))
 
         if index:
             index.replace(fresh, check)
@@ -61,22 +80,26 @@ def sync_index(commits: Commits, index_path: str, encoder: Encoder = DEFAULT_ENC
 def upsert_writes(commits: Commits, table: KeyedTable) -> BatchJob:
     """Merge each batch of writes into the keyed table."""
 
-    def job(writes: DataFrame) -> None:
+    def job(writes: DataFrame, batch_id: int) -> None:
         table.upsert(timeline.of_commits(writes, commits()), defer_rewrite=True)
 
     return job
 
 
-def ingest_records(table: KeyedTable) -> BatchJob:
-    """Upsert each batch of CSV records as one commit.
+def ingest_records(table: KeyedTable, counts_path: str) -> BatchJob:
+    """Upsert each batch of CSV records as one commit, and store how many were kept and dropped.
 
     A record's id serves as its `ts`, so that the export's order decides and not that of arrival.
     """
 
-    def job(records: DataFrame) -> None:
-        wines = reviews.valid_reviews(records).withColumnRenamed("record_id", "ts")
-        commit_time = table.upsert(wines, defer_rewrite=True)
-        logger.info("commit %s: %s", commit_time, reviews.count_records(records).first().asDict())
+    def job(records: DataFrame, batch_id: int) -> None:
+        wines = cut_lineage(reviews.valid_reviews(records).withColumnRenamed("record_id", "ts"))
+        table.upsert(wines, defer_rewrite=True)
+        kept = wines.count()
+        dropped = reviews.data_records(records).count() - kept
+        counts = small_table(table.spark, [(batch_id, kept, dropped)], INGEST_COUNTS_SCHEMA)
+        merge_into_table(counts, counts_path, key="batch_id")
+        logger.info("batch %d: kept %d records and dropped %d", batch_id, kept, dropped)
 
     return job
 
@@ -84,7 +107,7 @@ def ingest_records(table: KeyedTable) -> BatchJob:
 def patch_index(index_path: str, rejects_path: str) -> BatchJob:
     """Apply each batch of ready-embedded patches to the index."""
 
-    def job(patches: DataFrame) -> None:
+    def job(patches: DataFrame, batch_id: int) -> None:
         apply_patches(VectorIndex.open(patches.sparkSession, index_path), patches, rejects_path)
 
     return job
@@ -96,7 +119,7 @@ def count_backlog(commits: Commits, bookmark: str, seen_path: str, counts_path:
     Only the ids of those writes are kept, at `seen_path`. Without a bookmark there is no backlog.
     """
 
-    def job(writes: DataFrame) -> None:
+    def job(writes: DataFrame, batch_id: int) -> None:
         is_due = (F.col("commit_time") > bookmark) & F.lit(bookmark != NO_COMMIT)
         due = timeline.of_commits(writes.where(is_due), commits())
         ids = due.select("write_id", KEY, "commit_time").distinct()
@@ -109,7 +132,7 @@ def count_backlog(commits: Commits, bookmark: str, seen_path: str, counts_path:
 def answer_requests(index: VectorIndex, answers_path: str) -> BatchJob:
     """Search the best entry for each request that has no answer yet, and store it."""
 
-    def job(requests: DataFrame) -> None:
+    def job(requests: DataFrame, batch_id: int) -> None:
         asked = requests.selectExpr("request_id", "query_vector AS vector")
         asked = asked.dropDuplicates(["request_id"])
         answers = Version.latest(requests.sparkSession, answers_path)

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-# Must give the same stored result when it is called twice with one batch: after a failure or a
-# stop, Spark delivers the batch again whose progress it had not saved.
-BatchJob = Callable[[DataFrame], None]
+# Takes a batch and its number, and must leave the same stored result when it is called twice with
+# them: after a failure or a stop, Spark delivers the batch again whose progress it had not saved.
+BatchJob = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Stream:
 
     def _start(self, **trigger) -> StreamingQuery:
         return (
-            self.rows.writeStream.foreachBatch(lambda batch, _: self.job(batch))
+            self.rows.writeStream.foreachBatch(self.job)
             .option("checkpointLocation", self.progress_path)
             .trigger(**trigger)
             .start()

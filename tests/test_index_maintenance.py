@@ -69,11 +69,27 @@ def test_results_stay_full_when_nearby_cells_were_emptied(spark, path):
     assert len(hits) == 30 and all(hit.wine_id < 12 for hit in hits)
 
 
-def test_one_cell_can_be_read_alone(spark, entries, path, tmp_path):
+def test_one_cell_can_be_read_alone(entries, path, tmp_path):
     index = VectorIndex.create_approximate(path, entries)
-    (folder,) = tmp_path.glob("index/data/*/cell_id=0")
-    assert spark.read.parquet(str(folder)).count() == index.cells.sizes[0]
     assert index.entries.count() == entries.count() > index.cells.sizes.sum()
+    files = tmp_path.glob("index/data/*/*/*.parquet")
+    of_other_cells = [file for file in files if file.parent.name != "cell_group=0"]
+    assert of_other_cells
+    for file in of_other_cells:
+        # Spoilt on purpose: opening any of these would fail the read.
+        file.write_bytes(b"not Parquet")
+    assert len(index.entries_in([0]).collect()) == index.cells.sizes[0] > 0
+
+
+def test_a_cell_full_of_copies_is_written_by_several_tasks(spark, path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    vectors = clustered_vectors(3000, 30)
+    vectors[::2] = vectors[0]
+    index = VectorIndex.create_approximate(path, vector_table(session, vectors, "wine_id"))
+    rows_per_file = index.entries.groupBy(F.input_file_name()).count().collect()
+    assert sum(rows for _, rows in rows_per_file) == 3000
+    assert max(rows for _, rows in rows_per_file) < 750
 
 
 def test_reembedding_switches_the_encoder_and_relearns_cells(entries, path):

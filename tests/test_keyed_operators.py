@@ -1,6 +1,7 @@
 import pytest
 
-from cellarsync.operators import keyed
+from cellarsync.functions.predicates import is_among
+from cellarsync.operators import keyed, timeline
 from cellarsync.operators.keyed import narrow_to_keys, newer_than, salted_join
 from cellarsync.queries import table, table_sql
 from cellarsync.session import small_table
@@ -45,3 +46,16 @@ def test_results_do_not_depend_on_broadcasting_keys(spark, odd_dir, monkeypatch)
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
     result = table.change_diff(spark, odd_dir).toArrow()
     assert_same_table(result, run_sql(table_sql.CHANGE_DIFF, odd_dir))
+
+
+def test_results_do_not_depend_on_listing_commits(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_LISTED_COMMITS", 3)
+    result = table.snapshot_read(spark, odd_dir).toArrow()
+    assert_same_table(result, run_sql(table_sql.SNAPSHOT_READ, odd_dir))
+
+
+def test_any_text_can_be_listed(spark):
+    listed = ["it's", "back\\slash\\", "two\nlines", "", "%_", "\\u0041"]
+    rows = small_table(spark, zip([*listed, "its", "A", None]), "text string")
+    assert sorted(row.text for row in rows.where(is_among("text", listed)).collect()) == sorted(listed)
+    assert rows.where(is_among("text", [])).isEmpty()

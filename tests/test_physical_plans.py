@@ -53,7 +53,9 @@ def test_a_lookup_pushes_its_key_into_the_scan(spark, tiny_dir):
 
 
 def test_an_approximate_search_prunes_cell_folders(spark, tiny_dir):
-    assert re.search(r"PartitionFilters: \[cell_id#\d+ IN", plan_of(approximate.ann_search(spark, tiny_dir)))
+    plan = plan_of(approximate.ann_search(spark, tiny_dir))
+    assert re.search(r"PartitionFilters: \[cell_group#\d+L IN", plan)
+    assert re.search(r"PushedFilters: .*In\(cell_id", plan)
 
 
 def test_an_exact_search_shuffles_no_vector(spark, tiny_dir):

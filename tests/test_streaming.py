@@ -1,10 +1,12 @@
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from cellarsync.operators import verification
+from cellarsync.operators.reviews import HEADER
 from cellarsync.schemas import INPUT_SCHEMAS
 from cellarsync.session import small_table
 from cellarsync.sources.keyed_table import KeyedTable
+from cellarsync.sources.layout import Layout
 from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.versioned import Version, read_table
 from cellarsync.streaming import jobs
@@ -67,18 +69,51 @@ def test_older_writes_neither_overwrite_nor_bring_back(spark, tmp_path, commits,
     assert encoder.texts() == ["newer"]
 
 
-def test_a_batch_that_fails_verification_is_delivered_again(spark, tmp_path, commits, path, monkeypatch):
+def test_an_unverified_batch_is_delivered_again(spark, tmp_path, commits, path, monkeypatch):
+    def write_garbled(layout, rows, target, write_whole=Layout.write):
+        write_whole(layout, rows.withColumn("vector", F.reverse("vector")), target)
+
     inbox = Inbox(spark, tmp_path, jobs.sync_index(commits, path))
     inbox.deliver(write(1, 1, "first", commit=0))
-    unpatched, check = VectorIndex.open(spark, path).entries, verification.check_changes
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="checks failed"):
-        broken.setattr(verification, "check_changes", lambda fresh, _: check(fresh, unpatched))
-        inbox.deliver(write(2, 1, "second", commit=1))
+    with monkeypatch.context() as broken:
+        broken.setattr(Layout, "write", write_garbled)
+        with pytest.raises(StreamingQueryException, match="checks failed"):
+            inbox.deliver(write(2, 1, "second", commit=1))
     assert texts_by_wine(VectorIndex.open(spark, path).entries) == {1: "first"}
     inbox.stream.drain()
     assert texts_by_wine(VectorIndex.open(spark, path).entries) == {1: "second"}
 
 
+def test_writes_wait_until_their_commit_is_decided(spark, tmp_path, path):
+    states = dict(zip(STAMPS, ["completed", "inflight", "inflight"]))
+
+    def timeline():
+        return small_table(spark, states.items(), "commit_time string, commit_state string")
+
+    table, held = KeyedTable(spark, path), f"{path}-held"
+    upsert = jobs.upsert_writes(lambda: timeline().where("commit_state = 'completed'"), table)
+    inbox = Inbox(spark, tmp_path, jobs.holding_open_commits(upsert, timeline, held))
+    inbox.deliver(*(write(number, number, "fig", commit=number) for number in range(4)))
+    assert set(texts_by_wine(table.snapshot())) == {0}
+
+    states |= {STAMPS[1]: "completed", STAMPS[2]: "failed"}
+    inbox.deliver()
+    assert set(texts_by_wine(table.snapshot())) == {0, 1}
+    assert set(texts_by_wine(read_table(spark, held))) == {3}
+
+
+def test_streamed_records_are_counted_once_per_batch(spark, path):
+    # Records made up for the test.
+    texts = [HEADER, "1,Valdoria,old", "", "x,Valdoria,bad id", "1,Valdoria,new"]
+    rows = [(number, "reviews.csv", text) for number, text in enumerate(texts)]
+    job = jobs.ingest_records(KeyedTable(spark, path), f"{path}-counts")
+    for batch_id, batch in ((0, rows[3:]), (1, rows[:3]), (1, rows[:3])):
+        job(small_table(spark, batch, INPUT_SCHEMAS["review_csv"]), batch_id)
+    assert texts_by_wine(KeyedTable(spark, path).snapshot()) == {1: "new"}
+    counts = read_table(spark, f"{path}-counts").collect()
+    assert sorted(map(tuple, counts)) == [(0, 1, 1), (1, 1, 0)]
+
+
 def test_a_polling_stream_takes_what_arrives_later(spark, tmp_path, commits, path):
     table = KeyedTable(spark, path)
     inbox = Inbox(spark, tmp_path, jobs.upsert_writes(commits, table))
@@ -121,6 +156,6 @@ def test_a_repeated_request_is_answered_once(spark, tmp_path, path):
 
 def test_a_backfill_delivers_every_row_once_in_several_batches(spark, path):
     batches = []
-    backfill(spark.range(60), "id", lambda rows: batches.append(rows.collect()), path)
+    backfill(spark.range(60), "id", lambda rows, _: batches.append(rows.collect()), path)
     assert len(batches) == 3
     assert sorted(row.id for batch in batches for row in batch) == list(range(60))

@@ -1,11 +1,11 @@
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from cellarsync.errors import CommitConflict, NotFound
 from cellarsync.sources import versioned
 from cellarsync.sources.versioned import Version, merge_into_table, read_table, store_table
-from tests.support import texts_by_wine, wine, wines
+from tests.support import plan_of, texts_by_wine, wine, wines
 
 
 @pytest.fixture
@@ -77,6 +77,26 @@ def test_patches_too_large_to_broadcast_are_folded(spark, root, monkeypatch):
     assert texts_by_wine(rows) == {1: "b", 2: "c", 3: "three"}
 
 
+def test_patches_that_are_a_small_share_rewrite_nothing(spark, root, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_BROADCAST_KEYS", 1)
+    files = store_table(wines(spark, *(wine(key, "old") for key in range(40))), root).inputFiles()
+    merge_into_table(wines(spark, wine(1, "a"), wine(2, "a")), root, "wine_id")
+    rows = merge_into_table(wines(spark, wine(2, "b"), wine(3, "b")), root, "wine_id")
+    assert set(files) < set(rows.inputFiles())
+    assert texts_by_wine(rows) == dict.fromkeys(range(40), "old") | {1: "a", 2: "b", 3: "b"}
+
+    found = Version.latest(spark, root).rows_for(wines(spark, wine(1), wine(2)))
+    assert texts_by_wine(found) == {1: "a", 2: "b"}
+    assert not set(files) & set(found.inputFiles())
+
+
+def test_reading_through_patches_shuffles_nothing(spark, root):
+    for text in ("a", "b", "c"):
+        rows = merge_into_table(wines(spark, wine(1, text)), root, "wine_id")
+    assert ") Exchange" not in plan_of(rows)
+    assert texts_by_wine(rows) == {1: "c", 2: "two", 3: "three"}
+
+
 def test_many_patches_are_merged(spark, root, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PATCHES", 2)
     for wine_id, text in ((1, "a"), (2, "b"), (1, "c"), (2, "d")):

@@ -1,6 +1,7 @@
 """The command line: `python -m cellarsync <command> ...`."""
 
 import argparse
+import inspect
 import logging
 import sys
 import time
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellarsync.errors import CellarSyncError, VerificationFailed
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
+from cellarsync.operators.audit import findings
 from cellarsync.operators.embedding import embedding
 from cellarsync.operators.filters import filters_column
 from cellarsync.plans import ingest, maintenance
 from cellarsync.plans.edit import edit_and_sync
 from cellarsync.plans.sync import IndexSync, poll, require_bookmark
+from cellarsync.queries.catalog import QUERIES
 from cellarsync.schemas import INPUT_SCHEMAS, KEY, VERSION_COLUMNS, WINE_COLUMNS
 from cellarsync.session import create_session, small_table
 from cellarsync.sources.csv_files import read_csv_records
@@ -23,6 +26,7 @@ from cellarsync.sources.inputs import read_as
 from cellarsync.sources.keyed_table import KeyedTable
 from cellarsync.sources.models import read_sentence_model
 from cellarsync.sources.vector_index import VectorIndex
+from cellarsync.sources.versioned import Version
 from cellarsync.sources.write_log import WriteLog
 from cellarsync.streaming import jobs
 from cellarsync.streaming.arrivals import read_arrivals
@@ -38,6 +42,7 @@ _LOCATIONS = {
     "writes": "a folder in which Parquet files of writes arrive",
     "timeline": "the commit timeline of those writes",
     "progress": "a folder in which the stream keeps its progress",
+    "data": "a folder with the input tables, each as <name>.parquet",
 }
 
 
@@ -104,6 +109,7 @@ def run_stream(spark: SparkSession, args: Args) -> None:
     log = WriteLog(spark, args.writes, args.timeline)
     writes = read_arrivals(spark, args.writes, INPUT_SCHEMAS["wine_writes"], args.max_batch_bytes)
     job = jobs.sync_index(log.commits, args.index, _encoder(spark, args))
+    job = jobs.holding_open_commits(job, log.timeline, f"{args.progress}/held")
     stream = Stream(writes, job, args.progress)
     if args.every is None:
         stream.drain()
@@ -125,7 +131,8 @@ def run_search(spark: SparkSession, args: Args) -> None:
     index.require_encoder(encoder)
     filters = (args.country, args.variety, args.min_points, args.max_price)
     probe = small_table(spark, [(1, args.text, None, *filters)], INPUT_SCHEMAS["search_probes"])
-    query = probe.select("probe_id", embedding("query_text", encoder).alias("vector"), filters_column())
+    vector = embedding("query_text", encoder).alias("vector")
+    query = probe.select("probe_id", vector, filters_column())
     if all(value is None for value in filters):
         query = query.drop("filters")
     hits = index.search(query, args.k, WINE_COLUMNS, effort=args.effort)
@@ -148,17 +155,58 @@ def run_rewind(spark: SparkSession, args: Args) -> None:
     print(f"bookmark {args.stamp}")
 
 
+def run_audit(spark: SparkSession, args: Args) -> None:
+    """Compare the index with the table as of the bookmark. Any finding is an error."""
+    table = _table(spark, args)
+    entries = VectorIndex.open(spark, args.index).entries
+    found = findings(entries, table.snapshot(require_bookmark(table)))
+    if counts := sorted(found.groupBy("finding").count().collect()):
+        raise VerificationFailed(", ".join(f"{count} {finding}" for finding, count in counts))
+    print("the index matches the table at its bookmark")
+
+
 def run_reembed(spark: SparkSession, args: Args) -> None:
     """Move the index to another encoder."""
     index = maintenance.reembed(VectorIndex.open(spark, args.index), _encoder(spark, args))
     print(f"embedded {index.entries.count()} entries again")
 
 
+def run_retrain(spark: SparkSession, args: Args) -> None:
+    """Learn the index's cells anew from the vectors that it holds."""
+    index = maintenance.retrain(VectorIndex.open(spark, args.index))
+    print(f"learnt {len(index.trained_cells or ())} cells")
+
+
 def run_compact(spark: SparkSession, args: Args) -> None:
-    """Fold the index's patches into its data files."""
-    index = VectorIndex.open(spark, args.index)
-    index.compact()
-    print(f"folded {index.version.patch_rows} patch rows")
+    """Fold the patches of the table or the index into its data files."""
+    stored = _keyed_table(spark, args) if args.table else VectorIndex.open(spark, args.index)
+    waiting = Version.latest(spark, stored.path).patch_rows
+    stored.compact()
+    print(f"folded {waiting} patch rows")
+
+
+def run_queries(spark: SparkSession, args: Args) -> None:
+    """List the ready-made queries."""
+    for name, query in QUERIES.items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def run_query(spark: SparkSession, args: Args) -> None:
+    """Run a ready-made query on a data folder, and show or store its result."""
+    query = QUERIES[args.name]
+    signature = inspect.signature(query)
+    try:
+        pairs = (setting.split("=", 1) for setting in args.settings)
+        settings = {name: signature.parameters[name].annotation(value) for name, value in pairs}
+        signature.bind(spark, args.data, **settings)
+    except (KeyError, TypeError, ValueError) as error:
+        known = ", ".join(list(signature.parameters)[2:]) or "no parameters"
+        raise CellarSyncError(f"{args.name} takes {known}") from error
+    result = query(spark, args.data, **settings)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -166,7 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, *locations: str, embeds: bool = False) -> Callable:
+    def command(run: Callable, *locations: str, embeds: bool = False) -> argparse.ArgumentParser:
         name = run.__name__.removeprefix("run_")
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
@@ -210,8 +258,19 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_lookup, "table").add_argument("wine_id", type=int)
     command(run_log, "table")
     command(run_rewind, "table").add_argument("stamp")
+    command(run_audit, "table", "index")
     command(run_reembed, "index", embeds=True)
-    command(run_compact, "index")
+    command(run_retrain, "index")
+
+    given = command(run_compact).add_mutually_exclusive_group(required=True)
+    given.add_argument("--table", help=_LOCATIONS["table"])
+    given.add_argument("--index", help=_LOCATIONS["index"])
+
+    command(run_queries)
+    options = command(run_query, "data")
+    options.add_argument("name", choices=QUERIES, metavar="NAME")
+    options.add_argument("settings", nargs="*", metavar="PARAMETER=VALUE", help="such as k=3")
+    options.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 

@@ -16,25 +16,29 @@ _FITTING_STEPS = 8
 
 
 def nearest_centres(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of the nearest centre for each unit row.
-
-    Single precision decides, except for close calls. Those are repeated in double precision, so
-    that equal vectors get the same cell wherever in a batch they lie.
-    """
+    """The number of the nearest centre for each unit row."""
     cells = np.empty(len(rows), np.int32)
     for part in row_slices(len(rows), len(centres)):
-        scores = rows[part] @ centres.T
-        contenders = scores >= scores.max(axis=1, keepdims=True) - ROUGH_MARGIN
-        best = contenders.argmax(axis=1)
-        close = np.flatnonzero(np.count_nonzero(contenders, axis=1) > 1)
-        if len(close):
-            rivals = np.flatnonzero(contenders[close].any(axis=0))
-            exact = unit_rows(rows[part][close]) @ unit_rows(centres[rivals]).T
-            best[close] = rivals[exact.round(13).argmax(axis=1)]
-        cells[part] = best
+        cells[part] = winning_centres(rows[part], centres, rows[part] @ centres.T)
     return cells
 
 
+def winning_centres(rows: np.ndarray, centres: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The nearest centres, given each row's similarities to all of them in single precision.
+
+    Close calls are repeated in double precision, so that equal vectors get the same cell wherever
+    in a batch they lie.
+    """
+    contenders = scores >= scores.max(axis=1, keepdims=True) - ROUGH_MARGIN
+    best = contenders.argmax(axis=1)
+    close = np.flatnonzero(np.count_nonzero(contenders, axis=1) > 1)
+    if len(close):
+        rivals = np.flatnonzero(contenders[close].any(axis=0))
+        exact = unit_rows(rows[close]) @ unit_rows(centres[rivals]).T
+        best[close] = rivals[exact.round(13).argmax(axis=1)]
+    return best
+
+
 def differ(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Whether each left unit row points another way than the right one beside it."""
     return (np.abs(left - right) > _SAME_DIRECTION).any(axis=1)

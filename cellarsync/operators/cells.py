@@ -13,6 +13,7 @@ from cellarsync.functions.centres import nearest_centres
 from cellarsync.functions.matrices import (
     add_rows,
     row_dots,
+    row_lengths,
     scattered,
     to_matrix,
     to_vectors,
@@ -100,21 +101,27 @@ def assign_cells(entries: DataFrame, centres: np.ndarray) -> DataFrame:
     return entries.withColumn("cell_id", cell_of.asNondeterministic()("vector"))
 
 
-def with_centre_distance(entries: DataFrame, n_cells: int) -> DataFrame:
-    """Add `centre_distance`: how far each entry lies from the mean direction of its cell."""
+def mean_directions(entries: DataFrame, n_cells: int) -> np.ndarray:
+    """For each cell, the direction in which its entries point on average."""
 
     def directions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         usable, rows = usable_rows(batch["vector"])
         return batch["cell_id"].take(usable).to_numpy(), unit_rows(rows)
 
-    sums = totals_by_cell(entries.select("cell_id", "vector"), (n_cells, VECTOR_WIDTH), directions)
-    shared = entries.sparkSession.sparkContext.broadcast(unit_rows(sums))
+    members = entries.select("cell_id", "vector")
+    return unit_rows(totals_by_cell(members, (n_cells, VECTOR_WIDTH), directions))
+
+
+def with_centre_distance(entries: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add `centre_distance`: how far each entry lies from its cell's centre of unit length."""
+    shared = entries.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("double")
     def distance(vectors: pa.Array, cells: pa.Array) -> pa.Array:
         usable, rows = usable_rows(vectors)
-        means = shared.value[cells.take(usable).to_numpy()]
-        return scattered(1 - row_dots(unit_rows(rows), means), usable, len(vectors))
+        own = shared.value[cells.take(usable).to_numpy()]
+        similarities = row_dots(rows, own) / row_lengths(rows)
+        return scattered(1 - similarities, usable, len(vectors))
 
     exact = distance("vector", "cell_id")
     return entries.withColumn("centre_distance", F.round(exact, DISTANCE_DECIMALS))

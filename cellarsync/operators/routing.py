@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarsync.functions.centres import winning_centres
 from cellarsync.functions.matrices import row_slices, to_matrix, unit_rows
 from cellarsync.functions.vectors import is_usable
 from cellarsync.operators.cells import Cells
@@ -88,6 +89,8 @@ def _choose_cells(
     chosen = []
     for part in row_slices(len(rows), len(centres)):
         scores = rows[part] @ centres.T
+        # The cell that would store the query's own vector comes first, however close the call.
+        scores[np.arange(len(scores)), winning_centres(rows[part], centres, scores)] = np.inf
         sizes = np.broadcast_to(sizes_for(part), scores.shape)
         chosen.append(_outwards(scores, sizes, least_cells[part], least_candidates[part]))
     return pa.concat_arrays(chosen)

@@ -6,6 +6,7 @@ Each one writes bookmarks and an index, so it is run on a copy of the table.
 import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 
@@ -19,6 +20,7 @@ from cellarsync.operators.timeline import of_commits
 from cellarsync.plans.sync import Batch, IndexSync, poll, require_bookmark
 from cellarsync.schemas import KEY
 from cellarsync.session import cut_lineage, small_table
+from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.write_log import WriteLog
 
 logger = logging.getLogger(__name__)
@@ -42,11 +44,21 @@ class _Stopped(Exception):
     """Ends a sync the way a lost process would."""
 
     def __init__(self, batch: Batch):
-        super().__init__("stopped before saving the bookmark")
+        super().__init__("the sync was stopped")
         self.batch = batch
 
 
 class _StoppingSync(IndexSync):
+    """Abandons one index write after its files are written, and stops before the bookmark."""
+
+    def apply(self, batch: Batch) -> VectorIndex:
+        def stop(unpublished: VectorIndex) -> None:
+            raise _Stopped(batch)
+
+        with suppress(_Stopped):
+            batch.index.replace(batch.rows, check=stop)
+        return super().apply(batch)
+
     def advance(self, batch: Batch, checks: DataFrame) -> None:
         verification.require_healthy(checks)
         raise _Stopped(batch)
@@ -56,8 +68,8 @@ def restart_after_stop(sync: IndexSync) -> DataFrame:
     """Sync three times, stopping the first run between its index write and its bookmark.
 
     Every run starts from stored state alone, so the second repeats the first one's pull and the
-    third finds nothing. A stop in the middle of the index write needs no other cure, because files
-    without a commit are never read. Raises unless the index ends up equal to a full rebuild.
+    third finds nothing. The first also leaves a half-done index write behind, which needs no other
+    cure: files without a commit are never read. Raises unless the index ends up equal to a rebuild.
     """
     runs = []
     for run_no, job in enumerate((_StoppingSync, IndexSync, IndexSync), start=1):

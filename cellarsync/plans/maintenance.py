@@ -1,4 +1,4 @@
-"""Change a stored index without going through the table: patch, extend, repair or re-embed it."""
+"""Change a stored index without a sync: patch, extend, repair, re-embed or retrain it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +54,18 @@ def reembed(index: VectorIndex, encoder: Encoder) -> VectorIndex:
         is_whole = F.size("vector") == VECTOR_WIDTH
         rows, whole = written.entries.agg(F.count("*"), F.count_if(is_whole)).first()
         if not rows == whole == expected:
-            raise VerificationFailed(f"{expected} entries became {rows}, {whole} of them full width")
+            raise VerificationFailed(f"{expected} entries became {rows}, {whole} of full width")
 
-    entries = with_vectors(index.entries.drop("cell_id"), encoder=encoder)
-    path = index.version.root
+    entries = with_vectors(index.entries, encoder=encoder).union(index.removals).drop("cell_id")
     if index.is_approximate:
-        return VectorIndex.create_approximate(path, cut_lineage(entries), encoder, check)
-    return VectorIndex.create(path, entries, encoder=encoder, check=check)
+        return VectorIndex.create_approximate(index.path, cut_lineage(entries), encoder.name, check)
+    return VectorIndex.create(index.path, entries, encoder_name=encoder.name, check=check)
+
+
+def retrain(index: VectorIndex) -> VectorIndex:
+    """Learn cells from the vectors that the index holds now, and store it by them.
+
+    This is for an index whose cells have drifted, or that a stream has grown without any.
+    """
+    rows = index.rows.drop("removed", "cell_id")
+    return VectorIndex.create_approximate(index.path, rows, index.encoder_name)

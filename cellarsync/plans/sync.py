@@ -94,9 +94,9 @@ class IndexSync:
         entries = self.rebuilt_entries(through)
         if approximate:
             entries = cut_lineage(entries)
-            index = VectorIndex.create_approximate(self.index_path, entries, self.encoder)
+            index = VectorIndex.create_approximate(self.index_path, entries, self.encoder.name)
         else:
-            index = VectorIndex.create(self.index_path, entries, encoder=self.encoder)
+            index = VectorIndex.create(self.index_path, entries, encoder_name=self.encoder.name)
         written = index.entries.count()
         self.table.save_bookmark(through)
         report = BuildReport(entries.count() if approximate else written, written, through)

@@ -1,8 +1,9 @@
-"""Measure an approximate index against exact search, to choose how much of it a search reads."""
+"""Measure an approximate index, to choose how much of it to read and when to retrain it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarsync.operators.cells import with_centre_distance
 from cellarsync.operators.search import nearest
 from cellarsync.schemas import KEY
 from cellarsync.session import cut_lineage, small_table
@@ -11,6 +12,10 @@ from cellarsync.sources.vector_index import VectorIndex
 CURVE_SCHEMA = (
     "effort int, is_default boolean, mean_cells_read double, share_read double, recall double"
 )
+DRIFT_SCHEMA = (
+    "cell_id int, entries_built bigint, entries_now bigint, "
+    "distance_built double, distance_now double"
+)
 
 
 def recall_curve(index: VectorIndex, queries: DataFrame, query_key: str, k: int) -> DataFrame:
@@ -22,7 +27,7 @@ def recall_curve(index: VectorIndex, queries: DataFrame, query_key: str, k: int)
     spark, cells = queries.sparkSession, index.cells
     if cells is None:
         return small_table(spark, [], CURVE_SCHEMA)
-    n_cells = len(cells.sizes)
+    n_cells = len(cells)
     default = min(cells.effort, n_cells)
     efforts = sorted({2**power for power in range(n_cells.bit_length())} | {default, n_cells})
     trials = queries.withColumn("effort", F.explode(F.lit(efforts)))
@@ -48,3 +53,26 @@ def recall_curve(index: VectorIndex, queries: DataFrame, query_key: str, k: int)
         )
     )
     return read.join(found, "effort")
+
+
+def cell_drift(index: VectorIndex) -> DataFrame:
+    """Each cell's entries and their mean distance from its centre, at the build and now.
+
+    Patches never move a centre. Cells that have swollen make searches slower, and entries that lie
+    far out are missed more often; either is a reason to retrain.
+    """
+    if not index.is_approximate:
+        return small_table(index.entries.sparkSession, [], DRIFT_SCHEMA)
+    built = index.as_built().entries.selectExpr("cell_id", "vector", "false AS is_now")
+    now = index.entries.selectExpr("cell_id", "vector", "true AS is_now")
+    in_cells = built.union(now).where("cell_id IS NOT NULL")
+    return (
+        with_centre_distance(in_cells, index.trained_cells.centres)
+        .groupBy("cell_id")
+        .agg(
+            F.expr("count_if(NOT is_now)").alias("entries_built"),
+            F.expr("count_if(is_now)").alias("entries_now"),
+            F.expr("avg(centre_distance) FILTER (WHERE NOT is_now)").alias("distance_built"),
+            F.expr("avg(centre_distance) FILTER (WHERE is_now)").alias("distance_now"),
+        )
+    )

@@ -1,8 +1,7 @@
 """Inputs and working copies that several queries start from."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarsync.operators.embedding import embedding
 from cellarsync.operators.filters import filters_column
@@ -10,24 +9,32 @@ from cellarsync.plans.sync import IndexSync
 from cellarsync.session import new_workspace
 from cellarsync.sources.inputs import read_input
 from cellarsync.sources.keyed_table import KeyedTable
+from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.write_log import WriteLog
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 TOP_K = 10
 
 
 def probe_vectors(spark: SparkSession, data_dir: str, filtered: bool = False) -> DataFrame:
     """The standing searches as queries, with the vectors that they bring."""
-    probes = read_input(spark, data_dir, "search_probes").withColumnRenamed("query_vector", "vector")
-    return probes.select("probe_id", "vector", *[filters_column()] * filtered)
+    return _probes(spark, data_dir, F.col("query_vector"), filtered)
 
 
 def probe_texts(spark: SparkSession, data_dir: str, filtered: bool = False) -> DataFrame:
     """The standing searches as queries, with their texts encoded."""
-    vector = embedding("query_text").alias("vector")
+    return _probes(spark, data_dir, embedding("query_text"), filtered)
+
+
+def _probes(spark: SparkSession, data_dir: str, vector: Column, filtered: bool) -> DataFrame:
     probes = read_input(spark, data_dir, "search_probes")
-    return probes.select("probe_id", vector, *[filters_column()] * filtered)
+    queries = probes.select("probe_id", vector.alias("vector"), filters_column())
+    return queries if filtered else queries.drop("filters")
+
+
+def approximate_index(spark: SparkSession, data_dir: str) -> VectorIndex:
+    """A new approximate index of `index_entries`."""
+    entries = read_input(spark, data_dir, "index_entries")
+    return VectorIndex.create_approximate(new_workspace(spark, "index"), entries)
 
 
 def stored_table(log: WriteLog, through: str | None = None) -> KeyedTable:

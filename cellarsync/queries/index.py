@@ -74,9 +74,12 @@ def index_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the index after each wine's newest valid patch has replaced or deleted it."""
-    index = _written_copy(with_origin(read_input(spark, data_dir, "index_entries")))
-    patches = read_input(spark, data_dir, "index_patches")
-    return maintenance.apply_patches(index, patches, new_workspace(spark, "rejects")).entries
+    return _patched_copy(spark, data_dir).entries
+
+
+def index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patched index with its patches folded in, so that reads need no join. No row changes."""
+    return _patched_copy(spark, data_dir).compact().entries
 
 
 def index_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +105,9 @@ def reembed_index(
 
 def _written_copy(entries: DataFrame) -> VectorIndex:
     return VectorIndex.create(new_workspace(entries.sparkSession, "index"), entries)
+
+
+def _patched_copy(spark: SparkSession, data_dir: str) -> VectorIndex:
+    index = _written_copy(with_origin(read_input(spark, data_dir, "index_entries")))
+    patches = read_input(spark, data_dir, "index_patches")
+    return maintenance.apply_patches(index, patches, new_workspace(spark, "rejects"))

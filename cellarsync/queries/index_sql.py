@@ -92,6 +92,8 @@ INDEX_REPLACE = f"""
     SELECT 'patch', patch_id, {FILLED_WINE}, vector FROM deciding WHERE patch_kind = 'replace'
 """
 
+INDEX_COMPACTION = INDEX_REPLACE
+
 INDEX_REPAIR = f"""
     WITH {HISTORY},
     expected AS (SELECT {FILLED_WINE} FROM current_wines WHERE description IS NOT NULL),

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarsync.operators import audit
 from cellarsync.operators.embedding import described, with_vectors
 from cellarsync.operators.search import nearest
+from cellarsync.plans.single_table import SearchableTable
 from cellarsync.queries.common import TOP_K, probe_texts, probe_vectors
 from cellarsync.schemas import FIELDS, KEY
 from cellarsync.session import cut_lineage, new_workspace
 from cellarsync.sources.inputs import read_input
-from cellarsync.sources.keyed_table import KeyedTable
 from cellarsync.sources.write_log import WriteLog
 
 
@@ -39,11 +39,15 @@ def text_search(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame
 
 
 def single_table_search(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Filtered text searches on a keyed table that holds the vectors itself, with no second store."""
-    table = KeyedTable(spark, new_workspace(spark, "table"), {"vector": "array<float>"})
-    table.load(with_vectors(WriteLog.open(spark, data_dir).snapshot()))
-    wines = table.snapshot().select(KEY, *FIELDS, "vector")
-    return nearest(wines, probe_texts(spark, data_dir, filtered=True), k)
+    """Filtered text searches on a keyed table that holds the vectors itself."""
+    return _searchable_table(spark, data_dir).search(probe_texts(spark, data_dir, filtered=True), k)
+
+
+def single_table_edit(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Commit the edits to a table that holds the vectors, and search it at once, without a sync."""
+    table = _searchable_table(spark, data_dir)
+    table.edit(read_input(spark, data_dir, "wine_edits"))
+    return table.search(probe_texts(spark, data_dir, filtered=True), k)
 
 
 def stale_search_hits(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
@@ -52,3 +56,9 @@ def stale_search_hits(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Dat
     hits = cut_lineage(nearest(entries, probe_vectors(spark, data_dir), k, ["entry_id"]))
     current = WriteLog.open(spark, data_dir).snapshot_for(hits)
     return audit.with_freshness(hits, current, spread_by="probe_id").drop("description")
+
+
+def _searchable_table(spark: SparkSession, data_dir: str) -> SearchableTable:
+    table = SearchableTable(spark, new_workspace(spark, "table"))
+    table.load(WriteLog.open(spark, data_dir).snapshot())
+    return table

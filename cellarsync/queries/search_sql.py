@@ -1,6 +1,6 @@
 """What the queries in `search` return, stated for DuckDB by brute force."""
 
-from cellarsync.queries.common_sql import HISTORY, PASSES_FILTERS, distance, encoded, usable
+from cellarsync.queries.common_sql import EDITS, HISTORY, PASSES_FILTERS, distance, encoded, usable
 
 _VECTOR_SIDES = f"""
     probes AS MATERIALIZED (
@@ -59,6 +59,20 @@ SINGLE_TABLE_SEARCH = f"""
     FROM {top_ten("wine_id", PASSES_FILTERS)}
 """
 
+SINGLE_TABLE_EDIT = f"""
+    WITH {HISTORY}, {EDITS},
+    edited AS (
+        SELECT * REPLACE (coalesce(new_description, description) AS description)
+        FROM current_wines LEFT JOIN edits USING (wine_id)
+    ),
+    {encoded("SELECT description FROM edited UNION SELECT query_text FROM search_probes")},
+    searchable AS MATERIALIZED (SELECT * FROM encoded WHERE {usable("vector")}),
+    probes AS (SELECT * FROM search_probes JOIN searchable ON text = query_text),
+    entries AS (SELECT * FROM edited JOIN searchable ON text = description)
+    SELECT probe_id, hit_rank, wine_id, country, variety, points, price, distance
+    FROM {top_ten("wine_id", PASSES_FILTERS)}
+"""
+
 STALE_SEARCH_HITS = f"""
     WITH {HISTORY}, {_VECTOR_SIDES}
     SELECT probe_id, hit_rank, entry_id, wine_id, distance,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarsync.operators.patches import with_origin
-from cellarsync.queries.approximate import approximate_index
+from cellarsync.queries.common import approximate_index
 from cellarsync.schemas import ENTRY_COLUMNS, VERSION_COLUMNS, WINE_COLUMNS
 from cellarsync.session import new_workspace
 from cellarsync.sources.inputs import read_input

@@ -20,8 +20,7 @@ logger = logging.getLogger(__name__)
 FOLDER_COLUMN = "country_folder"
 REQUIRED_COLUMNS = (KEY, "ts")
 MAX_COMMIT_ATTEMPTS = 20
-
-_BY_COUNTRY = Layout(KEY, FOLDER_COLUMN)
+BY_COUNTRY = Layout(KEY, FOLDER_COLUMN)
 
 
 def country_folder(country: Column) -> Column:
@@ -45,6 +44,7 @@ class KeyedTable:
     spark: SparkSession
     path: str
     extra_types: Mapping[str, str] = field(default_factory=dict)
+    layout: Layout = BY_COUNTRY
 
     def load(self, wines: DataFrame, expected_rows: int | None = None) -> str:
         """Replace the table by `wines`, one row each, and return the commit's stamp.
@@ -55,7 +55,7 @@ class KeyedTable:
 
         def change(head: Version) -> Version:
             draft = head.draft(bookmark=None)
-            draft = draft.overwritten(self._conform(wines, draft.stamp), _BY_COUNTRY)
+            draft = draft.overwritten(self._conform(wines, draft.stamp), self.layout)
             if expected_rows is not None and (found := draft.rows.count()) != expected_rows:
                 raise VerificationFailed(f"wrote {found} rows to {self.path}, not {expected_rows}")
             return draft
@@ -75,7 +75,7 @@ class KeyedTable:
             draft = head.draft()
             incoming = self._conform(writes, draft.stamp)
             if not head.types:
-                return draft.overwritten(latest_per_key(incoming), _BY_COUNTRY)
+                return draft.overwritten(latest_per_key(incoming), self.layout)
             draft = draft.patched(newer_than(incoming, narrow_to_keys(head.rows, writes)))
             if not draft.own_patch:
                 return None

@@ -74,13 +74,12 @@ class VectorIndex:
         path: str,
         entries: DataFrame,
         cells: Cells | None = None,
-        encoder: Encoder | None = None,
+        encoder_name: str | None = None,
         check: Check | None = None,
     ) -> "VectorIndex":
         """Write `entries` in place of any earlier index; grouped by `cells`, if there are any."""
         spark = entries.sparkSession
         cells_folder = f"cells/{uuid.uuid4().hex}" if cells else None
-        encoder_name = encoder.name if encoder else None
         draft = Version.latest(spark, path).draft(encoder=encoder_name, cells=cells_folder)
         if cells:
             save_cells(spark, cells, f"{draft.root}/{cells_folder}")
@@ -92,21 +91,30 @@ class VectorIndex:
         cls,
         path: str,
         entries: DataFrame,
-        encoder: Encoder | None = None,
+        encoder_name: str | None = None,
         check: Check | None = None,
     ) -> "VectorIndex":
         """Learn cells from `entries`, which are read more than once, and write them by cell."""
-        return cls.create(path, entries, train_cells(entries, settle=False), encoder, check)
+        return cls.create(path, entries, train_cells(entries, settle=False), encoder_name, check)
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The entries, and for each removed wine a row that remembers which change removed it."""
+        """The entries and the removals."""
         return self.version.rows.drop(FOLDER_COLUMN)
 
     @cached_property
     def entries(self) -> DataFrame:
         return _entries(self.version.rows)
 
+    @property
+    def removals(self) -> DataFrame:
+        """A row without a vector for each removed wine. It keeps older changes from reviving it."""
+        return self.rows.where("removed").drop("removed")
+
+    def as_built(self) -> "VectorIndex":
+        """This index as its last full build left it, before any patch."""
+        return VectorIndex(next(past for past in self.version.history() if past.is_overwrite))
+
     def entries_for(self, wines: DataFrame) -> DataFrame:
         """The entries of these wines. For wines that were just changed, only patches are read."""
         return _entries(self.version.rows_for(wines))
@@ -117,6 +125,15 @@ class VectorIndex:
         in_folders = is_among(FOLDER_COLUMN, {cell // width for cell in cells})
         return _entries(self.version.rows.where(in_folders).where(is_among("cell_id", cells)))
 
+    @property
+    def path(self) -> str:
+        return self.version.root
+
+    @property
+    def encoder_name(self) -> str | None:
+        """None if the vectors were embedded elsewhere."""
+        return self.version.notes["encoder"]
+
     @property
     def is_approximate(self) -> bool:
         return bool(self.version.notes["cells"])
@@ -126,7 +143,7 @@ class VectorIndex:
         """The cells as they were learnt."""
         if not self.is_approximate:
             return None
-        return _own_cells(self.version.spark, f"{self.version.root}/{self.version.notes['cells']}")
+        return _own_cells(self.version.spark, f"{self.path}/{self.version.notes['cells']}")
 
     @cached_property
     def cells(self) -> Cells | None:
@@ -139,9 +156,9 @@ class VectorIndex:
         return replace(self.trained_cells, sizes=sizes)
 
     def require_encoder(self, encoder: Encoder) -> None:
-        held = self.version.notes["encoder"] or "an outside model"
+        held = self.encoder_name or "an outside model"
         if held != encoder.name:
-            raise EncoderMismatch(f"{self.version.root} has vectors of {held}, not {encoder.name}")
+            raise EncoderMismatch(f"{self.path} has vectors of {held}, not {encoder.name}")
 
     def replace(self, changes: DataFrame, check: Check | None = None) -> "VectorIndex":
         """Swap all entries of each wine in `changes` for its one row; a null vector leaves none."""

@@ -72,7 +72,7 @@ def sync_index(commits: Commits, index_path: str, encoder: Encoder = DEFAULT_ENC
         if index:
             index.replace(fresh, check)
         else:
-            VectorIndex.create(index_path, fresh, encoder=encoder, check=check)
+            VectorIndex.create(index_path, fresh, encoder_name=encoder.name, check=check)
 
     return job
 

@@ -2,11 +2,21 @@
 
 import math
 from collections import defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pytest
 
-from cellarsync.queries import approximate, index_sql, streams, sync, timeline, timeline_sql
+from cellarsync.functions.encoders import DEFAULT_ENCODER
+from cellarsync.queries import (
+    approximate,
+    embedding_sql,
+    index_sql,
+    streams,
+    sync,
+    timeline,
+    timeline_sql,
+)
 from tests.support import read_rows, run_sql, unit
 
 ROUNDING = 1.01e-6
@@ -123,6 +133,17 @@ def test_filtered_search_fills_its_results(spark, data_dir):
     assert recall(result, "probe_id", entry_id, probes, passing, 10) >= 0.97
 
 
+def test_text_search_finds_nearly_all_neighbours(spark, data_dir):
+    embedded = run_sql(embedding_sql.EMBED_DESCRIPTIONS, data_dir).to_pylist()
+    wines = usable(embedded, itemgetter("wine_id"))
+    asked = [row for row in read_rows(data_dir, "search_probes") if row["query_text"] is not None]
+    vectors = DEFAULT_ENCODER.load()([row["query_text"] for row in asked]).astype(np.float32)
+    encoded = [row | {"vector": vector} for row, vector in zip(asked, vectors)]
+    probes = usable(encoded, itemgetter("probe_id"))
+    result = approximate.ann_text_search(spark, data_dir)
+    assert recall(result, "probe_id", itemgetter("wine_id"), probes, lambda _: wines, 10) >= 0.97
+
+
 def test_bulk_search_answers_each_request_once(spark, data_dir):
     entries = usable(read_rows(data_dir, "index_entries"), entry_id)
     requests = queries_of(data_dir, "search_requests", "request_id")
@@ -172,6 +193,14 @@ def test_recall_rises_with_effort_until_search_is_exact(spark, data_dir):
     assert sum(point.is_default for point in curve) == 1
 
 
+def test_drift_accounts_for_every_searchable_entry(spark, data_dir):
+    built = usable(read_rows(data_dir, "index_entries"), entry_id)
+    patched = usable(run_sql(index_sql.INDEX_REPLACE, data_dir).to_pylist(), origin)
+    cells = approximate.ann_cell_drift(spark, data_dir).collect()
+    assert sum(cell.entries_built for cell in cells) == len(built)
+    assert sum(cell.entries_now for cell in cells) == len(patched)
+
+
 def test_backlog_estimate_is_close(spark, data_dir):
     true = {row["commit_time"]: row for row in run_sql(timeline_sql.EXACT_BACKLOG, data_dir).to_pylist()}
     estimates = timeline.backlog_estimate(spark, data_dir).collect()
@@ -200,10 +229,12 @@ def test_racing_writers_on_empty_tables(spark, empty_dir):
         approximate.ann_index_build,
         approximate.ann_search,
         approximate.ann_search_filtered,
+        approximate.ann_text_search,
         approximate.ann_bulk_search,
         approximate.ann_search_after_patches,
         approximate.ann_verify_patches,
         approximate.ann_recall_curve,
+        approximate.ann_cell_drift,
         approximate.similar_wines,
         streams.stream_search,
         timeline.backlog_estimate,

@@ -60,6 +60,15 @@ def test_vectors_without_structure_keep_their_recall(spark):
     assert found.join(exact, ["query", "entry_id"]).count() >= 0.95 * 400
 
 
+def test_a_search_starts_in_the_cell_of_its_own_vector_among_near_copies(spark):
+    jitter = 1e-4 * np.random.default_rng(0).standard_normal((900, VECTOR_WIDTH))
+    entries = vector_table(spark, clustered_vectors(1, 1) + jitter)
+    cells = train_cells(entries)
+    routed = route(assign_cells(entries, cells.centres), cells, k=1, effort=1)
+    assert len(cells) >= 15
+    assert routed.where("cells[0] = cell_id").count() == 900
+
+
 def test_saved_cells_read_back_unchanged(spark, tmp_path):
     cells = train_cells(vector_table(spark, clustered_vectors(50, 3)))
     save_cells(spark, cells, str(tmp_path))

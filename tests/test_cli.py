@@ -44,11 +44,15 @@ def test_from_csv_to_a_synced_index(run, tmp_path):
     assert "A sweet amber" in run("search", *index, "lime", "-k", 1, "--country", "Brenmark")
 
     run("rewind", *table, bookmark)
+    assert "1 wrong_text" in run("audit", *table, *index, status=1)
     assert "committed 1" in run("ingest", *export, *table, "--merge")
     assert run("poll", *table).startswith("pending: 1")
     assert "synced 1 wines" in run("sync", *table, *index, "--reuse-vectors")
     assert "folded 2" in run("compact", *index)
+    assert "folded 2" in run("compact", *table)
     assert "embedded 2" in run("reembed", *index)
+    assert "learnt 2 cells" in run("retrain", *index)
+    assert "matches the table" in run("audit", *table, *index)
     assert "A dark red" in run("search", *index, "damson", "-k", 1)
     assert "bulk_insert" in run("log", *table)
 
@@ -60,8 +64,17 @@ def test_a_log_can_be_polled_but_not_loaded_into(run, odd_dir):
 
 
 def test_draining_a_stream_of_writes(run, spark, odd_dir, tmp_path):
-    write_input(tmp_path / "writes" / "all.parquet", "wine_writes", read_rows(odd_dir, "wine_writes"))
+    writes = read_rows(odd_dir, "wine_writes")
+    write_input(tmp_path / "writes" / "all.parquet", "wine_writes", writes)
     source = "--writes", tmp_path / "writes", "--timeline", f"{odd_dir}/commit_timeline.parquet"
     run("stream", *source, "--index", tmp_path / "index", "--progress", tmp_path / "progress")
     entries = VectorIndex.open(spark, str(tmp_path / "index")).entries
     assert entries.count() == len(run_sql(streams_sql.STREAM_SYNC, odd_dir))
+
+
+def test_running_a_query_by_name(run, odd_dir, tmp_path):
+    assert "The current version of one wine." in run("queries")
+    lookup = "query", "--data", odd_dir, "point_lookup"
+    run(*lookup, "wine_id=7", "--output", tmp_path / "result.parquet")
+    assert [row["wine_id"] for row in read_rows(tmp_path, "result")] == [7]
+    assert "point_lookup takes wine_id" in run(*lookup, "wine=7", status=1)

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,12 +6,13 @@ from cellarsync.errors import EncoderMismatch, NotFound, VerificationFailed
 from cellarsync.functions.encoders import DEFAULT_ENCODER
 from cellarsync.operators.patches import ORIGIN, with_origin
 from cellarsync.plans import maintenance
+from cellarsync.plans.tuning import cell_drift
 from cellarsync.queries import index_sql
 from cellarsync.queries.common import probe_vectors
 from cellarsync.sources.inputs import read_input
 from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.versioned import read_table
-from tests.support import assert_same_table, clustered_vectors, run_sql, vector_table
+from tests.support import assert_same_table, clustered_vectors, run_sql, unit, vector_table
 
 
 @pytest.fixture
@@ -114,6 +116,32 @@ def test_a_reembedding_that_loses_rows_is_not_published(spark, entries, path, mo
     assert VectorIndex.open(spark, path).version.number == index.version.number
 
 
+def test_drift_shows_wines_of_a_new_style_until_the_index_is_retrained(spark, path):
+    old, new = clustered_vectors(100, 4), -clustered_vectors(30, 1)
+    built = VectorIndex.create_approximate(path, vector_table(spark, old, "wine_id"))
+    patched = built.replace(vector_table(spark, new, "wine_id"))
+
+    current = np.array([unit(vector) for vector in (*new, *old[30:])])
+    distances = 1 - current @ built.trained_cells.centres.T
+    drift = cell_drift(patched).where("entries_now > 0").collect()
+    for cell in drift:
+        own = distances[distances.argmin(axis=1) == cell.cell_id, cell.cell_id]
+        assert cell.entries_now == len(own)
+        assert cell.distance_now == pytest.approx(own.mean(), abs=1e-6)
+    assert max(cell.distance_now for cell in drift) > 0.5 > max(c.distance_built for c in drift)
+    assert max(cell.distance_now for cell in cell_drift(maintenance.retrain(patched)).collect()) < 0.5
+
+
+@pytest.mark.parametrize(
+    "rewrite", [maintenance.retrain, lambda index: maintenance.reembed(index, DEFAULT_ENCODER)]
+)
+def test_a_rewritten_index_still_refuses_older_patches(entries, patches, path, rewrite):
+    patched = maintenance.apply_patches(VectorIndex.create(path, entries), patches, f"{path}-rejects")
+    assert not patched.removals.isEmpty()
+    rewritten = rewrite(patched)
+    assert maintenance.apply_patches(rewritten, patches, f"{path}-rejects") is rewritten
+
+
 def test_opening_a_missing_index_is_an_error(spark, path):
     with pytest.raises(NotFound):
         VectorIndex.open(spark, path)

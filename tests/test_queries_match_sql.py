@@ -1,27 +1,22 @@
 """Every query with an exactly determined result against its DuckDB statement."""
 
-import importlib
+import importlib.util
 
 import pytest
 
+from cellarsync.queries.catalog import QUERIES
 from tests.support import assert_same_table, run_sql
 
-MODULES = ("ingest", "table", "timeline", "embedding", "index", "search", "sync", "streams")
 
+def statement_of(query) -> str | None:
+    """A statement is named as its query, in capitals, in the module beside the query's."""
+    module = f"{query.__module__}_sql"
+    if not importlib.util.find_spec(module):
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
-def _queries_with_sql() -> dict:
-    """Each statement is named as its query, in capitals, in the module beside the query's."""
-    pairs = {}
-    for name in MODULES:
-        queries = importlib.import_module(f"cellarsync.queries.{name}")
-        for constant, statement in vars(importlib.import_module(f"{queries.__name__}_sql")).items():
-            query = getattr(queries, constant.lower(), None)
-            if constant.isupper() and getattr(query, "__module__", None) == queries.__name__:
-                pairs[query.__name__] = query, statement
-    return pairs
 
-
-PAIRS = _queries_with_sql()
+PAIRS = {name: (query, sql) for name, query in QUERIES.items() if (sql := statement_of(query))}
 USING_BOOKMARK = [
     "snapshot_at_bookmark",
     "incremental_pull",

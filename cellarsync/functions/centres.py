@@ -10,9 +10,11 @@ from cellarsync.functions.neighbours import ROUGH_MARGIN
 # Unit vectors that differ by no more than this in any value point the same way.
 _SAME_DIRECTION = 1e-6
 
-# First centres are fitted to a sample only if it has this many vectors for each of them.
+# First centres are fitted to a sample in memory only if it has this many vectors for each of them,
+# and if a step compares so few pairs that it is over sooner than a Spark job.
 _MIN_FITTING_ROWS = 4
-_FITTING_STEPS = 8
+MAX_FITTING_PAIRS = 1 << 25
+FITTING_STEPS = 8
 
 
 def nearest_centres(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -62,6 +64,10 @@ def first_centres(sample: np.ndarray, wanted: int) -> np.ndarray:
     return centres[np.argsort(families, kind="stable")]
 
 
+def is_quick_to_fit(sample: np.ndarray, centres: np.ndarray) -> bool:
+    return len(sample) * len(centres) <= MAX_FITTING_PAIRS
+
+
 def cells_needed(
     sample: np.ndarray, centres: np.ndarray, neighbours: int, share: float, trials: int = 256
 ) -> float:
@@ -79,9 +85,9 @@ def cells_needed(
 def _fitted(sample: np.ndarray, wanted: int) -> np.ndarray:
     """K-means from randomly chosen rows, which gives dense regions their share of the centres."""
     centres = sample[np.random.default_rng(0).permutation(len(sample))[:wanted]]
-    if len(sample) < _MIN_FITTING_ROWS * len(centres):
+    if len(sample) < _MIN_FITTING_ROWS * len(centres) or not is_quick_to_fit(sample, centres):
         return centres
-    for _ in range(_FITTING_STEPS):
+    for _ in range(FITTING_STEPS):
         sums = np.zeros_like(centres)
         add_rows(sums, nearest_centres(sample, centres), sample)
         attracted = sums.any(axis=1)

@@ -1,8 +1,4 @@
-"""Expressions over vector columns.
-
-The checks use `array_max` and `array_contains` rather than lambdas, because these stay inside
-whole-stage code generation.
-"""
+"""Expressions over vector columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +8,16 @@ from cellarsync.schemas import DISTANCE_DECIMALS, VECTOR_WIDTH
 
 def vector_problem(vector: str = "vector") -> Column:
     """Why cosine search cannot use the vector, or null if it can."""
-    is_zero = f"{vector} = array_repeat(0F, {VECTOR_WIDTH})"
-    return F.expr(f"CASE {_malformed_cases(vector)} WHEN {is_zero} THEN 'zero' END")
+    # array_contains gives null, not false, when the array lacks the value but holds a null. Spark
+    # orders NaN above infinity, so the maximum finds both. Only the test that stops early is left
+    # to a lambda, which Spark interprets.
+    return F.expr(f"""
+        CASE WHEN {vector} IS NULL THEN 'missing'
+             WHEN size({vector}) != {VECTOR_WIDTH} THEN 'wrong_width'
+             WHEN array_contains({vector}, float('-Infinity')) IS NOT FALSE
+                 OR array_max({vector}) >= float('Infinity') THEN 'not_finite'
+             WHEN forall({vector}, value -> value = 0) THEN 'zero' END
+    """)
 
 
 def is_usable(vector: str = "vector") -> Column:
@@ -23,7 +27,7 @@ def is_usable(vector: str = "vector") -> Column:
 
 def storage_problem(vector: str = "vector") -> Column:
     """Why the index refuses the vector, or null. All zeros is fine: empty text encodes to that."""
-    return F.expr(f"CASE {_malformed_cases(vector)} END")
+    return F.nullif(vector_problem(vector), F.lit("zero"))
 
 
 def cosine_distance(left: str, right: str) -> Column:
@@ -41,17 +45,6 @@ def fingerprint(*values: Column | str) -> Column:
     return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(seed), *values)) for seed in (1, 2)))
 
 
-def _malformed_cases(vector: str) -> str:
-    # array_contains gives null, not false, when the array lacks the value but holds a null.
-    # Spark orders NaN above infinity, so the maximum finds both.
-    return f"""
-        WHEN {vector} IS NULL THEN 'missing'
-        WHEN size({vector}) != {VECTOR_WIDTH} THEN 'wrong_width'
-        WHEN array_contains({vector}, float('-Infinity')) IS NOT FALSE
-            OR array_max({vector}) >= float('Infinity') THEN 'not_finite'
-    """
-
-
 def _dot(left: str, right: str) -> str:
     products = f"zip_with({left}, {right}, (x, y) -> double(x) * y)"
     return f"aggregate({products}, 0D, (total, product) -> total + product)"

@@ -55,8 +55,9 @@ def late_writes(writes: DataFrame) -> DataFrame:
     )
     behind = _with_stored_ts(ranges).where("least_ts < stored_ts").drop("least_ts", "ts")
     return (
-        salted_join(stamps.distinct(), behind, _WINE_IN_COMMIT, spread_by="write_id")
+        salted_join(stamps, behind, _WINE_IN_COMMIT, spread_by="write_id")
         .where("ts < stored_ts")
+        .distinct()
         .selectExpr(*stamps.columns, "stored_ts", "try_subtract(stored_ts, ts) AS seconds_behind")
     )
 

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.functions.centres import (
+    FITTING_STEPS,
     cells_needed,
     differ,
     distinct_directions,
     first_centres,
+    is_quick_to_fit,
     nearest_centres,
 )
 from cellarsync.functions.matrices import row_dots, scattered, unit_rows, usable_rows
@@ -71,8 +73,8 @@ def train_cells(entries: DataFrame, settle: bool = True) -> Cells:
     """Learn cells from the usable vectors of `entries`.
 
     Passes over all vectors go on until the centres are settled. Without `settle`, the vectors are
-    read only once, to draw a sample on which the centres move one step. That serves searches nearly
-    as well; sizes and distances are then those of the sample before that step.
+    read only once, to draw the sample that the centres are fitted to. That serves searches nearly
+    as well; sizes and distances are then those of the sample before the centres' last step.
     """
     vectors = entries.select("vector")
     if settle:
@@ -83,7 +85,12 @@ def train_cells(entries: DataFrame, settle: bool = True) -> Cells:
         return Cells(np.empty((0, VECTOR_WIDTH), np.float32), np.empty(0, np.int64), np.empty(0))
     wanted = cells_for(total)
     sample = _sample_directions(vectors, size, wanted)
-    found = _run_pass(vectors, first_centres(sample, wanted))
+    centres = first_centres(sample, wanted)
+    if not is_quick_to_fit(sample, centres):
+        training = _training_sample(vectors)[0] if settle else vectors
+        for _ in range(FITTING_STEPS):
+            centres = _run_pass(training, centres).means
+    found = _run_pass(vectors, centres)
     if settle:
         found = _settled(vectors, found)
     centres = found.centres if settle else found.means

@@ -16,7 +16,7 @@ from cellarsync.errors import MissingBookmark
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
 from cellarsync.operators import audit, verification
 from cellarsync.operators.embedding import described, embedding, index_rows
-from cellarsync.schemas import NO_COMMIT, TABLE_TYPES
+from cellarsync.schemas import KEY, NO_COMMIT, TABLE_TYPES
 from cellarsync.session import cut_lineage, small_table
 from cellarsync.sources.vector_index import VectorIndex
 
@@ -80,7 +80,8 @@ class IndexSync:
 
     def rebuilt_entries(self, through: str | None = None) -> DataFrame:
         """The entries that a full build from the table would write."""
-        versions = self.table.snapshot(through).select(*TABLE_TYPES)
+        # Splits of compressed text differ widely in rows, and a row is about to grow tenfold.
+        versions = self.table.snapshot(through).select(*TABLE_TYPES).repartition(KEY)
         return index_rows(described(versions), self.encoder)
 
     def build(self, through: str | None = None, approximate: bool = True) -> BuildReport:

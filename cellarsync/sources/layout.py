@@ -33,12 +33,13 @@ class Layout:
     salt: str | None = None
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write sorted files, so that a lookup skips most of their pages."""
+        """Where folders or runs need a sort anyway, it includes the key, to speed up lookups."""
         folders = [self.folder_column] if self.folder_column else []
         runs = [self.run_column] if self.run_column else []
-        ordered = self._gathered(rows).sortWithinPartitions(*folders, *runs, self.key)
+        if folders or runs:
+            rows = self._gathered(rows).sortWithinPartitions(*folders, *runs, self.key)
         options = _RUN_OPTIONS if runs else _OPTIONS
-        ordered.write.options(**options).partitionBy(*folders).parquet(path)
+        rows.write.options(**options).partitionBy(*folders).parquet(path)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         if not self.folder_column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellarsync.functions.stamps import next_stamp
 from cellarsync.operators import timeline
 from cellarsync.operators.keyed import latest_per_key, narrow_to_keys
-from cellarsync.schemas import INPUT_SCHEMAS, KEY, NO_COMMIT
+from cellarsync.schemas import INPUT_SCHEMAS, KEY, NO_COMMIT, VERSION_ORDER
 from cellarsync.session import small_table
 from cellarsync.sources.inputs import input_path, read_as
 
@@ -54,7 +54,8 @@ class WriteLog:
         return latest_per_key(narrow_to_keys(self.writes(through), wanted))
 
     def lookup(self, wine_id: int) -> DataFrame:
-        return latest_per_key(self.writes().where(F.col(KEY) == wine_id))
+        versions = self.writes().where(F.col(KEY) == wine_id)
+        return versions.orderBy(*VERSION_ORDER, ascending=False).limit(1)
 
     def written_since(self, bookmark: str) -> DataFrame:
         """The key of every write after the bookmark: a cheap superset of the wines that changed."""

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from cellarsync.functions import centres
 from cellarsync.operators import cells as cells_module
 from cellarsync.operators import training
 from cellarsync.operators.cells import MIN_EFFORT, assign_cells
@@ -47,6 +48,18 @@ def test_shuffled_totals_give_the_same_cells(spark, monkeypatch):
     np.testing.assert_allclose(shuffled.centres, collected.centres, atol=1e-6)
 
 
+@pytest.mark.parametrize("settle", [False, True])
+def test_many_centres_are_fitted_as_well_on_spark(spark, monkeypatch, settle):
+    def mean_distance() -> float:
+        cells = train_cells(vector_table(spark, clustered_vectors(900, 8)), settle)
+        assert cells.sizes.sum() == 900 and 15 <= len(cells) <= 30
+        return np.average(cells.mean_distances, weights=cells.sizes)
+
+    in_memory = mean_distance()
+    monkeypatch.setattr(centres, "MAX_FITTING_PAIRS", 1000)
+    assert mean_distance() == pytest.approx(in_memory, rel=0.01)
+
+
 def test_clustered_vectors_need_little_effort(spark):
     assert train_cells(vector_table(spark, clustered_vectors(1500, 40))).effort == MIN_EFFORT
 

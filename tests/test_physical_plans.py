@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from cellarsync.plans.sync import IndexSync
 from cellarsync.queries import approximate, embedding, index, ingest, search, table, timeline
+from cellarsync.sources.write_log import WriteLog
 from tests.support import plan_of
 
 LAZY_QUERIES = [
@@ -63,6 +65,12 @@ def test_an_exact_search_shuffles_no_vector(spark, tiny_dir):
     assert len(shuffled) == 1 and "vector" not in shuffled[0]
 
 
+def test_a_build_shuffles_the_log_once_and_before_embedding(spark, tiny_dir, tmp_path):
+    entries = IndexSync(WriteLog.open(spark, tiny_dir), str(tmp_path)).rebuilt_entries()
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(entries))
+    assert len(shuffled) == 1 and "vector" not in shuffled[0]
+
+
 def test_a_record_is_parsed_once(spark, tiny_dir):
     assert plan_of(ingest.ingest_counts(spark, tiny_dir)).count("from_csv") == 1
 

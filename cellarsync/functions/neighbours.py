@@ -67,7 +67,7 @@ def _contenders(
 
 
 def _raised(leaders: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """The leaders after these scores. Only the best of each run of columns competes, to save time."""
+    """The leaders after these scores. To save time, only the best of a run of columns competes."""
     k, n_columns = leaders.shape[1], scores.shape[1]
     run_starts = np.arange(0, n_columns, max(1, n_columns // (4 * k)))
     rivals = np.hstack([leaders, np.maximum.reduceat(scores, run_starts, axis=1)])

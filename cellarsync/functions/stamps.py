@@ -13,7 +13,7 @@ _CLOCK_FORMAT = "%Y%m%d%H%M%S%f"
 
 
 def next_stamp(latest: str) -> str:
-    """The stamp for a new commit: the time now, or the first stamp after `latest` if that is later."""
+    """The stamp for a new commit: the time now, or else the first stamp after `latest`."""
     now = _format(datetime.now(UTC))
     if now > latest:
         return now

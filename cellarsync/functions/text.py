@@ -38,6 +38,6 @@ def whole_number(text: str) -> Column:
 
 
 def decimal_number(text: str) -> Column:
-    """The value of a plain decimal number, else null. A bare cast would also take 'NaN' or '12d'."""
+    """The value of a plain decimal number, else null. A bare cast would take 'NaN' or '12d'."""
     value = F.col(text)
     return F.when(value.rlike(_DECIMAL_NUMBER), value.try_cast("double"))

@@ -48,7 +48,7 @@ def row_counts(entries: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def stale_entries(entries: DataFrame, current: DataFrame, bookmark: str) -> DataFrame:
-    """Entries embedded from text that the table no longer holds, and whether a sync is due for it."""
+    """Entries embedded from text that the table no longer holds, and whether a sync is due."""
     texts = current.selectExpr(
         KEY, "commit_time AS current_commit", "sha2(description, 256) AS current_text"
     )
@@ -97,7 +97,7 @@ def unusable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def repair_plan(entries: DataFrame, current: DataFrame) -> DataFrame:
-    """The rows that the index should have, each with the newest stored vector that still fits it."""
+    """The rows that the index should have, each with the newest stored vector that still fits."""
     text = F.sha2("description", 256).alias("_text")
     reusable = entries.where(is_usable()).select(
         KEY, text, "vector", F.col("entry_id").alias("kept_entry_id")

@@ -97,7 +97,7 @@ def change_diff(changes: DataFrame, before: DataFrame) -> DataFrame:
 def compact_log(writes: DataFrame, timeline: DataFrame, bookmark: str) -> DataFrame:
     """Fold the synced history into one base version per wine and drop the writes of failed commits.
 
-    Everything that can still matter stays: later writes, and those of commits that may yet complete.
+    All that can still matter stays: later writes, and those of commits that may yet complete.
     """
     is_base = F.expr("commit_state <=> 'completed'") & (F.col("commit_time") <= bookmark)
     kept = (

@@ -24,7 +24,9 @@ class IngestReport:
     commit_time: str
 
 
-def load_export(records: DataFrame, table: KeyedTable, load_time: int | None = None) -> IngestReport:
+def load_export(
+    records: DataFrame, table: KeyedTable, load_time: int | None = None
+) -> IngestReport:
     """Replace the table by the export's wines, in one commit, with the load time as their `ts`.
 
     The earlier table stays in place unless the new one reads back with as many rows as were kept.

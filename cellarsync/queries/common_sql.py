@@ -115,7 +115,8 @@ def encoded(texts: str) -> str:
         ),
         encoded AS MATERIALIZED (
             SELECT text,
-                list_transform(range(384), lambda p: coalesce(totals[p] / norm, 0))::FLOAT[] AS vector
+                list_transform(range(384), lambda p: coalesce(totals[p] / norm, 0))::FLOAT[]
+                    AS vector
             FROM texts LEFT JOIN sparse USING (text)
         )
     """

@@ -47,7 +47,7 @@ def index_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries embedded from text that the table no longer holds, and whether a sync will fix them."""
+    """Entries embedded from text that the table no longer holds, and whether a sync is due."""
     log = WriteLog.open(spark, data_dir)
     entries = read_input(spark, data_dir, "index_entries")
     return audit.stale_entries(entries, log.snapshot(), log.bookmark())
@@ -56,7 +56,8 @@ def stale_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wines that are missing, orphaned, doubled or outdated against the table at its bookmark."""
     log = WriteLog.open(spark, data_dir)
-    return audit.findings(read_input(spark, data_dir, "index_entries"), log.snapshot(log.bookmark()))
+    entries = read_input(spark, data_dir, "index_entries")
+    return audit.findings(entries, log.snapshot(log.bookmark()))
 
 
 def index_delete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ INDEX_AUDIT = f"""
                  WHEN count(entry_id) > 1 THEN 'duplicate'
                  WHEN bool_or(e.description <> x.description) THEN 'wrong_text'
                  WHEN bool_or(e.country <> x.country OR e.variety <> x.variety
-                     OR e.points <> x.points OR e.price <> x.price) THEN 'wrong_fields' END AS finding,
+                     OR e.points <> x.points OR e.price <> x.price)
+                     THEN 'wrong_fields' END AS finding,
             count(entry_id) AS n_entries
         FROM expected x FULL JOIN index_entries e USING (wine_id) GROUP BY wine_id
     )

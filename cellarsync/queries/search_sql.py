@@ -25,7 +25,8 @@ TEXT_SIDES = f"""
 def top_ten(tie_break: str, condition: str = "true", entries: str = "entries") -> str:
     return f"""(
         SELECT *,
-            row_number() OVER (PARTITION BY probe_id ORDER BY distance, {tie_break})::INT AS hit_rank
+            row_number() OVER (PARTITION BY probe_id ORDER BY distance, {tie_break})::INT
+                AS hit_rank
         FROM (
             SELECT probe_id, e.* EXCLUDE (vector), {distance("p.vector", "e.vector")} AS distance
             FROM probes p JOIN {entries} e ON {condition}
@@ -45,7 +46,8 @@ VECTOR_TOPK = f"""
 
 VECTOR_TOPK_FILTERED = f"""
     WITH {_VECTOR_SIDES}
-    SELECT probe_id, hit_rank, entry_id, wine_id, distance FROM {top_ten("entry_id", PASSES_FILTERS)}
+    SELECT probe_id, hit_rank, entry_id, wine_id, distance
+    FROM {top_ten("entry_id", PASSES_FILTERS)}
 """
 
 TEXT_SEARCH = f"""

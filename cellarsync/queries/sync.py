@@ -29,7 +29,7 @@ def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the index as of the bookmark, sync it once and return it; nothing without a bookmark."""
+    """Build the index as of the bookmark, sync it once and return it; empty without a bookmark."""
     log = WriteLog.open(spark, data_dir)
     if (bookmark := log.bookmark()) == NO_COMMIT:
         return small_table(spark, [], _SYNCED_SCHEMA)

@@ -78,14 +78,17 @@ SYNC_VERIFY_GATE = f"""
 
 SYNC_EQUALS_REBUILD = f"""
     WITH {HISTORY},
-    stamps AS (SELECT list(commit_time ORDER BY commit_time) AS sorted FROM commits HAVING count(*) > 0),
+    stamps AS (
+        SELECT list(commit_time ORDER BY commit_time) AS sorted FROM commits HAVING count(*) > 0
+    ),
     stops AS (
         SELECT round_no, sorted[ceil(round_no * len(sorted) / 4)::INT] AS through_commit,
             lag(through_commit, 1, '') OVER (ORDER BY round_no) AS previous_commit
         FROM (SELECT sorted, unnest([1, 2, 3, 4]) AS round_no FROM stamps)
     ),
     as_of_stop AS (
-        SELECT round_no, commit_time, description FROM stops JOIN writes ON commit_time <= through_commit
+        SELECT round_no, commit_time, description
+        FROM stops JOIN writes ON commit_time <= through_commit
         QUALIFY row_number() OVER (PARTITION BY round_no, wine_id {NEWEST_FIRST}) = 1
     )
     SELECT round_no, through_commit,
@@ -109,7 +112,8 @@ EDIT_AND_SYNC = f"""
     WITH {HISTORY}, {EDITS},
     edited AS (SELECT * FROM current_wines LEFT JOIN edits USING (wine_id)),
     {encoded('''
-        SELECT coalesce(new_description, description) FROM edited UNION SELECT probe_text FROM edited
+        SELECT coalesce(new_description, description) FROM edited
+        UNION SELECT probe_text FROM edited
     ''')},
     searchable AS MATERIALIZED (SELECT * FROM encoded WHERE {usable("vector")}),
     entries AS (
@@ -121,7 +125,8 @@ EDIT_AND_SYNC = f"""
         SELECT p.wine_id, e.wine_id AS top_wine_id, {distance("p.vector", "e.vector")} AS distance,
             e.wine_id = p.wine_id AS healthy
         FROM probes p JOIN entries e ON true
-        QUALIFY row_number() OVER (PARTITION BY p.wine_id ORDER BY distance, healthy DESC, e.wine_id) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY p.wine_id ORDER BY distance, healthy DESC, e.wine_id) = 1
     )
     SELECT wine_id, 'wine_' || wine_id AS display_id, ts + 1000 AS ts,
         description[:75] AS old_preview, new_description[:75] AS new_preview,

@@ -37,7 +37,8 @@ LATE_WRITES = f"""
 COUNTRY_MOVES = f"""
     WITH {HISTORY}, {_VERSIONS}
     SELECT v.wine_id, v.commit_time, old.country AS old_country, v.country AS new_country
-    FROM versions v ASOF JOIN versions old ON v.wine_id = old.wine_id AND v.commit_time > old.commit_time
+    FROM versions v
+    ASOF JOIN versions old ON v.wine_id = old.wine_id AND v.commit_time > old.commit_time
     WHERE v.country IS DISTINCT FROM old.country
 """
 
@@ -53,7 +54,8 @@ PRECOMBINE_BATCHES = f"""
     SELECT commit_time, {WINE}, ts, write_id,
         count(*) OVER (PARTITION BY commit_time, wine_id) AS n_writes
     FROM (SELECT DISTINCT * FROM wine_writes)
-    QUALIFY row_number() OVER (PARTITION BY commit_time, wine_id ORDER BY ts DESC, write_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY commit_time, wine_id ORDER BY ts DESC, write_id DESC) = 1
 """
 
 EDIT_ROWS = f"""

@@ -15,7 +15,8 @@ COMMIT_OUTCOMES = f"""
     peaks AS (SELECT wine_id, commit_time, max(ts) AS ts, count(*) AS n FROM writes GROUP BY ALL),
     compared AS (
         SELECT *, (
-            SELECT max(ts) FROM peaks e WHERE e.wine_id = p.wine_id AND e.commit_time < p.commit_time
+            SELECT max(ts) FROM peaks e
+            WHERE e.wine_id = p.wine_id AND e.commit_time < p.commit_time
         ) AS stored_ts
         FROM peaks p
     )
@@ -33,7 +34,8 @@ BOOKMARK_READ = f"""
         (SELECT max(commit_time) FROM saves) AS written_commit,
         (SELECT coalesce(max(commit_time), '0') FROM commits) AS latest_commit,
         (SELECT coalesce(max(commit_time), '0') FROM writes) AS latest_data_commit,
-        (SELECT count(DISTINCT commit_time) FROM writes WHERE commit_time > bookmark) AS commits_behind
+        (SELECT count(DISTINCT commit_time) FROM writes WHERE commit_time > bookmark)
+            AS commits_behind
     FROM mark
 """
 
@@ -67,7 +69,8 @@ BOOKMARK_HISTORY = f"""
              WHEN bookmark = previous_bookmark THEN 'repeat'
              ELSE 'rewind' END AS direction,
         count(*) FILTER (v.commit_time > previous_bookmark) AS rows_covered
-    FROM moves LEFT JOIN as_of_save v USING (saved_at) GROUP BY saved_at, bookmark, previous_bookmark
+    FROM moves LEFT JOIN as_of_save v USING (saved_at)
+    GROUP BY saved_at, bookmark, previous_bookmark
 """
 
 POLL_PENDING = f"""
@@ -133,7 +136,8 @@ SEARCHES_WHILE_BEHIND = f"""
     ),
     marked_requests AS (
         SELECT *, (
-            SELECT coalesce(arg_max(bookmark, commit_time), '0') FROM saves WHERE commit_time <= stamp
+            SELECT coalesce(arg_max(bookmark, commit_time), '0')
+            FROM saves WHERE commit_time <= stamp
         ) AS bookmark
         FROM requests
     ),

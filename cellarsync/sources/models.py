@@ -14,7 +14,9 @@ TOKENIZER_FILE = "tokenizer.json"
 MAX_BROADCAST_BYTES = 512 << 20
 
 
-def read_sentence_model(spark: SparkSession, path: str, window_tokens: int = 256) -> SentenceEncoder:
+def read_sentence_model(
+    spark: SparkSession, path: str, window_tokens: int = 256
+) -> SentenceEncoder:
     """The encoder for the `model.onnx` and `tokenizer.json` in a folder that Spark can read."""
     folder = Folder(spark, path)
     size = folder.size(MODEL_FILE)

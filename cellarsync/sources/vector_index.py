@@ -202,7 +202,7 @@ class VectorIndex:
         tie_break: Sequence[str] = (KEY,),
         effort: int | None = None,
     ) -> DataFrame:
-        """`columns` of the `k` nearest entries of each query, through the cells if there are any."""
+        """`columns` of each query's `k` nearest entries, through the cells if there are any."""
         filtered_on = FIELDS if "filters" in queries.columns else ()
         unasked = [name for name in filtered_on if name not in columns]
         candidates = self.candidates([*columns, *unasked])

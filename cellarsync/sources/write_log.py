@@ -26,7 +26,7 @@ class WriteLog:
         )
 
     def copy_to(self, path: str) -> "WriteLog":
-        """A copy that takes its own bookmarks. The writes never change, so their files are shared."""
+        """A copy that takes its own bookmarks. Writes never change, so their files are shared."""
         self.timeline().write.parquet(path)
         return replace(self, timeline_path=path)
 
@@ -50,7 +50,7 @@ class WriteLog:
         return latest_per_key(self.writes(through))
 
     def snapshot_for(self, wanted: DataFrame, through: str | None = None) -> DataFrame:
-        """A part of the snapshot that has at least the wines in `wanted`; cheap if those are few."""
+        """A part of the snapshot with at least the wines in `wanted`; cheap if those are few."""
         return latest_per_key(narrow_to_keys(self.writes(through), wanted))
 
     def lookup(self, wine_id: int) -> DataFrame:
@@ -96,7 +96,8 @@ class WriteLog:
         completed behind the bookmark would never be pulled.
         """
         commits = self.timeline()
-        oldest_open = commits.where("commit_state = 'inflight'").agg(F.min("commit_time")).first()[0]
+        unfinished = commits.where("commit_state = 'inflight'")
+        oldest_open = unfinished.agg(F.min("commit_time")).first()[0]
         if oldest_open is not None:
             commits = commits.where(F.col("commit_time") < oldest_open)
         return _newest(timeline.completed(commits), "commit_time")

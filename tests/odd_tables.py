@@ -1,4 +1,4 @@
-"""Small tables full of awkward values. All of it, the garbled text too, is made up for the tests."""
+"""Small tables of awkward values. All of it, the garbled text too, is made up for the tests."""
 
 import math
 import random
@@ -90,11 +90,14 @@ class _Builder:
         for write_id in self.random.sample(range(1000), 320):
             place = self.random.randrange(len(stamps))
             rewrite = rows and self.random.random() < 0.3
-            values = self.pick(rows) | {"price": self.pick([15.0, 16.0])} if rewrite else self.wine()
+            values = (
+                self.pick(rows) | {"price": self.pick([15.0, 16.0])} if rewrite else self.wine()
+            )
             ts = place // 3 + self.pick([0, 0, 0, 1, -4])
             rows.append(values | {"write_id": write_id, "commit_time": stamps[place], "ts": ts})
         newcomers = [
-            self.wine() | {"wine_id": 100 + n, "write_id": 1000 + n, "commit_time": stamps[-3], "ts": 1}
+            self.wine()
+            | {"wine_id": 100 + n, "write_id": 1000 + n, "commit_time": stamps[-3], "ts": 1}
             for n in range(6)
         ]
         return rows + newcomers
@@ -120,7 +123,8 @@ class _Builder:
         rows = []
         for entry_id in self.random.sample(range(1000), 90):
             row = self.pick(writes) | {"entry_id": entry_id, "vector": self.vector() or [1.0, 2.0]}
-            for name, blank in (("country", "unknown"), ("variety", "unknown"), ("description", "")):
+            blanks = {"country": "unknown", "variety": "unknown", "description": ""}
+            for name, blank in blanks.items():
                 row[name] = blank if row[name] is None else row[name]
             for name in ("points", "price"):
                 row[name] = 0.0 if row[name] is None or math.isnan(row[name]) else row[name]
@@ -190,7 +194,8 @@ class _Builder:
         if self.random.random() < 0.55:
             return plain
         flawed = [[flaw, *plain[1:]] for flaw in (math.nan, math.inf, -math.inf, None)]
-        scaled = [[value * factor for value in stock] for factor in (1, 1, 1, 2, 2.0**100, 2.0**-100)]
+        factors = 1, 1, 1, 2, 2.0**100, 2.0**-100
+        scaled = [[value * factor for value in stock] for factor in factors]
         zeros = [[0.0] * VECTOR_WIDTH, [-0.0] * VECTOR_WIDTH]
         return self.pick([None, [], plain[1:], plain * 2, *zeros, *flawed, *scaled, *scaled])
 

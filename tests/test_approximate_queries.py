@@ -202,7 +202,8 @@ def test_drift_accounts_for_every_searchable_entry(spark, data_dir):
 
 
 def test_backlog_estimate_is_close(spark, data_dir):
-    true = {row["commit_time"]: row for row in run_sql(timeline_sql.EXACT_BACKLOG, data_dir).to_pylist()}
+    exact = run_sql(timeline_sql.EXACT_BACKLOG, data_dir).to_pylist()
+    true = {row["commit_time"]: row for row in exact}
     estimates = timeline.backlog_estimate(spark, data_dir).collect()
     assert sorted(row.commit_time for row in estimates) == sorted(true)
     for stamp, later_commits, wines_after in estimates:

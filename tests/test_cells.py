@@ -68,7 +68,8 @@ def test_vectors_without_structure_keep_their_recall(spark):
     noise = np.random.default_rng(0).standard_normal((1540, VECTOR_WIDTH))
     entries, queries = vector_table(spark, noise[:1500]), vector_table(spark, noise[1500:], "query")
     cells = train_cells(entries, settle=False)
-    found = nearest(assign_cells(entries, cells.centres), route(queries, cells, 10), 10, ["entry_id"])
+    placed, routed = assign_cells(entries, cells.centres), route(queries, cells, 10)
+    found = nearest(placed, routed, 10, ["entry_id"])
     exact = nearest(entries, queries, 10, ["entry_id"])
     assert found.join(exact, ["query", "entry_id"]).count() >= 0.95 * 400
 

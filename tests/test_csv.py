@@ -59,7 +59,8 @@ def test_records_survive_files_that_are_cut_into_splits(spark, tmp_path, line_en
 
 def test_another_layout_is_read_by_field_name(spark, tmp_path):
     (tmp_path / "wide.csv").write_text(
-        ',country,taster,variety,description,points\n7,Valdoria,x,Dreorlet," say ""dry"",\nok ",88\n'
+        ",country,taster,variety,description,points\n"
+        '7,Valdoria,x,Dreorlet," say ""dry"",\nok ",88\n'
     )
     (row,) = reviews.loaded_reviews(read_csv_records(spark, str(tmp_path))).collect()
     assert row[:6] == (7, "Valdoria", "Dreorlet", 88.0, None, ' say "dry",\nok ')
@@ -74,16 +75,20 @@ def test_a_quote_that_never_closes_is_an_error(spark, tmp_path):
 def test_a_load_reports_its_counts_and_replaces_the_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path))
     table.load(wines(spark, wine(99)))
-    export = records(spark, HEADER, "1,Valdoria,old", "", "x,Valdoria,bad id", "2,,no country", "+1,Valdoria,new")
+    texts = HEADER, "1,Valdoria,old", "", "x,Valdoria,bad id", "2,,no country", "+1,Valdoria,new"
+    export = records(spark, *texts)
     report = ingest.load_export(export, table, load_time=1234)
     assert report == ingest.IngestReport(4, 2, 1, 1, table.latest_commit())
-    assert [(row.wine_id, row.description, row.ts) for row in table.snapshot().collect()] == [(1, "new", 1234)]
+    (row,) = table.snapshot().collect()
+    assert (row.wine_id, row.description, row.ts) == (1, "new", 1234)
 
 
 def test_merging_an_export_beats_any_ts_and_then_has_nothing_to_do(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path))
     table.load(wines(spark, wine(1, "old", ts=2**63 - 1), wine(2, "same"), wine(3, "not exported")))
-    export = records(spark, *(f"{key},Valdoria,{text},,90,20,,Zelbalino," for key, text in ((1, "new"), (2, "same"))))
+    export = records(
+        spark, "1,Valdoria,new,,90,20,,Zelbalino,", "2,Valdoria,same,,90,20,,Zelbalino,"
+    )
     assert texts_by_wine(ingest.merge_export(export, table)) == {1: "new"}
     assert texts_by_wine(table.snapshot()) == {1: "new", 2: "same", 3: "not exported"}
     merged = table.latest_commit()

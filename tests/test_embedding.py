@@ -48,7 +48,7 @@ def test_a_bad_vector_fails_the_job(spark, encoder, message):
 
 def test_each_text_is_encoded_once_in_batches_of_the_encoders_size(spark, tmp_path):
     texts = [f"lot {number}" for number in range(600)]
-    rows = wines(spark, *(wine(n, text) for n, text in enumerate([*texts, *texts, None]))).coalesce(1)
+    rows = wines(spark, *(wine(*item) for item in enumerate([*texts, *texts, None]))).coalesce(1)
     encoder = RecordingEncoder(tmp_path)
     assert len(with_vectors(rows, encoder=encoder).where(is_usable()).collect()) == 1200
     assert sorted(map(len, encoder.calls())) == [88, 256, 256]
@@ -97,7 +97,11 @@ def test_a_sentence_model_pools_every_token_of_a_long_text(spark, model_dir):
     encode = models.read_sentence_model(spark, str(model_dir), window_tokens=6).load()
     vectors = encode(["Red plums", "", "red " * 9 + "white"])
     ends = "[CLS]", "[SEP]"
-    expected = [pooled("red", "plum", "##s", *ends), pooled(*ends), pooled(*["red"] * 9, "white", *ends * 3)]
+    expected = [
+        pooled("red", "plum", "##s", *ends),
+        pooled(*ends),
+        pooled(*["red"] * 9, "white", *ends * 3),
+    ]
     np.testing.assert_allclose(vectors, expected, atol=1e-9)
     assert LookupSession.shapes == [(5, 6)]
 

@@ -40,7 +40,8 @@ def test_a_second_run_writes_nothing(spark, entries, patches, path, change):
     rejects = read_table(spark, f"{path}-rejects").collect()
     assert len({row.patch_id for row in rejects}) == len(rejects)
     problems = {"no_description", "vector_missing", "vector_wrong_width", "vector_not_finite"}
-    assert {"vector_wrong_width", "vector_not_finite"} <= {row.problem for row in rejects} <= problems
+    found = {row.problem for row in rejects}
+    assert {"vector_wrong_width", "vector_not_finite"} <= found <= problems
 
 
 def test_patches_may_arrive_newest_first(odd_dir, entries, patches, path):
@@ -129,14 +130,16 @@ def test_drift_shows_wines_of_a_new_style_until_the_index_is_retrained(spark, pa
         assert cell.entries_now == len(own)
         assert cell.distance_now == pytest.approx(own.mean(), abs=1e-6)
     assert max(cell.distance_now for cell in drift) > 0.5 > max(c.distance_built for c in drift)
-    assert max(cell.distance_now for cell in cell_drift(maintenance.retrain(patched)).collect()) < 0.5
+    retrained = cell_drift(maintenance.retrain(patched)).collect()
+    assert max(cell.distance_now for cell in retrained) < 0.5
 
 
 @pytest.mark.parametrize(
     "rewrite", [maintenance.retrain, lambda index: maintenance.reembed(index, DEFAULT_ENCODER)]
 )
 def test_a_rewritten_index_still_refuses_older_patches(entries, patches, path, rewrite):
-    patched = maintenance.apply_patches(VectorIndex.create(path, entries), patches, f"{path}-rejects")
+    index = VectorIndex.create(path, entries)
+    patched = maintenance.apply_patches(index, patches, f"{path}-rejects")
     assert not patched.removals.isEmpty()
     rewritten = rewrite(patched)
     assert maintenance.apply_patches(rewritten, patches, f"{path}-rejects") is rewritten

@@ -57,5 +57,6 @@ def test_results_do_not_depend_on_listing_commits(spark, odd_dir, monkeypatch):
 def test_any_text_can_be_listed(spark):
     listed = ["it's", "back\\slash\\", "two\nlines", "", "%_", "\\u0041"]
     rows = small_table(spark, zip([*listed, "its", "A", None]), "text string")
-    assert sorted(row.text for row in rows.where(is_among("text", listed)).collect()) == sorted(listed)
+    found = rows.where(is_among("text", listed)).collect()
+    assert sorted(row.text for row in found) == sorted(listed)
     assert rows.where(is_among("text", [])).isEmpty()

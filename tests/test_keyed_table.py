@@ -55,7 +55,8 @@ def test_deferred_rewrites_are_hidden_and_then_carried_out(spark, table):
 
 def test_late_writes_lose_and_equal_ones_win(spark, table):
     assert table.upsert(wines(spark, wine(1, "late", ts=99))) is None
-    table.upsert(wines(spark, wine(1, "late", ts=99), wine(2, "equal", ts=100), wine(4, "new", ts=1)))
+    writes = wine(1, "late", ts=99), wine(2, "equal", ts=100), wine(4, "new", ts=1)
+    table.upsert(wines(spark, *writes))
     assert texts_by_wine(table.snapshot()) == {1: "one", 2: "equal", 3: "three", 4: "new"}
 
 

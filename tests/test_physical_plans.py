@@ -38,13 +38,15 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, tiny_dir, query):
 
 
 def test_a_pull_reads_text_only_from_commits_after_the_bookmark(spark, tiny_dir):
-    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan_of(table.incremental_pull(spark, tiny_dir)))
+    plan = plan_of(table.incremental_pull(spark, tiny_dir))
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan)
     with_text = [filters for filters, columns in scans if "description" in columns]
     assert len(with_text) == 1 and "GreaterThan(commit_time" in with_text[0]
 
 
 @pytest.mark.parametrize(
-    "query", [timeline.poll_pending, timeline.bookmark_history, table.country_moves, search.vector_topk]
+    "query",
+    [timeline.poll_pending, timeline.bookmark_history, table.country_moves, search.vector_topk],
 )
 def test_text_is_not_read_where_it_is_not_needed(spark, tiny_dir, query):
     assert not re.search("ReadSchema: .*description", plan_of(query(spark, tiny_dir)))

@@ -21,7 +21,8 @@ from tests.support import assert_same_table, clustered_vectors, run_sql, unit, v
 
 
 @pytest.mark.parametrize(
-    "filtered, statement", [(False, search_sql.VECTOR_TOPK), (True, search_sql.VECTOR_TOPK_FILTERED)],
+    "filtered, statement",
+    [(False, search_sql.VECTOR_TOPK), (True, search_sql.VECTOR_TOPK_FILTERED)],
     ids=["plain", "filtered"],
 )
 def test_small_tiles_give_the_exact_result(spark, odd_dir, filtered, statement):

@@ -6,7 +6,9 @@ from cellarsync.functions.stamps import next_stamp, stamp_millis, stamp_of
 from cellarsync.session import small_table
 
 
-@pytest.mark.parametrize("latest", ["0", "20200101000000000", "29991231235959999", "9" * 17, "junk"])
+@pytest.mark.parametrize(
+    "latest", ["0", "20200101000000000", "29991231235959999", "9" * 17, "junk"]
+)
 def test_the_next_stamp_sorts_after_any_other(latest):
     assert next_stamp(latest) > latest
 
@@ -24,10 +26,12 @@ def test_a_stamp_after_one_in_the_future_is_still_a_time():
     ],
 )
 def test_stamps_are_in_utc_with_microseconds_cut_off(spark, instant, stamp):
-    assert small_table(spark, [(instant,)], "at timestamp").select(stamp_of("at")).first()[0] == stamp
+    instants = small_table(spark, [(instant,)], "at timestamp")
+    assert instants.select(stamp_of("at")).first()[0] == stamp
 
 
 def test_only_real_times_have_milliseconds(spark):
-    stamps = ["19700101000001002", "20260230000000000", "20260101240000000", "20260101000060000", "2026", "0"]
+    no_times = ["20260230000000000", "20260101240000000", "20260101000060000", "2026", "0"]
+    stamps = ["19700101000001002", *no_times]
     rows = small_table(spark, zip(stamps), "stamp string").select(stamp_millis("stamp")).collect()
     assert [row[0] for row in rows] == [1002, None, None, None, None, None]

@@ -145,7 +145,7 @@ def test_a_repeated_request_is_answered_once(spark, tmp_path, path):
     entries = vector_table(spark, vectors).selectExpr("*", "entry_id + 10 AS wine_id")
     job = jobs.answer_requests(VectorIndex.create(f"{path}-index", entries), path)
     inbox = Inbox(spark, tmp_path, job, "search_requests")
-    requests = [{"request_id": n, "query_vector": vector.tolist()} for n, vector in enumerate(vectors)]
+    requests = [{"request_id": n, "query_vector": row} for n, row in enumerate(vectors.tolist())]
     inbox.deliver(requests[0], requests[0], requests[1])
     inbox.deliver(*requests)
     inbox.deliver(*requests)

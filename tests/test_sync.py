@@ -48,7 +48,8 @@ def assert_equals_rebuild(sync: IndexSync) -> None:
 def test_a_sync_embeds_and_writes_only_what_changed(spark, tmp_path, approximate):
     sync = built(spark, tmp_path, approximate)
     files = set(sync.index().entries.inputFiles())
-    stamp = commit(sync, wine(1, "fig"), wine(2, None), wine(3, "late", ts=1), wine(5, ""), wine(6, "pear"))
+    writes = wine(1, "fig"), wine(2, None), wine(3, "late", ts=1), wine(5, ""), wine(6, "pear")
+    stamp = commit(sync, *writes)
     assert pending(sync) == 4
 
     encoder = RecordingEncoder(tmp_path)
@@ -60,7 +61,8 @@ def test_a_sync_embeds_and_writes_only_what_changed(spark, tmp_path, approximate
 
 
 def test_unchanged_text_keeps_its_vector(sync, tmp_path):
-    commit(sync, wine(1, TEXTS[1]), wine(2, TEXTS[2], price=9.0), wine(3, "Tar"), wine(4, None), wine(6, "fig"))
+    same_text = wine(1, TEXTS[1]), wine(2, TEXTS[2], price=9.0)
+    commit(sync, *same_text, wine(3, "Tar"), wine(4, None), wine(6, "fig"))
     encoder = RecordingEncoder(tmp_path)
     batch = replace(sync, encoder=encoder).run(reuse_vectors=True)
     actions = dict(batch.rows.select("wine_id", "sync_action").collect())
@@ -88,7 +90,9 @@ def test_a_sync_refuses_another_encoder(sync):
         replace(sync, encoder=ConstantEncoder()).run()
 
 
-@pytest.mark.parametrize("change", [wine(1, "fig"), wine(1, None), wine(1, TEXTS[1], price=9.0), wine(6, "")])
+@pytest.mark.parametrize(
+    "change", [wine(1, "fig"), wine(1, None), wine(1, TEXTS[1], price=9.0), wine(6, "")]
+)
 def test_a_lost_index_write_holds_the_bookmark(sync, monkeypatch, change):
     commit(sync, change)
     monkeypatch.setattr(VectorIndex, "replace", lambda index, rows: index)
@@ -151,8 +155,11 @@ def test_a_failed_build_keeps_index_and_bookmark(sync):
 def test_the_comparison_with_a_rebuild_finds_every_kind_of_drift(sync):
     entries = sync.index().entries
     drifted = entries.where("wine_id != 1").union(entries.where("wine_id = 2"))
-    drifted = drifted.selectExpr("* EXCEPT (vector)", "if(wine_id = 3, reverse(vector), vector) AS vector")
-    assert dict(compare_indexes(drifted, entries).collect()) == {1: False, 2: False, 3: False, 4: True}
+    drifted = drifted.selectExpr(
+        "* EXCEPT (vector)", "if(wine_id = 3, reverse(vector), vector) AS vector"
+    )
+    healthy = dict(compare_indexes(drifted, entries).collect())
+    assert healthy == {1: False, 2: False, 3: False, 4: True}
 
 
 @pytest.mark.parametrize("probe, confirmed", [("green apple", True), ("tar roses", False)])

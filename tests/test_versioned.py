@@ -31,7 +31,9 @@ def test_a_draft_shows_only_once_published(spark, root):
 
 
 def test_a_failed_overwrite_leaves_the_table(spark, root):
-    failing = wines(spark, wine(7)).selectExpr("wine_id", "string(raise_error('lost')) AS description")
+    failing = wines(spark, wine(7)).selectExpr(
+        "wine_id", "string(raise_error('lost')) AS description"
+    )
     with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
         store_table(failing, root)
     assert texts_by_wine(read_table(spark, root)) == {1: "one", 2: "two", 3: "three"}

@@ -37,9 +37,23 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str = KEY) -> DataFr
     the caller still has to join on the key.
     """
     keys = wanted.select(key)
-    if keys.count() > MAX_BROADCAST_KEYS:
+    return _narrowed(rows, keys, keys.count())
+
+
+def rivals_of(writes: DataFrame, stored: DataFrame) -> DataFrame:
+    """A part of `stored` with at least the rows that could beat one of `writes`.
+
+    No row can whose `ts` is below all of theirs. That bound reaches the scan, so files that hold
+    only older versions are skipped on their statistics.
+    """
+    count, least_ts = writes.agg(F.count("*"), F.min("ts")).first()
+    return _narrowed(stored.where(F.col("ts") >= least_ts), writes.select(KEY), count)
+
+
+def _narrowed(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    if count > MAX_BROADCAST_KEYS:
         return rows
-    return rows.join(F.broadcast(keys), key, "left_semi")
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

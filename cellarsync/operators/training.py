@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.functions.centres import (
@@ -69,25 +69,25 @@ class _Pass:
         return np.where(has_direction, unit_rows(self.sums, np.float32), self.centres)
 
 
-def train_cells(entries: DataFrame, settle: bool = True) -> Cells:
-    """Learn cells from the usable vectors of `entries`.
+def train_cells(rows: DataFrame, settle: bool = True, vector: Column | str = "vector") -> Cells:
+    """Learn cells from the usable vectors of `rows`, which `vector` names or computes.
 
-    Passes over all vectors go on until the centres are settled. Without `settle`, the vectors are
-    read only once, to draw the sample that the centres are fitted to. That serves searches nearly
-    as well; sizes and distances are then those of the sample before the centres' last step.
+    Passes over all vectors go on until the centres are settled. Without `settle`, the centres are
+    fitted to a sample, and only its vectors are computed. That serves searches nearly as well;
+    sizes and distances are then those of the sample before the centres' last step.
     """
-    vectors = entries.select("vector")
     if settle:
+        vectors = rows.select(vector).toDF("vector")
         size = total = vectors.where(is_usable()).count()
     else:
-        vectors, size, total = _training_sample(vectors)
+        vectors, size, total = _training_sample(rows, vector)
     if not size:
         return Cells(np.empty((0, VECTOR_WIDTH), np.float32), np.empty(0, np.int64), np.empty(0))
     wanted = cells_for(total)
     sample = _sample_directions(vectors, size, wanted)
     centres = first_centres(sample, wanted)
     if not is_quick_to_fit(sample, centres):
-        training = _training_sample(vectors)[0] if settle else vectors
+        training = _training_sample(rows, vector)[0] if settle else vectors
         for _ in range(FITTING_STEPS):
             centres = _run_pass(training, centres).means
     found = _run_pass(vectors, centres)
@@ -98,12 +98,13 @@ def train_cells(entries: DataFrame, settle: bool = True) -> Cells:
     return Cells(centres, found.sizes, found.distances / found.sizes, effort)
 
 
-def _training_sample(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+def _training_sample(rows: DataFrame, vector: Column | str) -> tuple[DataFrame, int, int]:
     """A stored sample of the usable vectors, its size, and about how many it stands for."""
-    expected = vectors.count()
+    expected = rows.count()
     while True:
         share = min(1.0, TRAINING_PER_CELL * cells_for(expected) / max(1, expected))
-        drawn = cut_lineage(vectors.sample(share, seed=0).where(is_usable()))
+        vectors = rows.sample(share, seed=0).select(vector).toDF("vector")
+        drawn = cut_lineage(vectors.where(is_usable()))
         size = drawn.count()
         total = round(size / share)
         if share == 1 or 2 * total >= expected:

@@ -105,7 +105,7 @@ def retry_after_lost_write(sync: IndexSync) -> DataFrame:
         batch = sync.pull(start)
         if write_arrives:
             sync.apply(batch)
-        written = sync.index().entries_for(batch.rows)
+        written = sync.index().entries_for(batch.rows, batch.size)
         checks = cut_lineage(verification.own_distances(batch.rows, written))
         try:
             sync.advance(batch, checks)

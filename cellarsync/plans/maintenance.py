@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cellarsync.errors import VerificationFailed
 from cellarsync.functions.encoders import Encoder
 from cellarsync.operators import audit
-from cellarsync.operators.embedding import with_vectors
+from cellarsync.operators.embedding import embedding, with_vectors
 from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, newer_than
 from cellarsync.operators.patches import invalid_patches, patch_rows
+from cellarsync.operators.training import train_cells
 from cellarsync.schemas import VECTOR_WIDTH, WINE_COLUMNS
 from cellarsync.session import cut_lineage
 from cellarsync.sources.vector_index import VectorIndex
@@ -57,9 +58,10 @@ def reembed(index: VectorIndex, encoder: Encoder) -> VectorIndex:
             raise VerificationFailed(f"{expected} entries became {rows}, {whole} of full width")
 
     entries = with_vectors(index.entries, encoder=encoder).union(index.removals).drop("cell_id")
+    cells = None
     if index.is_approximate:
-        return VectorIndex.create_approximate(index.path, cut_lineage(entries), encoder.name, check)
-    return VectorIndex.create(index.path, entries, encoder_name=encoder.name, check=check)
+        cells = train_cells(index.entries, settle=False, vector=embedding("description", encoder))
+    return VectorIndex.create(index.path, entries, cells, encoder.name, check)
 
 
 def retrain(index: VectorIndex) -> VectorIndex:

@@ -16,6 +16,7 @@ from cellarsync.errors import MissingBookmark
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
 from cellarsync.operators import audit, verification
 from cellarsync.operators.embedding import described, embedding, index_rows
+from cellarsync.operators.training import train_cells
 from cellarsync.schemas import KEY, NO_COMMIT, TABLE_TYPES
 from cellarsync.session import cut_lineage, small_table
 from cellarsync.sources.vector_index import VectorIndex
@@ -80,9 +81,7 @@ class IndexSync:
 
     def rebuilt_entries(self, through: str | None = None) -> DataFrame:
         """The entries that a full build from the table would write."""
-        # Splits of compressed text differ widely in rows, and a row is about to grow tenfold.
-        versions = self.table.snapshot(through).select(*TABLE_TYPES).repartition(KEY)
-        return index_rows(described(versions), self.encoder)
+        return index_rows(self._described_wines(through), self.encoder)
 
     def build(self, through: str | None = None, approximate: bool = True) -> BuildReport:
         """Write a fresh index and then save its bookmark.
@@ -92,15 +91,16 @@ class IndexSync:
         cells; without them every search is exact and reads all vectors.
         """
         through = through or self.table.latest_commit()
-        entries = self.rebuilt_entries(through)
+        wines, cells = self._described_wines(through), None
         if approximate:
-            entries = cut_lineage(entries)
-            index = VectorIndex.create_approximate(self.index_path, entries, self.encoder.name)
-        else:
-            index = VectorIndex.create(self.index_path, entries, encoder_name=self.encoder.name)
+            # Embedding a sample twice costs less than keeping all vectors until cells are learnt.
+            wines = cut_lineage(wines)
+            cells = train_cells(wines, settle=False, vector=embedding("description", self.encoder))
+        entries = index_rows(wines, self.encoder)
+        index = VectorIndex.create(self.index_path, entries, cells, self.encoder.name)
         written = index.entries.count()
         self.table.save_bookmark(through)
-        report = BuildReport(entries.count() if approximate else written, written, through)
+        report = BuildReport(wines.count() if approximate else written, written, through)
         logger.info("built %s: %s", self.index_path, report)
         return report
 
@@ -136,7 +136,8 @@ class IndexSync:
 
     def verify(self, batch: Batch) -> DataFrame:
         """Check the batch against the index that a reader would now open."""
-        return verification.check_changes(batch.rows, self.index().entries_for(batch.rows))
+        written = self.index().entries_for(batch.rows, batch.size)
+        return verification.check_changes(batch.rows, written)
 
     def advance(self, batch: Batch, checks: DataFrame) -> None:
         """Save the batch's bookmark, or raise and leave the old one if a check is not healthy."""
@@ -144,6 +145,10 @@ class IndexSync:
         if batch.size:
             self.table.save_bookmark(batch.next_bookmark)
 
+    def _described_wines(self, through: str | None) -> DataFrame:
+        # Splits of compressed text differ widely in rows, and each row is about to grow tenfold.
+        return described(self.table.snapshot(through).select(*TABLE_TYPES).repartition(KEY))
+
     def _reusing_vectors(self, changes: DataFrame, index: VectorIndex) -> DataFrame:
         actions = audit.sync_actions(changes, index.entries_for(changes))
         new_text = F.expr("if(sync_action IN ('insert', 'reembed'), description, NULL)")

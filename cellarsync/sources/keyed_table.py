@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarsync.errors import CommitConflict, NotFound, SchemaMismatch, VerificationFailed
-from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, newer_than
+from cellarsync.operators.keyed import latest_per_key, newer_than, rivals_of
 from cellarsync.schemas import INPUT_SCHEMAS, KEY, NO_COMMIT, TABLE_TYPES, WINE_COLUMNS
 from cellarsync.session import small_table
 from cellarsync.sources.layout import Layout
@@ -76,7 +76,7 @@ class KeyedTable:
             incoming = self._conform(writes, draft.stamp)
             if not head.types:
                 return draft.overwritten(latest_per_key(incoming), self.layout)
-            draft = draft.patched(newer_than(incoming, narrow_to_keys(head.rows, writes)))
+            draft = draft.patched(newer_than(incoming, rivals_of(writes, head.rows)))
             if not draft.own_patch:
                 return None
             return draft if defer_rewrite else draft.folded()

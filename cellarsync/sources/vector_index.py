@@ -88,14 +88,10 @@ class VectorIndex:
 
     @classmethod
     def create_approximate(
-        cls,
-        path: str,
-        entries: DataFrame,
-        encoder_name: str | None = None,
-        check: Check | None = None,
+        cls, path: str, entries: DataFrame, encoder_name: str | None = None
     ) -> "VectorIndex":
         """Learn cells from `entries`, which are read more than once, and write them by cell."""
-        return cls.create(path, entries, train_cells(entries, settle=False), encoder_name, check)
+        return cls.create(path, entries, train_cells(entries, settle=False), encoder_name)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -115,9 +111,9 @@ class VectorIndex:
         """This index as its last full build left it, before any patch."""
         return VectorIndex(next(past for past in self.version.history() if past.is_overwrite))
 
-    def entries_for(self, wines: DataFrame) -> DataFrame:
+    def entries_for(self, wines: DataFrame, count: int | None = None) -> DataFrame:
         """The entries of these wines. For wines that were just changed, only patches are read."""
-        return _entries(self.version.rows_for(wines))
+        return _entries(self.version.rows_for(wines, count))
 
     def entries_in(self, cells: Collection[int]) -> DataFrame:
         """The entries of these cells, read without the folders and pages of other cells."""

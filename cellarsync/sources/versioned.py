@@ -37,6 +37,9 @@ MAX_PATCHES = 32
 # of their rows. Over time, that bounds what is rewritten to a few rows for each one that changed.
 FOLD_SHARE = 0.2
 
+# Reading this many patch rows in vain costs less than finding out which patches are needed.
+MAX_NEEDLESS_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -110,12 +113,18 @@ class Version:
             return kept
         return kept.union(self._current_patch_rows().select(*self.types))
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows with a key in `wanted`. Only data files that hold one are read in full."""
+    def rows_for(self, wanted: DataFrame, count: int | None = None) -> DataFrame:
+        """The rows with a key in `wanted`, whose `count` may be known already.
+
+        Only the files that hold these rows are read in full.
+        """
         key = self.layout.key
         keys = wanted.select(key)
-        joinable = F.broadcast if keys.count() <= MAX_BROADCAST_KEYS else DataFrame.distinct
+        count = keys.count() if count is None else count
+        joinable = F.broadcast if count <= MAX_BROADCAST_KEYS else DataFrame.distinct
         narrowed = replace(self, data=sorted(self._files_holding(joinable(self._unpatched(keys)))))
+        if self.patch_rows > count + MAX_NEEDLESS_ROWS:
+            narrowed = replace(narrowed, patches=self._patches_deciding(joinable(keys)))
         return narrowed.rows.join(joinable(keys), key, "left_semi").select(*self.types)
 
     def read_patches(self, patches: Sequence[str]) -> DataFrame:
@@ -180,6 +189,14 @@ class Version:
         files = located.join(keys, self.layout.key, "left_semi").select("file_path").distinct()
         return {_relative(row.file_path) for row in files.collect()}
 
+    def _patches_deciding(self, keys: DataFrame) -> list[str]:
+        """The patches with the newest row of one of these keys."""
+        key = self.layout.key
+        patch = F.regexp_extract("_metadata.file_path", "(patches/[^/]+)/[^/]+$", 1).alias("patch")
+        located = self._scan_patches(self.patches).select(key, "changed_at", patch)
+        newest = latest_per_key(located.join(keys, key, "left_semi"), [key], ["changed_at"])
+        return sorted(row.patch for row in newest.select("patch").distinct().collect())
+
     def _unpatched(self, rows: DataFrame) -> DataFrame:
         if not self.patches:
             return rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarsync.functions.stamps import next_stamp
 from cellarsync.operators import timeline
-from cellarsync.operators.keyed import latest_per_key, narrow_to_keys
+from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, rivals_of
 from cellarsync.schemas import INPUT_SCHEMAS, KEY, NO_COMMIT, VERSION_ORDER
 from cellarsync.session import small_table
 from cellarsync.sources.inputs import input_path, read_as
@@ -65,11 +65,11 @@ class WriteLog:
         """The current versions committed strictly after the bookmark.
 
         A late write loses to a greater `ts` in an earlier commit, so those commits have to be
-        consulted, but only for the key, stamp and `ts` of the wines written since.
+        consulted, but only for the key, stamp and `ts` of writes that could beat a recent one.
         """
         writes = self.writes(through)
         is_recent = F.col("commit_time") > bookmark
-        earlier = narrow_to_keys(writes.where(~is_recent), self.written_since(bookmark))
+        earlier = rivals_of(writes.where(is_recent), writes.where(~is_recent))
         stored = earlier.groupBy(KEY).agg(F.max("ts").alias("stored_ts"))
         return (
             latest_per_key(writes.where(is_recent))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
 from cellarsync.operators import reviews, timeline, verification
 from cellarsync.operators.embedding import described, index_rows
-from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, newer_than
+from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, newer_than, rivals_of
 from cellarsync.plans.maintenance import apply_patches
 from cellarsync.schemas import KEY, NO_COMMIT, TABLE_TYPES
 from cellarsync.session import cut_lineage, small_table
@@ -60,7 +60,7 @@ def sync_index(commits: Commits, index_path: str, encoder: Encoder = DEFAULT_ENC
         arrived = timeline.of_commits(writes, commits()).select(*TABLE_TYPES)
         if index := VectorIndex.find(writes.sparkSession, index_path):
             index.require_encoder(encoder)
-            winners = newer_than(arrived, narrow_to_keys(index.rows, writes))
+            winners = newer_than(arrived, rivals_of(arrived, index.rows))
         else:
             winners = latest_per_key(arrived)
         fresh = cut_lineage(index_rows(winners, encoder))

@@ -42,6 +42,8 @@ def test_a_pull_reads_text_only_from_commits_after_the_bookmark(spark, tiny_dir)
     scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan)
     with_text = [filters for filters, columns in scans if "description" in columns]
     assert len(with_text) == 1 and "GreaterThan(commit_time" in with_text[0]
+    (of_earlier,) = [filters for filters, _ in scans if "LessThanOrEqual(commit_time" in filters]
+    assert "GreaterThanOrEqual(ts" in of_earlier
 
 
 @pytest.mark.parametrize(

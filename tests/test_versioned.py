@@ -92,6 +92,15 @@ def test_patches_that_are_a_small_share_rewrite_nothing(spark, root, monkeypatch
     assert not set(files) & set(found.inputFiles())
 
 
+def test_a_lookup_opens_only_patches_that_decide_its_keys(spark, root, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_NEEDLESS_ROWS", 0)
+    for keys, text in (((1, 2), "a"), ((1, 2, 4), "b"), ((1, 4), "c"), ((4, 5), "d")):
+        merge_into_table(wines(spark, *(wine(key, text) for key in keys)), root, "wine_id")
+    found = Version.latest(spark, root).rows_for(wines(spark, wine(1), wine(2), wine(3)))
+    assert texts_by_wine(found) == {1: "c", 2: "b", 3: "three"}
+    assert len({name.split("/")[-2] for name in found.inputFiles() if "/patches/" in name}) == 2
+
+
 def test_reading_through_patches_shuffles_nothing(spark, root):
     for text in ("a", "b", "c"):
         rows = merge_into_table(wines(spark, wine(1, text)), root, "wine_id")

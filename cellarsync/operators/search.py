@@ -29,11 +29,11 @@ from cellarsync.functions.vectors import fingerprint, is_usable
 from cellarsync.operators.cells import rows_by
 from cellarsync.operators.filters import loosest_filter, pair_filter
 from cellarsync.operators.tiles import TILE_ROWS, cogroup_tiles
-from cellarsync.schemas import FIELDS, KEY
+from cellarsync.schemas import FIELDS, KEY, VECTOR_WIDTH
 from cellarsync.session import cut_lineage
 
-# Up to this many queries (48 MiB of vectors) are broadcast; more are joined with the entries.
-MAX_BROADCAST_QUERIES = 32_768
+# Queries that fit into this many bytes are broadcast; more are joined with the entries.
+MAX_BROADCAST_BYTES = 48 << 20
 
 # A cell normally holds the square root of all entries; with this many times that it is crowded.
 _CROWDED_FACTOR = 8
@@ -42,12 +42,17 @@ _CROWDED_FACTOR = 8
 Entries = DataFrame | Callable[[Collection[int]], DataFrame]
 
 
+def broadcast_limit(cells_per_query: int = 0) -> int:
+    """How many queries may be broadcast, each with a vector and this many cell numbers."""
+    return MAX_BROADCAST_BYTES // (4 * (VECTOR_WIDTH + cells_per_query))
+
+
 def nearest(
     entries: Entries,
     queries: DataFrame,
     k: int,
     tie_break: Sequence[str] = (KEY,),
-    max_broadcast: int = MAX_BROADCAST_QUERIES,
+    max_broadcast: int = broadcast_limit(),
 ) -> DataFrame:
     """The `k` nearest entries of each query.
 

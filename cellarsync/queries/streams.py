@@ -1,18 +1,19 @@
-"""The streaming jobs, each fed one input table in several deliveries with a stop after each."""
+"""The streaming jobs, each fed one whole input table in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarsync.operators.patches import with_origin
 from cellarsync.queries.common import approximate_index
-from cellarsync.schemas import ENTRY_COLUMNS, VERSION_COLUMNS, WINE_COLUMNS
+from cellarsync.schemas import ENTRY_COLUMNS, INPUT_SCHEMAS, VERSION_COLUMNS, WINE_COLUMNS
 from cellarsync.session import new_workspace
-from cellarsync.sources.inputs import read_input
+from cellarsync.sources.inputs import input_path, read_input
 from cellarsync.sources.keyed_table import KeyedTable
 from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.versioned import read_table
 from cellarsync.sources.write_log import WriteLog
 from cellarsync.streaming import jobs
 from cellarsync.streaming.arrivals import backfill
+from cellarsync.streaming.runner import BatchJob
 
 
 def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     log = WriteLog.open(spark, data_dir)
     workspace = new_workspace(spark, "stream-sync")
     index_path = f"{workspace}/index"
-    backfill(log.all_writes(), "write_id", jobs.sync_index(log.commits, index_path), workspace)
+    _feed(spark, data_dir, "wine_writes", jobs.sync_index(log.commits, index_path), workspace)
     return VectorIndex.open(spark, index_path).entries.select(*ENTRY_COLUMNS, "commit_time")
 
 
@@ -29,7 +30,7 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     log = WriteLog.open(spark, data_dir)
     workspace = new_workspace(spark, "stream-upsert")
     table = KeyedTable(spark, f"{workspace}/table")
-    backfill(log.all_writes(), "write_id", jobs.upsert_writes(log.commits, table), workspace)
+    _feed(spark, data_dir, "wine_writes", jobs.upsert_writes(log.commits, table), workspace)
     return table.snapshot().select(*VERSION_COLUMNS)
 
 
@@ -37,8 +38,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV records into an empty keyed table and return it with each wine's file."""
     workspace = new_workspace(spark, "stream-ingest")
     table = KeyedTable(spark, f"{workspace}/table", {"file_name": "string"})
-    records = read_input(spark, data_dir, "review_csv")
-    backfill(records, "record_id", jobs.ingest_records(table, f"{workspace}/counts"), workspace)
+    job = jobs.ingest_records(table, f"{workspace}/counts")
+    _feed(spark, data_dir, "review_csv", job, workspace)
     return table.snapshot().select(*WINE_COLUMNS, "file_name")
 
 
@@ -48,7 +49,7 @@ def stream_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "stream-poll")
     counts_path = f"{workspace}/counts"
     job = jobs.count_backlog(log.commits, log.bookmark(), f"{workspace}/seen", counts_path)
-    backfill(log.all_writes(), "write_id", job, workspace)
+    _feed(spark, data_dir, "wine_writes", job, workspace)
     return read_table(spark, counts_path)
 
 
@@ -58,7 +59,7 @@ def stream_index_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     index_path = f"{workspace}/index"
     VectorIndex.create(index_path, with_origin(read_input(spark, data_dir, "index_entries")))
     job = jobs.patch_index(index_path, f"{workspace}/rejects")
-    backfill(read_input(spark, data_dir, "index_patches"), "patch_id", job, workspace)
+    _feed(spark, data_dir, "index_patches", job, workspace)
     return VectorIndex.open(spark, index_path).entries
 
 
@@ -67,5 +68,9 @@ def stream_search(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "stream-search")
     answers_path = f"{workspace}/answers"
     job = jobs.answer_requests(approximate_index(spark, data_dir), answers_path)
-    backfill(read_input(spark, data_dir, "search_requests"), "request_id", job, workspace)
+    _feed(spark, data_dir, "search_requests", job, workspace)
     return read_table(spark, answers_path)
+
+
+def _feed(spark: SparkSession, data_dir: str, name: str, job: BatchJob, workspace: str) -> None:
+    backfill(spark, input_path(data_dir, name), INPUT_SCHEMAS[name], job, workspace)

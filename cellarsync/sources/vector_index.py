@@ -15,7 +15,7 @@ from cellarsync.functions.predicates import is_among
 from cellarsync.operators import routing
 from cellarsync.operators.cells import Cells, assign_cells, cells_per_group
 from cellarsync.operators.keyed import narrow_to_keys
-from cellarsync.operators.search import Entries, nearest
+from cellarsync.operators.search import Entries, broadcast_limit, nearest
 from cellarsync.operators.training import train_cells
 from cellarsync.schemas import FIELDS, KEY
 from cellarsync.sources.layout import Layout
@@ -202,7 +202,13 @@ class VectorIndex:
         filtered_on = FIELDS if "filters" in queries.columns else ()
         unasked = [name for name in filtered_on if name not in columns]
         candidates = self.candidates([*columns, *unasked])
-        return nearest(candidates, self.route(queries, k, effort), k, tie_break).drop(*unasked)
+        route_length = 0
+        if self.is_approximate:
+            # A strict filter can send a query to every cell.
+            route_length = len(self.cells) if filtered_on else effort or self.cells.effort
+        routed = self.route(queries, k, effort)
+        hits = nearest(candidates, routed, k, tie_break, broadcast_limit(route_length))
+        return hits.drop(*unasked)
 
     @classmethod
     def _publish(cls, draft: Version, check: Check | None) -> "VectorIndex":

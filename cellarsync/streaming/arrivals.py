@@ -1,41 +1,46 @@
 """Streams of Parquet files that arrive in a folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cellarsync.sources.files import Folder
 from cellarsync.streaming.runner import BatchJob, Stream
 
+# By default Spark silently skips a file that is a week older than the newest that it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: str | None = None
 ) -> DataFrame:
     """The files under `path` as a stream; `max_batch_bytes`, such as '200g', bounds a batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = _reader(spark, schema).option("recursiveFileLookup", True)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)
 
 
 def backfill(
-    table: DataFrame, spread_by: str, job: BatchJob, workspace: str, deliveries: int = 3
+    spark: SparkSession, path: str, schema: str, job: BatchJob, workspace: str, batches: int = 3
 ) -> None:
-    """Feed every row of a stored table through a streaming job.
+    """Feed every row of the Parquet table at `path` through a streaming job, in several batches.
 
-    Rows are dealt to the deliveries by hash, so they arrive in no particular order. The stream is
-    stopped after each delivery and resumes from its saved progress for the next.
+    The table is streamed where it lies, unless it has fewer files than batches. Progress is saved
+    in `workspace`, so a backfill that was stopped goes on when it is called again.
     """
-    spark = table.sparkSession
     folder = Folder(spark, workspace)
-    dealt = table.withColumn("delivery", F.pmod(F.xxhash64(spread_by), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(folder.path_of("waiting"))
-    folder.make_folder("arrived")
-    rows = read_arrivals(spark, folder.path_of("arrived"), table.schema)
-    for number in range(deliveries):
-        if folder.exists(f"waiting/delivery={number}"):
-            folder.move(f"waiting/delivery={number}", f"arrived/{number}")
-            Stream(rows, job, folder.path_of("progress")).drain()
-    if not folder.exists("progress"):
-        # Spark starts no batch without files, but the job's empty results should still exist.
-        job(table.limit(0), 0)
+    table = spark.read.schema(schema).parquet(path)
+    files = len(table.inputFiles())
+    if files < batches:
+        path, files = folder.path_of("dealt"), batches
+        if not folder.exists("progress"):
+            table.repartition(batches).write.parquet(path)
+    rows = _reader(spark, schema).option("maxFilesPerTrigger", math.ceil(files / batches))
+    Stream(rows.parquet(path), job, folder.path_of("progress")).drain()
+
+
+def _reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)

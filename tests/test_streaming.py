@@ -1,3 +1,6 @@
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -154,8 +157,32 @@ def test_a_repeated_request_is_answered_once(spark, tmp_path, path):
     assert Version.latest(spark, path).number == 2
 
 
-def test_a_backfill_delivers_every_row_once_in_several_batches(spark, path):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_stopped_backfill_goes_on_and_delivers_every_row_once(spark, path, files):
     batches = []
-    backfill(spark.range(60), "id", lambda rows, _: batches.append(rows.collect()), path)
+
+    def keep(rows, batch_id):
+        batches.append(rows.collect())
+
+    def keep_one_and_stop(rows, batch_id):
+        if batches:
+            raise RuntimeError("stopped")
+        keep(rows, batch_id)
+
+    spark.range(0, 60, 1, files).write.parquet(f"{path}-table")
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        backfill(spark, f"{path}-table", "id bigint", keep_one_and_stop, path)
+    backfill(spark, f"{path}-table", "id bigint", keep, path)
     assert len(batches) == 3
     assert sorted(row.id for batch in batches for row in batch) == list(range(60))
+
+
+def test_a_file_written_long_ago_is_not_skipped(spark, tmp_path):
+    counts = []
+    inbox = Inbox(spark, tmp_path, lambda rows, _: counts.append(rows.count()))
+    inbox.deliver(write(1, 1, "new", commit=1))
+    inbox.put(write(2, 2, "old", commit=0))
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(inbox.folder / "1.parquet", (a_year_ago, a_year_ago))
+    inbox.stream.drain()
+    assert counts == [1, 1]

@@ -10,6 +10,7 @@ from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -194,10 +195,12 @@ def race_writers(
             else:
                 time.sleep(_IDLE_SECONDS)
 
+    # Keeps the threads' Spark jobs in the caller's job group, so that they are cancelled with it.
+    inheriting = inheritable_thread_target(table.spark)
     with ThreadPoolExecutor(writers + 2) as threads:
-        writing = [threads.submit(write, writer) for writer in range(1, writers + 1)]
-        syncing = threads.submit(keep_syncing)
-        searching = threads.submit(keep_searching)
+        writing = [threads.submit(inheriting(write), writer) for writer in range(1, writers + 1)]
+        syncing = threads.submit(inheriting(keep_syncing))
+        searching = threads.submit(inheriting(keep_searching))
     for task in (*writing, syncing):
         task.result()
     fewest_hits, most_absent = searching.result()

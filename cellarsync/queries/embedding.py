@@ -14,7 +14,10 @@ from cellarsync.sources.write_log import WriteLog
 
 
 def index_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the index stores beside each vector: gaps filled and numbers narrowed."""
+    """The fields that the index stores beside each vector: gaps filled and numbers narrowed.
+
+    Searches filter on these, so they need not go back to the table.
+    """
     return expected_entries(WriteLog.open(spark, data_dir).snapshot())
 
 
@@ -35,7 +38,10 @@ def embed_with_sentence_model(spark: SparkSession, data_dir: str, model_dir: str
 def embed_changed(
     spark: SparkSession, data_dir: str, encoder: Encoder = DEFAULT_ENCODER
 ) -> DataFrame:
-    """The vectors of only those descriptions that were committed after the bookmark."""
+    """The vectors of only those descriptions that were committed after the bookmark.
+
+    The model is the costly part of a sync, and no other text reaches it.
+    """
     log = WriteLog.open(spark, data_dir)
     changes = described(log.changes_since(log.bookmark()))
     return with_vectors(changes, encoder=encoder).select(KEY, "commit_time", "vector")
@@ -44,7 +50,10 @@ def embed_changed(
 def embed_queries(
     spark: SparkSession, data_dir: str, encoder: Encoder = DEFAULT_ENCODER
 ) -> DataFrame:
-    """The vector of each user's search text, and whether it can be searched with."""
+    """The vector of each user's search text, and whether it can be searched with.
+
+    It must be the descriptions' encoder, or the distances between the two mean nothing.
+    """
     requests = read_input(spark, data_dir, "search_requests").where("query_text IS NOT NULL")
     texts = requests.select("request_id", "query_text").distinct()
     encoded = with_vectors(texts, "query_text", encoder)

@@ -1,4 +1,8 @@
-"""Inspecting and maintaining the stored index in `index_entries`."""
+"""Inspecting and maintaining the stored index in `index_entries`.
+
+That index may have drifted: a wine can be missing, outdated or there several times. Its vectors and
+those of `index_patches` come from an outside model and do not compare with ones encoded here.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +20,10 @@ from cellarsync.sources.write_log import WriteLog
 
 
 def vector_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored and incoming vectors that cosine search cannot use, each with its problem."""
+    """The stored and incoming vectors that cosine search cannot use, each with its problem.
+
+    Searches skip such vectors silently, so their wines can never be found.
+    """
     stored = with_origin(read_input(spark, data_dir, "index_entries"))
     incoming = (
         read_input(spark, data_dir, "index_patches")
@@ -47,14 +54,20 @@ def index_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries embedded from text that the table no longer holds, and whether a sync is due."""
+    """Entries embedded from text that the table no longer holds, and whether a sync is due.
+
+    Where `pending` is false the bookmark has passed the change, and only a repair will help.
+    """
     log = WriteLog.open(spark, data_dir)
     entries = read_input(spark, data_dir, "index_entries")
     return audit.stale_entries(entries, log.snapshot(), log.bookmark())
 
 
 def index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wines that are missing, orphaned, doubled or outdated against the table at its bookmark."""
+    """Wines that are missing, orphaned, doubled or outdated against the table at its bookmark.
+
+    Pending changes are left out of the comparison, so a healthy index gives no rows.
+    """
     log = WriteLog.open(spark, data_dir)
     entries = read_input(spark, data_dir, "index_entries")
     return audit.findings(entries, log.snapshot(log.bookmark()))
@@ -67,14 +80,20 @@ def index_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the index after adding the ready-embedded wines that it lacked."""
+    """A copy of the index after adding the ready-embedded wines that it lacked.
+
+    No old entry is rewritten. Patches that do not fit the index's schema are set aside.
+    """
     index = _written_copy(with_origin(read_input(spark, data_dir, "index_entries")))
     patches = read_input(spark, data_dir, "index_patches")
     return maintenance.insert_new_wines(index, patches, new_workspace(spark, "rejects")).entries
 
 
 def index_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the index after each wine's newest valid patch has replaced or deleted it."""
+    """A copy of the index after each wine's newest valid patch has replaced or deleted it.
+
+    Old and new rows swap in one commit, without a rebuild. Invalid patches are set aside.
+    """
     return _patched_copy(spark, data_dir).entries
 
 
@@ -84,7 +103,10 @@ def index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repaired index together with the work list of wines that need a new vector."""
+    """The repaired index together with the work list of wines that need a new vector.
+
+    Every vector whose text is still current is kept, which is far cheaper than a rebuild.
+    """
     workspace = new_workspace(spark, "repair")
     index, work_list = maintenance.repair(
         read_input(spark, data_dir, "index_entries"),
@@ -99,7 +121,10 @@ def index_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def reembed_index(
     spark: SparkSession, data_dir: str, encoder: Encoder = DEFAULT_ENCODER
 ) -> DataFrame:
-    """A copy of the index after moving it from the outside model to `encoder`."""
+    """A copy of the index after moving it from the outside model to `encoder`.
+
+    It needs no table, because the index stores the text that each vector was made from.
+    """
     index = _written_copy(read_input(spark, data_dir, "index_entries"))
     return maintenance.reembed(index, encoder).entries
 

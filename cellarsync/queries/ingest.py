@@ -1,4 +1,8 @@
-"""From the CSV review export to the keyed table."""
+"""From the CSV review export to the keyed table.
+
+A record is loaded if it has a whole-number id, a country and a description, and no later such
+record has the same id. Points or a price that is no number becomes null.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,34 +17,52 @@ from cellarsync.sources.write_log import WriteLog
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's records as named text fields, with quotes, commas and line breaks intact."""
+    """The export's records as named text fields, with quotes, commas and line breaks intact.
+
+    Nothing is trimmed or converted, so this shows what the export really holds.
+    """
     return reviews.parse_records(read_input(spark, data_dir, "review_csv"))
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each field's type over the whole export, and how many values a numeric cast would lose."""
+    """Each field's type over the whole export, and how many values a numeric cast would lose.
+
+    Run it on a new export to learn, before loading, whether its numbers have changed format.
+    """
     return reviews.infer_types(csv_scan(spark, data_dir))
 
 
 def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export into a fresh keyed table and return that table."""
+    """Load the export into a fresh keyed table and return that table.
+
+    The table gets one folder per country, and is published only if it reads back complete.
+    """
     table = KeyedTable(spark, new_workspace(spark, "table"))
     ingest.load_export(read_input(spark, data_dir, "review_csv"), table)
     return table.snapshot().select(*WINE_COLUMNS)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the records that the load leaves out and return them with their reasons."""
+    """Quarantine the records that the load leaves out and return them with their reasons.
+
+    They are kept unchanged, so that their sender can fix them and send them again.
+    """
     records = read_input(spark, data_dir, "review_csv")
     return ingest.quarantine_rejects(records, new_workspace(spark, "quarantine"))
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each file's records with those dropped, superseded and loaded."""
+    """Reconcile each file's records with those dropped, superseded and loaded.
+
+    The three add up to the file's records, which shows that none went missing unnoticed.
+    """
     return reviews.counts_by_file(read_input(spark, data_dir, "review_csv"))
 
 
 def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the export to a copy of the current table and return the wines that it changed."""
+    """Apply the export to a copy of the current table and return the wines that it changed.
+
+    Wines that are the same in both are not committed, so the next sync need not embed them.
+    """
     table = stored_table(WriteLog.open(spark, data_dir))
     return ingest.merge_export(read_input(spark, data_dir, "review_csv"), table).drop("ts")

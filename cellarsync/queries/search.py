@@ -1,4 +1,8 @@
-"""Exact searches by vector and by text."""
+"""Exact searches by vector and by text.
+
+Distance is one minus cosine similarity, rounded to six decimals; the smaller id breaks a tie. A
+vector that is missing, of another width, not finite or all zero neither searches nor is found.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +24,19 @@ def nearest_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_topk(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The nearest index entries of each probe vector."""
+    """The nearest index entries of each probe vector.
+
+    All probes share one scan. This is the answer that approximate searches are measured against.
+    """
     entries = read_input(spark, data_dir, "index_entries").select("entry_id", KEY, "vector")
     return nearest(entries, probe_vectors(spark, data_dir), k, ["entry_id"])
 
 
 def vector_topk_filtered(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The nearest entries that pass each probe's filters on country, variety, points and price."""
+    """The nearest entries that pass each probe's filters on country, variety, points and price.
+
+    The filters apply before the ranking, so a strict one does not thin out the hits.
+    """
     entries = read_input(spark, data_dir, "index_entries").drop("description")
     probes = probe_vectors(spark, data_dir, filtered=True)
     return nearest(entries, probes, k, ["entry_id"]).drop(*FIELDS)
@@ -39,7 +49,10 @@ def text_search(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame
 
 
 def single_table_search(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Filtered text searches on a keyed table that holds the vectors itself."""
+    """Filtered text searches on a keyed table that holds the vectors itself.
+
+    With no second store there is no bookmark, and nothing that could go stale.
+    """
     return _searchable_table(spark, data_dir).search(probe_texts(spark, data_dir, filtered=True), k)
 
 
@@ -51,7 +64,10 @@ def single_table_edit(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Dat
 
 
 def stale_search_hits(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """Each probe's hits, marked by whether they are served from text that the table still holds."""
+    """Each probe's hits, marked by whether they are served from text that the table still holds.
+
+    It shows how much of the index's drift reaches the people who search.
+    """
     entries = read_input(spark, data_dir, "index_entries").drop(*FIELDS)
     hits = cut_lineage(nearest(entries, probe_vectors(spark, data_dir), k, ["entry_id"]))
     current = WriteLog.open(spark, data_dir).snapshot_for(hits)

@@ -1,9 +1,13 @@
-"""The streaming jobs, each fed one whole input table in several batches."""
+"""The streaming jobs, each fed one whole input table in several batches.
+
+Neither the order of arrival nor the batch boundaries change a result. Progress and output lie in
+`workspace`, a new one by default. Given the workspace of a run that stopped, a query goes on from
+there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarsync.operators.patches import with_origin
-from cellarsync.queries.common import approximate_index
 from cellarsync.schemas import ENTRY_COLUMNS, INPUT_SCHEMAS, VERSION_COLUMNS, WINE_COLUMNS
 from cellarsync.session import new_workspace
 from cellarsync.sources.inputs import input_path, read_input
@@ -16,59 +20,62 @@ from cellarsync.streaming.arrivals import backfill
 from cellarsync.streaming.runner import BatchJob
 
 
-def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all writes into an empty index and return the index."""
-    log = WriteLog.open(spark, data_dir)
-    workspace = new_workspace(spark, "stream-sync")
+def stream_sync(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
+    """Stream all writes into an empty index and return the index, which equals a full build."""
+    workspace = workspace or new_workspace(spark, "stream-sync")
     index_path = f"{workspace}/index"
-    _feed(spark, data_dir, "wine_writes", jobs.sync_index(log.commits, index_path), workspace)
+    job = jobs.sync_index(WriteLog.open(spark, data_dir).commits, index_path)
+    _feed(spark, data_dir, "wine_writes", job, workspace)
     return VectorIndex.open(spark, index_path).entries.select(*ENTRY_COLUMNS, "commit_time")
 
 
-def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all writes into an empty keyed table and return the table."""
-    log = WriteLog.open(spark, data_dir)
-    workspace = new_workspace(spark, "stream-upsert")
+def stream_upsert(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
+    """Stream all writes into an empty keyed table and return each wine's current version."""
+    workspace = workspace or new_workspace(spark, "stream-upsert")
     table = KeyedTable(spark, f"{workspace}/table")
-    _feed(spark, data_dir, "wine_writes", jobs.upsert_writes(log.commits, table), workspace)
+    job = jobs.upsert_writes(WriteLog.open(spark, data_dir).commits, table)
+    _feed(spark, data_dir, "wine_writes", job, workspace)
     return table.snapshot().select(*VERSION_COLUMNS)
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the CSV records into an empty keyed table and return it with each wine's file."""
-    workspace = new_workspace(spark, "stream-ingest")
+def stream_csv_ingest(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
+    """Upsert CSV records as they come, without a reload; return the table with each wine's file."""
+    workspace = workspace or new_workspace(spark, "stream-ingest")
     table = KeyedTable(spark, f"{workspace}/table", {"file_name": "string"})
     job = jobs.ingest_records(table, f"{workspace}/counts")
     _feed(spark, data_dir, "review_csv", job, workspace)
     return table.snapshot().select(*WINE_COLUMNS, "file_name")
 
 
-def stream_poll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all writes past a counter of the work since the bookmark; return its last counts."""
+def stream_poll(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
+    """Keep count of the work that each commit since the bookmark brings; return the last counts."""
+    workspace = workspace or new_workspace(spark, "stream-poll")
     log = WriteLog.open(spark, data_dir)
-    workspace = new_workspace(spark, "stream-poll")
     counts_path = f"{workspace}/counts"
     job = jobs.count_backlog(log.commits, log.bookmark(), f"{workspace}/seen", counts_path)
     _feed(spark, data_dir, "wine_writes", job, workspace)
     return read_table(spark, counts_path)
 
 
-def stream_index_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_index_patches(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Stream the patches into a copy of the stored index and return the index."""
-    workspace = new_workspace(spark, "stream-patches")
+    workspace = workspace or new_workspace(spark, "stream-patches")
     index_path = f"{workspace}/index"
-    VectorIndex.create(index_path, with_origin(read_input(spark, data_dir, "index_entries")))
+    if not VectorIndex.find(spark, index_path):
+        VectorIndex.create(index_path, with_origin(read_input(spark, data_dir, "index_entries")))
     job = jobs.patch_index(index_path, f"{workspace}/rejects")
     _feed(spark, data_dir, "index_patches", job, workspace)
     return VectorIndex.open(spark, index_path).entries
 
 
-def stream_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the stream of user searches from one approximate index and return the answers."""
-    workspace = new_workspace(spark, "stream-search")
-    answers_path = f"{workspace}/answers"
-    job = jobs.answer_requests(approximate_index(spark, data_dir), answers_path)
-    _feed(spark, data_dir, "search_requests", job, workspace)
+def stream_search(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
+    """Answer each user's search once, from one approximate index, and return the answers."""
+    workspace = workspace or new_workspace(spark, "stream-search")
+    index_path, answers_path = f"{workspace}/index", f"{workspace}/answers"
+    index = VectorIndex.find(spark, index_path) or VectorIndex.create_approximate(
+        index_path, read_input(spark, data_dir, "index_entries")
+    )
+    _feed(spark, data_dir, "search_requests", jobs.answer_requests(index, answers_path), workspace)
     return read_table(spark, answers_path)
 
 

@@ -1,4 +1,8 @@
-"""Building the index from the table and keeping it in step."""
+"""Building the index from the table and keeping it in step.
+
+Each query first builds an index of its own from the data folder. To sync a table and an index that
+already exist, use `IndexSync` or the `sync` command.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,10 @@ _ACTIONS_SCHEMA = "wine_id bigint, commit_time string, sync_action string"
 
 
 def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Embed every current description into a fresh approximate index and save its bookmark."""
+    """Embed every current description into a fresh approximate index and save its bookmark.
+
+    The table is read as of one commit, so whatever is committed meanwhile stays pending.
+    """
     sync = new_sync(WriteLog.open(spark, data_dir))
     sync.build()
     bookmark = F.lit(sync.table.bookmark()).alias("bookmark")
@@ -29,7 +36,10 @@ def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the index as of the bookmark, sync it once and return it; empty without a bookmark."""
+    """Build the index as of the bookmark, sync it once and return it; empty without a bookmark.
+
+    Only the wines marked `resynced` were embedded again, yet the result equals a full rebuild.
+    """
     log = WriteLog.open(spark, data_dir)
     if (bookmark := log.bookmark()) == NO_COMMIT:
         return small_table(spark, [], _SYNCED_SCHEMA)
@@ -43,7 +53,10 @@ def sync_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_reusing_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync without embedding unchanged text again, and return what was done for each wine."""
+    """Sync without embedding unchanged text again, and return what was done for each wine.
+
+    A new price or score then costs a lookup in the index instead of a call of the model.
+    """
     log = WriteLog.open(spark, data_dir)
     if (bookmark := log.bookmark()) == NO_COMMIT:
         return small_table(spark, [], _ACTIONS_SCHEMA)
@@ -52,7 +65,10 @@ def sync_reusing_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover from a sync that stopped after changing the index but before saving its bookmark."""
+    """Recover from a sync that stopped after changing the index but before saving its bookmark.
+
+    One row for each of three runs: the one that stops, the one that repeats it, and an idle one.
+    """
     log = WriteLog.open(spark, data_dir)
     if (bookmark := log.bookmark()) == NO_COMMIT:
         return small_table(spark, [], drills.RESTART_SCHEMA)
@@ -60,7 +76,10 @@ def sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_verify_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show that verification catches a lost index write and holds the bookmark until the retry."""
+    """Show that verification catches a lost index write and holds the bookmark until the retry.
+
+    One row per attempt and pulled wine, with its distance from what the index holds for it.
+    """
     log = WriteLog.open(spark, data_dir)
     if (bookmark := log.bookmark()) == NO_COMMIT:
         return small_table(spark, [], drills.GATE_SCHEMA)
@@ -68,13 +87,19 @@ def sync_verify_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_equals_rebuild(spark: SparkSession, data_dir: str, steps: int = 4) -> DataFrame:
-    """Replay the history in successive syncs, comparing the index with a rebuild after each."""
+    """Replay the history in successive syncs, comparing the index with a rebuild after each.
+
+    It is the evidence that syncs can replace nightly rebuilds: `mismatches` must stay 0.
+    """
     log = WriteLog.open(spark, data_dir)
     return drills.replay_history(new_sync(log), drills.evenly_spaced_commits(log.commits(), steps))
 
 
 def sync_with_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync while several writers commit the pending history and the standing searches run."""
+    """Sync while several writers commit the pending history and the standing searches run.
+
+    The one row returned should show nothing pending, no wine ever absent and no mismatch.
+    """
     log = WriteLog.open(spark, data_dir)
     bookmark = log.bookmark()
     sync = IndexSync(stored_table(log, through=bookmark), new_workspace(spark, "index"))
@@ -83,7 +108,10 @@ def sync_with_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def search_before_after_sync(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """How one sync changes the best hits of each standing text search."""
+    """How one sync changes the best hits of each standing text search.
+
+    A null rank marks a wine that the sync brought into the best hits, or pushed out of them.
+    """
     log = WriteLog.open(spark, data_dir)
     bookmark = log.bookmark()
     sync = built_sync(log, bookmark)
@@ -100,14 +128,20 @@ def search_before_after_sync(spark: SparkSession, data_dir: str, k: int = TOP_K)
 
 
 def edit_and_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit the corrected descriptions, sync them and confirm each probed edit by search."""
+    """Commit the corrected descriptions, sync them and confirm each probed edit by search.
+
+    The bookmark moves only if every probe finds its own wine first.
+    """
     sync = IndexSync(stored_table(WriteLog.open(spark, data_dir)), new_workspace(spark, "index"))
     sync.build(approximate=False)
     return edit.edit_and_sync(sync, read_input(spark, data_dir, "wine_edits")).wines
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the export, build the index, commit the edits, poll, sync and poll again."""
+    """Ingest the export, build the index, commit the edits, poll, sync and poll again.
+
+    Each stage works only from what the earlier ones stored. Returns the final index.
+    """
     workspace = new_workspace(spark, "end-to-end")
     table = KeyedTable(spark, f"{workspace}/table")
     sync = IndexSync(table, f"{workspace}/index")

@@ -1,4 +1,8 @@
-"""Reading and changing the keyed table."""
+"""Reading and changing the keyed table.
+
+A wine's current version is its write with the greatest `ts`, then stamp, then `write_id`, among the
+commits that completed. Its version as of a stamp is the same among the commits up to that stamp.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +28,10 @@ def snapshot_at_bookmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current versions that were committed after the bookmark."""
+    """The current versions that were committed after the bookmark.
+
+    This is the input of the next sync. Late writes that lost to an earlier commit are not in it.
+    """
     log = WriteLog.open(spark, data_dir)
     return log.changes_since(log.bookmark()).select(*VERSION_COLUMNS)
 
@@ -35,22 +42,34 @@ def point_lookup(spark: SparkSession, data_dir: str, wine_id: int = 0) -> DataFr
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version that was ever current, with the commits between which it held."""
+    """Every version that was ever current, with the commits between which it held.
+
+    Any past state of the table is a filter on `commit_time` and `replaced_at`.
+    """
     return history.version_history(WriteLog.open(spark, data_dir).writes())
 
 
 def late_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The writes that were ignored because the table already held a greater `ts`."""
+    """The writes that were ignored because the table already held a greater `ts`.
+
+    An upsert drops them silently. `seconds_behind` points to slow writers and wrong clocks.
+    """
     return history.late_writes(WriteLog.open(spark, data_dir).writes())
 
 
 def country_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The upserts that moved a wine to another country's folder."""
+    """The upserts that moved a wine to another country's folder.
+
+    Each is a case in which a merge within one folder would have left the wine doubled.
+    """
     return history.country_moves(WriteLog.open(spark, data_dir).writes())
 
 
 def change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Old against new text for every wine that the next sync will touch."""
+    """Old against new text for every wine that the next sync will touch.
+
+    For reviewing a sync before it runs; `text_changed` tells which wines need a new vector.
+    """
     log = WriteLog.open(spark, data_dir)
     bookmark = log.bookmark()
     before = log.snapshot_for(log.written_since(bookmark), through=bookmark)
@@ -58,20 +77,29 @@ def change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precombine_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incoming batch reduced to one row per wine, with the number of writes behind it."""
+    """Each incoming batch reduced to one row per wine, with the number of writes behind it.
+
+    An upsert does this first, so that a much rewritten wine reaches the table only once.
+    """
     writes = WriteLog.open(spark, data_dir).all_writes()
     winners = history.precombine(writes).join(history.write_counts(writes), [KEY, "commit_time"])
     return winners.select("commit_time", *WINE_COLUMNS, "ts", "write_id", "n_writes")
 
 
 def edit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrections in `wine_edits` as complete rows that will win the upsert."""
+    """The corrections in `wine_edits` as complete rows that will win the upsert.
+
+    An upsert replaces whole rows, so each gets its wine's other fields and a greater `ts`.
+    """
     edits = read_input(spark, data_dir, "wine_edits")
     return updates.edit_rows(edits, WriteLog.open(spark, data_dir).snapshot_for(edits))
 
 
 def upsert_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the table as of the bookmark, upsert the later commits and return what is stored."""
+    """Store the table as of the bookmark, upsert the later commits and return what is stored.
+
+    `outcome` tells for each wine whether the upsert inserted, updated or kept it.
+    """
     log = WriteLog.open(spark, data_dir)
     bookmark = log.bookmark()
     table = stored_table(log, through=bookmark)
@@ -81,7 +109,10 @@ def upsert_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the log with its synced history folded into one version per wine, and read it back."""
+    """Write the log with its synced history folded into one version per wine, and read it back.
+
+    Reads then stop growing with the commits, while no current version or pending wine changes.
+    """
     log = WriteLog.open(spark, data_dir)
     compacted = history.compact_log(log.all_writes(), log.timeline(), log.bookmark())
     return store_table(compacted, new_workspace(spark, "compacted-log"), key="write_id")

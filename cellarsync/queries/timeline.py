@@ -1,4 +1,8 @@
-"""Commits, bookmarks and how far the index has lagged behind the table."""
+"""Commits, bookmarks and how far the index has lagged behind the table.
+
+The bookmark is the stamp through which the index has been synced. A sync saves it on a commit
+without rows, and the one saved last counts. A wine is pending if its current version is newer.
+"""
 
 from functools import reduce
 
@@ -19,18 +23,27 @@ def commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each commit did: wines inserted, updated or ignored as late, and writes merged."""
+    """What each commit did: wines inserted, updated or ignored as late, and writes merged.
+
+    A commit with many ignored wines came from a writer that had fallen behind.
+    """
     return history.commit_outcomes(WriteLog.open(spark, data_dir).writes())
 
 
 def bookmark_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the index stands and where the table stands."""
+    """Where the index stands and where the table stands.
+
+    One row, which needs only the stamps of the writes; `commits_behind` is the gap between them.
+    """
     log = WriteLog.open(spark, data_dir)
     return timeline.position(log.commits(), log.all_writes(), log.bookmark())
 
 
 def bookmark_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advance and then rewind the bookmark of a stored copy, reading its state back each time."""
+    """Advance and then rewind the bookmark of a stored copy, reading its state back each time.
+
+    A rewind makes the next sync replay the changes. Neither save touches a row of the table.
+    """
     log = WriteLog.open(spark, data_dir).copy_to(new_workspace(spark, "timeline"))
     states = [_state(log, "start")]
     for stage, bookmark in (("advanced", log.latest_data_commit()), ("rewound", log.bookmark())):
@@ -51,36 +64,54 @@ def _state(log: WriteLog, stage: str) -> DataFrame:
 
 
 def bookmark_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each saved bookmark moved and how many wines it covered."""
+    """How each saved bookmark moved and how many wines it covered.
+
+    An audit trail of past syncs, in which replays show up as rewinds.
+    """
     log = WriteLog.open(spark, data_dir)
     return timeline.bookmark_history(log.commits(), history.version_history(log.writes()))
 
 
 def poll_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the index is in sync, and how many wines wait for the next sync."""
+    """Whether the index is in sync, and how many wines wait for the next sync.
+
+    It reads no text and writes nothing, so a scheduler can ask as often as it likes.
+    """
     return poll(WriteLog.open(spark, data_dir))
 
 
 def sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each commit waited until a sync first brought it into the index."""
+    """How long each commit waited until a sync first brought it into the index.
+
+    That wait is how long searches could be answered from outdated text.
+    """
     log = WriteLog.open(spark, data_dir)
     return timeline.sync_lag(log.commits(), log.writes())
 
 
 def sync_cost_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, the rows that a nightly rebuild would embed against those a sync needs."""
+    """Day by day, the rows that a nightly rebuild would embed against those a sync needs.
+
+    `new_text_rows` is what remains if the sync also reuses the vectors of unchanged text.
+    """
     log = WriteLog.open(spark, data_dir)
     return history.sync_cost_by_day(log.writes(), log.commits())
 
 
 def backlog_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every commit, about how many wines a sync resuming from there would look at."""
+    """For every commit, about how many wines a sync resuming from there would look at.
+
+    It prices a rewind to any commit in one pass, within a few percent.
+    """
     log = WriteLog.open(spark, data_dir)
     return timeline.backlog_estimate(log.commits(), log.all_writes())
 
 
 def searches_while_behind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the user searches that were answered while the index lagged behind the table."""
+    """Per day, the user searches that were answered while the index lagged behind the table.
+
+    It measures sync lag by the people whom it could have affected.
+    """
     log = WriteLog.open(spark, data_dir)
     backlogs = timeline.backlog_by_commit(log.commits(), log.all_writes())
     return timeline.searches_while_behind(read_input(spark, data_dir, "search_requests"), backlogs)

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cellarsync.operators.reviews import HEADER
+from cellarsync.queries import streams
 from cellarsync.schemas import INPUT_SCHEMAS
 from cellarsync.session import small_table
 from cellarsync.sources.keyed_table import KeyedTable
@@ -186,3 +187,9 @@ def test_a_file_written_long_ago_is_not_skipped(spark, tmp_path):
     os.utime(inbox.folder / "1.parquet", (a_year_ago, a_year_ago))
     inbox.stream.drain()
     assert counts == [1, 1]
+
+
+@pytest.mark.parametrize("query", [streams.stream_index_patches, streams.stream_search])
+def test_a_query_resumed_in_its_workspace_repeats_nothing(spark, odd_dir, path, query):
+    first, second = query(spark, odd_dir, path), query(spark, odd_dir, path)
+    assert sorted(second.inputFiles()) == sorted(first.inputFiles())

@@ -6,10 +6,14 @@ import numpy as np
 
 from cellarsync.functions.matrices import add_rows, row_slices, unit_rows
 from cellarsync.functions.neighbours import ROUGH_MARGIN
+from cellarsync.schemas import DISTANCE_DECIMALS
 
 # Unit vectors that differ by no more than this in any value point the same way.
 _SAME_DIRECTION = 1e-6
 
+# The distance of vectors that are more similar than this is rounded to 0.
+_NO_DISTANCE = 1 - 0.5 * 10**-DISTANCE_DECIMALS
+
 # First centres are fitted to a sample in memory only if it has this many vectors for each of them,
 # and if a step compares so few pairs that it is over sooner than a Spark job.
 _MIN_FITTING_ROWS = 4
@@ -79,7 +83,10 @@ def cells_needed(
     nearest = np.argpartition(-similarities, neighbours - 1, axis=1)[:, :neighbours]
     homes = nearest_centres(sample[nearest.ravel()], centres).reshape(nearest.shape)
     cell_ranks = np.argsort(np.argsort(-(queries @ centres.T), axis=1), axis=1) + 1
-    return float(np.quantile(np.take_along_axis(cell_ranks, homes, axis=1), share))
+    needed = np.take_along_axis(cell_ranks, homes, axis=1)
+    # Near copies can fill many cells, but all tie at distance 0, so those of the first cell do.
+    needed[np.take_along_axis(similarities, nearest, axis=1) > _NO_DISTANCE] = 1
+    return float(np.quantile(needed, share))
 
 
 def _fitted(sample: np.ndarray, wanted: int) -> np.ndarray:

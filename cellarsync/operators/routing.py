@@ -3,9 +3,15 @@
 A query takes cells from the nearest centre outwards until it has both `effort` cells and as many
 candidates as `effort` cells hold on average. Counting candidates, not only cells, is what keeps
 results full when cells are uneven, entries have been deleted or a filter leaves few.
+
+It also takes every cell whose centre trails the nearest by less than a margin. That adds hardly any
+for a query close to a centre. For one far from all of them it adds many, because its neighbours,
+such as wines of a style that was patched in after the training, may have fallen into any cell.
 """
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +24,24 @@ from cellarsync.functions.matrices import row_slices, to_matrix, unit_rows
 from cellarsync.functions.vectors import is_usable
 from cellarsync.operators.cells import Cells
 from cellarsync.operators.filters import passing_by_cell
+from cellarsync.schemas import VECTOR_WIDTH
 
 Effort = int | Column | None
 
+# The margin at the default effort; at an effort of 1 there is none. It is counted in standard
+# deviations of the chance similarity between two vectors that lie as far off centre as the query.
+MARGIN_DEVIATIONS = 3
+
 
 def route(queries: DataFrame, cells: Cells, k: int, effort: Effort = None) -> DataFrame:
     """The usable queries, each with `cells`: the cells to read for `k` hits, nearest first."""
     shared = queries.sparkSession.sparkContext.broadcast((cells.centres, cells.sizes))
-    average_size = _average_size(cells)
+    rule = _Rule.of(cells, k)
 
     @F.arrow_udf("array<int>")
     def cells_to_read(vectors: pa.Array, efforts: pa.Array) -> pa.Array:
         centres, sizes = shared.value
-        return _choose_cells(vectors, efforts, centres, lambda _: sizes, average_size, k)
+        return rule.choose(vectors, efforts, centres, lambda _: sizes)
 
     chosen = cells_to_read.asNondeterministic()("vector", _effort(cells, effort))
     return queries.where(is_usable()).withColumn("cells", chosen)
@@ -45,14 +56,14 @@ def route_filtered(
     pass it. The counts come from the entries' fields; their vectors are not read for this.
     """
     shared = queries.sparkSession.sparkContext.broadcast(cells.centres)
-    average_size = _average_size(cells)
+    rule = _Rule.of(cells, k)
 
     @F.arrow_udf("array<int>")
     def cells_to_read(vectors: pa.Array, efforts: pa.Array, passing: pa.Array) -> pa.Array:
         def sizes(part: slice) -> np.ndarray:
             return _dense_counts(passing[part], len(shared.value))
 
-        return _choose_cells(vectors, efforts, shared.value, sizes, average_size, k)
+        return rule.choose(vectors, efforts, shared.value, sizes)
 
     usable = queries.where(is_usable())
     chosen = cells_to_read.asNondeterministic()("vector", _effort(cells, effort), "passing")
@@ -60,12 +71,48 @@ def route_filtered(
     return counted.select(*queries.columns, chosen.alias("cells"))
 
 
-def _effort(cells: Cells, effort: Effort) -> Column:
-    return F.lit(cells.effort if effort is None else effort)
+@dataclass(frozen=True)
+class _Rule:
+    """What a task needs, beside the centres, to tell when a query has enough cells."""
+
+    k: int
+    average_size: float
+    margin_per_effort: float
+
+    @classmethod
+    def of(cls, cells: Cells, k: int) -> "_Rule":
+        average_size = cells.sizes.sum() / max(1, len(cells))
+        return cls(k, average_size, MARGIN_DEVIATIONS / (cells.effort - 1))
+
+    def choose(
+        self,
+        vectors: pa.Array,
+        efforts: pa.Array,
+        centres: np.ndarray,
+        sizes_for: Callable[[slice], np.ndarray],
+    ) -> pa.Array:
+        rows = unit_rows(to_matrix(vectors), np.float32)
+        chosen = []
+        for part in row_slices(len(rows), len(centres)):
+            effort = efforts[part].to_numpy()[:, None]
+            scores = rows[part] @ centres.T
+            least_cells = np.maximum(effort, self._within_margin(scores, effort))
+            least_candidates = np.maximum(self.k, effort * self.average_size)
+            # The cell that would store the query's own vector comes first, however close the call.
+            scores[np.arange(len(scores)), winning_centres(rows[part], centres, scores)] = np.inf
+            sizes = np.broadcast_to(sizes_for(part), scores.shape)
+            chosen.append(_outwards(scores, sizes, least_cells, least_candidates))
+        return pa.concat_arrays(chosen)
+
+    def _within_margin(self, scores: np.ndarray, effort: np.ndarray) -> np.ndarray:
+        best = scores.max(axis=1, keepdims=True)
+        deviation = (1 - best**2) / math.sqrt(VECTOR_WIDTH)
+        least = best - (effort - 1) * self.margin_per_effort * deviation
+        return np.count_nonzero(scores > least.astype(scores.dtype), axis=1, keepdims=True)
 
 
-def _average_size(cells: Cells) -> float:
-    return float(cells.sizes.sum()) / max(1, len(cells))
+def _effort(cells: Cells, effort: Effort) -> Column:
+    return F.lit(cells.effort if effort is None else effort)
 
 
 def _dense_counts(passing: pa.ListArray, n_cells: int) -> np.ndarray:
@@ -75,27 +122,6 @@ def _dense_counts(passing: pa.ListArray, n_cells: int) -> np.ndarray:
     return sizes
 
 
-def _choose_cells(
-    vectors: pa.Array,
-    efforts: pa.Array,
-    centres: np.ndarray,
-    sizes_for: Callable[[slice], np.ndarray],
-    average_size: float,
-    k: int,
-) -> pa.Array:
-    rows = unit_rows(to_matrix(vectors), np.float32)
-    least_cells = efforts.to_numpy()[:, None]
-    least_candidates = np.maximum(k, least_cells * average_size)
-    chosen = []
-    for part in row_slices(len(rows), len(centres)):
-        scores = rows[part] @ centres.T
-        # The cell that would store the query's own vector comes first, however close the call.
-        scores[np.arange(len(scores)), winning_centres(rows[part], centres, scores)] = np.inf
-        sizes = np.broadcast_to(sizes_for(part), scores.shape)
-        chosen.append(_outwards(scores, sizes, least_cells[part], least_candidates[part]))
-    return pa.concat_arrays(chosen)
-
-
 def _outwards(
     scores: np.ndarray, sizes: np.ndarray, least_cells: np.ndarray, least_candidates: np.ndarray
 ) -> pa.ListArray:

@@ -33,7 +33,7 @@ from cellarsync.schemas import FIELDS, KEY, VECTOR_WIDTH
 from cellarsync.session import cut_lineage
 
 # Queries that fit into this many bytes are broadcast; more are joined with the entries.
-MAX_BROADCAST_BYTES = 48 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 
 # A cell normally holds the square root of all entries; with this many times that it is crowded.
 _CROWDED_FACTOR = 8

@@ -202,12 +202,9 @@ class VectorIndex:
         filtered_on = FIELDS if "filters" in queries.columns else ()
         unasked = [name for name in filtered_on if name not in columns]
         candidates = self.candidates([*columns, *unasked])
-        route_length = 0
-        if self.is_approximate:
-            # A strict filter can send a query to every cell.
-            route_length = len(self.cells) if filtered_on else effort or self.cells.effort
-        routed = self.route(queries, k, effort)
-        hits = nearest(candidates, routed, k, tie_break, broadcast_limit(route_length))
+        # A strict filter or an unusual vector can send a query to every cell.
+        limit = broadcast_limit(len(self.cells or ()))
+        hits = nearest(candidates, self.route(queries, k, effort), k, tie_break, limit)
         return hits.drop(*unasked)
 
     @classmethod

@@ -13,6 +13,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # Stamps are in UTC whatever the session's zone is; this one changes its clocks in March.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -25,6 +25,11 @@ def test_copies_at_any_length_share_one_cell(spark):
     assert cells.sizes.tolist() == [59]
 
 
+def test_opposite_vectors_get_a_cell_each(spark):
+    (vector,) = clustered_vectors(1, 1)
+    assert train_cells(vector_table(spark, [vector, -vector] * 3)).sizes.tolist() == [3, 3]
+
+
 def test_rare_directions_get_cells_although_copies_fill_the_sample(spark, monkeypatch):
     monkeypatch.setattr(training, "SAMPLE_PER_CELL", 2)
     common, *rare = clustered_vectors(21, 21)
@@ -64,9 +69,21 @@ def test_clustered_vectors_need_little_effort(spark):
     assert train_cells(vector_table(spark, clustered_vectors(1500, 40))).effort == MIN_EFFORT
 
 
-def test_vectors_without_structure_keep_their_recall(spark):
-    noise = np.random.default_rng(0).standard_normal((1540, VECTOR_WIDTH))
-    entries, queries = vector_table(spark, noise[:1500]), vector_table(spark, noise[1500:], "query")
+def test_near_copies_do_not_raise_the_effort(spark):
+    vectors = clustered_vectors(3000, 60)
+    jitter = 1e-4 * np.random.default_rng(0).standard_normal((1000, VECTOR_WIDTH))
+    vectors[::3] = vectors[0] + jitter
+    entries = vector_table(spark, vectors)
+    cells = train_cells(entries, settle=False)
+    assert cells.effort == MIN_EFFORT
+    assert route(entries, cells, 10).selectExpr("avg(size(cells))").first()[0] < 1.5 * MIN_EFFORT
+
+
+@pytest.mark.parametrize("clustered", [False, True], ids=["among noise", "among clusters"])
+def test_queries_without_structure_keep_their_recall(spark, clustered):
+    noise = np.random.default_rng(7).standard_normal((1540, VECTOR_WIDTH))
+    stored = noise[:1500] + clustered * clustered_vectors(1500, 30)
+    entries, queries = vector_table(spark, stored), vector_table(spark, noise[1500:], "query")
     cells = train_cells(entries, settle=False)
     placed, routed = assign_cells(entries, cells.centres), route(queries, cells, 10)
     found = nearest(placed, routed, 10, ["entry_id"])

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from cellarsync.errors import EncoderMismatch, NotFound, VerificationFailed
 from cellarsync.functions.encoders import DEFAULT_ENCODER
 from cellarsync.operators.patches import ORIGIN, with_origin
+from cellarsync.operators.search import nearest
 from cellarsync.plans import maintenance
 from cellarsync.plans.tuning import cell_drift
 from cellarsync.queries import index_sql
 from cellarsync.queries.common import probe_vectors
+from cellarsync.schemas import VECTOR_WIDTH
 from cellarsync.sources.inputs import read_input
 from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.versioned import read_table
@@ -64,6 +66,26 @@ def test_compacting_an_approximate_index_changes_no_hit(spark, odd_dir, entries,
     assert_same_table(after, before)
 
 
+def test_wines_of_styles_unknown_to_the_cells_are_found(spark, path):
+    built = VectorIndex.create_approximate(
+        path, vector_table(spark, clustered_vectors(2000, 40), "wine_id")
+    )
+    random = np.random.default_rng(9)
+    styles = np.tile(random.standard_normal((10, VECTOR_WIDTH)), (24, 1))
+    new = styles + 0.8 * random.standard_normal(styles.shape)
+    index = built.replace(vector_table(spark, new[:200], "wine_id"))
+    queries = vector_table(spark, new[200:], "query")
+    exact = nearest(index.entries.select("wine_id", "vector"), queries, 10)
+    assert index.search(queries, 10).join(exact, ["query", "wine_id"]).count() >= 0.95 * 400
+
+
+def test_an_index_without_usable_vectors_finds_nothing(spark, path):
+    blanks = vector_table(spark, np.zeros((5, VECTOR_WIDTH)), "wine_id")
+    index = VectorIndex.create_approximate(path, blanks)
+    assert index.entries.count() == 5
+    assert index.search(vector_table(spark, clustered_vectors(2, 2), "query"), 3).isEmpty()
+
+
 def test_results_stay_full_when_nearby_cells_were_emptied(spark, path):
     vectors = clustered_vectors(400, 20)
     wines = vector_table(spark, vectors, "wine_id")

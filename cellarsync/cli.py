@@ -174,7 +174,7 @@ def run_reembed(spark: SparkSession, args: Args) -> None:
 def run_retrain(spark: SparkSession, args: Args) -> None:
     """Learn the index's cells anew from the vectors that it holds."""
     index = maintenance.retrain(VectorIndex.open(spark, args.index))
-    print(f"learnt {len(index.trained_cells or ())} cells")
+    print(f"learnt {index.n_cells} cells")
 
 
 def run_compact(spark: SparkSession, args: Args) -> None:

@@ -26,7 +26,7 @@ from cellarsync.functions.matrices import positions_by_value, to_matrix, usable_
 from cellarsync.functions.neighbours import Block, nearest_pairs
 from cellarsync.functions.predicates import is_among
 from cellarsync.functions.vectors import fingerprint, is_usable
-from cellarsync.operators.cells import rows_by
+from cellarsync.operators.cells import MAX_CELLS, rows_by
 from cellarsync.operators.filters import loosest_filter, pair_filter
 from cellarsync.operators.tiles import TILE_ROWS, cogroup_tiles
 from cellarsync.schemas import FIELDS, KEY, VECTOR_WIDTH
@@ -42,23 +42,21 @@ _CROWDED_FACTOR = 8
 Entries = DataFrame | Callable[[Collection[int]], DataFrame]
 
 
-def broadcast_limit(cells_per_query: int = 0) -> int:
-    """How many queries may be broadcast, each with a vector and this many cell numbers."""
-    return MAX_BROADCAST_BYTES // (4 * (VECTOR_WIDTH + cells_per_query))
-
-
 def nearest(
     entries: Entries,
     queries: DataFrame,
     k: int,
     tie_break: Sequence[str] = (KEY,),
-    max_broadcast: int = broadcast_limit(),
+    n_cells: int = MAX_CELLS,
 ) -> DataFrame:
     """The `k` nearest entries of each query.
 
     Few queries are broadcast and the entries scanned in place, without a shuffle of any vector.
-    Too many are handed to `nearest_in_bulk`.
+    Too many are handed to `nearest_in_bulk`. A routed query is sized as if it listed all `n_cells`,
+    which a strict filter or an unusual vector can bring about.
     """
+    numbers_per_query = VECTOR_WIDTH + (n_cells if "cells" in queries.columns else 0)
+    max_broadcast = MAX_BROADCAST_BYTES // (4 * numbers_per_query)
     queries = queries.where(is_usable())
     asked = queries.limit(max_broadcast + 1).toArrow()
     if len(asked) > max_broadcast:

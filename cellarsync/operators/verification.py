@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellarsync.errors import VerificationFailed
 from cellarsync.functions.vectors import cosine_distance, is_usable
+from cellarsync.operators.cells import MAX_CELLS
 from cellarsync.operators.keyed import narrow_to_keys, never_broadcast
 from cellarsync.operators.search import nearest
 from cellarsync.schemas import ENTRY_COLUMNS, KEY, WINE_COLUMNS
@@ -51,17 +52,17 @@ def compare_indexes(entries: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return held.union(expected).groupBy(KEY).agg(F.expr(f"{same} AS healthy"))
 
 
-def confirm_by_search(entries: DataFrame, probes: DataFrame) -> DataFrame:
+def confirm_by_search(entries: DataFrame, probes: DataFrame, n_cells: int = MAX_CELLS) -> DataFrame:
     """Search each probe's `vector` and tell whether its `wine_id` comes back first.
 
-    `probes` has one row per wine, may be routed and is read more than once. The result adds
-    `top_wine_id`, `distance` and `healthy`. Among equally near wines the probe's own one wins.
-    That is settled after the search, which therefore need not list all copies of a text.
+    `probes` has one row per wine, may be routed among `n_cells` and is read more than once. The
+    result adds `top_wine_id`, `distance` and `healthy`. Among equally near wines the probe's own
+    one wins. That is settled after the search, which therefore need not list all copies of a text.
     """
     routed = "cells" in probes.columns
     entries = entries.select(KEY, "vector", "cell_id") if routed else entries.select(KEY, "vector")
-    found = nearest(entries.withColumnRenamed(KEY, "top_wine_id"), probes, 1, ["top_wine_id"])
-    best = cut_lineage(found.drop("hit_rank"))
+    candidates = entries.withColumnRenamed(KEY, "top_wine_id")
+    best = cut_lineage(nearest(candidates, probes, 1, ["top_wine_id"], n_cells).drop("hit_rank"))
     beaten = best.where(f"top_wine_id != {KEY}").select(KEY, "distance")
     own = narrow_to_keys(entries, beaten).withColumnRenamed("vector", "own_vector")
     ties = (

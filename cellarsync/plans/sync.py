@@ -124,7 +124,7 @@ class IndexSync:
         if reuse_vectors:
             rows = cut_lineage(self._reusing_vectors(cut_lineage(changes), index))
         else:
-            rows = cut_lineage(index_rows(changes, self.encoder))
+            rows = cut_lineage(index_rows(_in_even_tasks(changes), self.encoder))
         size, newest = rows.agg(F.count("*"), F.max("changed_at")).first()
         return Batch(bookmark, newest or bookmark, size, rows, index)
 
@@ -146,8 +146,7 @@ class IndexSync:
             self.table.save_bookmark(batch.next_bookmark)
 
     def _described_wines(self, through: str | None) -> DataFrame:
-        # Splits of compressed text differ widely in rows, and each row is about to grow tenfold.
-        return described(self.table.snapshot(through).select(*TABLE_TYPES).repartition(KEY))
+        return described(_in_even_tasks(self.table.snapshot(through).select(*TABLE_TYPES)))
 
     def _reusing_vectors(self, changes: DataFrame, index: VectorIndex) -> DataFrame:
         actions = audit.sync_actions(changes, index.entries_for(changes))
@@ -174,3 +173,11 @@ def poll(table: ChangeSource) -> DataFrame:
         F.count("*").alias("pending_rows"),
         F.expr("if(count(*) = 0, 'in_sync', 'pending')").alias("status"),
     )
+
+
+def _in_even_tasks(wines: DataFrame) -> DataFrame:
+    """Splits of compressed text are few and uneven, and embedding makes each row ten times larger.
+
+    Rows that come straight from a shuffle by key are not shuffled again.
+    """
+    return wines.repartition(KEY)

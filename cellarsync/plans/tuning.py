@@ -36,7 +36,7 @@ def recall_curve(index: VectorIndex, queries: DataFrame, query_key: str, k: int)
     entries = index.entries.select(KEY, "vector", "cell_id")
     exact = nearest(entries, queries, k).groupBy(query_key).agg(F.max("distance").alias("reach"))
     found = (
-        nearest(entries, trials, k)
+        nearest(entries, trials, k, n_cells=n_cells)
         .join(exact, query_key)
         .groupBy("effort")
         .agg(F.expr("avg(int(distance <= reach))").alias("recall"))

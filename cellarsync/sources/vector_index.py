@@ -15,7 +15,7 @@ from cellarsync.functions.predicates import is_among
 from cellarsync.operators import routing
 from cellarsync.operators.cells import Cells, assign_cells, cells_per_group
 from cellarsync.operators.keyed import narrow_to_keys
-from cellarsync.operators.search import Entries, broadcast_limit, nearest
+from cellarsync.operators.search import Entries, nearest
 from cellarsync.operators.training import train_cells
 from cellarsync.schemas import FIELDS, KEY
 from cellarsync.sources.layout import Layout
@@ -134,6 +134,10 @@ class VectorIndex:
     def is_approximate(self) -> bool:
         return bool(self.version.notes["cells"])
 
+    @property
+    def n_cells(self) -> int:
+        return len(self.trained_cells or ())
+
     @cached_property
     def trained_cells(self) -> Cells | None:
         """The cells as they were learnt."""
@@ -202,9 +206,7 @@ class VectorIndex:
         filtered_on = FIELDS if "filters" in queries.columns else ()
         unasked = [name for name in filtered_on if name not in columns]
         candidates = self.candidates([*columns, *unasked])
-        # A strict filter or an unusual vector can send a query to every cell.
-        limit = broadcast_limit(len(self.cells or ()))
-        hits = nearest(candidates, self.route(queries, k, effort), k, tie_break, limit)
+        hits = nearest(candidates, self.route(queries, k, effort), k, tie_break, self.n_cells)
         return hits.drop(*unasked)
 
     @classmethod

@@ -22,6 +22,24 @@ def spark():
     return session
 
 
+@pytest.fixture
+def spark_at_scale(spark, monkeypatch):
+    """A session in which even small tables are past every size limit, as large ones would be."""
+    for limit in (
+        "functions.centres.MAX_FITTING_PAIRS",
+        "operators.cells.MAX_COLLECTED_BYTES",
+        "operators.keyed.MAX_BROADCAST_KEYS",
+        "operators.search.MAX_BROADCAST_BYTES",
+        "operators.timeline.MAX_LISTED_COMMITS",
+        "sources.versioned.MAX_BROADCAST_KEYS",
+        "sources.versioned.MAX_NEEDLESS_ROWS",
+    ):
+        monkeypatch.setattr(f"cellarsync.{limit}", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

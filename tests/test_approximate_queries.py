@@ -183,6 +183,19 @@ def test_similar_wines_are_other_near_wines(spark, data_dir):
     assert recall(result, "wine_id", lambda row: row["similar_wine_id"], wines, others, 5) >= 0.97
 
 
+@pytest.mark.parametrize(
+    "check",
+    [
+        test_filtered_search_fills_its_results,
+        test_streamed_search_answers_each_request_once,
+        test_search_after_patches_sees_only_the_patched_index,
+        test_every_patched_wine_comes_back_first,
+    ],
+)
+def test_past_every_size_limit(spark_at_scale, odd_dir, check):
+    check(spark_at_scale, odd_dir)
+
+
 def test_recall_rises_with_effort_until_search_is_exact(spark, data_dir):
     curve = approximate.ann_recall_curve(spark, data_dir).orderBy("effort").collect()
     for name in ("recall", "share_read", "mean_cells_read"):

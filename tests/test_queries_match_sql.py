@@ -39,6 +39,22 @@ USING_BOOKMARK = [
     "search_before_after_sync",
     "stream_poll",
 ]
+USING_SIZE_LIMITS = [
+    "upsert_commits",
+    "index_lookup",
+    "index_delete",
+    "index_insert",
+    "single_table_edit",
+    "stale_search_hits",
+    "sync_reusing_vectors",
+    "sync_equals_rebuild",
+    "edit_and_sync",
+    "end_to_end_run",
+    "stream_sync",
+    "stream_upsert",
+    "stream_poll",
+    "stream_index_patches",
+]
 
 
 def check(spark, name: str, data_dir: str) -> int:
@@ -66,3 +82,8 @@ def test_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", USING_BOOKMARK)
 def test_without_a_bookmark(spark, unsynced_dir, name):
     check(spark, name, unsynced_dir)
+
+
+@pytest.mark.parametrize("name", USING_SIZE_LIMITS)
+def test_past_every_size_limit(spark_at_scale, odd_dir, name):
+    assert check(spark_at_scale, name, odd_dir) > 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarsync.functions.matrices import usable_rows
 from cellarsync.functions.vectors import is_usable
+from cellarsync.operators import search
 from cellarsync.operators.cells import assign_cells
 from cellarsync.operators.routing import route
 from cellarsync.operators.search import nearest, nearest_in_bulk, nearest_others
@@ -14,10 +15,10 @@ from cellarsync.operators.training import train_cells
 from cellarsync.operators.verification import confirm_by_search
 from cellarsync.queries import search_sql
 from cellarsync.queries.common import probe_vectors
-from cellarsync.schemas import FIELDS
+from cellarsync.schemas import FIELDS, VECTOR_WIDTH
 from cellarsync.session import cut_lineage
 from cellarsync.sources.inputs import read_input
-from tests.support import assert_same_table, clustered_vectors, run_sql, unit, vector_table
+from tests.support import assert_same_table, clustered_vectors, plan_of, run_sql, unit, vector_table
 
 
 @pytest.mark.parametrize(
@@ -32,9 +33,11 @@ def test_small_tiles_give_the_exact_result(spark, odd_dir, filtered, statement):
     assert_same_table(hits.toArrow(), run_sql(statement, odd_dir))
 
 
-def test_too_many_queries_to_broadcast_are_joined(spark, odd_dir):
+def test_too_many_queries_to_broadcast_are_joined(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", 3 * 4 * VECTOR_WIDTH)
     entries = read_input(spark, odd_dir, "index_entries").select("entry_id", "wine_id", "vector")
-    hits = nearest(entries, probe_vectors(spark, odd_dir), 10, ["entry_id"], max_broadcast=3)
+    hits = nearest(entries, probe_vectors(spark, odd_dir), 10, ["entry_id"])
+    assert "CoGroups" in plan_of(hits)
     assert_same_table(hits.toArrow(), run_sql(search_sql.VECTOR_TOPK, odd_dir))
 
 

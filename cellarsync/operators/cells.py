@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,12 @@ class Cells:
     def __len__(self) -> int:
         return len(self.centres)
 
+    def counted(self, entries: DataFrame) -> "Cells":
+        """These cells with the sizes that they have in `entries`."""
+        counts = rows_by(entries.where("cell_id IS NOT NULL"), "cell_id")
+        sizes = [counts.get(cell, 0) for cell in range(len(self))]
+        return replace(self, sizes=np.array(sizes, np.int64))
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         columns = {
             "cell_id": np.arange(len(self), dtype=np.int32),

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -148,12 +148,7 @@ class VectorIndex:
     @cached_property
     def cells(self) -> Cells | None:
         """The cells with the number of entries that each holds now. No vector is read for that."""
-        if not self.is_approximate:
-            return None
-        counts = self.entries.where("cell_id IS NOT NULL").groupBy("cell_id").count().toArrow()
-        sizes = np.zeros(len(self.trained_cells), np.int64)
-        sizes[counts["cell_id"].to_numpy()] = counts["count"].to_numpy()
-        return replace(self.trained_cells, sizes=sizes)
+        return self.trained_cells.counted(self.entries) if self.is_approximate else None
 
     def require_encoder(self, encoder: Encoder) -> None:
         held = self.encoder_name or "an outside model"

@@ -28,18 +28,26 @@ def backfill(
 ) -> None:
     """Feed every row of the Parquet table at `path` through a streaming job, in several batches.
 
-    The table is streamed where it lies, unless it has fewer files than batches. Progress is saved
-    in `workspace`, so a backfill that was stopped goes on when it is called again.
+    The table is streamed where it lies. One with fewer files than `batches` is first cut into more.
+    Progress is saved in `workspace`, so a backfill that was stopped goes on when called again.
     """
     folder = Folder(spark, workspace)
     table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        path, files = folder.path_of("dealt"), batches
+    if len(table.inputFiles()) < batches:
+        path = folder.path_of("pieces")
         if not folder.exists("progress"):
-            table.repartition(batches).write.parquet(path)
-    rows = _reader(spark, schema).option("maxFilesPerTrigger", math.ceil(files / batches))
-    Stream(rows.parquet(path), job, folder.path_of("progress")).drain()
+            rows_per_file = math.ceil(table.count() / batches)
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    files_per_batch = _files_per_batch(len(table.inputFiles()), batches)
+    rows = _reader(spark, schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    Stream(rows, job, folder.path_of("progress")).drain()
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    """An even share, rounded up unless that would leave nothing for the last batch."""
+    share = math.ceil(files / batches)
+    return share if share * (batches - 1) < files else max(1, share - 1)
 
 
 def _reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:

@@ -158,8 +158,8 @@ def test_a_repeated_request_is_answered_once(spark, tmp_path, path):
     assert Version.latest(spark, path).number == 2
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_stopped_backfill_goes_on_and_delivers_every_row_once(spark, path, files):
+@pytest.mark.parametrize("files, n_batches", [(1, 3), (4, 4), (8, 3)])
+def test_a_stopped_backfill_goes_on_and_delivers_every_row_once(spark, path, files, n_batches):
     batches = []
 
     def keep(rows, batch_id):
@@ -174,7 +174,7 @@ def test_a_stopped_backfill_goes_on_and_delivers_every_row_once(spark, path, fil
     with pytest.raises(StreamingQueryException, match="stopped"):
         backfill(spark, f"{path}-table", "id bigint", keep_one_and_stop, path)
     backfill(spark, f"{path}-table", "id bigint", keep, path)
-    assert len(batches) == 3
+    assert len(batches) == n_batches
     assert sorted(row.id for batch in batches for row in batch) == list(range(60))
 
 

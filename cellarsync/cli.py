@@ -6,16 +6,19 @@ import logging
 import sys
 import time
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarsync.errors import CellarSyncError, VerificationFailed
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
+from cellarsync.functions.stamps import stamp_before
 from cellarsync.operators.audit import findings
 from cellarsync.operators.embedding import embedding
 from cellarsync.operators.filters import filters_column
 from cellarsync.plans import ingest, maintenance
 from cellarsync.plans.edit import edit_and_sync
+from cellarsync.plans.retention import unused_folders
 from cellarsync.plans.sync import IndexSync, poll, require_bookmark
 from cellarsync.queries.catalog import QUERIES
 from cellarsync.schemas import INPUT_SCHEMAS, KEY, VERSION_COLUMNS, WINE_COLUMNS
@@ -185,6 +188,13 @@ def run_compact(spark: SparkSession, args: Args) -> None:
     print(f"folded {waiting} patch rows")
 
 
+def run_unused(spark: SparkSession, args: Args) -> None:
+    """List the folders of the table or the index that can be removed."""
+    keep_since = stamp_before(timedelta(hours=args.keep_hours))
+    for folder in unused_folders(spark, args.table or args.index, keep_since):
+        print(folder)
+
+
 def run_queries(spark: SparkSession, args: Args) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
@@ -212,6 +222,7 @@ def run_query(spark: SparkSession, args: Args) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cellarsync", description="Keep a vector index in step.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--verbose", action="store_true", help="log what each step has done")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *locations: str, embeds: bool = False) -> argparse.ArgumentParser:
@@ -262,9 +273,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_reembed, "index", embeds=True)
     command(run_retrain, "index")
 
-    given = command(run_compact).add_mutually_exclusive_group(required=True)
-    given.add_argument("--table", help=_LOCATIONS["table"])
-    given.add_argument("--index", help=_LOCATIONS["index"])
+    _add_table_or_index(command(run_compact))
+    options = command(run_unused)
+    _add_table_or_index(options)
+    options.add_argument(
+        "--keep-hours", type=float, default=168, help="how far back reads and rewinds must work"
+    )
 
     command(run_queries)
     options = command(run_query, "data")
@@ -277,6 +291,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    if args.verbose:
+        logging.getLogger("cellarsync").setLevel(logging.INFO)
     try:
         args.run(create_session(args.master), args)
     except CellarSyncError as error:
@@ -285,6 +301,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _add_table_or_index(options: argparse.ArgumentParser) -> None:
+    given = options.add_mutually_exclusive_group(required=True)
+    given.add_argument("--table", help="the keyed table")
+    given.add_argument("--index", help=_LOCATIONS["index"])
+
+
 def _table(spark: SparkSession, args: Args) -> KeyedTable | WriteLog:
     if Folder(spark, args.table).exists("commit_timeline.parquet"):
         return WriteLog.open(spark, args.table)

@@ -1,0 +1,39 @@
+"""Tell which folders of a table or an index are no longer needed. Nothing is removed here."""
+
+from pyspark.sql import SparkSession
+
+from cellarsync.sources.files import Folder
+from cellarsync.sources.versioned import Version
+
+
+def unused_folders(spark: SparkSession, root: str, keep_since: str) -> list[str]:
+    """The folders that no state from the stamp `keep_since` onwards reads.
+
+    That includes what stopped or overtaken writers left behind. A table also keeps all that its
+    next sync will pull. A folder that a writer may still publish is newer than every commit, and
+    is never listed.
+    """
+    head = Version.latest(spark, root)
+    keep_since = min(keep_since, head.notes.get("bookmark") or keep_since)
+    used, oldest = set(), head
+    for oldest in head.history():
+        used |= oldest.folders
+        if oldest.stamp <= keep_since:
+            break
+    return [
+        f"{head.root}/{folder}"
+        for folder in _written_folders(spark, head.root)
+        if folder not in used and _stamp_in(folder) <= oldest.stamp
+    ]
+
+
+def _written_folders(spark: SparkSession, root: str) -> list[str]:
+    return [
+        f"{parent}/{name}"
+        for parent in ("data", "patches")
+        for name in Folder(spark, f"{root}/{parent}").names("*")
+    ]
+
+
+def _stamp_in(folder: str) -> str:
+    return folder.split("/")[1].removeprefix("write=").split("-")[0]

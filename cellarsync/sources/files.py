@@ -20,12 +20,19 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self._path}/{name}"
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._hadoop_path(self._path)).isDirectory()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
     def size(self, name: str) -> int:
         return self._files.getFileStatus(self._at(name)).getLen()
 
+    def names(self, pattern: str) -> list[str]:
+        matches = self._files.globStatus(self._at(pattern)) or ()
+        return [match.getPath().getName() for match in matches]
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among those matching a glob pattern."""
         matches = self._files.globStatus(self._at(pattern))

@@ -4,8 +4,8 @@ Spark's own overwrite removes old files before the new ones are complete. Here S
 writes to new folders, and one small numbered JSON file then says which of them make up the table:
 
     <root>/commits/0000000007.json
-    <root>/data/write=<id>/[<folder column>=<value>/]*.parquet
-    <root>/patches/<id>/*.parquet
+    <root>/data/write=<stamp>-<id>/[<folder column>=<value>/]*.parquet
+    <root>/patches/<stamp>-<id>/*.parquet
 
 A job that stops before that file exists has changed nothing, and a reader keeps the version that
 it opened. Nothing is deleted. A patch holds one new row for each of its keys; readers drop the
@@ -82,6 +82,12 @@ class Version:
         for number in range(self.number - 1, 0, -1):
             yield self._load(self.spark, self.root, _commit_name(number))
 
+    @property
+    def folders(self) -> set[str]:
+        """The written folders from which this version's rows, or its own changes, are read."""
+        paths = (*self.data, *self.patches, self.own_patch)
+        return {"/".join(path.split("/")[:2]) for path in paths if path}
+
     def draft(self, **notes: str | int | None) -> "Version":
         """The next version, so far with the same rows. Notes carry over unless given anew."""
         return replace(

@@ -5,11 +5,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarsync.errors import CellarSyncError
 from cellarsync.functions.stamps import next_stamp
 from cellarsync.operators import timeline
 from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, rivals_of
 from cellarsync.schemas import INPUT_SCHEMAS, KEY, NO_COMMIT, VERSION_ORDER
 from cellarsync.session import small_table
+from cellarsync.sources.files import Folder
 from cellarsync.sources.inputs import input_path, read_as
 
 
@@ -104,6 +106,8 @@ class WriteLog:
 
     def save_bookmark(self, bookmark: str) -> None:
         """Add a completed commit without rows, later than all others, that carries the bookmark."""
+        if not Folder(self.spark, self.timeline_path).is_folder():
+            raise CellarSyncError(f"{self.timeline_path} must be a folder to take a bookmark")
         stamp = next_stamp(_newest(self.timeline(), "commit_time"))
         commit = [(stamp, "completed", "upsert", bookmark)]
         row = small_table(self.spark, commit, INPUT_SCHEMAS["commit_timeline"])

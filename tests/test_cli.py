@@ -55,12 +55,15 @@ def test_from_csv_to_a_synced_index(run, tmp_path):
     assert "matches the table" in run("audit", *table, *index)
     assert "A dark red" in run("search", *index, "damson", "-k", 1)
     assert "bulk_insert" in run("log", *table)
+    assert "/data/write=" in run("unused", *index, "--keep-hours", 0)
+    assert "/data/write=" not in run("unused", *index)
 
 
 def test_a_log_can_be_polled_but_not_loaded_into(run, odd_dir):
     assert run("poll", "--table", odd_dir).startswith("pending")
     export = f"{odd_dir}/review_csv.parquet"
     assert "needs a keyed table" in run("ingest", "--input", export, "--table", odd_dir, status=1)
+    assert "must be a folder" in run("rewind", "--table", odd_dir, "0", status=1)
 
 
 def test_draining_a_stream_of_writes(run, spark, odd_dir, tmp_path):

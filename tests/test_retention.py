@@ -1,0 +1,56 @@
+from pathlib import Path
+
+import pytest
+
+from cellarsync.plans.retention import unused_folders
+from cellarsync.sources.keyed_table import KeyedTable
+from cellarsync.sources.versioned import Version, read_table, store_table
+from tests.support import texts_by_wine, wine, wines
+
+
+@pytest.fixture
+def path(tmp_path) -> str:
+    return str(tmp_path / "table")
+
+
+def spoil(folders: list[str]) -> None:
+    """Corrupt their files on purpose, so that any read of them fails."""
+    for folder in folders:
+        for file in Path(folder).rglob("*.parquet"):
+            file.write_bytes(b"not Parquet")
+
+
+def test_a_table_keeps_its_rows_and_what_the_next_sync_pulls(spark, path):
+    table = KeyedTable(spark, path)
+    loaded = table.load(wines(spark, wine(1, "first"), wine(2, "other", country="Brenmark")))
+    for text in ("second", "third"):
+        synced = table.upsert(wines(spark, wine(1, text)))
+    table.save_bookmark(synced)
+    table.upsert(wines(spark, wine(3, "pending")))
+    table.upsert(wines(spark, wine(1, "fourth")))
+
+    assert unused_folders(spark, path, keep_since=loaded) == []
+    unused = unused_folders(spark, path, keep_since=table.latest_commit())
+    assert len(unused) == 2
+    spoil(unused)
+    assert texts_by_wine(table.snapshot()) == {1: "fourth", 2: "other", 3: "pending"}
+    assert texts_by_wine(table.snapshot(synced)) == {1: "third", 2: "other"}
+    assert texts_by_wine(table.changes_since(synced)) == {1: "fourth", 3: "pending"}
+
+
+def test_a_draft_is_unused_only_once_it_has_been_overtaken(spark, path):
+    store_table(wines(spark, wine(1, "first")), path)
+    draft = Version.latest(spark, path).draft().patched(wines(spark, wine(1, "unpublished")))
+    assert unused_folders(spark, path, keep_since="9") == []
+
+    store_table(wines(spark, wine(1, "second")), path)
+    unused = unused_folders(spark, path, keep_since="9")
+    assert f"{path}/{draft.own_patch}" in unused
+    spoil(unused)
+    assert texts_by_wine(read_table(spark, path)) == {1: "second"}
+
+
+def test_nothing_is_listed_where_nothing_was_published(spark, path):
+    assert unused_folders(spark, path, keep_since="9") == []
+    Version.latest(spark, path).draft().overwritten(wines(spark, wine(1)))
+    assert unused_folders(spark, path, keep_since="9") == []

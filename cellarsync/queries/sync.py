@@ -121,6 +121,7 @@ def search_before_after_sync(spark: SparkSession, data_dir: str, k: int = TOP_K)
         return sync.index().search(probes, k).select("probe_id", KEY, F.col("hit_rank").alias(name))
 
     before = ranks("rank_before")
+    # Step by step, because without a bookmark the index before is simply empty, and no error.
     batch = sync.pull(bookmark)
     sync.apply(batch)
     sync.advance(batch, sync.verify(batch))

@@ -90,13 +90,16 @@ def _boilerplate(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFra
 
 
 def _without_lines(marked: DataFrame) -> DataFrame:
+    def rejoin(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
+
+    # Passing the lines as an argument keeps Spark from splitting the text again for each of them.
+    rejoined = F.transform(F.array(F.split("row.text", "\n")), rejoin)[0]
     has_cuts = F.col("dropped").isNotNull()
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    rejoined = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
     row = (
         F.col("row")
         .withField("text", F.when(has_cuts, rejoined).otherwise(F.col("row.text")))
         .withField("n_lines_dropped", F.coalesce(F.array_size("dropped"), F.lit(0)))
     )
-    split = marked.withColumn("lines", F.when(has_cuts, F.split("row.text", "\n")))
-    return split.select(F.inline(F.array(row)))
+    return marked.select(row.alias("row")).select("row.*")

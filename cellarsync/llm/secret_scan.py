@@ -23,6 +23,7 @@ CANDIDATE = (
     r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,512}+(?=["'])"""
     r"""|[A-Za-z0-9_+/-]{16,512}+(?:[A-Za-z0-9_+/-]{1,15}+(?![A-Za-z0-9_+/-]))?={0,2}"""
 )
+_SHORTEST_CANDIDATE = 8
 
 # Characters of text that a finding keeps from either side of its value.
 CONTEXT = 40
@@ -89,7 +90,7 @@ class SecretScanner:
         """Each finding with the `probability` that it is a secret, in place of any such column."""
         described = findings.select(F.struct("*").alias("finding"), _features(self.dictionary))
         finding = F.col("finding").withField("probability", F.expr(self.forest))
-        return described.select(F.inline(F.array(finding)))
+        return described.select(finding.alias("finding")).select("finding.*")
 
     def scan(self, documents: DataFrame, path: Column, least_probability: float = 0.5) -> DataFrame:
         """The likely secrets: doc_id, path, start, length, a masked `preview` and `probability`.
@@ -128,8 +129,9 @@ def find_candidates(documents: DataFrame, path: Column) -> DataFrame:
         f"right(col.gap, {CONTEXT}) AS gap_tail",
     )
     in_order = Window.partitionBy(*document).orderBy("pos")
-    earlier = F.lag(F.concat("gap_tail", "value"), default="").over(in_order)
-    later = F.lead(F.concat_ws("", "gap_head", "value")).over(in_order)
+    steps = range(1, CONTEXT // _SHORTEST_CANDIDATE + 1)
+    earlier = [F.lag(F.concat("gap_tail", "value"), n).over(in_order) for n in reversed(steps)]
+    later = [F.lead(F.concat_ws("", "gap_head", "value"), n).over(in_order) for n in steps]
     end = F.sum(F.col("gap_length") + F.col("length")).over(in_order)
     placed = trimmed.distinct().select(
         "doc_id",
@@ -137,8 +139,8 @@ def find_candidates(documents: DataFrame, path: Column) -> DataFrame:
         (end - F.col("length")).alias("start"),
         "length",
         "value",
-        F.right(F.concat(earlier, "gap_tail"), F.lit(CONTEXT)).alias("before"),
-        F.left(later, F.lit(CONTEXT)).alias("after"),
+        F.right(F.concat_ws("", *earlier, "gap_tail"), F.lit(CONTEXT)).alias("before"),
+        F.left(F.concat_ws("", *later), F.lit(CONTEXT)).alias("after"),
     )
     return placed.where("value IS NOT NULL")
 

@@ -35,7 +35,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     size = F.length("text").cast(docs.schema["n_chars"].dataType)
     rewritten = F.col("row").withField("text", F.col("text")).withField("n_chars", size)
     row = F.when(is_cut, rewritten).otherwise(F.col("row"))
-    return cleaned.where(~is_cut | F.col("text").rlike(r"\S")).select(F.inline(F.array(row)))
+    kept = cleaned.where(~is_cut | F.col("text").rlike(r"\S"))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

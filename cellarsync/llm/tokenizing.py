@@ -1,9 +1,11 @@
 """Turn texts into token ids inside tasks."""
 
 import os
+import string
+from array import array
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import batched, chain, pairwise
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,20 +14,28 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cellarsync.llm.words import Words, small_batches
+from cellarsync.llm.words import Words, text_runs
 
 # Ids travel between the jobs as binary values of this type.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of at most this many words, of at most this many characters.
-MAX_KNOWN_WORDS = 600_000
-_MAX_KNOWN_LENGTH = 32
+# A worker remembers at most this many bytes of words and their ids.
+MAX_KNOWN_BYTES = 24 << 20
 
-# New words are encoded so many at a time, with a rare word after each to mark its end.
-_WORDS_PER_CALL = 64
-_END_MARK = "~"
+# The more text is encoded at once, the fewer of its words are distinct.
+_SLICE_BYTES = 8 << 20
 
-_SPACING_PROBE = " It's  two,\tthree\r\nor\v4\fwords. "
+# A plain word is made of these letters, and may end in these marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '!"#$%&)*,.:;?'
+_PLAIN_WORD = f"^(?P<stem>[{_LETTERS}]+)(?P<marks>[{_MARKS}]*)$"
+
+_PROBE = " ".join(
+    [" It's  2,\tthree\r\nor\v4\fwords...", _LETTERS + _MARKS, *_LETTERS]
+    + [f"Word{mark}" for mark in _MARKS]
+)
+
+_NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,14 +47,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class DocumentEncoder:
     """Gives each whole text the ids of a tokenizer, without special tokens, and then `end_id`.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Such a one is
-    only asked for the words that a worker has not met yet, which is several times faster.
+    Some tokenizers ignore case, drop white space and cut between letters and marks, so that a word
+    gets the same ids wherever it stands. If a probe shows that, `by_words` is set: the tokenizer is
+    then only asked for words that a worker has not met yet, which is about ten times faster.
     """
 
-    # The tokenizer and a dictionary of words, of which each worker keeps a copy across its tasks.
+    # The tokenizer and the known words, of which each worker keeps a copy across its tasks.
     shared: Broadcast
     end_id: int
-    by_words: bool
+    # What each plain letter has become when it reaches the tokenizer's model.
+    spelling: dict[int, str]
+    by_words: bool = False
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, end_id: int) -> "DocumentEncoder":
@@ -52,62 +65,78 @@ class DocumentEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, mark, *words = _ids(tokenizer, [_SPACING_PROBE, _END_MARK, *_SPACING_PROBE.split()])
-        by_words = whole == list(chain(*words)) and len(mark) == 1
-        return cls(spark.sparkContext.broadcast((tokenizer, {})), end_id, by_words)
+        known = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.large_binary())}
+        spelling = {ord(letter): _as_the_model_sees(tokenizer, letter) for letter in _LETTERS}
+        encoder = cls(spark.sparkContext.broadcast((tokenizer, known)), end_id, spelling)
+        probe = pa.array([_PROBE])
+        return replace(encoder, by_words=encoder._by_words(probe) == encoder._whole(probe))
 
     def documents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         """The `doc_id` and the ids of the `text` of each row. A null text is an empty one."""
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = self._encode_by_words if self.by_words else self._encode_whole
-        end = _packed([self.end_id])
-        for batch in small_batches(batches):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
-                yield doc_id, np.frombuffer(ids + end, ID_TYPE)
-
-    def _encode_whole(self, texts: pa.Array) -> list[bytes]:
+        encode = self._by_words if self.by_words else self._whole
+        end = np.array([self.end_id], ID_TYPE).tobytes()
+        for batch in batches:
+            for rows in text_runs(batch["text"], _SLICE_BYTES):
+                texts = batch["text"][rows].cast(pa.string()).fill_null("")
+                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encode(texts)):
+                    yield doc_id, np.frombuffer(ids.as_py() + end, ID_TYPE)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
         tokenizer, _ = self.shared.value
-        return list(map(_packed, _ids(tokenizer, texts.fill_null("").to_pylist())))
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        return _packed(encode([text])[0].ids for text in texts.to_pylist())
 
-    def _encode_by_words(self, texts: pa.Array) -> list[bytes]:
+    def _by_words(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        distinct = self._ids_of_words(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        in_order = pa.array(distinct, pa.large_binary()).take(words.codes)
-        per_text = pa.LargeListArray.from_arrays(words.bounds, in_order)
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        stems, marks = pc.extract_regex(words.vocabulary, _PLAIN_WORD).flatten()
+        stems = pc.coalesce(pc.ascii_lower(stems), words.vocabulary)
+        parts = pa.concat_arrays([stems, marks.fill_null("")]).dictionary_encode()
+        ids = self._recalled(parts.dictionary).take(parts.indices)
+        per_word = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], _NOTHING)
+        per_text = pa.LargeListArray.from_arrays(words.bounds, per_word.take(words.codes))
+        return pc.binary_join(per_text, _NOTHING)
+
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones that are all letters go straight to the model."""
         tokenizer, known = self.shared.value
-        found = list(map(known.get, words))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        for position, ids in zip(missing, _encode_each(tokenizer, [words[i] for i in missing])):
-            found[position] = ids
-            if len(words[position]) <= _MAX_KNOWN_LENGTH:
-                known[words[position]] = ids
-        if len(known) > MAX_KNOWN_WORDS:
-            # Common words are met early, so it is the newest that make room.
-            for _ in range(len(known) - MAX_KNOWN_WORDS * 3 // 4):
-                known.popitem()
-        return found
-
-
-def _encode_each(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
-    """The ids of each word. Where a word itself yields the end mark, each is encoded alone."""
-    [[mark]] = _ids(tokenizer, [_END_MARK])
-    for group in batched(words, _WORDS_PER_CALL):
-        ids = np.array(_ids(tokenizer, [f" {_END_MARK} ".join((*group, ""))])[0], ID_TYPE)
-        ends = (np.flatnonzero(ids == mark) * ID_TYPE.itemsize).tolist()
-        if len(ends) == len(group):
-            packed, width = ids.tobytes(), ID_TYPE.itemsize
-            yield from [packed[last + width : end] for last, end in pairwise([-width, *ends])]
-        else:
-            yield from map(_packed, _ids(tokenizer, list(group)))
-
-
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+        # Asked this way round, Arrow builds its hash table of the smaller side.
+        asked_as = pc.index_in(known["words"], words)
+        places = np.full(len(words), -1)
+        places[asked_as.drop_null()] = np.flatnonzero(asked_as.is_valid())
+        is_bare = np.asarray(pc.match_substring_regex(words, f"^[{_LETTERS}]+$"))
+        bare, others = (np.flatnonzero((places < 0) & kind) for kind in (is_bare, ~is_bare))
+        spelt = " ".join(np.asarray(words.take(bare))).translate(self.spelling).split()
+        tokens = map(tokenizer.model.tokenize, spelt)
+        bare_ids = _packed([token.id for token in own] for own in tokens)
+
+        new = np.concatenate([bare, others])
+        places[new] = len(known["words"]) + np.arange(len(new))
+        all_words = pa.concat_arrays([known["words"], words.take(new)])
+        all_ids = pa.concat_arrays([known["ids"], bare_ids, self._whole(words.take(others))])
+        # Common words are met early, so it is the newest that make room.
+        kept = len(all_words)
+        while kept and all_words[:kept].nbytes + all_ids[:kept].nbytes > MAX_KNOWN_BYTES:
+            kept = kept * 7 // 8
+        known.update(words=all_words[:kept], ids=all_ids[:kept])
+        return all_ids.take(places)
+
+
+def _as_the_model_sees(tokenizer: Tokenizer, text: str) -> str:
+    if tokenizer.normalizer:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer:
+        text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
+
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    """One binary value for each list of ids."""
+    ids, ends = array("I"), [0]
+    for own in id_lists:
+        ids.extend(own)
+        ends.append(len(ids))
+    offsets = pa.py_buffer(np.array(ends, np.int64) * ID_TYPE.itemsize)
+    data = pa.py_buffer(np.array(ids, ID_TYPE))
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, offsets, data])

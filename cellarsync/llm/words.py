@@ -23,9 +23,9 @@ def runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(start, stop)
 
 
-def text_runs(texts: pa.Array) -> Iterator[slice]:
+def text_runs(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts that are small enough to work on at once."""
-    return runs(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
+    return runs(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,5 +25,9 @@ class EncoderMismatch(CellarSyncError):
     """The index holds vectors of another encoder, which do not compare with this one's."""
 
 
+class TrainingFailed(CellarSyncError):
+    """The cells of an approximate index did not settle."""
+
+
 class VerificationFailed(CellarSyncError):
     """What was read back is not what should have been written."""

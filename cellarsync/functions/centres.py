@@ -1,24 +1,77 @@
-"""Cell centres and the vectors around them, for one batch or one bounded sample."""
+"""Cell centres and the vectors around them, for one batch."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark import Broadcast, SparkContext
 
-from cellarsync.functions.matrices import add_rows, row_slices, unit_rows
+from cellarsync.functions.matrices import positions_by_value, row_dots, row_slices, unit_rows
 from cellarsync.functions.neighbours import ROUGH_MARGIN
-from cellarsync.schemas import DISTANCE_DECIMALS
+from cellarsync.schemas import VECTOR_WIDTH
+
+# One broadcast holds at most this many centres, 24 MiB.
+SHELF_ROWS = 16_384
 
 # Unit vectors that differ by no more than this in any value point the same way.
 _SAME_DIRECTION = 1e-6
 
-# The distance of vectors that are more similar than this is rounded to 0.
-_NO_DISTANCE = 1 - 0.5 * 10**-DISTANCE_DECIMALS
+_GROUPING_STEPS = 8
+
+
+@dataclass(frozen=True)
+class Shelves:
+    """Centres in broadcasts of bounded size, of which a task fetches only those that it needs."""
+
+    parts: Sequence[Broadcast]
+    rows_each: int
+
+    @classmethod
+    def of(cls, context: SparkContext, centres: np.ndarray) -> "Shelves":
+        starts = range(0, len(centres), SHELF_ROWS)
+        return cls([context.broadcast(centres[at : at + SHELF_ROWS]) for at in starts], SHELF_ROWS)
+
+    def take(self, cells: np.ndarray) -> np.ndarray:
+        centres = np.empty((len(cells), VECTOR_WIDTH))
+        for shelf, places in positions_by_value(cells // self.rows_each).items():
+            centres[places] = self.parts[shelf].value[cells[places] % self.rows_each]
+        return centres
+
+    def similarities(self, rows: np.ndarray) -> np.ndarray:
+        return np.hstack([rows @ part.value.T for part in self.parts])
 
-# First centres are fitted to a sample in memory only if it has this many vectors for each of them,
-# and if a step compares so few pairs that it is over sooner than a Spark job.
-_MIN_FITTING_ROWS = 4
-MAX_FITTING_PAIRS = 1 << 25
-FITTING_STEPS = 8
+
+@dataclass(frozen=True)
+class TwoLevels:
+    """Family f has the centres from `bounds[f]` up to `bounds[f + 1]`, around `heads[f]`.
+
+    A vector is compared with all heads, and then only with the centres of the `reach` nearest.
+    """
+
+    heads: np.ndarray
+    bounds: np.ndarray
+    reach: int
+    centres: Shelves
+
+    def cells_of(self, rows: np.ndarray) -> np.ndarray:
+        """The cell of each unit row. Equal rows get the same one in any batch."""
+        to_heads = (rows.astype(np.float64) @ self.heads.T).round(10)
+        families = np.sort(np.argsort(-to_heads, axis=1, kind="stable")[:, : self.reach], axis=1)
+        cells, scores = np.empty(families.shape, np.int32), np.empty(families.shape)
+        for family, places in positions_by_value(families.ravel()).items():
+            numbers = np.arange(*self.bounds[family : family + 2])
+            centres = self.centres.take(numbers).astype(np.float32)
+            for part in row_slices(len(places), len(numbers)):
+                own = rows[places[part] // families.shape[1]]
+                rough = own @ centres.T
+                cells.flat[places[part]] = numbers[winning_centres(own, centres, rough)]
+                scores.flat[places[part]] = rough.max(axis=1)
+        close = scores >= scores.max(axis=1, keepdims=True) - ROUGH_MARGIN
+        doubtful = close & (np.count_nonzero(close, axis=1, keepdims=True) > 1)
+        askers, rivals = rows[np.nonzero(doubtful)[0]], self.centres.take(cells[doubtful])
+        scores[doubtful] = row_dots(unit_rows(askers), unit_rows(rivals)).round(13)
+        return cells[np.arange(len(rows)), np.where(close, scores, -np.inf).argmax(axis=1)]
 
 
 def nearest_centres(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -58,45 +111,10 @@ def distinct_directions(matrix: np.ndarray) -> np.ndarray:
     return np.vstack([rows[:1], rows[1:][differ(rows[1:], rows[:-1])]])
 
 
-def first_centres(sample: np.ndarray, wanted: int) -> np.ndarray:
-    """Up to `wanted` centres for these distinct directions, with similar ones next to each other.
-
-    That order is what lets a search find its cells in a few folders or tiles.
-    """
-    centres = _fitted(sample, wanted)
-    families = nearest_centres(centres, _fitted(centres, math.isqrt(len(centres))))
-    return centres[np.argsort(families, kind="stable")]
-
-
-def is_quick_to_fit(sample: np.ndarray, centres: np.ndarray) -> bool:
-    return len(sample) * len(centres) <= MAX_FITTING_PAIRS
-
-
-def cells_needed(
-    sample: np.ndarray, centres: np.ndarray, neighbours: int, share: float, trials: int = 256
-) -> float:
-    """How many cells a search must read to find this share of its nearest sample vectors."""
-    picks = np.random.default_rng(0).permutation(len(sample))[:trials]
-    queries = sample[picks]
-    similarities = queries @ sample.T
-    similarities[np.arange(len(picks)), picks] = -np.inf
-    nearest = np.argpartition(-similarities, neighbours - 1, axis=1)[:, :neighbours]
-    homes = nearest_centres(sample[nearest.ravel()], centres).reshape(nearest.shape)
-    cell_ranks = np.argsort(np.argsort(-(queries @ centres.T), axis=1), axis=1) + 1
-    needed = np.take_along_axis(cell_ranks, homes, axis=1)
-    # Near copies can fill many cells, but all tie at distance 0, so those of the first cell do.
-    needed[np.take_along_axis(similarities, nearest, axis=1) > _NO_DISTANCE] = 1
-    return float(np.quantile(needed, share))
-
-
-def _fitted(sample: np.ndarray, wanted: int) -> np.ndarray:
-    """K-means from randomly chosen rows, which gives dense regions their share of the centres."""
-    centres = sample[np.random.default_rng(0).permutation(len(sample))[:wanted]]
-    if len(sample) < _MIN_FITTING_ROWS * len(centres) or not is_quick_to_fit(sample, centres):
-        return centres
-    for _ in range(FITTING_STEPS):
-        sums = np.zeros_like(centres)
-        add_rows(sums, nearest_centres(sample, centres), sample)
-        attracted = sums.any(axis=1)
-        centres[attracted] = unit_rows(sums[attracted])
-    return centres
+def families_of(centres: np.ndarray) -> np.ndarray:
+    """A family number for each centre: k-means of the centres into the root of their number."""
+    heads = centres[np.random.default_rng(0).permutation(len(centres))[: math.isqrt(len(centres))]]
+    for _ in range(_GROUPING_STEPS):
+        members = positions_by_value(nearest_centres(centres, heads)).values()
+        heads = unit_rows(np.array([centres[own].sum(axis=0) for own in members]), np.float32)
+    return nearest_centres(centres, heads)

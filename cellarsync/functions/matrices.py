@@ -67,12 +67,6 @@ def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
-def add_rows(totals: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> None:
-    """Add each of `rows` to the row of `totals` that `targets` names for it."""
-    for target, members in positions_by_value(targets).items():
-        totals[target] += rows[members].sum(axis=0, dtype=totals.dtype)
-
-
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Cut an `n_rows` by `n_columns` computation into runs of rows that are small in memory."""
     step = max(_MIN_SLICE_ROWS, _NUMBERS_PER_SLICE // max(1, n_columns))

@@ -1,17 +1,20 @@
 """Cells of similar vectors, into which an approximate cosine index is divided."""
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarsync.functions.centres import nearest_centres
+from cellarsync.functions.centres import Shelves, TwoLevels
 from cellarsync.functions.matrices import (
-    add_rows,
+    positions_by_value,
     row_dots,
     row_lengths,
     scattered,
@@ -21,12 +24,13 @@ from cellarsync.functions.matrices import (
     usable_rows,
 )
 from cellarsync.schemas import DISTANCE_DECIMALS, VECTOR_WIDTH
-from cellarsync.session import task_count
 
-CELLS_SCHEMA = "cell_id int, centre array<float>, n_entries bigint, mean_distance double"
+CELLS_SCHEMA = (
+    "cell_id int, centre array<float>, n_entries bigint, mean_distance double, family int"
+)
 
-# Bounds the broadcast centres at 96 MiB. Beyond four billion vectors the cells grow instead.
-MAX_CELLS = 65_536
+# A vector gets the nearest centre among those of this many families.
+REACH = 8
 
 # A search reads at least this many cells unless it is told otherwise.
 MIN_EFFORT = 8
@@ -38,17 +42,20 @@ MAX_COLLECTED_BYTES = 64 << 20
 Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Cells:
-    """Centres of unit length, with the number and mean distance of the vectors nearest to each.
+    """Centres of unit length, with the number and mean distance of the vectors in each cell.
 
-    Similar cells have numbers close to each other. `effort` is the number of cells that a search
+    Similar cells form a family and have consecutive numbers. A vector is placed by looking into the
+    `reach` nearest families, or into all for None. `effort` is the number of cells that a search
     should read to find nearly all true neighbours.
     """
 
     centres: np.ndarray
+    families: np.ndarray
     sizes: np.ndarray
     mean_distances: np.ndarray
+    reach: int | None = REACH
     effort: int = MIN_EFFORT
 
     def __len__(self) -> int:
@@ -60,25 +67,40 @@ class Cells:
         sizes = [counts.get(cell, 0) for cell in range(len(self))]
         return replace(self, sizes=np.array(sizes, np.int64))
 
+    def only(self, chosen: np.ndarray) -> "Cells":
+        """The chosen cells, numbered anew in the order given."""
+        arrays = (self.centres, self.families, self.sizes, self.mean_distances)
+        return Cells(*(values[chosen] for values in arrays), self.reach, self.effort)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         columns = {
             "cell_id": np.arange(len(self), dtype=np.int32),
             "centre": to_vectors(self.centres),
             "n_entries": self.sizes,
             "mean_distance": self.mean_distances,
+            "family": self.families,
         }
         return spark.createDataFrame(pa.table(columns), CELLS_SCHEMA)
 
     @classmethod
-    def from_frame(cls, frame: DataFrame, effort: int = MIN_EFFORT) -> "Cells":
+    def from_frame(cls, frame: DataFrame, reach: int | None, effort: int) -> "Cells":
         table = frame.toArrow().sort_by("cell_id")
-        sizes, distances = table["n_entries"].to_numpy(), table["mean_distance"].to_numpy()
-        return cls(to_matrix(table["centre"]), sizes, distances, effort)
+        numbers = (table[name].to_numpy() for name in ("family", "n_entries", "mean_distance"))
+        return cls(to_matrix(table["centre"]), *numbers, reach, effort)
+
+
+@lru_cache(maxsize=2)
+def shared_centres(context: SparkContext, cells: Cells) -> TwoLevels:
+    """The centres in the form in which tasks use them, broadcast once for successive jobs."""
+    starts = np.flatnonzero(np.diff(cells.families, prepend=-1))
+    heads = unit_rows(np.add.reduceat(cells.centres, starts))
+    shelves = Shelves.of(context, cells.centres)
+    return TwoLevels(heads, np.append(starts, len(cells)), cells.reach or len(heads), shelves)
 
 
 def cells_for(n_vectors: int) -> int:
     """The square root, rounded up: choosing cells and reading one then cost about the same."""
-    return min(math.isqrt(max(0, n_vectors - 1)) + 1, MAX_CELLS)
+    return math.isqrt(max(0, n_vectors - 1)) + 1
 
 
 def cells_per_group(n_cells: int, group_rows: int) -> int:
@@ -90,21 +112,25 @@ def cells_per_group(n_cells: int, group_rows: int) -> int:
 
 
 def rows_by(rows: DataFrame, column: str) -> dict[int, int]:
-    """Rows per cell or per group of cells. The cap on cells bounds what is collected."""
+    """Rows per cell or per group of cells, which are at most the root of the index's size."""
     return dict(rows.groupBy(column).count().collect())
 
 
-def assign_cells(entries: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add `cell_id`, the nearest centre's number. It is null for a vector that is not usable."""
-    shared = entries.sparkSession.sparkContext.broadcast(centres)
+def home_cell(spark: SparkSession, cells: Cells) -> Column:
+    """The cell that stores `vector`, and that a search for it reads first; null if unusable."""
+    shared = shared_centres(spark.sparkContext, cells)
 
     @F.arrow_udf("int")
     def cell_of(vectors: pa.Array) -> pa.Array:
         usable, rows = usable_rows(vectors)
-        cells = nearest_centres(unit_rows(rows, np.float32), shared.value)
-        return scattered(cells, usable, len(vectors))
+        return scattered(shared.cells_of(unit_rows(rows, np.float32)), usable, len(vectors))
+
+    return cell_of.asNondeterministic()("vector")
+
 
-    return entries.withColumn("cell_id", cell_of.asNondeterministic()("vector"))
+def assign_cells(entries: DataFrame, cells: Cells) -> DataFrame:
+    """Add `cell_id`, the `home_cell` of each entry."""
+    return entries.withColumn("cell_id", home_cell(entries.sparkSession, cells))
 
 
 def mean_directions(entries: DataFrame, n_cells: int) -> np.ndarray:
@@ -120,12 +146,12 @@ def mean_directions(entries: DataFrame, n_cells: int) -> np.ndarray:
 
 def with_centre_distance(entries: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add `centre_distance`: how far each entry lies from its cell's centre of unit length."""
-    shared = entries.sparkSession.sparkContext.broadcast(centres)
+    shared = Shelves.of(entries.sparkSession.sparkContext, centres)
 
     @F.arrow_udf("double")
     def distance(vectors: pa.Array, cells: pa.Array) -> pa.Array:
         usable, rows = usable_rows(vectors)
-        own = shared.value[cells.take(usable).to_numpy()]
+        own = shared.take(cells.take(usable).to_numpy())
         similarities = row_dots(rows, own) / row_lengths(rows)
         return scattered(1 - similarities, usable, len(vectors))
 
@@ -134,27 +160,30 @@ def with_centre_distance(entries: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def totals_by_cell(rows: DataFrame, shape: tuple[int, int], tally: Tally) -> np.ndarray:
-    """Add up what `tally` gives, to one row per cell. A task sends at most one row for each."""
+    """Add up what `tally` gives, to one row per cell. A task sends one for each cell it has met."""
 
-    def add_up(batches: Iterable[pa.RecordBatch], read: Tally) -> np.ndarray:
-        totals = np.zeros(shape)
-        for batch in batches:
-            add_rows(totals, *read(batch))
+    def add_up(batches: Iterable[pa.RecordBatch], read: Tally) -> dict[int, np.ndarray]:
+        totals = defaultdict(float)
+        for cells, values in map(read, batches):
+            for cell, members in positions_by_value(cells).items():
+                totals[cell] += values[members].sum(axis=0)
         return totals
 
     def task_totals(frame: DataFrame, read: Tally) -> DataFrame:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = add_up(batches, read)
-            used = np.flatnonzero(totals.any(axis=1)).astype(np.int32)
-            yield pa.record_batch({"cell_id": used, "totals": to_vectors(totals[used])})
+            if totals := add_up(batches, read):
+                sums = to_vectors(np.array(list(totals.values())))
+                yield pa.record_batch({"cell_id": np.fromiter(totals, np.int32), "totals": sums})
 
         return frame.mapInArrow(task, "cell_id int, totals array<double>")
 
     def subtotals(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return batch["cell_id"].to_numpy(), to_matrix(batch["totals"], shape[1])
 
-    tasks = task_count(rows.sparkSession)
-    partial = task_totals(rows.coalesce(tasks), tally)
-    if tasks * math.prod(shape) * 8 > MAX_COLLECTED_BYTES:
+    partial = task_totals(rows, tally)
+    if rows.rdd.getNumPartitions() * math.prod(shape) * 8 > MAX_COLLECTED_BYTES:
         partial = task_totals(partial.repartition("cell_id"), subtotals)
-    return add_up(partial.toArrow().to_batches(), subtotals)
+    result = np.zeros(shape)
+    for cell, total in add_up(partial.toArrow().to_batches(), subtotals).items():
+        result[cell] = total
+    return result

@@ -10,7 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.functions.neighbours import Passes
-from cellarsync.schemas import FIELDS
+from cellarsync.operators.keyed import salted_join
+from cellarsync.session import cut_and_measure
+
+# Up to this many distinct filters are broadcast; more are joined with the entries in a shuffle.
+MAX_BROADCAST_FILTERS = 100_000
 
 
 def filters_column() -> Column:
@@ -58,29 +62,38 @@ def pair_filter(filters: pa.ChunkedArray, entries: pa.Table) -> Passes:
     return passes
 
 
-def passing_by_cell(entries: DataFrame, filters: DataFrame) -> DataFrame:
+def passing_by_cell(entries: DataFrame, queries: DataFrame) -> DataFrame:
     """For each distinct value of `filters`, how many entries of each cell pass, as `passing`.
 
-    To keep the join an equi-join, each group of entries is offered under the four combinations of
-    its own and an unset country and variety. No list is longer than there are cells.
+    Entries are tested in the scan, so only counts by filter and cell are shuffled. To keep the join
+    an equi-join, each entry is offered under the four combinations of its own and an unset country
+    and variety. No list is longer than there are cells.
     """
-    groups = (
-        entries.where("cell_id IS NOT NULL")
-        .groupBy("cell_id", *FIELDS)
-        .agg(F.expr("count(*) AS n"))
-        .withColumn("country", F.expr("explode(array_distinct(array(country, NULL)))"))
-        .withColumn("variety", F.expr("explode(array_distinct(array(variety, NULL)))"))
+    distinct = queries.select("filters").distinct()
+    filters, (count,) = cut_and_measure(distinct, F.count("*"))
+    asked = filters.selectExpr("filters", "struct(filters.country, filters.variety) AS kind")
+    kinds = ", ".join(
+        f"struct({country} AS country, {variety} AS variety)"
+        for country in ("country", "string(NULL)")
+        for variety in ("variety", "string(NULL)")
+    )
+    offered = entries.where("cell_id IS NOT NULL").selectExpr(
+        "cell_id", "points", "price", f"explode(array_distinct(array({kinds}))) AS kind"
     )
+    if count <= MAX_BROADCAST_FILTERS:
+        pairs = offered.join(F.broadcast(asked), "kind")
+    else:
+        spread = offered.withColumn("values", F.struct("cell_id", "points", "price"))
+        pairs = salted_join(spread, asked, ["kind"], spread_by="values")
     # Spark orders NaN above every number, so it has to be ruled out on the greater side.
-    passes = F.expr("""
-        country <=> filters.country AND variety <=> filters.variety
-        AND (filters.min_points IS NULL OR nanvl(points, NULL) >= filters.min_points)
+    passes = """
+        (filters.min_points IS NULL OR nanvl(points, NULL) >= filters.min_points)
         AND (filters.max_price IS NULL OR price <= nanvl(filters.max_price, NULL))
-    """)
+    """
     return (
-        groups.join(filters.select("filters").distinct(), passes)
+        pairs.where(passes)
         .groupBy("filters", "cell_id")
-        .agg(F.expr("sum(n) AS n"))
+        .agg(F.expr("count(*) AS n"))
         .groupBy("filters")
         .agg(F.expr("collect_list(struct(cell_id, n)) AS passing"))
     )

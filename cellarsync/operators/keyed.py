@@ -1,5 +1,6 @@
 """Building blocks for keyed data in which one key may hold a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 # A salted join gives each task about this many rows of a hot key.
 ROWS_PER_SALT = 100_000
 
-# Only the heaviest keys are salted, which bounds the broadcast. The rest are joined unsalted.
+# In a larger table a salt takes more rows, so that no more keys than these need several.
 MAX_SALTED_KEYS = 10_000
 
 
@@ -43,11 +44,12 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str = KEY) -> DataFr
 def rivals_of(writes: DataFrame, stored: DataFrame) -> DataFrame:
     """A part of `stored` with at least the rows that could beat one of `writes`.
 
-    No row can whose `ts` is below all of theirs. That bound reaches the scan, so files that hold
-    only older versions are skipped on their statistics.
+    No row can whose `ts` is below all of theirs, or whose key is outside their range. Both bounds
+    reach the scan, so files that hold only such rows are skipped on their statistics.
     """
-    count, least_ts = writes.agg(F.count("*"), F.min("ts")).first()
-    return _narrowed(stored.where(F.col("ts") >= least_ts), writes.select(KEY), count)
+    count, least_ts, *keys = writes.agg(F.count("*"), F.min("ts"), F.min(KEY), F.max(KEY)).first()
+    in_bounds = stored.where((F.col("ts") >= least_ts) & F.col(KEY).between(*keys))
+    return _narrowed(in_bounds, writes.select(KEY), count)
 
 
 def _narrowed(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
@@ -82,14 +84,13 @@ def salted_join(
 
     Rows of a hot key are dealt to several tasks by the hash of `spread_by`, and their partners are
     copied to each. Adaptive execution cannot do that when `few` comes straight out of an aggregate
-    on the same key. The key columns of `many` are read twice.
+    on the same key. `many` is counted first, and its key columns are read twice.
     """
+    rows_per_salt = max(rows_per_salt, math.ceil(many.count() / MAX_SALTED_KEYS))
     hot_keys = F.broadcast(
         many.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_SALTED_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
     dealt = many.join(hot_keys, list(keys), "left").select(

@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarsync.functions.centres import winning_centres
+from cellarsync.functions.centres import TwoLevels
 from cellarsync.functions.matrices import row_slices, to_matrix, unit_rows
 from cellarsync.functions.vectors import is_usable
-from cellarsync.operators.cells import Cells
+from cellarsync.operators.cells import Cells, shared_centres
 from cellarsync.operators.filters import passing_by_cell
 from cellarsync.schemas import VECTOR_WIDTH
 
@@ -35,13 +35,12 @@ MARGIN_DEVIATIONS = 3
 
 def route(queries: DataFrame, cells: Cells, k: int, effort: Effort = None) -> DataFrame:
     """The usable queries, each with `cells`: the cells to read for `k` hits, nearest first."""
-    shared = queries.sparkSession.sparkContext.broadcast((cells.centres, cells.sizes))
-    rule = _Rule.of(cells, k)
+    shared = shared_centres(queries.sparkSession.sparkContext, cells)
+    rule, sizes = _Rule.of(cells, k), cells.sizes
 
     @F.arrow_udf("array<int>")
     def cells_to_read(vectors: pa.Array, efforts: pa.Array) -> pa.Array:
-        centres, sizes = shared.value
-        return rule.choose(vectors, efforts, centres, lambda _: sizes)
+        return rule.choose(vectors, efforts, shared, lambda _: sizes)
 
     chosen = cells_to_read.asNondeterministic()("vector", _effort(cells, effort))
     return queries.where(is_usable()).withColumn("cells", chosen)
@@ -55,19 +54,18 @@ def route_filtered(
     The stricter a filter, the more cells are read, up to an exact search of the few entries that
     pass it. The counts come from the entries' fields; their vectors are not read for this.
     """
-    shared = queries.sparkSession.sparkContext.broadcast(cells.centres)
-    rule = _Rule.of(cells, k)
+    shared = shared_centres(queries.sparkSession.sparkContext, cells)
+    rule, n_cells = _Rule.of(cells, k), len(cells)
 
     @F.arrow_udf("array<int>")
     def cells_to_read(vectors: pa.Array, efforts: pa.Array, passing: pa.Array) -> pa.Array:
         def sizes(part: slice) -> np.ndarray:
-            return _dense_counts(passing[part], len(shared.value))
+            return _dense_counts(passing[part], n_cells)
 
-        return rule.choose(vectors, efforts, shared.value, sizes)
+        return rule.choose(vectors, efforts, shared, sizes)
 
-    usable = queries.where(is_usable())
     chosen = cells_to_read.asNondeterministic()("vector", _effort(cells, effort), "passing")
-    counted = usable.join(passing_by_cell(entries, usable), "filters")
+    counted = queries.where(is_usable()).join(passing_by_cell(entries, queries), "filters")
     return counted.select(*queries.columns, chosen.alias("cells"))
 
 
@@ -88,18 +86,18 @@ class _Rule:
         self,
         vectors: pa.Array,
         efforts: pa.Array,
-        centres: np.ndarray,
+        levels: TwoLevels,
         sizes_for: Callable[[slice], np.ndarray],
     ) -> pa.Array:
         rows = unit_rows(to_matrix(vectors), np.float32)
         chosen = []
-        for part in row_slices(len(rows), len(centres)):
+        for part in row_slices(len(rows), levels.bounds[-1]):
             effort = efforts[part].to_numpy()[:, None]
-            scores = rows[part] @ centres.T
+            scores = levels.centres.similarities(rows[part])
             least_cells = np.maximum(effort, self._within_margin(scores, effort))
             least_candidates = np.maximum(self.k, effort * self.average_size)
             # The cell that would store the query's own vector comes first, however close the call.
-            scores[np.arange(len(scores)), winning_centres(rows[part], centres, scores)] = np.inf
+            scores[np.arange(len(scores)), levels.cells_of(rows[part])] = np.inf
             sizes = np.broadcast_to(sizes_for(part), scores.shape)
             chosen.append(_outwards(scores, sizes, least_cells, least_candidates))
         return pa.concat_arrays(chosen)

@@ -26,11 +26,11 @@ from cellarsync.functions.matrices import positions_by_value, to_matrix, usable_
 from cellarsync.functions.neighbours import Block, nearest_pairs
 from cellarsync.functions.predicates import is_among
 from cellarsync.functions.vectors import fingerprint, is_usable
-from cellarsync.operators.cells import MAX_CELLS, rows_by
+from cellarsync.operators.cells import rows_by
 from cellarsync.operators.filters import loosest_filter, pair_filter
 from cellarsync.operators.tiles import TILE_ROWS, cogroup_tiles
 from cellarsync.schemas import FIELDS, KEY, VECTOR_WIDTH
-from cellarsync.session import cut_lineage
+from cellarsync.session import cut_and_measure, cut_lineage
 
 # Queries that fit into this many bytes are broadcast; more are joined with the entries.
 MAX_BROADCAST_BYTES = 64 << 20
@@ -43,24 +43,18 @@ Entries = DataFrame | Callable[[Collection[int]], DataFrame]
 
 
 def nearest(
-    entries: Entries,
-    queries: DataFrame,
-    k: int,
-    tie_break: Sequence[str] = (KEY,),
-    n_cells: int = MAX_CELLS,
+    entries: Entries, queries: DataFrame, k: int, tie_break: Sequence[str] = (KEY,)
 ) -> DataFrame:
     """The `k` nearest entries of each query.
 
     Few queries are broadcast and the entries scanned in place, without a shuffle of any vector.
-    Too many are handed to `nearest_in_bulk`. A routed query is sized as if it listed all `n_cells`,
-    which a strict filter or an unusual vector can bring about.
+    Too many are handed to `nearest_in_bulk`. Either way the queries are computed once.
     """
-    numbers_per_query = VECTOR_WIDTH + (n_cells if "cells" in queries.columns else 0)
-    max_broadcast = MAX_BROADCAST_BYTES // (4 * numbers_per_query)
-    queries = queries.where(is_usable())
-    asked = queries.limit(max_broadcast + 1).toArrow()
-    if len(asked) > max_broadcast:
-        return nearest_in_bulk(entries, cut_lineage(queries), k, tie_break)
+    numbers = F.lit(VECTOR_WIDTH) + (F.size("cells") if "cells" in queries.columns else 0)
+    queries, (size,) = cut_and_measure(queries.where(is_usable()), F.sum(4 * numbers))
+    if size and size > MAX_BROADCAST_BYTES:
+        return nearest_in_bulk(entries, queries, k, tie_break)
+    asked = queries.toArrow()
     if "cells" in asked.column_names:
         entries = _of_cells(entries, pc.list_flatten(asked["cells"]).unique().to_pylist())
     if "filters" in asked.column_names:
@@ -69,8 +63,7 @@ def nearest(
     shared = entries.sparkSession.sparkContext.broadcast(asked.combine_chunks())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from ranking.best(pa.table(batch), shared.value).to_batches()
+        return ranking.running_best(batches, shared.value)
 
     return ranking.top(entries.mapInArrow(scan, ranking.schema(entries, queries)))
 
@@ -97,7 +90,7 @@ def nearest_in_bulk(
     entries, cell_sizes = _without_surplus_copies(entries, ranking, "filters" in queries.columns)
 
     def search_tile(found: pa.Table, asked: pa.Table) -> pa.Table:
-        return ranking.best(found, asked)
+        return ranking.best(found, asked).drop_columns("_asker")
 
     tiles = cogroup_tiles(entries, tie_break, queries, ranking.query_columns, cell_sizes, tile_rows)
     return ranking.top(tiles.applyInArrow(search_tile, ranking.schema(entries, queries)))
@@ -138,7 +131,7 @@ class _Ranking:
         return schema.add("distance", "double")
 
     def best(self, entries: pa.Table, queries: pa.Table) -> pa.Table:
-        """A few rows per query, which include its `k` best among these entries."""
+        """A few rows per query, with its position as `_asker`, which include its `k` best here."""
         usable, found = usable_rows(entries["vector"])
         entries = entries.drop_columns("vector").take(usable)
         order = pc.sort_indices(entries, [(name, "ascending") for name in self.tie_break])
@@ -153,7 +146,20 @@ class _Ranking:
         )
         columns = {name: queries[name].take(askers) for name in self.query_columns}
         columns |= {name: entries[name].take(hits) for name in self.entry_columns}
-        return pa.table(columns | {"distance": distances})
+        return pa.table(columns | {"distance": distances, "_asker": askers})
+
+    def running_best(
+        self, batches: Iterator[pa.RecordBatch], queries: pa.Table
+    ) -> Iterator[pa.RecordBatch]:
+        """Each query's `k` best among all the entries of a task."""
+        order = [(name, "ascending") for name in ("_asker", "distance", *self.tie_break)]
+        kept = []
+        for batch in batches:
+            hits = pa.concat_tables([*kept, self.best(pa.table(batch), queries)]).sort_by(order)
+            askers = hits["_asker"].to_numpy()
+            kept = [hits.filter(np.arange(len(hits)) - np.searchsorted(askers, askers) < self.k)]
+        for hits in kept:
+            yield from hits.drop_columns("_asker").to_batches()
 
     def top(self, hits: DataFrame) -> DataFrame:
         """Each query's `k` best overall. Spark applies the limit before the shuffle as well."""

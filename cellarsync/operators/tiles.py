@@ -49,7 +49,7 @@ def cogroup_tiles(
         groups.append((group, n_tiles, *blocks))
         n_tiles += math.prod(blocks)
 
-    # One row per group: the cap on cells bounds this broadcast.
+    # One short row per group of cells, and there are only as many cells as the root of the entries.
     layout = F.broadcast(small_table(spark, groups, _LAYOUT_SCHEMA))
     tasks = max(1, min(n_tiles, _TASKS_PER_CORE * task_count(spark)))
     found = _tiled(entries, layout, entry_key, "entry", "query").repartitionById(tasks, "_tile")

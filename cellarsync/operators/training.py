@@ -1,116 +1,107 @@
 """Learn the cells of an approximate index by spherical k-means.
 
-First centres come from a bounded sample. Every pass that moves them from there is a Spark job: the
-centres are broadcast, and each task returns one sum per cell.
+A sample only seeds the centres. Every pass that moves them is a Spark job over all usable vectors,
+which are first gathered by family, so that a task needs few centres and returns few sums.
 """
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarsync.functions.centres import (
-    FITTING_STEPS,
-    cells_needed,
-    differ,
-    distinct_directions,
-    first_centres,
-    is_quick_to_fit,
-    nearest_centres,
+from cellarsync.errors import TrainingFailed
+from cellarsync.functions.centres import differ, distinct_directions, families_of, nearest_centres
+from cellarsync.functions.matrices import (
+    positions_by_value,
+    row_dots,
+    scattered,
+    to_vectors,
+    unit_rows,
+    usable_rows,
 )
-from cellarsync.functions.matrices import row_dots, scattered, unit_rows, usable_rows
 from cellarsync.functions.vectors import is_usable
-from cellarsync.operators.cells import MAX_CELLS, MIN_EFFORT, Cells, cells_for, totals_by_cell
+from cellarsync.operators.cells import (
+    MIN_EFFORT,
+    REACH,
+    Cells,
+    assign_cells,
+    cells_for,
+    shared_centres,
+    totals_by_cell,
+)
+from cellarsync.operators.search import nearest
 from cellarsync.schemas import VECTOR_WIDTH
 from cellarsync.session import cut_lineage
 
 logger = logging.getLogger(__name__)
 
-# The sample that first centres are chosen from. It is collected, and holds about 192 MiB at most.
-SAMPLE_PER_CELL = 32
-MAX_SAMPLE = 2 * MAX_CELLS
-
-# The larger sample, which stays distributed, that centres are fitted to unless they must settle.
-TRAINING_PER_CELL = 128
-
 # Centres are settled once another pass would gain less than this share of the mean distance and
-# move less than this share of the vectors.
+# move less than this share of the vectors. Training fails if that takes more passes than these.
 SETTLED_GAIN = 0.02
 SETTLED_MOVES = 0.08
 MAX_PASSES = 50
 
-# The default effort is twice what finds this share of the ten nearest neighbours in the sample.
+# So many sampled vectors are searched exactly among all. The default effort is twice what finds
+# this share of their ten nearest neighbours.
+TRIAL_QUERIES = 512
 CALIBRATION_RECALL = 0.95
+_TRIAL_NEIGHBOURS = 10
 
 _ROUNDING_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
 class _Pass:
-    """What one pass found for the centres that attracted any vector."""
+    """Cells with the sizes and distances that a pass found, and the sums of their vectors."""
 
-    centres: np.ndarray
+    cells: Cells
     sums: np.ndarray
-    sizes: np.ndarray
     moved: int
 
     @property
-    def distances(self) -> np.ndarray:
-        """The total distance of each cell's vectors to its centre."""
-        return np.maximum(0, self.sizes - row_dots(self.sums, unit_rows(self.centres)))
+    def total_distance(self) -> float:
+        return self.cells.sizes @ self.cells.mean_distances
 
-    @property
-    def means(self) -> np.ndarray:
+    def recentred(self) -> tuple[Cells, np.ndarray]:
+        """The cells that have vectors, moved to their means, and the number that each had."""
+        used = np.flatnonzero(self.cells.sizes)
         has_direction = self.sums.any(axis=1, keepdims=True)
-        return np.where(has_direction, unit_rows(self.sums, np.float32), self.centres)
+        means = np.where(has_direction, unit_rows(self.sums, np.float32), self.cells.centres)
+        cells, order = _in_families(means[used], self.cells.reach)
+        return cells, used[order]
 
 
-def train_cells(rows: DataFrame, settle: bool = True, vector: Column | str = "vector") -> Cells:
-    """Learn cells from the usable vectors of `rows`, which `vector` names or computes.
+def train_cells(rows: DataFrame, reach: int | None = REACH) -> Cells:
+    """Learn settled cells from all usable vectors of `rows`, which are read more than once.
 
-    Passes over all vectors go on until the centres are settled. Without `settle`, the centres are
-    fitted to a sample, and only its vectors are computed. That serves searches nearly as well;
-    sizes and distances are then those of the sample before the centres' last step.
+    With a `reach` of None every vector lies in the cell of its very nearest centre, at the price of
+    comparing it with all of them.
     """
-    if settle:
-        vectors = rows.select(vector).toDF("vector")
-        size = total = vectors.where(is_usable()).count()
-    else:
-        vectors, size, total = _training_sample(rows, vector)
-    if not size:
-        return Cells(np.empty((0, VECTOR_WIDTH), np.float32), np.empty(0, np.int64), np.empty(0))
-    wanted = cells_for(total)
-    sample = _sample_directions(vectors, size, wanted)
-    centres = first_centres(sample, wanted)
-    if not is_quick_to_fit(sample, centres):
-        training = _training_sample(rows, vector)[0] if settle else vectors
-        for _ in range(FITTING_STEPS):
-            centres = _run_pass(training, centres).means
-    found = _run_pass(vectors, centres)
-    if settle:
-        found = _settled(vectors, found)
-    centres = found.centres if settle else found.means
-    effort = _calibrated_effort(sample, centres, total)
-    return Cells(centres, found.sizes, found.distances / found.sizes, effort)
-
-
-def _training_sample(rows: DataFrame, vector: Column | str) -> tuple[DataFrame, int, int]:
-    """A stored sample of the usable vectors, its size, and about how many it stands for."""
-    expected = rows.count()
-    while True:
-        share = min(1.0, TRAINING_PER_CELL * cells_for(expected) / max(1, expected))
-        vectors = rows.sample(share, seed=0).select(vector).toDF("vector")
-        drawn = cut_lineage(vectors.where(is_usable()))
-        size = drawn.count()
-        total = round(size / share)
-        if share == 1 or 2 * total >= expected:
-            return drawn, size, total
-        # Most vectors turned out to be unusable, so a larger share is needed.
-        expected = total
+    vectors = rows.select("vector")
+    count = vectors.where(is_usable()).count()
+    if not count:
+        return _unused(np.empty((0, VECTOR_WIDTH), np.float32), np.empty(0, np.int32), reach)
+    wanted = cells_for(count)
+    sample = np.random.default_rng(0).permutation(_sample_directions(vectors, count, wanted))
+    seeds, _ = _in_families(sample[:wanted], reach)
+    vectors = _gathered(vectors, seeds)
+    cells = _settled(vectors, seeds)
+    return replace(cells, effort=_calibrated_effort(vectors, cells, sample[-TRIAL_QUERIES:]))
+
+
+def _unused(centres: np.ndarray, families: np.ndarray, reach: int | None) -> Cells:
+    return Cells(centres, families, np.zeros(len(centres), np.int64), np.zeros(len(centres)), reach)
+
+
+def _in_families(centres: np.ndarray, reach: int | None) -> tuple[Cells, np.ndarray]:
+    """Empty cells around these centres, and the position in `centres` that each comes from."""
+    families = families_of(centres)
+    order = np.argsort(families, kind="stable")
+    return _unused(centres[order], families[order], reach), order
 
 
 def _sample_directions(vectors: DataFrame, n_usable: int, wanted: int) -> np.ndarray:
@@ -121,71 +112,99 @@ def _sample_directions(vectors: DataFrame, n_usable: int, wanted: int) -> np.nda
     sample = np.empty((0, VECTOR_WIDTH), np.float32)
     rest = vectors
     while n_usable:
-        share = min(1.0, min(SAMPLE_PER_CELL * wanted, MAX_SAMPLE) / n_usable)
+        share = min(1.0, (1.5 * wanted + TRIAL_QUERIES) / n_usable)
         _, drawn = usable_rows(rest.sample(share, seed=1).toArrow()["vector"])
         if not len(drawn):
             _, drawn = usable_rows(rest.where(is_usable()).limit(wanted).toArrow()["vector"])
         known, sample = len(sample), distinct_directions(np.vstack([sample, drawn]))
         if share == 1 or not known < len(sample) < wanted:
             break
-        rest = _other_directions(vectors, sample)
+        rest = _other_directions(vectors, _in_families(sample, None)[0])
         n_usable = rest.count()
     return sample
 
 
-def _other_directions(vectors: DataFrame, known: np.ndarray) -> DataFrame:
-    """The usable vectors that point in none of the `known` directions."""
-    shared = vectors.sparkSession.sparkContext.broadcast(known)
+def _other_directions(vectors: DataFrame, known: Cells) -> DataFrame:
+    """The usable vectors that point in the direction of none of the `known` centres."""
+    shared = shared_centres(vectors.sparkSession.sparkContext, known)
 
     @F.arrow_udf("boolean")
     def is_new(batch: pa.Array) -> pa.Array:
         usable, matrix = usable_rows(batch)
         rows = unit_rows(matrix, np.float32)
-        nearest = shared.value[nearest_centres(rows, shared.value)]
-        return scattered(differ(rows, nearest), usable, len(batch))
+        closest = shared.centres.take(shared.cells_of(rows))
+        return scattered(differ(rows, closest), usable, len(batch))
 
     return vectors.where(is_new("vector"))
 
 
-def _settled(vectors: DataFrame, current: _Pass) -> _Pass:
+def _gathered(vectors: DataFrame, seeds: Cells) -> DataFrame:
+    """The usable vectors, stored with those of a family together. Spark splits a large family."""
+    heads = shared_centres(vectors.sparkSession.sparkContext, seeds).heads.astype(np.float32)
+
+    @F.arrow_udf("int")
+    def family_of(batch: pa.Array) -> pa.Array:
+        usable, rows = usable_rows(batch)
+        return scattered(nearest_centres(unit_rows(rows, np.float32), heads), usable, len(batch))
+
+    placed = vectors.withColumn("family", family_of.asNondeterministic()("vector"))
+    return cut_lineage(placed.dropna(subset="family").hint("rebalance", "family").drop("family"))
+
+
+def _settled(vectors: DataFrame, seeds: Cells) -> Cells:
     """Move the centres until a pass shows that those before it needed no more moving."""
-    count = current.sizes.sum()
+    current = _run_pass(vectors, seeds)
+    count = current.cells.sizes.sum()
     for number in range(2, MAX_PASSES + 1):
-        following = _run_pass(vectors, current.means, previous=current.centres)
+        following = _run_pass(vectors, *current.recentred(), previous=current.cells)
         logger.info("pass %d moved %d of %d vectors", number, following.moved, count)
-        before, after = current.distances.sum(), following.distances.sum()
+        before, after = current.total_distance, following.total_distance
         small_gain = before - after <= SETTLED_GAIN * before + _ROUNDING_NOISE * count
         if small_gain and following.moved <= SETTLED_MOVES * count:
-            return current
+            return current.cells.only(current.cells.sizes > 0)
         current = following
-    logger.warning("the cells have not settled after %d passes", MAX_PASSES)
-    return current
+    raise TrainingFailed(f"the cells have not settled after {MAX_PASSES} passes")
 
 
-def _run_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None = None) -> _Pass:
-    """Give every vector to its nearest centre, counting those that `previous` placed elsewhere."""
-    shared = vectors.sparkSession.sparkContext.broadcast((centres, previous))
+def _run_pass(
+    vectors: DataFrame,
+    cells: Cells,
+    origins: np.ndarray | None = None,
+    previous: Cells | None = None,
+) -> _Pass:
+    """Give every vector a cell. It has moved unless `previous` had it in that cell's origin."""
+    context = vectors.sparkSession.sparkContext
+    before = shared_centres(context, previous) if previous else None
+    now = shared_centres(context, cells)
 
     def tally(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        now, before = shared.value
         exact = unit_rows(usable_rows(batch["vector"])[1])
         rows = exact.astype(np.float32)
-        cells = nearest_centres(rows, now)
-        earlier = cells if before is None else nearest_centres(rows, before)
-        return cells, np.column_stack([exact, np.ones(len(rows)), cells != earlier])
+        homes = now.cells_of(rows)
+        moved = origins[homes] != before.cells_of(rows) if before else np.zeros(len(rows))
+        return homes, np.column_stack([exact, np.ones(len(rows)), moved])
 
-    totals = totals_by_cell(vectors, (len(centres), VECTOR_WIDTH + 2), tally)
-    shared.destroy()
+    totals = totals_by_cell(vectors, (len(cells), VECTOR_WIDTH + 2), tally)
     sums, sizes, moved = totals[:, :-2], totals[:, -2].astype(np.int64), totals[:, -1]
-    used = sizes > 0
-    return _Pass(centres[used], sums[used], sizes[used], int(moved.sum()))
+    distances = np.maximum(0, sizes - row_dots(sums, unit_rows(cells.centres)))
+    measured = replace(cells, sizes=sizes, mean_distances=distances / np.maximum(1, sizes))
+    return _Pass(measured, sums, int(moved.sum()))
 
 
-def _calibrated_effort(sample: np.ndarray, centres: np.ndarray, total: int) -> int:
+def _calibrated_effort(vectors: DataFrame, cells: Cells, trials: np.ndarray) -> int:
     """Well-clustered vectors need few cells; those without structure end up searched in full."""
-    # The nearest neighbour within a tenth of the data is about the tenth nearest in all of it.
-    neighbours = min(math.ceil(10 * len(sample) / total), len(sample) - 1)
-    if neighbours < 1:
+    table = pa.table({"trial": np.arange(len(trials)), "vector": to_vectors(trials)})
+    entries = assign_cells(vectors, cells).withColumnRenamed("cell_id", "home")
+    queries = vectors.sparkSession.createDataFrame(table)
+    # The first hit is the trial vector itself.
+    hits = nearest(entries, queries, 1 + _TRIAL_NEIGHBOURS, ["home"]).where("hit_rank > 1")
+    trial, home, distance = map(np.asarray, hits.select("trial", "home", "distance").toArrow())
+    if not len(trial):
         return MIN_EFFORT
-    needed = cells_needed(sample, centres, neighbours, CALIBRATION_RECALL)
-    return max(MIN_EFFORT, math.ceil(2 * needed))
+    needed = np.empty(len(trial))
+    for number, own in positions_by_value(trial).items():
+        scores = cells.centres @ trials[number]
+        needed[own] = np.count_nonzero(scores >= scores[home[own], None], axis=1)
+    # Near copies can fill many cells, but all tie at distance 0, so those of the first cell do.
+    needed[distance == 0] = 1
+    return max(MIN_EFFORT, math.ceil(2 * np.quantile(needed, CALIBRATION_RECALL)))

@@ -1,11 +1,10 @@
 """Checks that a change has really reached the index. Each gives `wine_id` and `healthy`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.errors import VerificationFailed
 from cellarsync.functions.vectors import cosine_distance, is_usable
-from cellarsync.operators.cells import MAX_CELLS
 from cellarsync.operators.keyed import narrow_to_keys, never_broadcast
 from cellarsync.operators.search import nearest
 from cellarsync.schemas import ENTRY_COLUMNS, KEY, WINE_COLUMNS
@@ -25,7 +24,8 @@ def own_distances(fresh: DataFrame, entries: DataFrame) -> DataFrame:
     """How far each searchable fresh row is from what the index holds for its wine.
 
     No cosine distance is below 0, so an entry at 0 from its own text is a nearest match for that
-    text, however many copies of it exist. That proves it without a search of the whole index.
+    text, however many copies of it exist, provided that a search reaches it. So `entries` should
+    come from `VectorIndex.findable_entries_for`.
     """
     pairs = _beside_stored(fresh.where(is_usable()), entries)
     closest = pairs.groupBy(KEY).agg(F.expr("min(own_distance) AS own_distance"))
@@ -52,17 +52,23 @@ def compare_indexes(entries: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return held.union(expected).groupBy(KEY).agg(F.expr(f"{same} AS healthy"))
 
 
-def confirm_by_search(entries: DataFrame, probes: DataFrame, n_cells: int = MAX_CELLS) -> DataFrame:
-    """Search each probe's `vector` and tell whether its `wine_id` comes back first.
+def digest() -> Column:
+    """An aggregate that differs for any two sets of index rows with one row per wine."""
+    content = f"bit_xor(xxhash64({', '.join(ENTRY_COLUMNS)}))"
+    return F.expr(f"concat_ws(' ', count(*), 'rows with hash', {content}) AS digest")
 
-    `probes` has one row per wine, may be routed among `n_cells` and is read more than once. The
-    result adds `top_wine_id`, `distance` and `healthy`. Among equally near wines the probe's own
-    one wins. That is settled after the search, which therefore need not list all copies of a text.
+
+def search_own_wines(entries: DataFrame, probes: DataFrame) -> DataFrame:
+    """Search each probe's `vector`, and tell whether its `wine_id` is found at the best distance.
+
+    `probes` has one row per wine, may be routed and is read more than once. A probe with any hit
+    gets `top_wine_id`, the least wine at that `distance`, and `healthy`. Whether its own wine ties
+    is settled after the search, which therefore need not list all copies of a text.
     """
     routed = "cells" in probes.columns
     entries = entries.select(KEY, "vector", "cell_id") if routed else entries.select(KEY, "vector")
     candidates = entries.withColumnRenamed(KEY, "top_wine_id")
-    best = cut_lineage(nearest(candidates, probes, 1, ["top_wine_id"], n_cells).drop("hit_rank"))
+    best = cut_lineage(nearest(candidates, probes, 1, ["top_wine_id"]).drop("hit_rank"))
     beaten = best.where(f"top_wine_id != {KEY}").select(KEY, "distance")
     own = narrow_to_keys(entries, beaten).withColumnRenamed("vector", "own_vector")
     ties = (
@@ -70,15 +76,17 @@ def confirm_by_search(entries: DataFrame, probes: DataFrame, n_cells: int = MAX_
         .join(own, KEY)
         .where("array_contains(cells, cell_id)" if routed else "true")
         .where(cosine_distance("vector", "own_vector") <= F.col("distance"))
-        .selectExpr(KEY, f"{KEY} AS tied_wine_id")
+        .selectExpr(KEY, "true AS ties")
         .distinct()
     )
-    return (
-        best.join(ties, KEY, "left")
-        .withColumn("top_wine_id", F.coalesce("tied_wine_id", "top_wine_id"))
-        .withColumn("healthy", F.expr(f"top_wine_id = {KEY}"))
-        .drop("tied_wine_id")
-    )
+    healthy = F.expr(f"top_wine_id = {KEY} OR ties IS NOT NULL")
+    return best.join(ties, KEY, "left").withColumn("healthy", healthy).drop("ties")
+
+
+def confirm_by_search(entries: DataFrame, probes: DataFrame) -> DataFrame:
+    """Like `search_own_wines`, but among equally near wines the probe's own one comes first."""
+    first = F.expr(f"if(healthy, {KEY}, top_wine_id)")
+    return search_own_wines(entries, probes).withColumn("top_wine_id", first)
 
 
 def _beside_stored(fresh: DataFrame, entries: DataFrame) -> DataFrame:

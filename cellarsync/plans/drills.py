@@ -72,10 +72,10 @@ def restart_after_stop(sync: IndexSync) -> DataFrame:
     third finds nothing. The first also leaves a half-done index write behind, which needs no other
     cure: files without a commit are never read. Raises unless the index ends up equal to a rebuild.
     """
-    runs = []
+    runs, through = [], sync.table.latest_commit()
     for run_no, job in enumerate((_StoppingSync, IndexSync, IndexSync), start=1):
         try:
-            batch = job(sync.table, sync.index_path, sync.encoder).run()
+            batch = job(sync.table, sync.index_path, sync.encoder).run(through)
         except _Stopped as stop:
             batch = stop.batch
         runs.append(
@@ -97,16 +97,16 @@ def retry_after_lost_write(sync: IndexSync) -> DataFrame:
 
     The failed attempt leaves the bookmark alone, which is why the second pulls the same wines.
     """
-    start = require_bookmark(sync.table)
+    start, through = require_bookmark(sync.table), sync.table.latest_commit()
     attempts = []
     for attempt, write_arrives in enumerate((False, True), start=1):
         # A batch that changes no vector passes even without its write; rewind to pull it again.
         if sync.table.bookmark() != start:
             sync.table.save_bookmark(start)
-        batch = sync.pull(start)
+        batch = sync.pull(start, through)
         if write_arrives:
             sync.apply(batch)
-        written = sync.index().entries_for(batch.rows, batch.size)
+        written = sync.index().findable_entries_for(batch.rows, batch.size)
         checks = cut_lineage(verification.own_distances(batch.rows, written))
         try:
             sync.advance(batch, checks)
@@ -133,7 +133,7 @@ def replay_history(sync: IndexSync, stops: list[str]) -> DataFrame:
     results = [small_table(sync.table.spark, [], REPLAY_SCHEMA)]
     for number, through in enumerate(stops, start=1):
         if number == 1:
-            sync.build(through, approximate=False)
+            sync.build(through)
             pulled = sync.table.snapshot(through).count()
         else:
             pulled = sync.run(through).size

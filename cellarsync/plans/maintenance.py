@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellarsync.errors import VerificationFailed
 from cellarsync.functions.encoders import Encoder
 from cellarsync.operators import audit
-from cellarsync.operators.embedding import embedding, with_vectors
+from cellarsync.operators.embedding import with_vectors
 from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, newer_than
 from cellarsync.operators.patches import invalid_patches, patch_rows
 from cellarsync.operators.training import train_cells
@@ -47,7 +47,8 @@ def reembed(index: VectorIndex, encoder: Encoder) -> VectorIndex:
     """Move an index to another encoder by embedding its own descriptions again.
 
     The new entries are written and checked beside the old ones and replace them in one commit, so
-    vectors of the two encoders are never in use together.
+    vectors of the two encoders are never in use together. If the index has been changed since it
+    was opened, nothing is published and `CommitConflict` is raised.
     """
     expected = index.entries.count()
 
@@ -60,14 +61,16 @@ def reembed(index: VectorIndex, encoder: Encoder) -> VectorIndex:
     entries = with_vectors(index.entries, encoder=encoder).union(index.removals).drop("cell_id")
     cells = None
     if index.is_approximate:
-        cells = train_cells(index.entries, settle=False, vector=embedding("description", encoder))
-    return VectorIndex.create(index.path, entries, cells, encoder.name, check)
+        entries = cut_lineage(entries)
+        cells = train_cells(entries)
+    return index.rewrite(entries, cells, encoder.name, check)
 
 
 def retrain(index: VectorIndex) -> VectorIndex:
     """Learn cells from the vectors that the index holds now, and store it by them.
 
-    This is for an index whose cells have drifted, or that a stream has grown without any.
+    This is for an index whose cells have drifted, or that a stream has grown without any. If
+    it has been changed since it was opened, nothing is published and `CommitConflict` is raised.
     """
     rows = index.rows.drop("removed", "cell_id")
-    return VectorIndex.create_approximate(index.path, rows, index.encoder_name)
+    return index.rewrite(rows, train_cells(rows), index.encoder_name)

@@ -12,13 +12,14 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarsync.errors import MissingBookmark
+from cellarsync.errors import MissingBookmark, VerificationFailed
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
+from cellarsync.functions.vectors import is_usable
 from cellarsync.operators import audit, verification
 from cellarsync.operators.embedding import described, embedding, index_rows
 from cellarsync.operators.training import train_cells
 from cellarsync.schemas import KEY, NO_COMMIT, TABLE_TYPES
-from cellarsync.session import cut_lineage, small_table
+from cellarsync.session import cut_and_measure, cut_lineage, small_table
 from cellarsync.sources.vector_index import VectorIndex
 
 logger = logging.getLogger(__name__)
@@ -86,46 +87,58 @@ class IndexSync:
     def build(self, through: str | None = None, approximate: bool = True) -> BuildReport:
         """Write a fresh index and then save its bookmark.
 
-        The table is read as of one commit, the newest unless `through` names another, so whatever
-        is committed during the build stays pending. `approximate` also groups the entries into
-        cells; without them every search is exact and reads all vectors.
+        The table is read as of one commit, the newest settled one unless `through` names another,
+        so whatever is committed during the build stays pending. `approximate` also groups the
+        entries into cells; without them every search is exact and reads all vectors. The index is
+        published only if it reads back with as many entries as were embedded.
         """
-        through = through or self.table.latest_commit()
-        wines, cells = self._described_wines(through), None
-        if approximate:
-            # Embedding a sample twice costs less than keeping all vectors until cells are learnt.
-            wines = cut_lineage(wines)
-            cells = train_cells(wines, settle=False, vector=embedding("description", self.encoder))
-        entries = index_rows(wines, self.encoder)
-        index = VectorIndex.create(self.index_path, entries, cells, self.encoder.name)
-        written = index.entries.count()
+        through = through or self.table.settled_commit()
+        entries, (embedded,) = cut_and_measure(self.rebuilt_entries(through), F.count("*"))
+
+        def check(written: VectorIndex) -> None:
+            if (found := written.entries.count()) != embedded:
+                raise VerificationFailed(f"embedded {embedded} rows, but the index has {found}")
+
+        cells = train_cells(entries) if approximate else None
+        VectorIndex.create(self.index_path, entries, cells, self.encoder.name, check)
         self.table.save_bookmark(through)
-        report = BuildReport(wines.count() if approximate else written, written, through)
+        report = BuildReport(embedded, embedded, through)
         logger.info("built %s: %s", self.index_path, report)
         return report
 
-    def run(self, through: str | None = None, reuse_vectors: bool = False) -> Batch:
-        """Sync one batch of changes. Nothing is written if there are none."""
+    def run(
+        self, through: str | None = None, reuse_vectors: bool = False, by_search: bool = False
+    ) -> Batch:
+        """Sync one batch of changes, as `pull` gives it. Nothing is written if there are none.
+
+        With `by_search`, every fresh text is also searched for in full before the bookmark moves.
+        """
         batch = self.pull(require_bookmark(self.table), through, reuse_vectors)
         if batch.size:
             self.apply(batch)
-            self.advance(batch, self.verify(batch))
+            checks = self.verify(batch)
+            if by_search:
+                checks = checks.union(self.verify_by_search(batch).select(KEY, "healthy"))
+            self.advance(batch, checks)
         logger.info("synced %d wines; the bookmark is %s", batch.size, batch.next_bookmark)
         return batch
 
     def pull(self, bookmark: str, through: str | None = None, reuse_vectors: bool = False) -> Batch:
-        """Fetch and embed what changed after `bookmark`.
+        """Fetch and embed what changed after `bookmark`, up to the commit `through`.
 
-        With `reuse_vectors`, a wine whose text the index already holds keeps its vector, and each
-        row gets a `sync_action`. That trades a lookup in the index for calls of a costly model.
+        That is by default the newest settled one, so that the bookmark never passes a commit which
+        may still complete. With `reuse_vectors`, a wine whose text the index already holds keeps
+        its vector, and each row gets a `sync_action`. That trades a lookup in the index for calls
+        of a costly model.
         """
         index = self.index()
+        through = through or self.table.settled_commit()
         changes = self.table.changes_since(bookmark, through).select(*TABLE_TYPES, "changed_at")
         if reuse_vectors:
-            rows = cut_lineage(self._reusing_vectors(cut_lineage(changes), index))
+            rows = self._reusing_vectors(cut_lineage(changes), index)
         else:
-            rows = cut_lineage(index_rows(_in_even_tasks(changes), self.encoder))
-        size, newest = rows.agg(F.count("*"), F.max("changed_at")).first()
+            rows = index_rows(_in_even_tasks(changes), self.encoder)
+        rows, (size, newest) = cut_and_measure(rows, F.count("*"), F.max("changed_at"))
         return Batch(bookmark, newest or bookmark, size, rows, index)
 
     def apply(self, batch: Batch) -> VectorIndex:
@@ -135,10 +148,21 @@ class IndexSync:
         return batch.index.replace(rows)
 
     def verify(self, batch: Batch) -> DataFrame:
-        """Check the batch against the index that a reader would now open."""
-        written = self.index().entries_for(batch.rows, batch.size)
+        """Check that each row of the batch is stored, and where a search for its text looks."""
+        written = self.index().findable_entries_for(batch.rows, batch.size)
         return verification.check_changes(batch.rows, written)
 
+    def verify_by_search(self, batch: Batch) -> DataFrame:
+        """Search the index for each fresh text as a user would, at the default effort.
+
+        Gives `top_wine_id`, its `distance`, and as `healthy` whether the wine itself is as near.
+        """
+        index = self.index()
+        fresh = batch.rows.select(KEY, "vector").where(is_usable())
+        probes = cut_lineage(index.route(fresh, k=1))
+        found = verification.search_own_wines(index.entries, probes)
+        return probes.select(KEY).join(found, KEY, "left").fillna(False, "healthy")
+
     def advance(self, batch: Batch, checks: DataFrame) -> None:
         """Save the batch's bookmark, or raise and leave the old one if a check is not healthy."""
         verification.require_healthy(checks)

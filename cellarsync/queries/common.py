@@ -51,7 +51,7 @@ def new_sync(log: WriteLog) -> IndexSync:
 
 
 def built_sync(log: WriteLog, through: str) -> IndexSync:
-    """A new sync whose index, searched exactly, has been built as of the stamp `through`."""
+    """A new sync whose index has been built as of the stamp `through`."""
     sync = new_sync(log)
-    sync.build(through, approximate=False)
+    sync.build(through)
     return sync

@@ -1,12 +1,14 @@
 """Building the index from the table and keeping it in step.
 
-Each query first builds an index of its own from the data folder. To sync a table and an index that
-already exist, use `IndexSync` or the `sync` command.
+Each query first builds an index of its own from the data folder. That folder is a finished history,
+so they sync through its last completed commit and wait for no open one. To sync a live table and an
+index that already exist, use `IndexSync` or the `sync` command.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarsync.operators.search import nearest
 from cellarsync.plans import drills, edit
 from cellarsync.plans.ingest import load_export
 from cellarsync.plans.sync import IndexSync, poll
@@ -29,8 +31,8 @@ def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table is read as of one commit, so whatever is committed meanwhile stays pending.
     """
-    sync = new_sync(WriteLog.open(spark, data_dir))
-    sync.build()
+    log = WriteLog.open(spark, data_dir)
+    sync = built_sync(log, log.latest_commit())
     bookmark = F.lit(sync.table.bookmark()).alias("bookmark")
     return sync.index().entries.select(*ENTRY_COLUMNS, bookmark)
 
@@ -44,7 +46,7 @@ def sync_index(spark: SparkSession, data_dir: str) -> DataFrame:
     if (bookmark := log.bookmark()) == NO_COMMIT:
         return small_table(spark, [], _SYNCED_SCHEMA)
     sync = built_sync(log, bookmark)
-    sync.run()
+    sync.run(log.latest_commit())
     return sync.index().entries.select(
         *ENTRY_COLUMNS,
         (F.col("commit_time") > bookmark).alias("resynced"),
@@ -60,7 +62,7 @@ def sync_reusing_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     log = WriteLog.open(spark, data_dir)
     if (bookmark := log.bookmark()) == NO_COMMIT:
         return small_table(spark, [], _ACTIONS_SCHEMA)
-    batch = built_sync(log, bookmark).run(reuse_vectors=True)
+    batch = built_sync(log, bookmark).run(log.latest_commit(), reuse_vectors=True)
     return batch.rows.select(KEY, "commit_time", "sync_action")
 
 
@@ -103,12 +105,12 @@ def sync_with_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFram
     log = WriteLog.open(spark, data_dir)
     bookmark = log.bookmark()
     sync = IndexSync(stored_table(log, through=bookmark), new_workspace(spark, "index"))
-    sync.build(approximate=False)
+    sync.build()
     return drills.race_writers(sync, log, bookmark, probe_texts(spark, data_dir))
 
 
 def search_before_after_sync(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """How one sync changes the best hits of each standing text search.
+    """How one sync changes the exact best hits of each standing text search.
 
     A null rank marks a wine that the sync brought into the best hits, or pushed out of them.
     """
@@ -118,11 +120,12 @@ def search_before_after_sync(spark: SparkSession, data_dir: str, k: int = TOP_K)
     probes = probe_texts(spark, data_dir)
 
     def ranks(name: str) -> DataFrame:
-        return sync.index().search(probes, k).select("probe_id", KEY, F.col("hit_rank").alias(name))
+        hits = nearest(sync.index().entries.select(KEY, "vector"), probes, k)
+        return hits.select("probe_id", KEY, F.col("hit_rank").alias(name))
 
     before = ranks("rank_before")
     # Step by step, because without a bookmark the index before is simply empty, and no error.
-    batch = sync.pull(bookmark)
+    batch = sync.pull(bookmark, log.latest_commit())
     sync.apply(batch)
     sync.advance(batch, sync.verify(batch))
     return before.join(ranks("rank_after"), ["probe_id", KEY], "full")
@@ -134,7 +137,7 @@ def edit_and_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     The bookmark moves only if every probe finds its own wine first.
     """
     sync = IndexSync(stored_table(WriteLog.open(spark, data_dir)), new_workspace(spark, "index"))
-    sync.build(approximate=False)
+    sync.build()
     return edit.edit_and_sync(sync, read_input(spark, data_dir, "wine_edits")).wines
 
 

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +61,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def cut_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like `cut_lineage`, with the values of some aggregates that are taken in the same pass."""
+    seen = Observation()
+    named = (value.alias(f"value_{number}") for number, value in enumerate(aggregates))
+    return cut_lineage(rows.observe(seen, *named)), list(seen.get.values())
+
+
 def task_count(spark: SparkSession) -> int:
     """A number of tasks that keeps every core busy, also on a cluster that has yet to scale up."""
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,7 +13,7 @@ from cellarsync.errors import EncoderMismatch, NotFound
 from cellarsync.functions.encoders import Encoder
 from cellarsync.functions.predicates import is_among
 from cellarsync.operators import routing
-from cellarsync.operators.cells import Cells, assign_cells, cells_per_group
+from cellarsync.operators.cells import Cells, assign_cells, cells_per_group, home_cell
 from cellarsync.operators.keyed import narrow_to_keys
 from cellarsync.operators.search import Entries, nearest
 from cellarsync.operators.training import train_cells
@@ -37,13 +37,13 @@ Check = Callable[["VectorIndex"], None]
 
 def save_cells(spark: SparkSession, cells: Cells, path: str) -> DataFrame:
     """Store cells for later builds and searches, and return them as read back."""
-    draft = Version.latest(spark, path).draft(effort=cells.effort)
+    draft = Version.latest(spark, path).draft(reach=cells.reach, effort=cells.effort)
     return draft.overwritten(cells.to_frame(spark).coalesce(1), Layout("cell_id")).publish().rows
 
 
 def load_cells(spark: SparkSession, path: str) -> Cells:
     version = Version.latest(spark, path)
-    return Cells.from_frame(version.rows, version.notes["effort"])
+    return Cells.from_frame(version.rows, version.notes["reach"], version.notes["effort"])
 
 
 @dataclass(frozen=True)
@@ -78,20 +78,15 @@ class VectorIndex:
         check: Check | None = None,
     ) -> "VectorIndex":
         """Write `entries` in place of any earlier index; grouped by `cells`, if there are any."""
-        spark = entries.sparkSession
-        cells_folder = f"cells/{uuid.uuid4().hex}" if cells else None
-        draft = Version.latest(spark, path).draft(encoder=encoder_name, cells=cells_folder)
-        if cells:
-            save_cells(spark, cells, f"{draft.root}/{cells_folder}")
-        layout = _by_cell(cells, entries.columns) if cells else Layout(KEY)
-        return cls._publish(draft.overwritten(_stored_rows(entries, cells), layout), check)
+        latest = cls(Version.latest(entries.sparkSession, path))
+        return latest.rewrite(entries, cells, encoder_name, check)
 
     @classmethod
     def create_approximate(
         cls, path: str, entries: DataFrame, encoder_name: str | None = None
     ) -> "VectorIndex":
         """Learn cells from `entries`, which are read more than once, and write them by cell."""
-        return cls.create(path, entries, train_cells(entries, settle=False), encoder_name)
+        return cls.create(path, entries, train_cells(entries), encoder_name)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -115,6 +110,14 @@ class VectorIndex:
         """The entries of these wines. For wines that were just changed, only patches are read."""
         return _entries(self.version.rows_for(wines, count))
 
+    def findable_entries_for(self, wines: DataFrame, count: int | None = None) -> DataFrame:
+        """Like `entries_for`, but a vector is null unless a search for it is sure to read it."""
+        return _entries(self._as_findable(self.version.rows_for(wines, count)))
+
+    def findable_changes(self) -> DataFrame:
+        """The entries and removals that this very version wrote, with vectors nulled likewise."""
+        return self._as_findable(self.version.own_rows)
+
     def entries_in(self, cells: Collection[int]) -> DataFrame:
         """The entries of these cells, read without the folders and pages of other cells."""
         width = _cells_per_folder(self.trained_cells)
@@ -155,6 +158,21 @@ class VectorIndex:
         if held != encoder.name:
             raise EncoderMismatch(f"{self.path} has vectors of {held}, not {encoder.name}")
 
+    def rewrite(
+        self,
+        entries: DataFrame,
+        cells: Cells | None,
+        encoder_name: str | None,
+        check: Check | None = None,
+    ) -> "VectorIndex":
+        """Write `entries` in place of this version. If it is no longer the latest, that fails."""
+        cells_folder = f"cells/{uuid.uuid4().hex}" if cells else None
+        draft = self.version.draft(encoder=encoder_name, cells=cells_folder)
+        if cells:
+            save_cells(draft.spark, cells, f"{draft.root}/{cells_folder}")
+        layout = _by_cell(cells, entries.columns) if cells else Layout(KEY)
+        return self._publish(draft.overwritten(_stored_rows(entries, cells), layout), check)
+
     def replace(self, changes: DataFrame, check: Check | None = None) -> "VectorIndex":
         """Swap all entries of each wine in `changes` for its one row; a null vector leaves none."""
         draft = self.version.draft().patched(_stored_rows(changes, self.trained_cells))
@@ -201,9 +219,18 @@ class VectorIndex:
         filtered_on = FIELDS if "filters" in queries.columns else ()
         unasked = [name for name in filtered_on if name not in columns]
         candidates = self.candidates([*columns, *unasked])
-        hits = nearest(candidates, self.route(queries, k, effort), k, tie_break, self.n_cells)
+        hits = nearest(candidates, self.route(queries, k, effort), k, tie_break)
         return hits.drop(*unasked)
 
+    def _as_findable(self, stored: DataFrame) -> DataFrame:
+        """A search at any effort starts in its query's home cell, in the folder of that cell."""
+        if not self.is_approximate:
+            return stored
+        routed = stored.withColumn("_home", home_cell(self.version.spark, self.trained_cells))
+        folder = f"_home DIV {_cells_per_folder(self.trained_cells)}"
+        is_read = F.expr(f"cell_id <=> _home AND {FOLDER_COLUMN} <=> {folder}")
+        return routed.withColumn("vector", F.when(is_read, F.col("vector"))).drop("_home")
+
     @classmethod
     def _publish(cls, draft: Version, check: Check | None) -> "VectorIndex":
         if check:
@@ -234,7 +261,7 @@ def _stored_rows(entries: DataFrame, cells: Cells | None) -> DataFrame:
     if not cells:
         return rows
     folder = F.expr(f"cell_id DIV {_cells_per_folder(cells)}")
-    return assign_cells(rows, cells.centres).withColumn(FOLDER_COLUMN, folder)
+    return assign_cells(rows, cells).withColumn(FOLDER_COLUMN, folder)
 
 
 def _entries(stored_rows: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ def spark():
 def spark_at_scale(spark, monkeypatch):
     """A session in which even small tables are past every size limit, as large ones would be."""
     for limit in (
-        "functions.centres.MAX_FITTING_PAIRS",
         "operators.cells.MAX_COLLECTED_BYTES",
+        "operators.filters.MAX_BROADCAST_FILTERS",
         "operators.keyed.MAX_BROADCAST_KEYS",
         "operators.search.MAX_BROADCAST_BYTES",
         "operators.timeline.MAX_LISTED_COMMITS",
@@ -35,6 +35,7 @@ def spark_at_scale(spark, monkeypatch):
         "sources.versioned.MAX_NEEDLESS_ROWS",
     ):
         monkeypatch.setattr(f"cellarsync.{limit}", 0)
+    monkeypatch.setattr("cellarsync.functions.centres.SHELF_ROWS", 5)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session

@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarsync.schemas import INPUT_SCHEMAS, VECTOR_WIDTH
 from cellarsync.session import small_table
+from cellarsync.sources.layout import Layout
 
 WINE_SCHEMA = (
     "wine_id bigint, country string, variety string, points double, price double, "
@@ -110,3 +112,14 @@ def plan_of(rows: DataFrame) -> str:
     """The physical plan with nothing abbreviated."""
     explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(rows._jdf.queryExecution(), "formatted")
+
+
+def spoil_writes(monkeypatch, column: str, value: str) -> None:
+    """From now on, store the SQL expression `value` wherever rows with that column are written."""
+    write = Layout.write
+
+    def write_spoilt(layout: Layout, rows: DataFrame, path: str) -> None:
+        has_column = column in rows.columns
+        write(layout, rows.withColumn(column, F.expr(value)) if has_column else rows, path)
+
+    monkeypatch.setattr(Layout, "write", write_spoilt)

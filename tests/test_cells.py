@@ -1,7 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cellarsync.errors import TrainingFailed
 from cellarsync.functions import centres
+from cellarsync.functions.matrices import to_vectors, unit_rows
 from cellarsync.operators import cells as cells_module
 from cellarsync.operators import training
 from cellarsync.operators.cells import MIN_EFFORT, assign_cells
@@ -31,7 +34,7 @@ def test_opposite_vectors_get_a_cell_each(spark):
 
 
 def test_rare_directions_get_cells_although_copies_fill_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(training, "SAMPLE_PER_CELL", 2)
+    monkeypatch.setattr(training, "TRIAL_QUERIES", 1)
     common, *rare = clustered_vectors(21, 21)
     cells = train_cells(vector_table(spark, [*[common] * 880, *rare]))
     assert 15 <= len(cells.sizes) <= 30
@@ -39,7 +42,7 @@ def test_rare_directions_get_cells_although_copies_fill_the_sample(spark, monkey
 
 
 def test_few_usable_vectors_among_many_are_all_found(spark, monkeypatch):
-    monkeypatch.setattr(training, "SAMPLE_PER_CELL", 2)
+    monkeypatch.setattr(training, "TRIAL_QUERIES", 1)
     cells = train_cells(vector_table(spark, [*[[1.0]] * 5000, *clustered_vectors(4, 4)]))
     assert (len(cells.sizes), cells.sizes.sum()) == (2, 4)
 
@@ -53,16 +56,33 @@ def test_shuffled_totals_give_the_same_cells(spark, monkeypatch):
     np.testing.assert_allclose(shuffled.centres, collected.centres, atol=1e-6)
 
 
-@pytest.mark.parametrize("settle", [False, True])
-def test_many_centres_are_fitted_as_well_on_spark(spark, monkeypatch, settle):
-    def mean_distance() -> float:
-        cells = train_cells(vector_table(spark, clustered_vectors(900, 8)), settle)
-        assert cells.sizes.sum() == 900 and 15 <= len(cells) <= 30
-        return np.average(cells.mean_distances, weights=cells.sizes)
+def test_two_levels_settle_on_all_of_many_vectors_and_keep_their_recall(spark, monkeypatch):
+    monkeypatch.setattr(centres, "SHELF_ROWS", 50)
+    vectors = unit_rows(clustered_vectors(25_100, 90), np.float32)
+    stored = pa.table({"entry_id": range(25_000), "vector": to_vectors(vectors[100:])})
+    entries = spark.createDataFrame(stored).repartition(4)
+    cells = train_cells(entries)
+    assert cells.sizes.sum() == 25_000 and 80 <= len(cells) <= 159
+    assert len(set(cells.families)) > cells.reach
+
+    placed = assign_cells(entries, cells)
+    homes = placed.select("entry_id", "cell_id").toArrow().sort_by("entry_id")["cell_id"].to_numpy()
+    means = unit_rows(np.array([vectors[100:][homes == n].sum(axis=0) for n in range(len(cells))]))
+    distances = 1 - vectors[100:] @ means.T
+    assert np.mean(distances.argmin(axis=1) == homes) >= 0.9
+    reported = np.average(cells.mean_distances, weights=cells.sizes)
+    assert distances.min(axis=1).mean() >= 0.97 * reported
+
+    routed = route(vector_table(spark, vectors[:100], "query"), cells, 10)
+    exact = np.argsort(-vectors[:100] @ vectors[100:].T, axis=1)[:, :10]
+    hits = nearest(placed, routed, 10, ["entry_id"]).collect()
+    assert sum(hit.entry_id in exact[hit.query] for hit in hits) >= 970
 
-    in_memory = mean_distance()
-    monkeypatch.setattr(centres, "MAX_FITTING_PAIRS", 1000)
-    assert mean_distance() == pytest.approx(in_memory, rel=0.01)
+
+def test_cells_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(training, "MAX_PASSES", 2)
+    with pytest.raises(TrainingFailed):
+        train_cells(vector_table(spark, clustered_vectors(300, 6)))
 
 
 def test_clustered_vectors_need_little_effort(spark):
@@ -74,7 +94,7 @@ def test_near_copies_do_not_raise_the_effort(spark):
     jitter = 1e-4 * np.random.default_rng(0).standard_normal((1000, VECTOR_WIDTH))
     vectors[::3] = vectors[0] + jitter
     entries = vector_table(spark, vectors)
-    cells = train_cells(entries, settle=False)
+    cells = train_cells(entries)
     assert cells.effort == MIN_EFFORT
     assert route(entries, cells, 10).selectExpr("avg(size(cells))").first()[0] < 1.5 * MIN_EFFORT
 
@@ -84,8 +104,8 @@ def test_queries_without_structure_keep_their_recall(spark, clustered):
     noise = np.random.default_rng(7).standard_normal((1540, VECTOR_WIDTH))
     stored = noise[:1500] + clustered * clustered_vectors(1500, 30)
     entries, queries = vector_table(spark, stored), vector_table(spark, noise[1500:], "query")
-    cells = train_cells(entries, settle=False)
-    placed, routed = assign_cells(entries, cells.centres), route(queries, cells, 10)
+    cells = train_cells(entries)
+    placed, routed = assign_cells(entries, cells), route(queries, cells, 10)
     found = nearest(placed, routed, 10, ["entry_id"])
     exact = nearest(entries, queries, 10, ["entry_id"])
     assert found.join(exact, ["query", "entry_id"]).count() >= 0.95 * 400
@@ -95,7 +115,7 @@ def test_a_search_starts_in_the_cell_of_its_own_vector_among_near_copies(spark):
     jitter = 1e-4 * np.random.default_rng(0).standard_normal((900, VECTOR_WIDTH))
     entries = vector_table(spark, clustered_vectors(1, 1) + jitter)
     cells = train_cells(entries)
-    routed = route(assign_cells(entries, cells.centres), cells, k=1, effort=1)
+    routed = route(assign_cells(entries, cells), cells, k=1, effort=1)
     assert len(cells) >= 15
     assert routed.where("cells[0] = cell_id").count() == 900
 
@@ -104,6 +124,6 @@ def test_saved_cells_read_back_unchanged(spark, tmp_path):
     cells = train_cells(vector_table(spark, clustered_vectors(50, 3)))
     save_cells(spark, cells, str(tmp_path))
     loaded = load_cells(spark, str(tmp_path))
-    assert loaded.effort == cells.effort
-    for name in ("centres", "sizes", "mean_distances"):
+    assert (loaded.reach, loaded.effort) == (cells.reach, cells.effort)
+    for name in ("centres", "families", "sizes", "mean_distances"):
         np.testing.assert_array_equal(getattr(loaded, name), getattr(cells, name))

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from cellarsync.operators.filters import passing_by_cell
 from cellarsync.plans.sync import IndexSync
 from cellarsync.queries import approximate, embedding, index, ingest, search, table, timeline
+from cellarsync.queries.common import probe_vectors
+from cellarsync.sources.inputs import read_input
 from cellarsync.sources.write_log import WriteLog
 from tests.support import plan_of
 
@@ -81,3 +84,10 @@ def test_a_record_is_parsed_once(spark, tiny_dir):
 
 def test_a_text_is_embedded_once(spark, tiny_dir):
     assert plan_of(embedding.embed_queries(spark, tiny_dir)).count(") ArrowEvalPython") == 1
+
+
+def test_a_filtered_search_shuffles_only_counts_by_filter_and_cell(spark, tiny_dir):
+    entries = read_input(spark, tiny_dir, "index_entries").selectExpr("*", "wine_id % 9 AS cell_id")
+    plan = plan_of(passing_by_cell(entries, probe_vectors(spark, tiny_dir, filtered=True)))
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput.*", plan))
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"filters", "cell_id", "count", "buf"}

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cellarsync.functions.matrices import usable_rows
+from cellarsync.functions.matrices import to_vectors, usable_rows
 from cellarsync.functions.vectors import is_usable
 from cellarsync.operators import search
 from cellarsync.operators.cells import assign_cells
@@ -46,7 +46,7 @@ def test_a_third_of_both_sides_may_be_copies(spark):
     vectors[::3] = vectors[0]
     plain = vector_table(spark, vectors)
     cells = train_cells(plain)
-    entries = cut_lineage(assign_cells(plain, cells.centres))
+    entries = cut_lineage(assign_cells(plain, cells))
     queries = cut_lineage(route(vector_table(spark, vectors[:300], "query"), cells, 5, effort=2))
 
     joined = nearest_in_bulk(entries, queries, 5, ["entry_id"], tile_rows=40).toArrow()
@@ -86,3 +86,15 @@ def test_a_filter_that_nothing_passes_gives_no_rows(spark, odd_dir):
     nowhere = F.col("filters").withField("country", F.lit("Nowhere"))
     probes = probe_vectors(spark, odd_dir, filtered=True).withColumn("filters", nowhere)
     assert nearest(entries, probes, 10, ["entry_id"]).collect() == []
+
+
+def test_a_task_keeps_only_the_best_hits_of_all_its_batches():
+    vectors = to_vectors(clustered_vectors(60, 3))
+    entries = pa.table({"entry_id": range(60), "vector": vectors})
+    queries = pa.table({"query": [7, 8], "vector": vectors[:2]})
+    ranking = search._Ranking(4, ("entry_id",), ("query",), ("entry_id",))
+    in_steps, at_once = (
+        pa.Table.from_batches(ranking.running_best(entries.to_batches(size), queries))
+        for size in (5, 60)
+    )
+    assert len(in_steps) == 8 and in_steps == at_once

@@ -3,9 +3,13 @@ from dataclasses import replace
 import pytest
 
 from cellarsync.errors import CommitConflict, EncoderMismatch, MissingBookmark, VerificationFailed
+from cellarsync.functions.encoders import DEFAULT_ENCODER
 from cellarsync.operators.verification import compare_indexes, require_healthy
+from cellarsync.plans import maintenance
 from cellarsync.plans.edit import edit_and_sync
 from cellarsync.plans.sync import IndexSync, poll
+from cellarsync.queries import sync as sync_queries
+from cellarsync.queries.catalog import QUERIES
 from cellarsync.schemas import INPUT_SCHEMAS
 from cellarsync.session import small_table
 from cellarsync.sources.keyed_table import KeyedTable
@@ -13,7 +17,7 @@ from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.versioned import Version
 from cellarsync.sources.write_log import WriteLog
 from tests.encoders import ConstantEncoder, RecordingEncoder
-from tests.support import texts_by_wine, wine, wines, write_input
+from tests.support import spoil_writes, texts_by_wine, wine, wines, write_input
 
 TEXTS = {1: "ripe plum and oak", 2: "lemon and wet slate", 3: "tar and roses", 4: "honeyed quince"}
 
@@ -189,7 +193,66 @@ def test_a_log_commit_that_completes_late_is_not_missed(spark, tmp_path):
     log = WriteLog(spark, str(tmp_path / "writes.parquet"), str(tmp_path / "timeline"))
     sync = IndexSync(log, str(tmp_path / "index"))
     set_states("completed", "inflight", "completed")
-    assert sync.build(log.settled_commit(), approximate=False).bookmark == stamps[0]
+    assert sync.build(approximate=False).bookmark == stamps[0]
+    assert (sync.run().size, log.bookmark()) == (0, stamps[0])
     set_states("completed", "completed", "completed")
-    assert sync.run(log.settled_commit()).size == 2
+    assert sync.run().size == 2
+    assert_equals_rebuild(sync)
+
+
+@pytest.mark.parametrize(
+    "column, value",
+    [("cell_id", "int(NULL)"), ("cell_id", "1 - cell_id"), ("cell_group", "cell_group + 1")],
+)
+def test_a_row_where_no_search_looks_first_holds_the_bookmark(
+    spark, tmp_path, monkeypatch, column, value
+):
+    sync = built(spark, tmp_path, approximate=True)
+    commit(sync, wine(1, "fig"))
+    spoil_writes(monkeypatch, column, value)
+    with pytest.raises(VerificationFailed):
+        sync.run()
+    edits = small_table(spark, [(1, 1, "pear", "pear")], INPUT_SCHEMAS["wine_edits"])
+    assert not edit_and_sync(sync, edits).confirmed
+    assert pending(sync) == 1
+
+
+def test_a_search_does_not_confirm_a_row_that_it_cannot_reach(spark, tmp_path, monkeypatch):
+    sync = built(spark, tmp_path, approximate=True)
+    commit(sync, wine(6, TEXTS[2]), wine(7, TEXTS[2]), wine(8, ""))
+    batch = sync.pull(sync.table.bookmark())
+    spoil_writes(monkeypatch, "cell_id", "if(wine_id = 7, NULL, cell_id)")
+    sync.apply(batch)
+    assert sorted(sync.verify_by_search(batch).collect()) == [(6, 2, 0, True), (7, 2, 0, False)]
+
+
+def test_a_build_that_loses_a_row_publishes_nothing(sync, monkeypatch):
+    commit(sync, wine(1, "fig"))
+    spoil_writes(monkeypatch, "removed", "wine_id = 2")
+    with pytest.raises(VerificationFailed, match="embedded 4 rows, but the index has 3"):
+        sync.build(approximate=False)
+    assert (texts_by_wine(sync.index().entries), pending(sync)) == (TEXTS, 1)
+
+
+@pytest.mark.parametrize(
+    "rewrite", [maintenance.retrain, lambda index: maintenance.reembed(index, DEFAULT_ENCODER)]
+)
+def test_a_rewrite_cannot_undo_a_sync_that_ran_meanwhile(sync, rewrite):
+    opened = sync.index()
+    commit(sync, wine(1, "fig"))
+    sync.run()
+    with pytest.raises(CommitConflict):
+        rewrite(opened)
     assert_equals_rebuild(sync)
+
+
+@pytest.mark.parametrize(
+    "name", [name for name, query in QUERIES.items() if query.__module__ == sync_queries.__name__]
+)
+def test_every_sync_query_starts_by_learning_cells(spark, tiny_dir, monkeypatch, name):
+    def stop(entries):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr("cellarsync.plans.sync.train_cells", stop)
+    with pytest.raises(KeyboardInterrupt):
+        QUERIES[name](spark, tiny_dir)

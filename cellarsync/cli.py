@@ -6,19 +6,17 @@ import logging
 import sys
 import time
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarsync.errors import CellarSyncError, VerificationFailed
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
-from cellarsync.functions.stamps import stamp_before
 from cellarsync.operators.audit import findings
 from cellarsync.operators.embedding import embedding
 from cellarsync.operators.filters import filters_column
 from cellarsync.plans import ingest, maintenance
 from cellarsync.plans.edit import edit_and_sync
-from cellarsync.plans.retention import unused_folders
+from cellarsync.plans.single_table import SearchableTable
 from cellarsync.plans.sync import IndexSync, poll, require_bookmark
 from cellarsync.queries.catalog import QUERIES
 from cellarsync.schemas import INPUT_SCHEMAS, KEY, VERSION_COLUMNS, WINE_COLUMNS
@@ -32,7 +30,7 @@ from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.versioned import Version
 from cellarsync.sources.write_log import WriteLog
 from cellarsync.streaming import jobs
-from cellarsync.streaming.arrivals import read_arrivals
+from cellarsync.streaming.arrivals import MAX_BATCH_BYTES, read_arrivals
 from cellarsync.streaming.runner import Stream
 
 Args = argparse.Namespace
@@ -42,6 +40,8 @@ _LOCATIONS = {
     "input": "a CSV file or a folder of them; a path ending in .parquet holds one row per record",
     "table": "the keyed table, or a folder with wine_writes.parquet and commit_timeline.parquet",
     "index": "the vector index",
+    "target": "where to write the table that holds its own vectors",
+    "log": "a folder with wine_writes.parquet and the folder commit_timeline.parquet",
     "writes": "a folder in which Parquet files of writes arrive",
     "timeline": "the commit timeline of those writes",
     "progress": "a folder in which the stream keeps its progress",
@@ -71,7 +71,7 @@ def run_ingest(spark: SparkSession, args: Args) -> None:
 def run_build(spark: SparkSession, args: Args) -> None:
     """Embed every description, write a fresh index and save the first bookmark."""
     sync = IndexSync(_table(spark, args), args.index, _encoder(spark, args))
-    report = sync.build(sync.table.settled_commit(), approximate=not args.exact)
+    report = sync.build(approximate=not args.exact)
     print(
         f"embedded {report.rows_embedded} descriptions; the index has {report.index_rows} entries; "
         f"bookmark {report.bookmark}"
@@ -88,7 +88,7 @@ def run_edit(spark: SparkSession, args: Args) -> None:
         edits = small_table(spark, [edit], INPUT_SCHEMAS["wine_edits"])
     sync = IndexSync(_keyed_table(spark, args), args.index, _encoder(spark, args))
     report = edit_and_sync(sync, edits)
-    _show(report.wines.orderBy(report.wines.healthy.asc_nulls_last(), KEY))
+    _deliver(report.wines.orderBy(report.wines.healthy.asc_nulls_last(), KEY), args.output)
     if not report.confirmed:
         raise VerificationFailed("not every edit was confirmed, so they all stay pending")
     print(f"bookmark {sync.table.bookmark()}")
@@ -99,7 +99,7 @@ def run_sync(spark: SparkSession, args: Args) -> None:
     sync = IndexSync(_table(spark, args), args.index, _encoder(spark, args))
     while True:
         started = time.monotonic()
-        batch = sync.run(sync.table.settled_commit(), args.reuse_vectors)
+        batch = sync.run(reuse_vectors=args.reuse_vectors, by_search=args.by_search)
         seconds = time.monotonic() - started
         print(f"synced {batch.size} wines in {seconds:.2f} s; bookmark {batch.next_bookmark}")
         if args.every is None:
@@ -107,17 +107,21 @@ def run_sync(spark: SparkSession, args: Args) -> None:
         time.sleep(max(0, args.every - seconds))
 
 
+def run_follow(spark: SparkSession, args: Args) -> None:
+    """Sync as commits arrive on a log's timeline, sharing the bookmark with `sync` and `poll`."""
+    log = WriteLog.open(spark, args.log)
+    commits = read_arrivals(spark, log.timeline_path, INPUT_SCHEMAS["commit_timeline"])
+    job = jobs.sync_commits(IndexSync(log, args.index, _encoder(spark, args)))
+    _run(Stream(commits, job, args.progress), args.every)
+
+
 def run_stream(spark: SparkSession, args: Args) -> None:
-    """Keep an index in step with a stream of writes; drain what is there, or keep polling."""
+    """Keep an index in step with writes that arrive in any order, without a bookmark."""
     log = WriteLog(spark, args.writes, args.timeline)
     writes = read_arrivals(spark, args.writes, INPUT_SCHEMAS["wine_writes"], args.max_batch_bytes)
     job = jobs.sync_index(log.commits, args.index, _encoder(spark, args))
     job = jobs.holding_open_commits(job, log.timeline, f"{args.progress}/held")
-    stream = Stream(writes, job, args.progress)
-    if args.every is None:
-        stream.drain()
-    else:
-        stream.poll_every(f"{args.every} seconds").awaitTermination()
+    _run(Stream(writes, job, args.progress), args.every)
 
 
 def run_poll(spark: SparkSession, args: Args) -> None:
@@ -143,13 +147,17 @@ def run_search(spark: SparkSession, args: Args) -> None:
 
 
 def run_lookup(spark: SparkSession, args: Args) -> None:
-    """Show the current version of one wine."""
-    _show(_table(spark, args).lookup(args.wine_id).select(*VERSION_COLUMNS))
+    """Show the current version of one wine, or what the index holds for it."""
+    if args.table:
+        _show(_table(spark, args).lookup(args.wine_id).select(*VERSION_COLUMNS))
+    else:
+        entries = VectorIndex.open(spark, args.index).entries
+        _show(entries.where(entries[KEY] == args.wine_id).drop("vector"))
 
 
 def run_log(spark: SparkSession, args: Args) -> None:
-    """List the newest commits."""
-    _show(_table(spark, args).timeline().orderBy("commit_time", ascending=False))
+    """List the commits, newest first."""
+    _deliver(_table(spark, args).timeline().orderBy("commit_time", ascending=False), args.output)
 
 
 def run_rewind(spark: SparkSession, args: Args) -> None:
@@ -188,11 +196,11 @@ def run_compact(spark: SparkSession, args: Args) -> None:
     print(f"folded {waiting} patch rows")
 
 
-def run_unused(spark: SparkSession, args: Args) -> None:
-    """List the folders of the table or the index that can be removed."""
-    keep_since = stamp_before(timedelta(hours=args.keep_hours))
-    for folder in unused_folders(spark, args.table or args.index, keep_since):
-        print(folder)
+def run_migrate(spark: SparkSession, args: Args) -> None:
+    """Write one table with the fields and the vectors, which needs no index and no sync."""
+    merged = SearchableTable(spark, args.target, _encoder(spark, args))
+    merged.migrate(_table(spark, args).snapshot(), VectorIndex.open(spark, args.index))
+    _show(merged.table.snapshot().groupBy("vector_source").count())
 
 
 def run_queries(spark: SparkSession, args: Args) -> None:
@@ -212,11 +220,7 @@ def run_query(spark: SparkSession, args: Args) -> None:
     except (KeyError, TypeError, ValueError) as error:
         known = ", ".join(list(signature.parameters)[2:]) or "no parameters"
         raise CellarSyncError(f"{args.name} takes {known}") from error
-    result = query(spark, args.data, **settings)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(query(spark, args.data, **settings), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -247,14 +251,19 @@ def build_parser() -> argparse.ArgumentParser:
     given.add_argument("--edits", help="a Parquet table of edits")
     given.add_argument("--set", nargs=2, metavar=("WINE_ID", "DESCRIPTION"), help="a single edit")
     options.add_argument("--probe", help="a search that should find the single edit first")
+    _add_output(options)
 
     options = command(run_sync, "table", "index", embeds=True)
     options.add_argument("--reuse-vectors", action="store_true", help="embed only changed text")
+    options.add_argument("--by-search", action="store_true", help="verify by a search per wine")
     options.add_argument("--every", type=int, metavar="SECONDS", help="repeat until stopped")
 
+    options = command(run_follow, "log", "index", "progress", embeds=True)
+    options.add_argument("--every", type=int, metavar="SECONDS", help="keep polling until stopped")
+
     options = command(run_stream, "writes", "timeline", "index", "progress", embeds=True)
     options.add_argument("--every", type=int, metavar="SECONDS", help="keep polling until stopped")
-    options.add_argument("--max-batch-bytes", help="the most input for one batch, such as 200g")
+    options.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
 
     options = command(run_search, "index", embeds=True)
     options.add_argument("text")
@@ -266,25 +275,23 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--max-price", type=float)
 
     command(run_poll, "table")
-    command(run_lookup, "table").add_argument("wine_id", type=int)
-    command(run_log, "table")
+    options = command(run_lookup)
+    _add_table_or_index(options)
+    options.add_argument("wine_id", type=int)
+    _add_output(command(run_log, "table"))
     command(run_rewind, "table").add_argument("stamp")
     command(run_audit, "table", "index")
     command(run_reembed, "index", embeds=True)
     command(run_retrain, "index")
 
     _add_table_or_index(command(run_compact))
-    options = command(run_unused)
-    _add_table_or_index(options)
-    options.add_argument(
-        "--keep-hours", type=float, default=168, help="how far back reads and rewinds must work"
-    )
+    command(run_migrate, "table", "index", "target", embeds=True)
 
     command(run_queries)
     options = command(run_query, "data")
     options.add_argument("name", choices=QUERIES, metavar="NAME")
     options.add_argument("settings", nargs="*", metavar="PARAMETER=VALUE", help="such as k=3")
-    options.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    _add_output(options)
     return parser
 
 
@@ -307,6 +314,17 @@ def _add_table_or_index(options: argparse.ArgumentParser) -> None:
     given.add_argument("--index", help=_LOCATIONS["index"])
 
 
+def _add_output(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--output", help="a new folder for the whole result, as Parquet")
+
+
+def _run(stream: Stream, every: int | None) -> None:
+    if every is None:
+        stream.drain()
+    else:
+        stream.poll_every(f"{every} seconds").awaitTermination()
+
+
 def _table(spark: SparkSession, args: Args) -> KeyedTable | WriteLog:
     if Folder(spark, args.table).exists("commit_timeline.parquet"):
         return WriteLog.open(spark, args.table)
@@ -324,5 +342,12 @@ def _encoder(spark: SparkSession, args: Args) -> Encoder:
     return read_sentence_model(spark, args.model) if args.model else DEFAULT_ENCODER
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame, limit: int = _SHOWN_ROWS) -> None:
     rows.show(limit, truncate=80)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkFiles
 
 from cellarsync.functions.encoders import Encode, Encoder
 from cellarsync.functions.matrices import unit_rows
@@ -19,7 +19,7 @@ class SentenceEncoder(Encoder):
     """
 
     name: str
-    model: Broadcast
+    model_file: str
     tokenizer: Broadcast
     window_tokens: int = 256
     batch_size: int = 256
@@ -32,7 +32,7 @@ class SentenceEncoder(Encoder):
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         session = onnxruntime.InferenceSession(
-            self.model.value, options, providers=["CPUExecutionProvider"]
+            SparkFiles.get(self.model_file), options, providers=["CPUExecutionProvider"]
         )
         tokenizer = Tokenizer.from_buffer(self.tokenizer.value)
         tokenizer.no_padding()

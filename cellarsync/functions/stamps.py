@@ -24,11 +24,6 @@ def next_stamp(latest: str) -> str:
     return following if following > latest else latest + "0"
 
 
-def stamp_before(age: timedelta) -> str:
-    """The stamp of the moment that long ago."""
-    return _format(datetime.now(UTC) - age)
-
-
 def _format(moment: datetime) -> str:
     return moment.strftime(_CLOCK_FORMAT)[:STAMP_DIGITS]
 

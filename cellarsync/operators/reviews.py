@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellarsync.functions.text import decimal_number, whole_number
 from cellarsync.operators.keyed import latest_per_key, salted_join
 from cellarsync.schemas import KEY, WINE_COLUMNS
-from cellarsync.session import cut_lineage
+from cellarsync.session import cut_and_measure, cut_lineage
 
 # The export's header line. Its first field, the wine id, has no name.
 HEADER = ",country,description,designation,points,price,province,variety,winery"
@@ -20,6 +20,7 @@ CSV_SCHEMA = ", ".join(f"{name} string" for name in CSV_FIELDS)
 # Quotes are escaped by doubling them, and by nothing else.
 CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+_REVIEW_COLUMNS = (*WINE_COLUMNS, "record_id", "file_name")
 _VALUE_KINDS = ("null", "whole", "decimal", "text")
 
 
@@ -33,24 +34,19 @@ def parse_records(records: DataFrame) -> DataFrame:
     return _split(data_records(records)).drop("csv_text")
 
 
-def valid_reviews(records: DataFrame) -> DataFrame:
-    """The typed rows of the records that have an id, a country and a description."""
-    valid = _checked(records).where("reason IS NULL")
-    return valid.select(*WINE_COLUMNS, "record_id", "file_name")
-
-
 def loaded_reviews(records: DataFrame) -> DataFrame:
-    """One row per wine, from its last valid record."""
-    return latest_per_key(valid_reviews(records), order=["record_id"])
+    """One row per wine, from its last record that has an id, a country and a description."""
+    return _last_valid(_checked(records))
 
 
-def count_records(records: DataFrame) -> DataFrame:
-    """One row: records read, records dropped as invalid, and wines kept."""
-    return _checked(records).selectExpr(
-        "count_if(holds_data) AS records_read",
-        "count_if(holds_data AND reason IS NOT NULL) AS records_dropped",
-        f"count(DISTINCT if(reason IS NULL, {KEY}, NULL)) AS rows_kept",
-    )
+def loaded_and_counted(records: DataFrame) -> tuple[DataFrame, int, int]:
+    """`loaded_reviews`, with the numbers of records read and of those dropped as invalid.
+
+    The records are parsed once, however often the result is read.
+    """
+    checked = _checked(data_records(records)).select(*_REVIEW_COLUMNS, "reason")
+    stored, (read, dropped) = cut_and_measure(checked, F.count("*"), F.count("reason"))
+    return _last_valid(stored), read, dropped
 
 
 def counts_by_file(records: DataFrame) -> DataFrame:
@@ -121,6 +117,11 @@ def _kind_counts(name: str) -> str:
     return f"struct('{name.removeprefix('raw_')}' AS field_name, {counts})"
 
 
+def _last_valid(checked: DataFrame) -> DataFrame:
+    valid = checked.where("reason IS NULL").select(*_REVIEW_COLUMNS)
+    return latest_per_key(valid, order=["record_id"])
+
+
 def _holds_data() -> Column:
     return ~F.col("csv_text").isin("", HEADER)
 

@@ -209,18 +209,31 @@ def searches_while_behind(requests: DataFrame, backlogs: DataFrame) -> DataFrame
     )
 
 
-def running_backlog(writes: DataFrame) -> DataFrame:
-    """The size of each commit, and the distinct wines written up to and including it."""
-    per_wine = writes.groupBy(KEY, "commit_time").agg(F.count_distinct("write_id").alias("n"))
-    is_first = F.col("commit_time") == F.min("commit_time").over(Window.partitionBy(KEY))
+def running_backlog(new: DataFrame, known: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The size of each commit, and the distinct wines written up to and including it.
+
+    This updates the `earlier` result for the distinct `new` writes. `known` are the writes that
+    it has counted already; only those of the same wines are needed.
+    """
+    counted = known.withColumn("is_new", F.lit(False))
+    both = new.withColumn("is_new", F.lit(True)).unionByName(counted)
+    per_wine = both.groupBy(KEY, "commit_time").agg(
+        F.count_if("is_new").alias("n_writes"), F.bool_and("is_new").alias("is_new")
+    )
+    wine = f"OVER (PARTITION BY {KEY})"
+    changes = per_wine.selectExpr(
+        "commit_time",
+        "n_writes",
+        "bigint(is_new) AS n_wines",
+        f"""bigint(commit_time = min(commit_time) {wine})
+            - bigint(commit_time <=> min(if(is_new, NULL, commit_time)) {wine}) AS first_seen""",
+    )
+    if earlier is not None:
+        before = F.lag("wines_so_far", 1, 0).over(Window.orderBy("commit_time"))
+        changes = changes.union(earlier.withColumn("wines_so_far", F.col("wines_so_far") - before))
     return (
-        per_wine.withColumn("is_first", is_first)
-        .groupBy("commit_time")
-        .agg(
-            F.sum("n").alias("n_writes"),
-            F.count("*").alias("n_wines"),
-            F.count_if("is_first").alias("first_seen"),
-        )
+        changes.groupBy("commit_time")
+        .agg(*(F.sum(name).alias(name) for name in changes.columns[1:]))
         .withColumn("wines_so_far", F.sum("first_seen").over(_so_far("commit_time")))
         .drop("first_seen")
     )

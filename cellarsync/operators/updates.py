@@ -1,5 +1,7 @@
 """Turn corrections and fresh exports into complete rows that will win an upsert."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +28,23 @@ def edit_rows(edits: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def export_changes(export: DataFrame, current: DataFrame, load_time: int) -> DataFrame:
+def export_changes(
+    export: DataFrame, current: DataFrame, load_time: int, extra_columns: Sequence[str] = ()
+) -> DataFrame:
     """The exported wines that are new or differ from their current version. NaN counts as null.
 
     Their `ts` is the load time, or just beyond the stored `ts` where a writer's clock ran ahead.
     """
-    values = "struct(country, variety, nanvl(points, NULL), nanvl(price, NULL), description)"
+    compared = ["country", "variety", "nanvl(points, NULL)", "nanvl(price, NULL)", "description"]
+    compared += [name for name in extra_columns if name in current.columns]
+    values = f"struct({', '.join(compared)})"
     stored = current.selectExpr(KEY, "ts AS stored_ts", f"{values} AS stored")
     return (
         export.join(stored, KEY, "left")
         .where(f"{values} IS DISTINCT FROM stored")
         .select(
             *WINE_COLUMNS,
+            *extra_columns,
             F.greatest(F.lit(load_time), "stored_ts", F.expr("try_add(stored_ts, 1)")).alias("ts"),
             F.expr("if(stored_ts IS NULL, 'insert', 'update')").alias("outcome"),
             F.expr("description IS DISTINCT FROM stored.description").alias("text_changed"),

@@ -3,7 +3,6 @@
 Each one writes bookmarks and an index, so it is run on a copy of the table.
 """
 
-import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -14,7 +13,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarsync.errors import VerificationFailed
 from cellarsync.operators import verification
 from cellarsync.operators.embedding import described
 from cellarsync.operators.timeline import of_commits
@@ -24,8 +22,6 @@ from cellarsync.session import cut_lineage, small_table
 from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.write_log import WriteLog
 
-logger = logging.getLogger(__name__)
-
 RESTART_SCHEMA = (
     "run_no int, bookmark_read string, rows_pulled bigint, bookmark_left string, "
     "index_rows bigint, index_wines bigint"
@@ -108,10 +104,7 @@ def retry_after_lost_write(sync: IndexSync) -> DataFrame:
             sync.apply(batch)
         written = sync.index().findable_entries_for(batch.rows, batch.size)
         checks = cut_lineage(verification.own_distances(batch.rows, written))
-        try:
-            sync.advance(batch, checks)
-        except VerificationFailed as failure:
-            logger.warning("attempt %d leaves the bookmark at %s: %s", attempt, start, failure)
+        sync.try_advance(batch, checks)
         bookmark_after = F.lit(sync.table.bookmark()).alias("bookmark_after")
         attempts.append(checks.select(F.lit(attempt).alias("attempt"), "*", bookmark_after))
     return reduce(DataFrame.union, attempts)

@@ -1,11 +1,9 @@
 """Commit corrected descriptions and carry them into the index."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cellarsync.errors import VerificationFailed
 from cellarsync.operators import history, updates, verification
 from cellarsync.operators.embedding import embedding
 from cellarsync.plans.sync import IndexSync, require_bookmark
@@ -13,8 +11,6 @@ from cellarsync.schemas import KEY
 from cellarsync.session import cut_lineage
 from cellarsync.sources.keyed_table import KeyedTable
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class EditReport:
@@ -49,12 +45,7 @@ def edit_and_sync(sync: IndexSync, edits: DataFrame) -> EditReport:
         KEY, embedding("probe_text", sync.encoder).alias("vector")
     )
     results = cut_lineage(verification.confirm_by_search(index.entries, cut_lineage(probes)))
-    confirmed = True
-    try:
-        sync.advance(batch, sync.verify(batch).union(results.select(KEY, "healthy")))
-    except VerificationFailed as failure:
-        logger.warning("the bookmark stays at %s: %s", bookmark, failure)
-        confirmed = False
+    confirmed = sync.try_advance(batch, sync.verify(batch).union(results.select(KEY, "healthy")))
 
     diff = history.change_diff(edited, before)
     shown = diff.select(KEY, "display_id", "ts", "old_preview", "new_preview")

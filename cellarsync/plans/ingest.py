@@ -31,9 +31,9 @@ def load_export(
 
     The earlier table stays in place unless the new one reads back with as many rows as were kept.
     """
-    read, dropped, kept = reviews.count_records(records).first()
-    wines = reviews.loaded_reviews(records).withColumn("ts", F.lit(_now(load_time)).cast("bigint"))
-    commit_time = table.load(wines, expected_rows=kept)
+    wines, read, dropped = reviews.loaded_and_counted(records)
+    kept = wines.count()
+    commit_time = table.load(wines.withColumn("ts", F.lit(_now(load_time)).cast("bigint")), kept)
     report = IngestReport(read, dropped, read - dropped - kept, kept, commit_time)
     logger.info("loaded %s: %s", table.path, report)
     return report
@@ -44,8 +44,15 @@ def merge_export(records: DataFrame, table: KeyedTable, load_time: int | None =
 
     Returns the rows that were committed.
     """
-    export = reviews.loaded_reviews(records)
-    changes = cut_lineage(updates.export_changes(export, table.snapshot(), _now(load_time)))
+    return merge_wines(reviews.loaded_reviews(records), table.snapshot(), table, load_time)
+
+
+def merge_wines(
+    wines: DataFrame, current: DataFrame, table: KeyedTable, load_time: int | None = None
+) -> DataFrame:
+    """Commit, and return, those of `wines` that differ from their `current` version in `table`."""
+    changes = updates.export_changes(wines, current, _now(load_time), list(table.extra_types))
+    changes = cut_lineage(changes)
     table.upsert(changes, defer_rewrite=True)
     return changes
 

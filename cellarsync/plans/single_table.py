@@ -6,14 +6,20 @@ The price is that every writer has to run the model, and that every search reads
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
 from cellarsync.operators import updates
 from cellarsync.operators.embedding import with_vectors
+from cellarsync.operators.keyed import never_broadcast
 from cellarsync.operators.search import nearest
-from cellarsync.schemas import FIELDS, KEY
+from cellarsync.schemas import FIELDS, KEY, VECTOR_WIDTH
 from cellarsync.session import cut_lineage
 from cellarsync.sources.keyed_table import BY_COUNTRY, KeyedTable
+from cellarsync.sources.vector_index import VectorIndex
+
+# `vector_source` is 'embedded', 'index' for a vector taken over from one, or 'none'.
+_VECTOR_TYPES = {"vector": "array<float>", "vector_source": "string"}
 
 # Salted rather than cut into ranges, which would run the model twice.
 _LAYOUT = replace(BY_COUNTRY, salt=f"pmod(hash({KEY}), 8)")
@@ -27,18 +33,34 @@ class SearchableTable:
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, {"vector": "array<float>"}, _LAYOUT)
+        return KeyedTable(self.spark, self.path, _VECTOR_TYPES, _LAYOUT)
 
     def load(self, wines: DataFrame) -> str:
         """Replace the table by `wines`, one row each. A null description gets a null vector."""
-        return self.table.load(with_vectors(wines, encoder=self.encoder))
+        return self.table.load(self._embedded(wines))
+
+    def migrate(self, wines: DataFrame, index: VectorIndex) -> str:
+        """Like `load`, but take over the vector of each wine that `index` holds with the same text.
+
+        The table is published only if every wine reads back, with a whole vector if it has a text.
+        """
+        index.require_encoder(self.encoder)
+        held = never_broadcast(index.entries.select(KEY, "description", "vector"))
+        paired = cut_lineage(wines.join(held, [KEY, "description"], "left"))
+        carried = paired.where("vector IS NOT NULL").withColumn("vector_source", F.lit("index"))
+        rows = carried.unionByName(self._embedded(paired.where("vector IS NULL")))
+        sound = f"array_size(vector) <=> if(description IS NULL, NULL, {VECTOR_WIDTH})"
+        return self.table.load(rows, wines.count(), sound)
 
     def edit(self, edits: DataFrame) -> str | None:
         """Commit each known wine's newest edit. Its text and its vector change in one commit."""
         rows = updates.edit_rows(edits, self.table.snapshot_for(edits))
-        embedded = cut_lineage(with_vectors(rows, encoder=self.encoder))
-        return self.table.upsert(embedded, defer_rewrite=True)
+        return self.table.upsert(cut_lineage(self._embedded(rows)), defer_rewrite=True)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The `k` nearest wines of each query, with their fields as the table has them."""
         return nearest(self.table.snapshot().select(KEY, *FIELDS, "vector"), queries, k)
+
+    def _embedded(self, wines: DataFrame) -> DataFrame:
+        source = F.expr("if(description IS NULL, 'none', 'embedded')")
+        return with_vectors(wines, encoder=self.encoder).withColumn("vector_source", source)

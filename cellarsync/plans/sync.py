@@ -169,6 +169,15 @@ class IndexSync:
         if batch.size:
             self.table.save_bookmark(batch.next_bookmark)
 
+    def try_advance(self, batch: Batch, checks: DataFrame) -> bool:
+        """Like `advance`, but a failed check is logged and gives False."""
+        try:
+            self.advance(batch, checks)
+        except VerificationFailed as failure:
+            logger.warning("the bookmark stays at %s: %s", batch.bookmark, failure)
+            return False
+        return True
+
     def _described_wines(self, through: str | None) -> DataFrame:
         return described(_in_even_tasks(self.table.snapshot(through).select(*TABLE_TYPES)))
 

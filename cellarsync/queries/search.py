@@ -10,8 +10,8 @@ from cellarsync.operators import audit
 from cellarsync.operators.embedding import described, with_vectors
 from cellarsync.operators.search import nearest
 from cellarsync.plans.single_table import SearchableTable
-from cellarsync.queries.common import TOP_K, probe_texts, probe_vectors
-from cellarsync.schemas import FIELDS, KEY
+from cellarsync.queries.common import TOP_K, built_sync, probe_texts, probe_vectors
+from cellarsync.schemas import FIELDS, KEY, WINE_COLUMNS
 from cellarsync.session import cut_lineage, new_workspace
 from cellarsync.sources.inputs import read_input
 from cellarsync.sources.write_log import WriteLog
@@ -63,6 +63,17 @@ def single_table_edit(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Dat
     return table.search(probe_texts(spark, data_dir, filtered=True), k)
 
 
+def single_table_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire the index: move its vectors into the table, and embed only the texts that it lacks.
+
+    The index is built as of the bookmark first, so the pending changes are what gets embedded.
+    """
+    log = WriteLog.open(spark, data_dir)
+    merged = SearchableTable(spark, new_workspace(spark, "table"))
+    merged.migrate(log.snapshot(), built_sync(log, log.bookmark()).index())
+    return merged.table.snapshot().select(*WINE_COLUMNS, "ts", "vector", "vector_source")
+
+
 def stale_search_hits(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Each probe's hits, marked by whether they are served from text that the table still holds.
 

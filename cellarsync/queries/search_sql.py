@@ -83,3 +83,13 @@ STALE_SEARCH_HITS = f"""
              ELSE 'stale' END AS freshness
     FROM {top_ten("entry_id")} h LEFT JOIN current_wines c USING (wine_id)
 """
+
+SINGLE_TABLE_MIGRATION = f"""
+    WITH {HISTORY}, {encoded("SELECT description FROM current_wines")}
+    SELECT c.wine_id, c.country, c.variety, c.points, c.price, c.description, c.ts, vector,
+        CASE WHEN c.description IS NULL THEN 'none'
+             WHEN c.description = m.description THEN 'index'
+             ELSE 'embedded' END AS vector_source
+    FROM current_wines c LEFT JOIN marked_wines m USING (wine_id)
+    LEFT JOIN encoded ON text = c.description
+"""

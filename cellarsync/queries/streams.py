@@ -5,18 +5,29 @@ Neither the order of arrival nor the batch boundaries change a result. Progress
 there.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarsync.operators.patches import with_origin
-from cellarsync.schemas import ENTRY_COLUMNS, INPUT_SCHEMAS, VERSION_COLUMNS, WINE_COLUMNS
-from cellarsync.session import new_workspace
+from cellarsync.plans.sync import IndexSync, poll
+from cellarsync.schemas import (
+    ENTRY_COLUMNS,
+    ENTRY_SCHEMA,
+    INPUT_SCHEMAS,
+    NO_COMMIT,
+    VERSION_COLUMNS,
+    WINE_COLUMNS,
+)
+from cellarsync.session import new_workspace, small_table
 from cellarsync.sources.inputs import input_path, read_input
 from cellarsync.sources.keyed_table import KeyedTable
 from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.versioned import read_table
 from cellarsync.sources.write_log import WriteLog
 from cellarsync.streaming import jobs
-from cellarsync.streaming.arrivals import backfill
+from cellarsync.streaming.arrivals import backfill, in_pieces
 from cellarsync.streaming.runner import BatchJob
 
 
@@ -29,6 +40,35 @@ def stream_sync(spark: SparkSession, data_dir: str, workspace: str = "") -> Data
     return VectorIndex.open(spark, index_path).entries.select(*ENTRY_COLUMNS, "commit_time")
 
 
+def stream_shared_bookmark(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
+    """Follow the commits after the bookmark as a stream that moves the table's own bookmark.
+
+    Returns the approximate index with what a poll then reports; nothing without a bookmark.
+    """
+    workspace = workspace or new_workspace(spark, "stream-commits")
+    source = WriteLog.open(spark, data_dir)
+    if (start := source.bookmark()) == NO_COMMIT:
+        reported = "resynced boolean, saved_bookmark string, poll_status string"
+        return small_table(spark, [], f"{ENTRY_SCHEMA}, {reported}")
+    log = replace(source, timeline_path=in_pieces(source.timeline(), f"{workspace}/timeline", 1))
+    sync = IndexSync(log, f"{workspace}/index")
+    if not VectorIndex.find(spark, sync.index_path):
+        sync.build(start)
+
+    is_later = F.col("commit_time") > start
+    in_order = source.timeline().where(is_later).coalesce(1).sortWithinPartitions("commit_time")
+    arrivals = in_pieces(in_order, f"{workspace}/arrivals")
+    job = jobs.sync_commits(sync, wait_for_open=False)
+    backfill(spark, arrivals, INPUT_SCHEMAS["commit_timeline"], job, workspace)
+    bookmark, _, status = poll(log).first()
+    return sync.index().entries.select(
+        *ENTRY_COLUMNS,
+        is_later.alias("resynced"),
+        F.lit(bookmark).alias("saved_bookmark"),
+        F.lit(status).alias("poll_status"),
+    )
+
+
 def stream_upsert(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Stream all writes into an empty keyed table and return each wine's current version."""
     workspace = workspace or new_workspace(spark, "stream-upsert")

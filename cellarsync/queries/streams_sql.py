@@ -2,6 +2,7 @@
 
 from cellarsync.queries.common_sql import EXPORT, FILLED_WINE, HISTORY, WINE, encoded
 from cellarsync.queries.index_sql import INDEX_REPLACE
+from cellarsync.queries.sync_sql import SYNC_INDEX
 from cellarsync.queries.table_sql import SNAPSHOT_READ
 
 STREAM_SYNC = f"""
@@ -9,6 +10,10 @@ STREAM_SYNC = f"""
     SELECT {FILLED_WINE}, vector, commit_time FROM current_wines JOIN encoded ON text = description
 """
 
+STREAM_SHARED_BOOKMARK = f"""
+    SELECT * RENAME (new_bookmark AS saved_bookmark), 'in_sync' AS poll_status FROM ({SYNC_INDEX})
+"""
+
 STREAM_UPSERT = SNAPSHOT_READ
 
 STREAM_CSV_INGEST = f"WITH {EXPORT} SELECT {WINE}, file_name FROM loaded_wines"

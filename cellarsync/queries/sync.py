@@ -13,15 +13,15 @@ from cellarsync.plans import drills, edit
 from cellarsync.plans.ingest import load_export
 from cellarsync.plans.sync import IndexSync, poll
 from cellarsync.queries.common import TOP_K, built_sync, new_sync, probe_texts, stored_table
-from cellarsync.schemas import ENTRY_COLUMNS, KEY, NO_COMMIT
-from cellarsync.session import new_workspace, small_table
+from cellarsync.schemas import ENTRY_COLUMNS, ENTRY_SCHEMA, KEY, NO_COMMIT
+from cellarsync.session import cut_lineage, new_workspace, small_table
 from cellarsync.sources.inputs import read_input
 from cellarsync.sources.keyed_table import KeyedTable
 from cellarsync.sources.write_log import WriteLog
 
-_SYNCED_SCHEMA = (
-    "wine_id bigint, country string, variety string, points float, price float, "
-    "description string, vector array<float>, resynced boolean, new_bookmark string"
+_SYNCED_SCHEMA = f"{ENTRY_SCHEMA}, resynced boolean, new_bookmark string"
+_SEARCHED_SCHEMA = (
+    "wine_id bigint, top_wine_id bigint, distance double, healthy boolean, bookmark_after string"
 )
 _ACTIONS_SCHEMA = "wine_id bigint, commit_time string, sync_action string"
 
@@ -88,6 +88,22 @@ def sync_verify_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return drills.retry_after_lost_write(built_sync(log, bookmark))
 
 
+def sync_verify_by_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync once, and search for every fresh text as a user would before the bookmark moves.
+
+    One row per searchable fresh wine. It is healthy if no other wine is found nearer than itself.
+    """
+    log = WriteLog.open(spark, data_dir)
+    if (bookmark := log.bookmark()) == NO_COMMIT:
+        return small_table(spark, [], _SEARCHED_SCHEMA)
+    sync = built_sync(log, bookmark)
+    batch = sync.pull(bookmark, log.latest_commit())
+    sync.apply(batch)
+    found = cut_lineage(sync.verify_by_search(batch))
+    sync.try_advance(batch, sync.verify(batch).union(found.select(KEY, "healthy")))
+    return found.withColumn("bookmark_after", F.lit(sync.table.bookmark()))
+
+
 def sync_equals_rebuild(spark: SparkSession, data_dir: str, steps: int = 4) -> DataFrame:
     """Replay the history in successive syncs, comparing the index with a rebuild after each.
 

@@ -76,6 +76,19 @@ SYNC_VERIFY_GATE = f"""
     FROM checks WHERE (FROM mark) <> '0'
 """
 
+SYNC_VERIFY_BY_SEARCH = f"""
+    WITH {TEXT_SIDES},
+    pulled AS (SELECT wine_id, vector FROM pending_wines JOIN searchable ON text = description),
+    best AS (
+        SELECT p.wine_id, e.wine_id AS found, {distance("p.vector", "e.vector")} AS distance
+        FROM pulled p JOIN entries e ON true
+        QUALIFY distance = min(distance) OVER (PARTITION BY p.wine_id)
+    )
+    SELECT wine_id, min(found) AS top_wine_id, distance, bool_or(found = wine_id) AS healthy,
+        {_NEXT_BOOKMARK} AS bookmark_after
+    FROM best WHERE (FROM mark) <> '0' GROUP BY wine_id, distance
+"""
+
 SYNC_EQUALS_REBUILD = f"""
     WITH {HISTORY},
     stamps AS (

@@ -13,6 +13,10 @@ FIELDS = ("country", "variety", "points", "price")
 WINE_COLUMNS = (KEY, *FIELDS, "description")
 VERSION_COLUMNS = (*WINE_COLUMNS, "ts", "commit_time")
 ENTRY_COLUMNS = (*WINE_COLUMNS, "vector")
+ENTRY_SCHEMA = (
+    "wine_id bigint, country string, variety string, points float, price float, "
+    "description string, vector array<float>"
+)
 
 # Of two writes of one wine, the one that is greater in these columns wins.
 VERSION_ORDER = ("ts", "commit_time", "write_id")

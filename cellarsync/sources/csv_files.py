@@ -6,6 +6,7 @@ because only a line with an odd number of quotes can open or close a record of s
 """
 
 import csv
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from cellarsync.session import cut_lineage
 
 _SPLIT = ["path", "split_start"]
 
+# Tells a header, which has to name this field, from a first record that already holds data.
+_NAMES_FIELDS = re.compile(r',"?description"?(,|\Z)')
+
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """`record_id`, `file_name` and `csv_text` of every record; ids rise by file name and position.
@@ -24,7 +28,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """
     records = cut_lineage(_records(spark.read.text(path, lineSep="\n")))
     first = records.orderBy("record_id").first()
-    if first is None or first.csv_text == HEADER:
+    if first is None or first.csv_text == HEADER or not _NAMES_FIELDS.search(first.csv_text):
         return records
     return records.withColumn("csv_text", _in_standard_layout(first.csv_text))
 

@@ -2,6 +2,7 @@
 
 import threading
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -26,17 +27,14 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def size(self, name: str) -> int:
-        return self._files.getFileStatus(self._at(name)).getLen()
+    def total_bytes(self) -> int:
+        return self._files.getContentSummary(self._hadoop_path(self._path)).getLength()
 
-    def names(self, pattern: str) -> list[str]:
-        matches = self._files.globStatus(self._at(pattern)) or ()
-        return [match.getPath().getName() for match in matches]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among those matching a glob pattern."""
-        matches = self._files.globStatus(self._at(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def sha256(self, name: str) -> str:
+        """The digest of a file of any size, which is read in chunks."""
+        digests = getattr(self._jvm, "org.apache.commons.codec.digest.DigestUtils")
+        with closing(self._files.open(self._at(name))) as stream:
+            return digests.sha256Hex(stream)
 
     def read_bytes(self, name: str) -> bytes:
         with closing(self._files.open(self._at(name))) as stream:
@@ -44,21 +42,22 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> bool:
         """Make a file appear whole. Returns False, and changes nothing, if the name is taken."""
+        return self._create(name, lambda stream: stream.write(content))
+
+    def copy(self, name: str, target: "Folder", new_name: str) -> bool:
+        """Like `create` in the `target` folder, with the content of a file of any size."""
+        with closing(self._files.open(self._at(name))) as source:
+            return target._create(new_name, source.transferTo)
+
+    def _create(self, name: str, fill: Callable) -> bool:
         draft = self._at(f".{uuid.uuid4().hex}.tmp")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(content)
+            fill(stream)
         with _CREATE_LOCK:
             created = not self.exists(name) and self._files.rename(draft, self._at(name))
         if not created:
             self._files.delete(draft, False)
         return created
 
-    def make_folder(self, name: str) -> None:
-        self._files.mkdirs(self._at(name))
-
-    def move(self, name: str, new_name: str) -> None:
-        if not self._files.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"could not move {self.path_of(name)} to {self.path_of(new_name)}")
-
     def _at(self, name: str):
         return self._hadoop_path(self.path_of(name))

@@ -22,6 +22,11 @@ REQUIRED_COLUMNS = (KEY, "ts")
 MAX_COMMIT_ATTEMPTS = 20
 BY_COUNTRY = Layout(KEY, FOLDER_COLUMN)
 
+_COMMIT_FIELDS = (
+    "number bigint, stamp string, is_overwrite boolean, "
+    "notes struct<bookmark: string, bookmark_commit: bigint>"
+)
+
 
 def country_folder(country: Column) -> Column:
     """A readable folder name that is safe on any file system and differs for every country.
@@ -46,18 +51,22 @@ class KeyedTable:
     extra_types: Mapping[str, str] = field(default_factory=dict)
     layout: Layout = BY_COUNTRY
 
-    def load(self, wines: DataFrame, expected_rows: int | None = None) -> str:
+    def load(self, wines: DataFrame, expected_rows: int | None = None, sound: str = "true") -> str:
         """Replace the table by `wines`, one row each, and return the commit's stamp.
 
         The bookmark is cleared, since an index of the earlier table has to be rebuilt. With
-        `expected_rows`, the new files are counted first and published only if the count agrees.
+        `expected_rows`, the new files are published only if they read back as that many rows, all
+        of which meet the SQL condition `sound`.
         """
 
         def change(head: Version) -> Version:
             draft = head.draft(bookmark=None)
             draft = draft.overwritten(self._conform(wines, draft.stamp), self.layout)
-            if expected_rows is not None and (found := draft.rows.count()) != expected_rows:
-                raise VerificationFailed(f"wrote {found} rows to {self.path}, not {expected_rows}")
+            if expected_rows is not None:
+                found, good = draft.rows.selectExpr("count(*)", f"count_if({sound})").first()
+                if not found == good == expected_rows:
+                    wrote = f"wrote {found} rows to {self.path}, {good} of them sound"
+                    raise VerificationFailed(f"{wrote}, not {expected_rows}")
             return draft
 
         return self._commit(change)
@@ -102,17 +111,17 @@ class KeyedTable:
         return self.latest_commit()
 
     def timeline(self) -> DataFrame:
-        """One row per commit, newest first, with the bookmark on the commits that saved one."""
-        commits = (
-            (
-                version.stamp,
-                "completed",
-                "bulk_insert" if version.is_overwrite else "upsert",
-                _own_bookmark(version),
-            )
-            for version in self._head().history()
+        """One row per commit, with the bookmark on the commits that saved one."""
+        head = self._head()
+        if not head.number:
+            return small_table(self.spark, [], INPUT_SCHEMAS["commit_timeline"])
+        commits = self.spark.read.json(f"{head.root}/commits", _COMMIT_FIELDS, multiLine=True)
+        return commits.selectExpr(
+            "stamp AS commit_time",
+            "'completed' AS commit_state",
+            "if(is_overwrite, 'bulk_insert', 'upsert') AS write_kind",
+            "if(notes.bookmark_commit = number, notes.bookmark, NULL) AS bookmark",
         )
-        return small_table(self.spark, commits, INPUT_SCHEMAS["commit_timeline"])
 
     def snapshot(self, through: str | None = None) -> DataFrame:
         """The table now, or as it stood after the commit `through`."""
@@ -178,8 +187,3 @@ class KeyedTable:
             columns[name] = F.coalesce(name, F.raise_error(f"{name} is required in every row"))
         columns[FOLDER_COLUMN] = country_folder(F.col("country"))
         return rows.withColumns(columns).select(*types, FOLDER_COLUMN)
-
-
-def _own_bookmark(version: Version) -> str | None:
-    saved_here = version.notes.get("bookmark_commit") == version.number
-    return version.notes["bookmark"] if saved_here else None

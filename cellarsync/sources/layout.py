@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellarsync.schemas import KEY
 
 _OPTIONS = {
-    # At most about 400 MB of vectors, because a file is the least that can be rewritten.
+    # At most about 400 MB of vectors, because a file is the least that a lookup reads.
     "maxRecordsPerFile": "250000",
     # A vector's numbers hardly repeat, so building a dictionary of them only takes time.
     "parquet.enable.dictionary#vector.list.element": "false",

@@ -5,28 +5,27 @@ import hashlib
 from pyspark.sql import SparkSession
 
 from cellarsync.functions.sentence_model import SentenceEncoder
+from cellarsync.session import shared_folder
 from cellarsync.sources.files import Folder
 
 MODEL_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
 
-# A larger model is not broadcast; it has to be mounted under the same path on every executor.
-MAX_BROADCAST_BYTES = 512 << 20
-
 
 def read_sentence_model(
     spark: SparkSession, path: str, window_tokens: int = 256
 ) -> SentenceEncoder:
-    """The encoder for the `model.onnx` and `tokenizer.json` in a folder that Spark can read."""
+    """The encoder for the `model.onnx` and `tokenizer.json` in a folder that Spark can read.
+
+    It is named by the whole content of both. Spark hands each executor one copy of the model.
+    """
     folder = Folder(spark, path)
-    size = folder.size(MODEL_FILE)
-    tokenizer = folder.read_bytes(TOKENIZER_FILE)
-    digest = hashlib.sha256(f"{size} {window_tokens} ".encode() + tokenizer)
-    if size <= MAX_BROADCAST_BYTES:
-        model = folder.read_bytes(MODEL_FILE)
-        digest.update(model)
-    else:
-        model = folder.path_of(MODEL_FILE)
-    share = spark.sparkContext.broadcast
-    name = f"sentence-{digest.hexdigest()[:16]}"
-    return SentenceEncoder(name, share(model), share(tokenizer), window_tokens)
+    weights, tokenizer = folder.sha256(MODEL_FILE), folder.read_bytes(TOKENIZER_FILE)
+    # Spark tells the files of a job apart by name alone, so the model travels under its digest.
+    shipped, file_name = Folder(spark, f"{shared_folder(spark)}/models"), f"{weights}.onnx"
+    if not shipped.exists(file_name):
+        folder.copy(MODEL_FILE, shipped, file_name)
+    spark.sparkContext.addFile(shipped.path_of(file_name))
+    digest = hashlib.sha256(f"{weights} {window_tokens} ".encode() + tokenizer).hexdigest()
+    shared = spark.sparkContext.broadcast(tokenizer)
+    return SentenceEncoder(f"sentence-{digest[:16]}", file_name, shared, window_tokens)

@@ -9,11 +9,12 @@ writes to new folders, and one small numbered JSON file then says which of them
 
 A job that stops before that file exists has changed nothing, and a reader keeps the version that
 it opened. Nothing is deleted. A patch holds one new row for each of its keys; readers drop the
-older rows of those keys with an anti join.
+older rows of those keys with an anti join. A commit names folders, never single files.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, fields, replace
 from functools import cached_property, lru_cache
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cellarsync.errors import CommitConflict, NotFound
 from cellarsync.functions.stamps import next_stamp
+from cellarsync.operators.bitmaps import split_by_keys, without_keys
 from cellarsync.operators.keyed import MAX_BROADCAST_KEYS, latest_per_key
 from cellarsync.schemas import KEY, NO_COMMIT
 from cellarsync.session import small_table
@@ -40,6 +42,12 @@ FOLD_SHARE = 0.2
 # Reading this many patch rows in vain costs less than finding out which patches are needed.
 MAX_NEEDLESS_ROWS = 50_000
 
+# A lookup whose keys lie in more data files than this reads all files rather than name them.
+MAX_LOOKUP_FILES = 1000
+
+# Spark's name for the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -67,12 +75,12 @@ class Version:
     def latest(cls, spark: SparkSession, root: str) -> "Version":
         """The newest published version; number 0 if there is none."""
         root = str(root).rstrip("/")
-        name = Folder(spark, f"{root}/commits").last_name("*.json")
-        return cls._load(spark, root, name) if name else cls(spark, root)
+        number = _last_commit(Folder(spark, f"{root}/commits"))
+        return cls._load(spark, root, number) if number else cls(spark, root)
 
     @classmethod
-    def _load(cls, spark: SparkSession, root: str, name: str) -> "Version":
-        state = json.loads(Folder(spark, f"{root}/commits").read_bytes(name))
+    def _load(cls, spark: SparkSession, root: str, number: int) -> "Version":
+        state = json.loads(Folder(spark, f"{root}/commits").read_bytes(_commit_name(number)))
         return cls(spark, root, layout=Layout(**state.pop("layout")), **state)
 
     def history(self) -> Iterator["Version"]:
@@ -80,13 +88,7 @@ class Version:
         if self.number:
             yield self
         for number in range(self.number - 1, 0, -1):
-            yield self._load(self.spark, self.root, _commit_name(number))
-
-    @property
-    def folders(self) -> set[str]:
-        """The written folders from which this version's rows, or its own changes, are read."""
-        paths = (*self.data, *self.patches, self.own_patch)
-        return {"/".join(path.split("/")[:2]) for path in paths if path}
+            yield self._load(self.spark, self.root, number)
 
     def draft(self, **notes: str | int | None) -> "Version":
         """The next version, so far with the same rows. Notes carry over unless given anew."""
@@ -119,6 +121,13 @@ class Version:
             return kept
         return kept.union(self._current_patch_rows().select(*self.types))
 
+    @property
+    def own_rows(self) -> DataFrame:
+        """The rows that this commit itself wrote."""
+        if self.is_overwrite:
+            return self.rows
+        return self._scan_patches([self.own_patch] if self.own_patch else []).select(*self.types)
+
     def rows_for(self, wanted: DataFrame, count: int | None = None) -> DataFrame:
         """The rows with a key in `wanted`, whose `count` may be known already.
 
@@ -128,7 +137,7 @@ class Version:
         keys = wanted.select(key)
         count = keys.count() if count is None else count
         joinable = F.broadcast if count <= MAX_BROADCAST_KEYS else DataFrame.distinct
-        narrowed = replace(self, data=sorted(self._files_holding(joinable(self._unpatched(keys)))))
+        narrowed = replace(self, data=self._files_holding(joinable(self._unpatched(keys))))
         if self.patch_rows > count + MAX_NEEDLESS_ROWS:
             narrowed = replace(narrowed, patches=self._patches_deciding(joinable(keys)))
         return narrowed.rows.join(joinable(keys), key, "left_semi").select(*self.types)
@@ -162,11 +171,12 @@ class Version:
         return draft
 
     def folded(self) -> "Version":
-        """The same rows without patches. Only data files that hold a patched key are rewritten."""
+        """The same rows without patches. Only the folders that hold a patched key are rewritten."""
         if not self.patches:
             return self
-        touched = self._files_holding(self._patched_keys())
-        untouched = sorted(set(map(_relative, self._scan_data().inputFiles())) - touched)
+        data = self._scan_data()
+        touched = self._folders_of(data.join(self._patched_keys(), self.layout.key, "left_semi"))
+        untouched = sorted(self._folders_of(data) - touched)
         merged = replace(self, data=sorted(touched)).rows
         return replace(self, data=untouched, patches=(), patch_rows=0)._appended(merged)
 
@@ -189,11 +199,18 @@ class Version:
     def _new_name(self) -> str:
         return f"{self.stamp}-{uuid.uuid4().hex[:12]}"
 
-    def _files_holding(self, keys: DataFrame) -> set[str]:
-        """The data files with one of these keys, found from the key column alone."""
+    def _folders_of(self, data: DataFrame) -> set[str]:
+        parts = ["'data/write='", "write"]
+        if column := self.layout.folder_column:
+            parts += [f"'/{column}='", f"coalesce(string({column}), '{_NULL_FOLDER}')"]
+        return {row[0] for row in data.selectExpr(" || ".join(parts)).distinct().collect()}
+
+    def _files_holding(self, keys: DataFrame) -> Sequence[str]:
+        """Paths that include the data files with one of these keys, found from the key column."""
         located = self._scan_data().select(self.layout.key, "_metadata.file_path")
         files = located.join(keys, self.layout.key, "left_semi").select("file_path").distinct()
-        return {_relative(row.file_path) for row in files.collect()}
+        found = [_relative(row.file_path) for row in files.take(MAX_LOOKUP_FILES + 1)]
+        return sorted(found) if len(found) <= MAX_LOOKUP_FILES else self.data
 
     def _patches_deciding(self, keys: DataFrame) -> list[str]:
         """The patches with the newest row of one of these keys."""
@@ -206,6 +223,8 @@ class Version:
     def _unpatched(self, rows: DataFrame) -> DataFrame:
         if not self.patches:
             return rows
+        if self.patch_rows > MAX_BROADCAST_KEYS:
+            return without_keys(rows, F.col(self.layout.key), self._patched_keys())
         return rows.join(self._patched_keys(), self.layout.key, "left_anti")
 
     def _current_patch_rows(self) -> DataFrame:
@@ -215,7 +234,11 @@ class Version:
             return rows
         rivals = self._patched_keys("changed_at").toDF("rival", "rival_changed_at")
         is_outdated = F.expr(f"{self.layout.key} = rival AND changed_at < rival_changed_at")
-        return rows.join(rivals, is_outdated, "left_anti")
+        if self.patch_rows <= MAX_BROADCAST_KEYS:
+            return rows.join(rivals, is_outdated, "left_anti")
+        repeated = rivals.groupBy("rival").count().where("count > 1").select("rival")
+        contested, others = split_by_keys(rows, F.col(self.layout.key), repeated)
+        return others.union(contested.join(rivals, is_outdated, "left_anti"))
 
     def _patched_keys(self, *more_columns: str) -> DataFrame:
         keys = self._scan_patches(self.patches).select(self.layout.key, *more_columns)
@@ -270,5 +293,17 @@ def _commit_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _last_commit(commits: Folder) -> int:
+    """Commits are numbered without gaps, so the last is found without listing them."""
+
+    def is_free(number: int) -> bool:
+        return not commits.exists(_commit_name(number))
+
+    free = 1
+    while not is_free(free):
+        free *= 2
+    return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+
 def _relative(file_uri: str) -> str:
     return unquote(file_uri[file_uri.rindex("/data/write=") + 1 :])

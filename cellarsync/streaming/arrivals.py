@@ -1,6 +1,7 @@
 """Streams of Parquet files that arrive in a folder."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -9,46 +10,56 @@ from pyspark.sql.types import StructType
 from cellarsync.sources.files import Folder
 from cellarsync.streaming.runner import BatchJob, Stream
 
+# Progress is saved after each batch, so this is the most input that a stop makes a stream repeat.
+MAX_BATCH_BYTES = 256 << 30
+
 # By default Spark silently skips a file that is a week older than the newest that it has seen.
 _ANY_AGE = "36500d"
 
+_FINISHED = "finished"
+
 
 def read_arrivals(
-    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: str | None = None
+    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The files under `path` as a stream; `max_batch_bytes`, such as '200g', bounds a batch."""
-    reader = _reader(spark, schema).option("recursiveFileLookup", True)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    """The files under `path` as a stream, in batches of whole files up to `max_batch_bytes`."""
+    reader = _reader(spark, schema, max_batch_bytes)
+    return reader.option("recursiveFileLookup", True).parquet(path)
 
 
 def backfill(
-    spark: SparkSession, path: str, schema: str, job: BatchJob, workspace: str, batches: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    job: BatchJob,
+    workspace: str,
+    batches: int = 3,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> None:
-    """Feed every row of the Parquet table at `path` through a streaming job, in several batches.
+    """Feed every row of the Parquet table at `path` through a streaming job.
 
-    The table is streamed where it lies. One with fewer files than `batches` is first cut into more.
-    Progress is saved in `workspace`, so a backfill that was stopped goes on when called again.
+    A batch takes whole files, up to an even share for `batches` and up to `max_batch_bytes`. The
+    table is streamed where it lies, unless it has too few files for that. Progress is saved in
+    `workspace`, so a backfill that was stopped at any point goes on when called again.
     """
-    folder = Folder(spark, workspace)
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < batches:
-        path = folder.path_of("pieces")
-        if not folder.exists("progress"):
-            rows_per_file = math.ceil(table.count() / batches)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    files_per_batch = _files_per_batch(len(table.inputFiles()), batches)
-    rows = _reader(spark, schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    Stream(rows, job, folder.path_of("progress")).drain()
+        path = in_pieces(table, f"{workspace}/pieces", batches)
+    share = math.ceil(Folder(spark, path).total_bytes() / batches)
+    rows = _reader(spark, schema, min(max_batch_bytes, max(1, share))).parquet(path)
+    Stream(rows, job, f"{workspace}/progress").drain()
 
 
-def _files_per_batch(files: int, batches: int) -> int:
-    """An even share, rounded up unless that would leave nothing for the last batch."""
-    share = math.ceil(files / batches)
-    return share if share * (batches - 1) < files else max(1, share - 1)
+def in_pieces(rows: DataFrame, path: str, count: int = 3) -> str:
+    """A folder under `path` with `rows` in about `count` files. Later calls get the same one."""
+    folder = Folder(rows.sparkSession, path)
+    if not folder.exists(_FINISHED):
+        attempt = uuid.uuid4().hex
+        rows_per_file = math.ceil(rows.count() / count)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path_of(attempt))
+        folder.create(_FINISHED, attempt.encode())
+    return folder.path_of(folder.read_bytes(_FINISHED).decode())
 
 
-def _reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+def _reader(spark: SparkSession, schema: StructType | str, limit: int) -> DataStreamReader:
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=limit)

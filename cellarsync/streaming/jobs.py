@@ -8,14 +8,17 @@ key is reduced before any shuffle, and a repeated or replayed row changes nothin
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cellarsync.errors import VerificationFailed
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encoder
 from cellarsync.operators import reviews, timeline, verification
-from cellarsync.operators.embedding import described, index_rows
+from cellarsync.operators.embedding import index_rows
 from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, newer_than, rivals_of
+from cellarsync.plans.ingest import merge_wines
 from cellarsync.plans.maintenance import apply_patches
+from cellarsync.plans.sync import IndexSync, require_bookmark
 from cellarsync.schemas import KEY, NO_COMMIT, TABLE_TYPES
 from cellarsync.session import cut_lineage, small_table
 from cellarsync.sources.keyed_table import KeyedTable
@@ -63,11 +66,13 @@ def sync_index(commits: Commits, index_path: str, encoder: Encoder = DEFAULT_ENC
             winners = newer_than(arrived, rivals_of(arrived, index.rows))
         else:
             winners = latest_per_key(arrived)
-        fresh = cut_lineage(index_rows(winners, encoder))
+        embedded = Observation()
+        fresh = index_rows(winners, encoder).observe(embedded, verification.digest())
 
         def check(written: VectorIndex) -> None:
-            entries = written.entries_for(fresh) if index else written.entries
-            verification.require_healthy(verification.compare_indexes(entries, described(fresh)))
+            (found,) = written.findable_changes().agg(verification.digest()).first()
+            if found != (expected := embedded.get["digest"]):
+                raise VerificationFailed(f"checks failed: wrote {expected}, but can find {found}")
 
         if index:
             index.replace(fresh, check)
@@ -77,6 +82,24 @@ def sync_index(commits: Commits, index_path: str, encoder: Encoder = DEFAULT_ENC
     return job
 
 
+def sync_commits(sync: IndexSync, wait_for_open: bool = True) -> BatchJob:
+    """Sync through the newest completed commit of each batch of timeline rows, verified by search.
+
+    The sync starts from the table's own bookmark and moves it, so `poll` sees the stream's progress
+    and a batch sync may take turns with it. Commits are applied whole, and a batch behind the
+    bookmark does nothing. `wait_for_open` holds it back before a commit that may still complete.
+    """
+
+    def job(commits: DataFrame, batch_id: int) -> None:
+        through = timeline.completed(commits).agg(F.max("commit_time")).first()[0] or NO_COMMIT
+        if wait_for_open:
+            through = min(through, sync.table.settled_commit())
+        if through > require_bookmark(sync.table):
+            sync.run(through, by_search=True)
+
+    return job
+
+
 def upsert_writes(commits: Commits, table: KeyedTable) -> BatchJob:
     """Merge each batch of writes into the keyed table."""
 
@@ -89,14 +112,24 @@ def upsert_writes(commits: Commits, table: KeyedTable) -> BatchJob:
 def ingest_records(table: KeyedTable, counts_path: str) -> BatchJob:
     """Upsert each batch of CSV records as one commit, and store how many were kept and dropped.
 
-    A record's id serves as its `ts`, so that the export's order decides and not that of arrival.
+    As in a batch load, `ts` is the time of loading. The export's order decides among streamed
+    records and not that of arrival: each wine's greatest `record_id` so far is kept beside the
+    counts. Only wines that differ from the table are committed, so a replay commits nothing.
     """
+    taken_path = f"{counts_path}/last-records"
 
     def job(records: DataFrame, batch_id: int) -> None:
-        wines = cut_lineage(reviews.valid_reviews(records).withColumnRenamed("record_id", "ts"))
-        table.upsert(wines, defer_rewrite=True)
-        kept = wines.count()
-        dropped = reviews.data_records(records).count() - kept
+        wines, read, dropped = reviews.loaded_and_counted(records)
+        if (taken := Version.latest(table.spark, taken_path)).number:
+            wines = newer_than(wines, narrow_to_keys(taken.rows, wines), ["record_id"])
+        wines = cut_lineage(wines)
+        if table.latest_commit() == NO_COMMIT:
+            current = wines.limit(0).withColumnRenamed("record_id", "ts")
+        else:
+            current = table.snapshot_for(wines)
+        merge_wines(wines, current, table)
+        merge_into_table(wines.select(KEY, "record_id"), taken_path, KEY)
+        kept = read - dropped
         counts = small_table(table.spark, [(batch_id, kept, dropped)], INGEST_COUNTS_SCHEMA)
         merge_into_table(counts, counts_path, key="batch_id")
         logger.info("batch %d: kept %d records and dropped %d", batch_id, kept, dropped)
@@ -116,15 +149,24 @@ def patch_index(index_path: str, rejects_path: str) -> BatchJob:
 def count_backlog(commits: Commits, bookmark: str, seen_path: str, counts_path: str) -> BatchJob:
     """Publish, after each batch, how much every commit since the bookmark has brought.
 
-    Only the ids of those writes are kept, at `seen_path`. Without a bookmark there is no backlog.
+    Only the ids of those writes are kept, at `seen_path`, and a batch recounts only the wines that
+    it writes. Without a bookmark there is no backlog.
     """
 
     def job(writes: DataFrame, batch_id: int) -> None:
+        counts = Version.latest(writes.sparkSession, counts_path)
         is_due = (F.col("commit_time") > bookmark) & F.lit(bookmark != NO_COMMIT)
         due = timeline.of_commits(writes.where(is_due), commits())
-        ids = due.select("write_id", KEY, "commit_time").distinct()
-        seen = merge_into_table(ids, seen_path, key="write_id")
-        store_table(timeline.running_backlog(seen), counts_path, key="commit_time")
+        ids = due.select("write_id", KEY, "commit_time", F.lit(counts.number).alias("counted_in"))
+        ids = cut_lineage(ids.distinct())
+        seen = Version.latest(writes.sparkSession, seen_path)
+        # Writes that a stopped attempt has stored, but not yet counted, are new once more.
+        known = narrow_to_keys(seen.rows, ids) if seen.number else ids
+        known = cut_lineage(known.where(F.col("counted_in") < counts.number))
+        new = cut_lineage(ids.join(known, "write_id", "left_anti"))
+        merge_into_table(new, seen_path, key="write_id")
+        backlog = timeline.running_backlog(new, known, counts.rows if counts.number else None)
+        store_table(backlog, counts_path, key="commit_time")
 
     return job
 

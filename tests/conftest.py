@@ -32,6 +32,7 @@ def spark_at_scale(spark, monkeypatch):
         "operators.search.MAX_BROADCAST_BYTES",
         "operators.timeline.MAX_LISTED_COMMITS",
         "sources.versioned.MAX_BROADCAST_KEYS",
+        "sources.versioned.MAX_LOOKUP_FILES",
         "sources.versioned.MAX_NEEDLESS_ROWS",
     ):
         monkeypatch.setattr(f"cellarsync.{limit}", 0)

@@ -40,6 +40,7 @@ def test_from_csv_to_a_synced_index(run, tmp_path):
     assert "A dark red" in run("edit", *table, *index, *edit, "--probe", "lime chalk")
     assert run("poll", *table).startswith("in_sync: 0")
     assert "A taut white" in run("lookup", *table, 0)
+    assert "A taut white" in run("lookup", *index, 0)
     assert "A taut white" in run("search", *index, "lime", "-k", 1)
     assert "A sweet amber" in run("search", *index, "lime", "-k", 1, "--country", "Brenmark")
 
@@ -55,8 +56,9 @@ def test_from_csv_to_a_synced_index(run, tmp_path):
     assert "matches the table" in run("audit", *table, *index)
     assert "A dark red" in run("search", *index, "damson", "-k", 1)
     assert "bulk_insert" in run("log", *table)
-    assert "/data/write=" in run("unused", *index, "--keep-hours", 0)
-    assert "/data/write=" not in run("unused", *index)
+    run("log", *table, "--output", tmp_path / "log.parquet")
+    assert bookmark in {row["bookmark"] for row in read_rows(tmp_path, "log")}
+    assert "index|    2" in run("migrate", *table, *index, "--target", tmp_path / "merged")
 
 
 def test_a_log_can_be_polled_but_not_loaded_into(run, odd_dir):
@@ -75,6 +77,33 @@ def test_draining_a_stream_of_writes(run, spark, odd_dir, tmp_path):
     assert entries.count() == len(run_sql(streams_sql.STREAM_SYNC, odd_dir))
 
 
+def test_following_a_log_shares_the_bookmark_and_waits_for_open_commits(run, tmp_path):
+    log, index = tmp_path / "log", ("--index", tmp_path / "index")
+    follow = "follow", "--log", log, *index, "--progress", tmp_path / "progress"
+
+    def commit(number: int, state: str = "completed") -> None:
+        stamp = {"commit_time": f"2026030100000000{number}"}
+        write = stamp | {"write_id": number, "wine_id": number, "description": "fig", "ts": 1}
+        write_input(log / "wine_writes.parquet" / f"{number}.parquet", "wine_writes", [write])
+        row = stamp | {"commit_state": state, "write_kind": "upsert"}
+        write_input(log / "commit_timeline.parquet" / f"{number}.parquet", "commit_timeline", [row])
+
+    commit(0)
+    run("build", "--table", log, *index)
+    commit(1)
+    run("sync", "--table", log, *index)
+    commit(2, "inflight")
+    commit(3)
+    run(*follow)
+    assert len(list(tmp_path.glob("index/commits/*.json"))) == 2
+    assert run("poll", "--table", log).startswith("pending: 1")
+    commit(2)
+    commit(4)
+    run(*follow)
+    assert run("poll", "--table", log).startswith("in_sync")
+    assert "matches the table" in run("audit", "--table", log, *index)
+
+
 def test_running_a_query_by_name(run, odd_dir, tmp_path):
     assert "The current version of one wine." in run("queries")
     lookup = "query", "--data", odd_dir, "point_lookup"

@@ -1,5 +1,6 @@
 import hashlib
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -7,6 +8,7 @@ import onnxruntime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkFiles
 from tokenizers.implementations import BertWordPieceTokenizer
 
 from cellarsync.functions.encoders import HashedEncoder
@@ -117,7 +119,9 @@ def test_a_model_is_named_by_its_content(spark, model_dir):
     assert models.read_sentence_model(spark, str(model_dir)).name != first
 
 
-def test_a_large_model_is_opened_in_place(spark, model_dir, monkeypatch):
-    monkeypatch.setattr(models, "MAX_BROADCAST_BYTES", 1)
-    encoder = models.read_sentence_model(spark, str(model_dir))
-    assert encoder.model.value == str(model_dir / models.MODEL_FILE)
+def test_two_models_of_one_file_name_are_both_shipped(spark, model_dir):
+    first = models.read_sentence_model(spark, str(model_dir))
+    (model_dir / models.MODEL_FILE).write_bytes(b"changed")
+    second = models.read_sentence_model(spark, str(model_dir))
+    shipped = [Path(SparkFiles.get(model.model_file)).read_bytes() for model in (first, second)]
+    assert shipped == [b"weights", b"changed"]

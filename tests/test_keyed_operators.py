@@ -1,7 +1,7 @@
 import pytest
 
 from cellarsync.functions.predicates import is_among
-from cellarsync.operators import keyed, timeline
+from cellarsync.operators import bitmaps, keyed, timeline
 from cellarsync.operators.keyed import narrow_to_keys, newer_than, salted_join
 from cellarsync.queries import table, table_sql
 from cellarsync.session import small_table
@@ -60,3 +60,13 @@ def test_any_text_can_be_listed(spark):
     found = rows.where(is_among("text", listed)).collect()
     assert sorted(row.text for row in found) == sorted(listed)
     assert rows.where(is_among("text", [])).isEmpty()
+
+
+@pytest.mark.parametrize("words, most_possible", [(1, 1000), (bitmaps.BITMAP_WORDS, 101)])
+def test_a_bitmap_of_any_size_finds_every_key(spark, monkeypatch, words, most_possible):
+    monkeypatch.setattr(bitmaps, "BITMAP_WORDS", words)
+    rows, keys = spark.range(1000).selectExpr("nullif(id, 7) AS id"), spark.range(0, 1000, 10)
+    possible, others = bitmaps.split_by_keys(rows, rows.id, keys)
+    assert 100 <= possible.count() == 1000 - others.count() <= most_possible
+    kept = {row.id for row in bitmaps.without_keys(rows, rows.id, keys).collect()}
+    assert kept == {None, *(key for key in range(1000) if key % 10 and key != 7)}

@@ -36,7 +36,10 @@ USING_BOOKMARK = [
     "sync_reusing_vectors",
     "sync_restart",
     "sync_verify_gate",
+    "sync_verify_by_search",
     "search_before_after_sync",
+    "single_table_migration",
+    "stream_shared_bookmark",
     "stream_poll",
 ]
 USING_SIZE_LIMITS = [
@@ -47,6 +50,7 @@ USING_SIZE_LIMITS = [
     "single_table_edit",
     "stale_search_hits",
     "sync_reusing_vectors",
+    "sync_verify_by_search",
     "sync_equals_rebuild",
     "edit_and_sync",
     "end_to_end_run",

@@ -6,9 +6,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cellarsync.operators.reviews import HEADER
+from cellarsync.plans.ingest import load_export
+from cellarsync.plans.maintenance import retrain
 from cellarsync.queries import streams
 from cellarsync.schemas import INPUT_SCHEMAS
 from cellarsync.session import small_table
+from cellarsync.sources.files import Folder
 from cellarsync.sources.keyed_table import KeyedTable
 from cellarsync.sources.layout import Layout
 from cellarsync.sources.vector_index import VectorIndex
@@ -17,7 +20,7 @@ from cellarsync.streaming import jobs
 from cellarsync.streaming.arrivals import backfill, read_arrivals
 from cellarsync.streaming.runner import Stream
 from tests.encoders import RecordingEncoder
-from tests.support import clustered_vectors, texts_by_wine, vector_table, write_input
+from tests.support import clustered_vectors, spoil_writes, texts_by_wine, vector_table, write_input
 
 STAMPS = [f"2026030100000000{number}" for number in range(4)]
 
@@ -158,7 +161,7 @@ def test_a_repeated_request_is_answered_once(spark, tmp_path, path):
     assert Version.latest(spark, path).number == 2
 
 
-@pytest.mark.parametrize("files, n_batches", [(1, 3), (4, 4), (8, 3)])
+@pytest.mark.parametrize("files, n_batches", [(1, 3), (4, 4), (8, 4)])
 def test_a_stopped_backfill_goes_on_and_delivers_every_row_once(spark, path, files, n_batches):
     batches = []
 
@@ -193,3 +196,70 @@ def test_a_file_written_long_ago_is_not_skipped(spark, tmp_path):
 def test_a_query_resumed_in_its_workspace_repeats_nothing(spark, odd_dir, path, query):
     first, second = query(spark, odd_dir, path), query(spark, odd_dir, path)
     assert sorted(second.inputFiles()) == sorted(first.inputFiles())
+
+
+def stop(*args, **options):
+    raise RuntimeError("stopped")
+
+
+@pytest.mark.parametrize("step", [(Folder, "create"), (Stream, "drain")])
+def test_a_backfill_that_stopped_before_its_first_batch_goes_on(spark, path, monkeypatch, step):
+    ids = []
+    spark.range(0, 9, 1, 1).write.parquet(f"{path}-table")
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(*step, stop)
+        backfill(spark, f"{path}-table", "id bigint", stop, path)
+    backfill(spark, f"{path}-table", "id bigint", lambda rows, _: ids.extend(rows.collect()), path)
+    assert sorted(ids) == list(zip(range(9)))
+
+
+def test_batches_are_bounded_by_bytes(spark, path):
+    sizes, table = [], f"{path}-table"
+    spark.range(0, 10, 1, 5).write.parquet(table)
+    backfill(spark, table, "id bigint", lambda rows, _: sizes.append(rows.count()), path, 1, 100)
+    assert sizes == [2] * 5
+
+
+def test_a_row_without_a_cell_holds_back_the_progress(spark, tmp_path, commits, path, monkeypatch):
+    inbox = Inbox(spark, tmp_path, jobs.sync_index(commits, path))
+    inbox.deliver(write(1, 1, "first", commit=0))
+    retrain(VectorIndex.open(spark, path))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="checks"):
+        spoil_writes(broken, "cell_id", "int(NULL)")
+        inbox.deliver(write(2, 1, "second", commit=1), write(3, 2, "", 1), write(4, 3, None, 1))
+    inbox.stream.drain()
+    assert texts_by_wine(VectorIndex.open(spark, path).entries) == {1: "second", 2: ""}
+
+
+def test_a_streamed_record_updates_a_loaded_table_once(spark, path, monkeypatch):
+    def export(text: str):
+        # A record made up for the test.
+        return small_table(spark, [(1, "a.csv", f"7,Valdoria,{text}")], INPUT_SCHEMAS["review_csv"])
+
+    table = KeyedTable(spark, path)
+    load_export(export("old"), table)
+    job = jobs.ingest_records(table, f"{path}-counts")
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(jobs, "merge_into_table", stop)
+        job(export("new"), 0)
+    updated = table.latest_commit()
+    for _ in range(2):
+        job(export("new"), 0)
+    (row,) = table.snapshot().collect()
+    assert (row.description, table.latest_commit()) == ("new", updated)
+    assert row.ts == pytest.approx(time.time(), abs=600)
+
+
+def test_a_stop_between_storing_and_counting_writes_loses_none(spark, commits, path, monkeypatch):
+    def batch(*writes: tuple):
+        return small_table(spark, writes, "write_id bigint, wine_id bigint, commit_time string")
+
+    job = jobs.count_backlog(commits, STAMPS[0], f"{path}-seen", path)
+    job(batch((1, 1, STAMPS[2])), 0)
+    second = batch((1, 1, STAMPS[2]), (2, 1, STAMPS[1]))
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(jobs, "store_table", stop)
+        job(second, 1)
+    for _ in range(2):
+        job(second, 1)
+    assert sorted(read_table(spark, path).collect()) == [(STAMPS[1], 1, 1, 1), (STAMPS[2], 1, 1, 1)]

@@ -7,6 +7,7 @@ from cellarsync.functions.encoders import DEFAULT_ENCODER
 from cellarsync.operators.verification import compare_indexes, require_healthy
 from cellarsync.plans import maintenance
 from cellarsync.plans.edit import edit_and_sync
+from cellarsync.plans.single_table import SearchableTable
 from cellarsync.plans.sync import IndexSync, poll
 from cellarsync.queries import sync as sync_queries
 from cellarsync.queries.catalog import QUERIES
@@ -256,3 +257,15 @@ def test_every_sync_query_starts_by_learning_cells(spark, tiny_dir, monkeypatch,
     monkeypatch.setattr("cellarsync.plans.sync.train_cells", stop)
     with pytest.raises(KeyboardInterrupt):
         QUERIES[name](spark, tiny_dir)
+
+
+def test_a_migration_embeds_only_text_that_the_index_lacks(spark, sync, tmp_path):
+    commit(sync, wine(1, TEXTS[1].upper()), wine(2, TEXTS[2], price=9.0), wine(3, None))
+    encoder = RecordingEncoder(tmp_path)
+    merged = SearchableTable(spark, str(tmp_path / "merged"), encoder)
+    merged.migrate(sync.table.snapshot(), sync.index())
+    sources = dict(merged.table.snapshot().select("wine_id", "vector_source").collect())
+    assert sources == {1: "embedded", 2: "index", 3: "none", 4: "index", 5: "none"}
+    assert encoder.texts() == [TEXTS[1].upper()]
+    query = sync.index().entries.where("wine_id = 2").selectExpr("0 AS query", "vector")
+    assert merged.search(query, 1).select("wine_id", "price").collect() == [(2, 9.0)]

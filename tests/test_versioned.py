@@ -1,9 +1,12 @@
+import re
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from cellarsync.errors import CommitConflict, NotFound
 from cellarsync.sources import versioned
+from cellarsync.sources.layout import Layout
 from cellarsync.sources.versioned import Version, merge_into_table, read_table, store_table
 from tests.support import plan_of, texts_by_wine, wine, wines
 
@@ -55,14 +58,30 @@ def test_the_second_of_two_drafts_is_refused(spark, root):
     assert texts_by_wine(read_table(spark, root))[1] == "won"
 
 
-def test_folding_rewrites_only_the_touched_file(spark, root):
-    head = Version.latest(spark, root)
+def test_folding_rewrites_only_the_touched_folder_and_records_no_file(spark, root):
+    rows = wine(1, "one", country=None), wine(2, "two", country="A"), wine(3, "three", country="B")
+    draft = Version.latest(spark, root).draft()
+    head = draft.overwritten(wines(spark, *rows), Layout(folder_column="country")).publish()
     folded = head.draft().patched(wines(spark, wine(2, "new"), wine(4, "four"))).folded()
-    assert not folded.patches
+    assert not folded.patches and not any(path.endswith(".parquet") for path in folded.data)
     assert len(set(head.rows.inputFiles()) - set(folded.rows.inputFiles())) == 1
     assert texts_by_wine(folded.rows) == {1: "one", 2: "new", 3: "three", 4: "four"}
 
 
+def test_the_latest_of_any_number_of_commits_is_found(spark, root):
+    for number in range(2, 20):
+        assert Version.latest(spark, root).draft().publish().number == number
+
+
+def test_past_the_broadcast_limit_only_possible_matches_are_shuffled(spark_at_scale, root):
+    store_table(wines(spark_at_scale, *(wine(key, "old") for key in range(40))), root)
+    rows = merge_into_table(wines(spark_at_scale, wine(1, "new")), root, "wine_id")
+    assert texts_by_wine(rows) == dict.fromkeys(range(40), "old") | {1: "new"}
+    plan = plan_of(read_table(spark_at_scale, root))
+    assert len(re.findall(r"\) Exchange\nInput.*description", plan)) == 1
+    assert re.search(r"Exchange \(\d+\)\n.*BroadcastHashJoin LeftSemi", plan)
+
+
 def test_a_lookup_opens_only_files_that_hold_its_keys(spark, root):
     draft = Version.latest(spark, root).draft().patched(wines(spark, wine(2, "new")))
     found = draft.rows_for(wines(spark, wine(2), wine(3), wine(3), wine(8)))

@@ -21,18 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.llm.components import connected_components, merge_labels
-from cellarsync.llm.minhash import BayesianMinHash
+from cellarsync.llm.minhash import BayesianMinHash, Overlaps
 from cellarsync.llm.rows import document_id, text_or_empty
-from cellarsync.llm.words import runs, small_batches
+from cellarsync.llm.words import runs, small_batches, text_runs
 from cellarsync.operators.bitmaps import split_by_keys
 from cellarsync.operators.keyed import latest_per_key
 from cellarsync.session import cut_lineage
 
 # A block has about this many documents and, where it carries texts, at most about this many bytes.
 BLOCK_ROWS = 1024
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
-_PAIRS_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 1 << 17
 
 _SKETCH = "doc_id long, text_hash long, fingerprint binary, signature binary, n_bytes long"
 _MEETING = "doc_id long, copies long, block long, other_block long"
@@ -218,12 +218,12 @@ def _verify_tile(method: BayesianMinHash, tile: pa.Table) -> pa.Table:
         tile[name].to_numpy() for name in ("doc_id", "copies", "block", "other_block")
     )
     texts = tile["text"].combine_chunks()
-    sets = method.shingle_sets(texts)
-    signatures = method.signatures(sets)
+    sets = [own for rows in text_runs(texts) for own in method.shingle_sets(texts[rows])]
+    signatures, exact = method.signatures(sets), Overlaps.of(sets)
     n_links, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for left, right in _pairs(np.zeros(len(tile), np.int64), block > other, block == other):
         left, right = method.surviving(signatures, left, right)
-        linked = method.are_linked(sets, left, right)
+        linked = exact.similarities(left, right) >= method.threshold
         left, right = left[linked], right[linked]
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])

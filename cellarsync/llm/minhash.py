@@ -1,6 +1,7 @@
 """Shingle sets, their MinHash signatures, and the tests that a pair goes through inside a task."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -13,7 +14,7 @@ from cellarsync.llm.words import Words
 
 # Exact overlaps are counted in bit sets of this many shingles, for so many 64-bit words at once.
 _SHINGLES_PER_BIT_SET = 1 << 15
-_WORDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -78,12 +79,6 @@ class BayesianMinHash:
             left, right, matches = left[alive], right[alive], matches[alive]
         return left, right
 
-    def are_linked(self, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether the true similarity of each pair reaches the threshold."""
-        sizes = np.array([len(shingles) for shingles in sets])
-        shared = _overlaps(sets, left, right)
-        return shared / (sizes[left] + sizes[right] - shared) >= self.threshold
-
     @cached_property
     def matches_needed(self) -> dict[int, int]:
         """By the first value of each step: the fewest matches so far that let a pair go on.
@@ -105,26 +100,50 @@ class BayesianMinHash:
         return np.array([xxhash.xxh32_intdigest(b"", seed) | 1 for seed in seeds], np.uint32)
 
 
+@dataclass(frozen=True)
+class Overlaps:
+    """Some shingle sets, reduced to their `sizes` and the shingles that several of them have.
+
+    Those are numbered: set `owners[i]` has shingle `numbers[i]`, in rising order of the number.
+    """
+
+    sizes: np.ndarray
+    owners: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, sets: list[np.ndarray]) -> "Overlaps":
+        sizes, shingles = np.array([len(own) for own in sets]), np.concatenate(sets)
+        order = np.argsort(shingles)
+        is_first = _starts_run(shingles[order])
+        is_common = ~(is_first & np.append(is_first[1:], True))
+        owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order[is_common]]
+        return cls(sizes, owners, np.cumsum(is_first[is_common], dtype=np.int32) - 1)
+
+    def similarities(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The true Jaccard similarity of each pair of sets."""
+        shared = np.zeros(len(left), np.int64)
+        for bits in self._bit_sets():
+            step = _WORDS_AT_ONCE // bits.shape[1]
+            for start in range(0, len(left), step):
+                pairs = slice(start, start + step)
+                both = bits.take(left[pairs], 0) & bits.take(right[pairs], 0)
+                shared[pairs] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        return shared / (self.sizes[left] + self.sizes[right] - shared)
+
+    def _bit_sets(self) -> Iterator[np.ndarray]:
+        for first in range(0, self.numbers.max(initial=-1) + 1, _SHINGLES_PER_BIT_SET):
+            here = slice(*np.searchsorted(self.numbers, [first, first + _SHINGLES_PER_BIT_SET]))
+            byte, bit = np.divmod(self.numbers[here] - first, 8)
+            bits = np.zeros((len(self.sizes), byte[-1] // 8 * 8 + 8), np.uint8)
+            np.bitwise_or.at(bits, (self.owners[here], byte), (1 << bit).astype(np.uint8))
+            yield bits.view(np.uint64)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
-    return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))]
-
-
-def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The size of each pair's intersection. Only shingles of several sets get a bit."""
-    owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-    _, kinds, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_common = counts > 1
-    owners, numbers = owners[is_common[kinds]], (np.cumsum(is_common) - 1)[kinds[is_common[kinds]]]
-    shared = np.zeros(len(left), np.int64)
-    for first in range(0, int(is_common.sum()), _SHINGLES_PER_BIT_SET):
-        here = (numbers >= first) & (numbers < first + _SHINGLES_PER_BIT_SET)
-        word, bit = np.divmod((numbers[here] - first).astype(np.uint64), np.uint64(64))
-        bits = np.zeros((len(sets), int(word.max()) + 1), np.uint64)
-        np.bitwise_or.at(bits, (owners[here], word), np.uint64(1) << bit)
-        step = _WORDS_AT_ONCE // bits.shape[1]
-        for start in range(0, len(left), step):
-            pairs = slice(start, start + step)
-            both = bits.take(left[pairs], 0) & bits.take(right[pairs], 0)
-            shared[pairs] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
-    return shared
+    return ordered[_starts_run(ordered)]
+
+
+def _starts_run(ordered: np.ndarray) -> np.ndarray:
+    return np.concatenate(([True], ordered[1:] != ordered[:-1]))

@@ -26,6 +26,7 @@ from cellarsync.sources.files import Folder
 from cellarsync.sources.inputs import read_as
 from cellarsync.sources.keyed_table import KeyedTable
 from cellarsync.sources.models import read_sentence_model
+from cellarsync.sources.postings import has_postings, search_postings, write_postings
 from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.versioned import Version
 from cellarsync.sources.write_log import WriteLog
@@ -142,7 +143,10 @@ def run_search(spark: SparkSession, args: Args) -> None:
     query = probe.select("probe_id", vector, filters_column())
     if all(value is None for value in filters):
         query = query.drop("filters")
-    hits = index.search(query, args.k, WINE_COLUMNS, effort=args.effort)
+    if "filters" not in query.columns and args.effort is None and has_postings(index):
+        hits = search_postings(index, query, args.k, WINE_COLUMNS)
+    else:
+        hits = index.search(query, args.k, WINE_COLUMNS, effort=args.effort)
     _show(hits.drop("probe_id").orderBy("hit_rank"), args.k)
 
 
@@ -188,6 +192,11 @@ def run_retrain(spark: SparkSession, args: Args) -> None:
     print(f"learnt {index.n_cells} cells")
 
 
+def run_invert(spark: SparkSession, args: Args) -> None:
+    """Store the hashed vectors by position too, so that a text search reads few of their values."""
+    write_postings(VectorIndex.open(spark, args.index))
+
+
 def run_compact(spark: SparkSession, args: Args) -> None:
     """Fold the patches of the table or the index into its data files."""
     stored = _keyed_table(spark, args) if args.table else VectorIndex.open(spark, args.index)
@@ -283,6 +292,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_audit, "table", "index")
     command(run_reembed, "index", embeds=True)
     command(run_retrain, "index")
+    command(run_invert, "index")
 
     _add_table_or_index(command(run_compact))
     command(run_migrate, "table", "index", "target", embeds=True)

@@ -24,14 +24,16 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def usable_rows(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def usable_rows(
+    vectors: pa.Array | pa.ChunkedArray, width: int = VECTOR_WIDTH
+) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the usable vectors, and those vectors as a matrix.
 
     It decides as `vectors.is_usable` does, and is far cheaper for vectors that are here anyway.
     """
     widths = pc.list_value_length(vectors).fill_null(0).to_numpy()
-    positions = np.flatnonzero(widths == VECTOR_WIDTH)
-    matrix = to_matrix(vectors if len(positions) == len(vectors) else vectors.take(positions))
+    positions = np.flatnonzero(widths == width)
+    matrix = to_matrix(vectors if len(positions) == len(vectors) else vectors.take(positions), width)
     lengths = row_lengths(matrix)
     usable = np.isfinite(lengths) & (lengths > 0)
     return positions[usable], matrix if usable.all() else matrix[usable]

@@ -13,7 +13,7 @@ hits are ranked by that rounded value and then by `tie_break`. Unusable vectors
 
 import math
 from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellarsync.functions.matrices import positions_by_value, to_matrix, usable_rows
+from cellarsync.functions.matrices import positions_by_value, to_matrix, to_vectors, usable_rows
 from cellarsync.functions.neighbours import Block, nearest_pairs
 from cellarsync.functions.predicates import is_among
 from cellarsync.functions.vectors import fingerprint, is_usable
 from cellarsync.operators.cells import rows_by
 from cellarsync.operators.filters import loosest_filter, pair_filter
 from cellarsync.operators.tiles import TILE_ROWS, cogroup_tiles
-from cellarsync.schemas import FIELDS, KEY, VECTOR_WIDTH
+from cellarsync.schemas import FIELDS, KEY, POSITION_COLUMNS, VECTOR_WIDTH
 from cellarsync.session import cut_and_measure, cut_lineage
 
 # Queries that fit into this many bytes are broadcast; more are joined with the entries.
@@ -50,11 +50,9 @@ def nearest(
     Few queries are broadcast and the entries scanned in place, without a shuffle of any vector.
     Too many are handed to `nearest_in_bulk`. Either way the queries are computed once.
     """
-    numbers = F.lit(VECTOR_WIDTH) + (F.size("cells") if "cells" in queries.columns else 0)
-    queries, (size,) = cut_and_measure(queries.where(is_usable()), F.sum(4 * numbers))
-    if size and size > MAX_BROADCAST_BYTES:
+    queries, asked = _stored_and_fetched(queries)
+    if asked is None:
         return nearest_in_bulk(entries, queries, k, tie_break)
-    asked = queries.toArrow()
     if "cells" in asked.column_names:
         entries = _of_cells(entries, pc.list_flatten(asked["cells"]).unique().to_pylist())
     if "filters" in asked.column_names:
@@ -68,6 +66,39 @@ def nearest(
     return ranking.top(entries.mapInArrow(scan, ranking.schema(entries, queries)))
 
 
+def nearest_by_position(
+    postings: DataFrame, entries: DataFrame, queries: DataFrame, k: int
+) -> DataFrame:
+    """Exactly the `k` nearest wines of queries without filters, whose vectors are mostly zeros.
+
+    `postings` are the `entries` with a column for each position, and only those columns are read in
+    which some query is not zero. Too many queries to broadcast are joined with the entries instead.
+    """
+    queries, asked = _stored_and_fetched(queries)
+    if asked is None:
+        return nearest_in_bulk(entries.select(KEY, "vector"), queries, k)
+    matrix = to_matrix(asked["vector"])
+    positions = np.flatnonzero(matrix.any(axis=0))
+    # One more number stands for all the others: it gives an entry its length, and meets a zero.
+    narrowed = to_vectors(np.pad(matrix[:, positions], ((0, 0), (0, 1))))
+    shared = entries.sparkSession.sparkContext.broadcast(
+        asked.drop_columns("vector").append_column("vector", narrowed).combine_chunks()
+    )
+    ranking = replace(_Ranking.of(entries.select(KEY), queries, k, [KEY]), width=len(positions) + 1)
+
+    def as_entries(batch: pa.RecordBatch) -> pa.RecordBatch:
+        length, *values = (np.asarray(column.fill_null(0), float) for column in batch.columns[1:])
+        rest = np.sqrt(np.maximum(0, length**2 - sum(value**2 for value in values)))
+        vectors = to_vectors(np.column_stack([*values, rest]))
+        return pa.record_batch({KEY: batch[KEY], "vector": vectors})
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return ranking.running_best(map(as_entries, batches), shared.value)
+
+    read = postings.select(KEY, "length", *(POSITION_COLUMNS[at] for at in positions))
+    return ranking.top(read.mapInArrow(scan, ranking.schema(entries, queries)))
+
+
 def nearest_in_bulk(
     entries: Entries,
     queries: DataFrame,
@@ -113,6 +144,7 @@ class _Ranking:
     tie_break: tuple[str, ...]
     query_columns: tuple[str, ...]
     entry_columns: tuple[str, ...]
+    width: int = VECTOR_WIDTH
 
     @classmethod
     def of(cls, entries: DataFrame, queries: DataFrame, k: int, tie_break: Sequence[str]):
@@ -132,13 +164,13 @@ class _Ranking:
 
     def best(self, entries: pa.Table, queries: pa.Table) -> pa.Table:
         """A few rows per query, with its position as `_asker`, which include its `k` best here."""
-        usable, found = usable_rows(entries["vector"])
+        usable, found = usable_rows(entries["vector"], self.width)
         entries = entries.drop_columns("vector").take(usable)
         order = pc.sort_indices(entries, [(name, "ascending") for name in self.tie_break])
         entries, found = entries.take(order), found[order.to_numpy()]
         filtered = "filters" in queries.column_names
         askers, hits, distances = nearest_pairs(
-            to_matrix(queries["vector"]),
+            to_matrix(queries["vector"], self.width),
             found,
             self.k,
             _blocks(entries, queries),
@@ -169,6 +201,13 @@ class _Ranking:
         return ranked.where(F.col("hit_rank") <= self.k)
 
 
+def _stored_and_fetched(queries: DataFrame) -> tuple[DataFrame, pa.Table | None]:
+    """The usable queries, computed once; and the same as a table, if they may be broadcast."""
+    numbers = F.lit(VECTOR_WIDTH) + (F.size("cells") if "cells" in queries.columns else 0)
+    queries, (size,) = cut_and_measure(queries.where(is_usable()), F.sum(4 * numbers))
+    return queries, queries.toArrow() if (size or 0) <= MAX_BROADCAST_BYTES else None
+
+
 def _blocks(entries: pa.Table, queries: pa.Table) -> list[Block]:
     """Who is compared with whom: each cell's entries with the queries that read it, or else all."""
     if not len(entries) or not len(queries):

@@ -2,6 +2,9 @@
 
 VECTOR_WIDTH = 384
 
+# Where vectors are stored by position, the column of each.
+POSITION_COLUMNS = tuple(f"at_{position}" for position in range(VECTOR_WIDTH))
+
 # Cosine distances are reported and ranked with this many decimals.
 DISTANCE_DECIMALS = 6
 

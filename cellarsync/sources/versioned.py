@@ -116,10 +116,10 @@ class Version:
         """The data files' rows, with each patched key replaced by its newest patch row."""
         if not self.types:
             raise NotFound(f"nothing is stored at {self.root}")
-        kept = self._unpatched(self._scan_data()).select(*self.types)
+        kept = self.unpatched(self._scan_data()).select(*self.types)
         if not self.patches:
             return kept
-        return kept.union(self._current_patch_rows().select(*self.types))
+        return kept.union(self.current_patch_rows().select(*self.types))
 
     @property
     def own_rows(self) -> DataFrame:
@@ -137,11 +137,36 @@ class Version:
         keys = wanted.select(key)
         count = keys.count() if count is None else count
         joinable = F.broadcast if count <= MAX_BROADCAST_KEYS else DataFrame.distinct
-        narrowed = replace(self, data=self._files_holding(joinable(self._unpatched(keys))))
+        narrowed = replace(self, data=self._files_holding(joinable(self.unpatched(keys))))
         if self.patch_rows > count + MAX_NEEDLESS_ROWS:
             narrowed = replace(narrowed, patches=self._patches_deciding(joinable(keys)))
         return narrowed.rows.join(joinable(keys), key, "left_semi").select(*self.types)
 
+    def unpatched(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key is in no patch."""
+        if not self.patches:
+            return rows
+        if self.patch_rows > MAX_BROADCAST_KEYS:
+            return without_keys(rows, F.col(self.layout.key), self._patched_keys())
+        return rows.join(self._patched_keys(), self.layout.key, "left_anti")
+
+    def current_patch_rows(self) -> DataFrame:
+        """Each key's newest patch row. Unlike a window, this leaves the vectors unshuffled."""
+        rows = self._scan_patches(self.patches)
+        if len(self.patches) == 1:
+            return rows
+        rivals = self._patched_keys("changed_at").toDF("rival", "rival_changed_at")
+        is_outdated = F.expr(f"{self.layout.key} = rival AND changed_at < rival_changed_at")
+        if self.patch_rows <= MAX_BROADCAST_KEYS:
+            return rows.join(rivals, is_outdated, "left_anti")
+        repeated = rivals.groupBy("rival").count().where("count > 1").select("rival")
+        contested, others = split_by_keys(rows, F.col(self.layout.key), repeated)
+        return others.union(contested.join(rivals, is_outdated, "left_anti"))
+
+    def without_patches(self) -> "Version":
+        """Only the rows of the data files, outdated or not."""
+        return replace(self, patches=(), patch_rows=0)
+
     def read_patches(self, patches: Sequence[str]) -> DataFrame:
         """The newest row per key in these patches, with its commit's stamp as `changed_at`."""
         rows = self._scan_patches(patches)
@@ -166,7 +191,7 @@ class Version:
         if draft._is_due_for_folding():
             return draft.folded()
         if len(draft.patches) > MAX_PATCHES:
-            merged, count = self._write_patch(draft._current_patch_rows().hint("rebalance"))
+            merged, count = self._write_patch(draft.current_patch_rows().hint("rebalance"))
             return replace(draft, patches=(merged,), patch_rows=count)
         return draft
 
@@ -178,7 +203,7 @@ class Version:
         touched = self._folders_of(data.join(self._patched_keys(), self.layout.key, "left_semi"))
         untouched = sorted(self._folders_of(data) - touched)
         merged = replace(self, data=sorted(touched)).rows
-        return replace(self, data=untouched, patches=(), patch_rows=0)._appended(merged)
+        return replace(self.without_patches(), data=untouched)._appended(merged)
 
     def _is_due_for_folding(self) -> bool:
         if self.patch_rows <= MAX_BROADCAST_KEYS:
@@ -220,26 +245,6 @@ class Version:
         newest = latest_per_key(located.join(keys, key, "left_semi"), [key], ["changed_at"])
         return sorted(row.patch for row in newest.select("patch").distinct().collect())
 
-    def _unpatched(self, rows: DataFrame) -> DataFrame:
-        if not self.patches:
-            return rows
-        if self.patch_rows > MAX_BROADCAST_KEYS:
-            return without_keys(rows, F.col(self.layout.key), self._patched_keys())
-        return rows.join(self._patched_keys(), self.layout.key, "left_anti")
-
-    def _current_patch_rows(self) -> DataFrame:
-        """Unlike a window, this lets filters reach the scan and leaves the vectors unshuffled."""
-        rows = self._scan_patches(self.patches)
-        if len(self.patches) == 1:
-            return rows
-        rivals = self._patched_keys("changed_at").toDF("rival", "rival_changed_at")
-        is_outdated = F.expr(f"{self.layout.key} = rival AND changed_at < rival_changed_at")
-        if self.patch_rows <= MAX_BROADCAST_KEYS:
-            return rows.join(rivals, is_outdated, "left_anti")
-        repeated = rivals.groupBy("rival").count().where("count > 1").select("rival")
-        contested, others = split_by_keys(rows, F.col(self.layout.key), repeated)
-        return others.union(contested.join(rivals, is_outdated, "left_anti"))
-
     def _patched_keys(self, *more_columns: str) -> DataFrame:
         keys = self._scan_patches(self.patches).select(self.layout.key, *more_columns)
         return F.broadcast(keys) if self.patch_rows <= MAX_BROADCAST_KEYS else keys

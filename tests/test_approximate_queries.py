@@ -17,6 +17,8 @@ from cellarsync.queries import (
     timeline,
     timeline_sql,
 )
+from cellarsync.queries.common import built_sync, probe_texts
+from cellarsync.sources.write_log import WriteLog
 from tests.support import read_rows, run_sql, unit
 
 ROUNDING = 1.01e-6
@@ -133,14 +135,20 @@ def test_filtered_search_fills_its_results(spark, data_dir):
     assert recall(result, "probe_id", entry_id, probes, passing, 10) >= 0.97
 
 
-def test_text_search_finds_nearly_all_neighbours(spark, data_dir):
+def text_search_through_cells(spark, data_dir: str):
+    log = WriteLog.open(spark, data_dir)
+    return built_sync(log, log.latest_commit()).index().search(probe_texts(spark, data_dir), 10)
+
+
+@pytest.mark.parametrize("search", [approximate.ann_text_search, text_search_through_cells])
+def test_text_search_finds_nearly_all_neighbours(spark, data_dir, search):
     embedded = run_sql(embedding_sql.EMBED_DESCRIPTIONS, data_dir).to_pylist()
     wines = usable(embedded, itemgetter("wine_id"))
     asked = [row for row in read_rows(data_dir, "search_probes") if row["query_text"] is not None]
     vectors = DEFAULT_ENCODER.load()([row["query_text"] for row in asked]).astype(np.float32)
     encoded = [row | {"vector": vector} for row, vector in zip(asked, vectors)]
     probes = usable(encoded, itemgetter("probe_id"))
-    result = approximate.ann_text_search(spark, data_dir)
+    result = search(spark, data_dir)
     assert recall(result, "probe_id", itemgetter("wine_id"), probes, lambda _: wines, 10) >= 0.97
 
 

@@ -55,6 +55,8 @@ def test_from_csv_to_a_synced_index(run, tmp_path):
     assert "learnt 2 cells" in run("retrain", *index)
     assert "matches the table" in run("audit", *table, *index)
     assert "A dark red" in run("search", *index, "damson", "-k", 1)
+    run("invert", *index)
+    assert "A dark red" in run("search", *index, "damson", "-k", 1)
     assert "bulk_insert" in run("log", *table)
     run("log", *table, "--output", tmp_path / "log.parquet")
     assert bookmark in {row["bookmark"] for row in read_rows(tmp_path, "log")}

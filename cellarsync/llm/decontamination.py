@@ -23,6 +23,9 @@ from cellarsync.llm.words import Words, as_lists, small_batches
 from cellarsync.operators.bitmaps import without_keys
 from cellarsync.session import cut_lineage
 
+# The seeds of a benchmark are broadcast up to this number; more are joined through a shuffle.
+MAX_BROADCAST_SEEDS = 1_000_000
+
 # The filter has up to this many 64-bit words, so many for each seed. A seed sets four bits of one
 # word: its top bits choose the word, and the six bits from each of these shifts a bit.
 MAX_FILTER_WORDS = 1 << 23
@@ -97,13 +100,14 @@ def _document_key(documents: DataFrame) -> Column:
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, method: SpacedSeeds) -> DataFrame:
     items = _seeded(benchmark.select("item_id", "text").distinct(), method)
-    seed_filter = documents.sparkSession.sparkContext.broadcast(_seed_filter(items))
+    item_seeds = items.select("number", F.inline("seeds")).toDF("item", "seed", "item_position")
+    count = item_seeds.count()
+    seed_filter = documents.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds, count))
     keyed = documents.select(_document_key(documents).alias("key"), "text")
     suspects = _seeded(keyed, method, seed_filter)
 
-    hits = suspects.select("number", F.inline("seeds")).join(
-        items.select("number", F.inline("seeds")).toDF("item", "seed", "item_position"), "seed"
-    )
+    joinable = item_seeds.hint("broadcast" if count <= MAX_BROADCAST_SEEDS else "merge")
+    hits = suspects.select("number", F.inline("seeds")).join(joinable, "seed")
     lines = hits.selectExpr("number", "item", "position - item_position AS shift").distinct()
     # Spark takes an array for one number when it estimates size, so neither side is broadcast.
     item_words = items.selectExpr("number AS item", "item_id", "words AS item_words").hint("merge")
@@ -147,7 +151,9 @@ def _verified(lined_up: DataFrame, method: SpacedSeeds) -> DataFrame:
     )
 
 
-def _seeded(rows: DataFrame, method: SpacedSeeds, seed_filter: Broadcast | None = None) -> DataFrame:
+def _seeded(
+    rows: DataFrame, method: SpacedSeeds, seed_filter: Broadcast | None = None
+) -> DataFrame:
     """The rows that have a seed, numbered, with hashed `words` and `seeds` in place of the text."""
     name, kind = rows.dtypes[0]
     schema = f"{name} {kind}, words array<long>, seeds array<struct<seed: long, position: int>>"
@@ -155,9 +161,8 @@ def _seeded(rows: DataFrame, method: SpacedSeeds, seed_filter: Broadcast | None
     return cut_lineage(seeded.withColumn("number", F.monotonically_increasing_id()))
 
 
-def _seed_filter(items: DataFrame) -> np.ndarray:
-    seeds = items.select(F.explode("seeds.seed").alias("seed"))
-    size = min(MAX_FILTER_WORDS, 1 << (_FILTER_WORDS_PER_SEED * seeds.count()).bit_length())
+def _seed_filter(seeds: DataFrame, count: int) -> np.ndarray:
+    size = min(MAX_FILTER_WORDS, 1 << (_FILTER_WORDS_PER_SEED * count).bit_length())
     word = F.shiftright("seed", _WORD_SHIFT).bitwiseAND(size - 1).alias("word")
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {by}) & 63))" for by in _BIT_SHIFTS)
     filled = seeds.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()

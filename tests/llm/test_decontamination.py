@@ -35,9 +35,10 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
     assert_same_table(found, run_corpus_sql(queries_sql.BENCHMARK_CONTAMINATION, sample_dir))
 
 
-@pytest.mark.parametrize("filter_words", [1, decontamination.MAX_FILTER_WORDS])
-def test_any_two_words_of_a_window_may_differ_but_not_three(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", filter_words)
+@pytest.mark.parametrize("limit", [1, 1 << 20])
+def test_any_two_words_of_a_window_may_differ_but_not_three(spark, monkeypatch, limit):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", limit)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", limit)
     cases = [*combinations(range(13), 2), *combinations(range(13), 3)]
     corpus = numbered(spark, [replaced(ITEM[9:22], places) for places in cases])
     found = find_overlaps(corpus, benchmark(spark, (1, " ".join(ITEM))))

@@ -75,7 +75,7 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into training sequences, and report where each piece of a document lies."""
-    return packed_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return packed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
 def outlier_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +103,14 @@ def fit_quality_classifier(documents: DataFrame, labels: DataFrame) -> QualityCl
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
-    """Pack `documents` in the shared folder, and list the pieces with a checksum of their ids."""
+    """Pack `documents` in the shared folder, and list the pieces with their ids and a checksum."""
     spark = documents.sparkSession
     encoder = DocumentEncoder.from_file(spark, tokenizer_file(VOCABULARY), SEQUENCE_END_ID)
     pieces = pieces_of(pack_documents(documents, encoder, new_workspace(spark, "sequences")))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def secrets_in(documents: DataFrame, findings: DataFrame) -> DataFrame:

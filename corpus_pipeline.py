@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir), where `docs` is what the stage before it
 is the folder of the input tables. All but the last return the columns of `documents`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from cellarsync.llm.jaccard_join import drop_near_duplicates
 from cellarsync.llm.line_dedup import drop_boilerplate_lines
 from cellarsync.llm.queries import fit_quality_classifier, packed_pieces
 from cellarsync.llm.rows import read_corpus_table
-from cellarsync.session import new_workspace
+from cellarsync.session import create_session, new_workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, a null text as an empty one, and return where each piece lies."""
+    """Pack every row, a null text as an empty one, and return each piece with its ids."""
     return packed_pieces(docs)
 
 
@@ -74,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
         docs = spark.read.parquet(f"{workspace}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="a folder with the input tables")
+    parser.add_argument("--output", required=True, help="a new folder for the pieces, as Parquet")
+    args = parser.parse_args()
+    run(create_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

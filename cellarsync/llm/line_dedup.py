@@ -62,8 +62,8 @@ def drop_boilerplate_lines(
         .groupBy("page")
         .agg(F.collect_set("position").alias("dropped"))
     )
-    touched, untouched = split_by_keys(rows.select("page", "row"), F.col("page"), cuts.select("page"))
-    marked = touched.join(cuts, "page", "left").unionByName(untouched, allowMissingColumns=True)
+    touched, others = split_by_keys(rows.select("page", "row"), F.col("page"), cuts.select("page"))
+    marked = touched.join(cuts, "page", "left").unionByName(others, allowMissingColumns=True)
     return _without_lines(marked)
 
 

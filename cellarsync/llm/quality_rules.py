@@ -51,8 +51,8 @@ def judge_documents(documents: DataFrame, tail: float = 1e-4, min_peers: int = 3
         .withColumn("base_failed", F.expr(BASE_RULE))
         .withColumn("x", F.when(~F.col("base_failed"), F.array(*map(F.expr, LEAST_SPREADS))))
     )
-    distinct = cut_lineage(rows.where("NOT base_failed").select("peers", "language", "x").distinct())
-    points = distinct.select(F.explode(F.array("peers", "language")).alias("cohort"), "x")
+    judged = cut_lineage(rows.where("NOT base_failed").select("peers", "language", "x").distinct())
+    points = judged.select(F.explode(F.array("peers", "language")).alias("cohort"), "x")
     estimates = RobustEstimates.fit(points, list(LEAST_SPREADS.values()), min_points=min_peers)
 
     rows = estimates.with_distance(rows, "peers", "from_peers")

@@ -67,7 +67,8 @@ DOCUMENTS_WITHOUT_BOILERPLATE = """
     ),
     boilerplate AS (
         SELECT source, bare, true AS is_cut
-        FROM lines JOIN (SELECT source, count(*) AS total FROM documents GROUP BY ALL) USING (source)
+        FROM lines
+        JOIN (SELECT source, count(*) AS total FROM documents GROUP BY ALL) USING (source)
         WHERE bare <> '' GROUP BY source, bare, total
         HAVING count(DISTINCT doc_id) >= 5 AND 20 * count(DISTINCT doc_id) > total
     ),

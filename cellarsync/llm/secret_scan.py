@@ -57,7 +57,7 @@ FEATURES = ("value_length", *_RATES, "dictionary_coverage", *_SIGNS)
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A forest as an SQL expression over `FEATURES`, and the dictionary that it was trained with."""
+    """A forest as an SQL expression over `FEATURES`, and the dictionary of its training."""
 
     forest: str
     dictionary: tuple[str, ...]
@@ -71,7 +71,7 @@ class SecretScanner:
         n_trees: int = 24,
         depth: int = 7,
     ) -> "SecretScanner":
-        """Learn from `findings` (value, before, after, path, is_secret), as `find_candidates` gives.
+        """Learn from `findings` (value, before, after, path, is_secret): labelled candidates.
 
         At most `max_findings`, chosen by their hash, are learned from. Those without a label are
         ignored, and a null string is empty. Of `dictionary`, the words of 3 to 8 ASCII letters are

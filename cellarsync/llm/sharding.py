@@ -42,7 +42,9 @@ class ShardTree:
             raise ValueError("two shards have the same number")
 
     @classmethod
-    def regular(cls, count: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> "ShardTree":
+    def regular(
+        cls, count: int, shards_per_rack: int = 2, racks_per_region: int = 2
+    ) -> "ShardTree":
         """Equal shards that fill one rack and region after the other.
 
         If all regions are full, the next shard opens a region and takes rows only into itself.

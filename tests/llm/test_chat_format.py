@@ -17,7 +17,8 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def read_back(spark, turns) -> dict:
-    formatted = format_conversations(as_reply_chains(with_clashes(small_table(spark, turns, TURNS))))
+    log = with_clashes(small_table(spark, turns, TURNS))
+    formatted = format_conversations(as_reply_chains(log))
     transcript = F.col("transcript")
     rows = formatted.select(
         "conv_id", parsed_turns(transcript), masked_texts(transcript, F.col("loss_spans"))

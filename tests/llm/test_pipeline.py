@@ -58,6 +58,6 @@ def test_a_document_of_only_boilerplate_goes_but_an_empty_one_stays(spark):
 
 
 def test_empty_tables(spark, tiny_dir, tmp_path):
-    for name in ("documents", "labels", "benchmark"):
-        pq.write_table(pq.read_table(f"{tiny_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+    for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
+        pq.write_table(pq.read_table(f"{tiny_dir}/{name}")[:0], tmp_path / name)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

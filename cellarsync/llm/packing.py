@@ -28,8 +28,10 @@ from cellarsync.llm.tokenizing import ID_TYPE, DocumentEncoder
 TASKS_PER_MERGE = 128
 
 _WINDOWS_PER_BATCH = 256
+
+# An open window has `open_ids` in place of `ids`, so that the merge need not read the others'.
 _WINDOWS = (
-    "task int, serial long, is_open boolean, ids binary, "
+    "task int, serial long, is_open boolean, ids binary, open_ids binary, "
     "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
 )
 _OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
@@ -71,8 +73,9 @@ def pack_documents(
 
     texts = documents.select(document_id(), "text")
     packed = stored(texts.mapInArrow(partial(_pack, encoder, packing, schema), _WINDOWS), "packed")
+    leftovers = packed.where("is_open").drop("ids")
     # Merges are numbered below zero, apart from the tasks.
-    merges = packed.where("is_open").groupBy(F.expr(f"-1 - task DIV {TASKS_PER_MERGE} AS merge"))
+    merges = leftovers.groupBy(F.expr(f"-1 - task DIV {TASKS_PER_MERGE} AS merge"))
     merged = stored(merges.applyInArrow(merge, _WINDOWS), "merged")
     sequences = packed.where("NOT is_open").union(merged)
     numbered = sequences.join(group_starts(sequences, "task", F.lit(1)), "task")
@@ -166,7 +169,7 @@ def _pack(
 def _merge_leftovers(packing: Packing, schema: pa.Schema, task: int, rows: pa.Table) -> pa.Table:
     windows = []
     for row in rows.sort_by([("task", "ascending"), ("serial", "ascending")]).to_pylist():
-        ids = np.frombuffer(row["ids"], ID_TYPE)
+        ids = np.frombuffer(row["open_ids"], ID_TYPE)
         pieces = [
             Piece(at["doc_id"], at["start"], at["doc_tokens"], ids[at["offset"] :][: at["length"]])
             for at in row["pieces"]
@@ -180,16 +183,17 @@ def _as_batches(
     windows: Iterable[tuple[Window, bool]], task: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     rows = (
-        (task, serial, is_open, *_contents(window))
+        (task, serial, is_open, *_contents(window, is_open))
         for serial, (window, is_open) in enumerate(windows)
     )
     for group in batched(rows, _WINDOWS_PER_BATCH):
         yield pa.record_batch(list(map(list, zip(*group))), schema=schema)
 
 
-def _contents(window: Window) -> tuple[bytes, list[tuple]]:
+def _contents(window: Window, is_open: bool) -> tuple[bytes | None, bytes | None, list[tuple]]:
     described, offset = [], 0
     for piece in window.pieces:
         described.append((piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, offset))
         offset += len(piece.ids)
-    return b"".join(piece.ids for piece in window.pieces), described
+    ids = b"".join(piece.ids for piece in window.pieces)
+    return (None, ids, described) if is_open else (ids, None, described)

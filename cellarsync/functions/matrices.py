@@ -33,7 +33,8 @@ def usable_rows(
     """
     widths = pc.list_value_length(vectors).fill_null(0).to_numpy()
     positions = np.flatnonzero(widths == width)
-    matrix = to_matrix(vectors if len(positions) == len(vectors) else vectors.take(positions), width)
+    whole = vectors if len(positions) == len(vectors) else vectors.take(positions)
+    matrix = to_matrix(whole, width)
     lengths = row_lengths(matrix)
     usable = np.isfinite(lengths) & (lengths > 0)
     return positions[usable], matrix if usable.all() else matrix[usable]

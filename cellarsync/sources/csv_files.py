@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from cellarsync.operators.reviews import CSV_FIELDS, CSV_OPTIONS, HEADER
 from cellarsync.session import cut_lineage
 
+# Between two stray quotes, a whole file would become one record. A read fails once the splits that
+# lie wholly inside one quoted field hold more than this.
+MAX_QUOTED_BYTES = 64 << 20
+
 _SPLIT = ["path", "split_start"]
 
 # Tells a header, which has to name this field, from a first record that already holds data.
@@ -66,14 +70,23 @@ def _records(text: DataFrame) -> DataFrame:
 
 def _split_offsets(lines: DataFrame) -> DataFrame:
     """For each split, the lines before it in all files and the odd lines before it in its own."""
-    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.sum("odd").alias("n_odd"))
-    return splits.selectExpr(
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("n"),
+        F.sum("odd").alias("n_odd"),
+        F.sum(F.octet_length("value") + 1).alias("size"),
+    )
+    offsets = splits.selectExpr(
         *_SPLIT,
+        "if(n_odd = 0, size, 0) AS unbroken",
         "sum(n) OVER (ORDER BY path, split_start) - n AS lines_before",
         """if(sum(n_odd) OVER (PARTITION BY path) & 1 = 0,
               sum(n_odd) OVER (PARTITION BY path ORDER BY split_start) - n_odd,
               raise_error('a quote is never closed in ' || path)) AS odd_before""",
     )
+    quoted_bytes = "(odd_before & 1) * sum(unbroken) OVER (PARTITION BY path, odd_before)"
+    too_long = "raise_error('a quoted field is implausibly long in ' || path)"
+    checked = f"if({quoted_bytes} <= {MAX_QUOTED_BYTES}, odd_before, {too_long}) AS odd_before"
+    return offsets.selectExpr(*_SPLIT, "lines_before", checked)
 
 
 def _in_standard_layout(header: str) -> Column:

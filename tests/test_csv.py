@@ -11,6 +11,7 @@ from cellarsync.operators.reviews import CSV_FIELDS, HEADER
 from cellarsync.plans import ingest
 from cellarsync.schemas import INPUT_SCHEMAS
 from cellarsync.session import small_table
+from cellarsync.sources import csv_files
 from cellarsync.sources.csv_files import read_csv_records
 from cellarsync.sources.keyed_table import KeyedTable
 from tests.support import texts_by_wine, wine, wines
@@ -72,6 +73,21 @@ def test_a_quote_that_never_closes_is_an_error(spark, tmp_path):
         read_csv_records(spark, str(tmp_path))
 
 
+def test_stray_quotes_far_apart_are_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_QUOTED_BYTES", 1500)
+    (tmp_path / "stray.csv").write_text(f'{HEADER}\n1,"x\n' + "2,Valdoria,fine\n" * 300 + '3,"y\n')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    with pytest.raises(Exception, match="implausibly long in .*stray.csv"):
+        read_csv_records(session, str(tmp_path))
+
+
+def test_a_first_record_with_data_is_not_taken_for_a_header(spark, tmp_path):
+    (tmp_path / "bare.csv").write_text("7,Valdoria,dry\n")
+    loaded = reviews.loaded_reviews(read_csv_records(spark, str(tmp_path)))
+    assert texts_by_wine(loaded) == {7: "dry"}
+
+
 def test_a_load_reports_its_counts_and_replaces_the_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path))
     table.load(wines(spark, wine(99)))

@@ -17,6 +17,7 @@ from cellarsync.llm.quality_rules import judge_documents
 from cellarsync.llm.reply_trees import as_reply_chains
 from cellarsync.llm.rows import read_corpus_table, text_or_empty
 from cellarsync.llm.secret_scan import SecretScanner, frequent_words
+from cellarsync.llm.settings import use_small_batches
 from cellarsync.llm.sharding import ShardTree, assign_shards
 from cellarsync.llm.token_files import TokenFiles
 from cellarsync.llm.tokenizing import DocumentEncoder, tokenizer_file
@@ -33,7 +34,7 @@ QUALITY_METADATA = ("floor(log2(n_chars))",)
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, and mark those whose labels were held out of the training."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     classifier = fit_quality_classifier(documents, read_corpus_table(spark, data_dir, "labels"))
     predicted = (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted")
     scored = classifier.scored(documents)
@@ -42,18 +43,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many documents it is directly similar to."""
-    return jaccard_join(read_corpus_table(spark, data_dir, "documents")).drop("n_rows")
+    return jaccard_join(_documents(spark, data_dir)).drop("n_rows")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document gives away a benchmark item."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     return flag_contaminated(documents, read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and report each document as it is read back from them."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     encoder = DocumentEncoder.from_file(spark, tokenizer_file(VOCABULARY), STREAM_END_ID)
     stored = TokenFiles.write(documents, encoder, new_workspace(spark, "tokens")).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -62,7 +63,7 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have with one shard more."""
     content = text_or_empty().cast("binary")
-    digests = read_corpus_table(spark, data_dir, "documents").select(
+    digests = _documents(spark, data_dir).select(
         "doc_id",
         (F.length(content).cast("bigint") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
@@ -75,17 +76,17 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into training sequences, and report where each piece of a document lies."""
-    return packed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids")
+    return packed_pieces(_documents(spark, data_dir)).drop("ids")
 
 
 def outlier_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether they are usual for its language and source."""
-    return judge_documents(read_corpus_table(spark, data_dir, "documents"))
+    return judge_documents(_documents(spark, data_dir))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are common on its site, which `source` names."""
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    documents = _documents(spark, data_dir).select("doc_id", "source", "text")
     return drop_boilerplate_lines(documents, F.col("source"))
 
 
@@ -139,5 +140,10 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_corpus_table(spark, data_dir, "documents")
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)

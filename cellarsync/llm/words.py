@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # A task works on about this much text at a time, which bounds the arrays that it makes from it.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

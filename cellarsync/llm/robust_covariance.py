@@ -23,6 +23,14 @@ MAX_BROADCAST_COHORTS = 100_000
 # So many shells lie between a squared distance and its double.
 _SHELLS_PER_DOUBLING = 16
 
+# A histogram has so many bins per least spread near zero, and bins of 1 / _FINE_BINS of the value
+# further out.
+_BINS_PER_SPREAD = 8
+_FINE_BINS = 256
+
+_QUARTILES = (0.25, 0.5, 0.75)
+_NORMAL_QUARTILE_RANGE = 1.349
+
 _ESTIMATE = (
     "cohort long, centre array<double>, whitening array<double>, log_det double, settled boolean"
 )
@@ -117,26 +125,26 @@ def _offset(axis: int) -> str:
 
 
 def _start(points: DataFrame, least_spreads: Sequence[float], min_points: int) -> DataFrame:
-    """Medians, and a diagonal scatter from the quartiles (1.349 deviations apart if normal)."""
-    axes = range(len(least_spreads))
-    quartiles = [F.expr(f"percentile_approx(x[{i}], array(.25, .5, .75)) AS q{i}") for i in axes]
-    whitening = (
-        f"1 / hypot((q{i}[2] - q{i}[0]) / 1.349, {least_spreads[i]})" if i == j else "0D"
-        for i in axes
-        for j in axes
-    )
-    return (
-        points.groupBy("cohort")
-        .agg(F.count("*").alias("n_points"), *quartiles)
-        .where(F.col("n_points") >= min_points)
-        .selectExpr(
-            "cohort",
-            f"array({', '.join(f'q{i}[1]' for i in axes)}) AS centre",
-            f"array({', '.join(whitening)}) AS whitening",
-            "double('inf') AS log_det",
-            "false AS settled",
+    """Medians, and a diagonal scatter from the quartiles, read off a histogram of each axis."""
+    steps = np.array(least_spreads) / _BINS_PER_SPREAD
+    bins = (F.asinh(F.col("x")[i] / (step * _FINE_BINS)) for i, step in enumerate(steps.tolist()))
+    binned = F.posexplode(F.array(*(F.round(value * _FINE_BINS) for value in bins)))
+
+    def from_quartiles(histograms: pa.Table) -> pa.Table:
+        axis, place, count = map(np.asarray, histograms.sort_by("bin").drop_columns("cohort"))
+        values = np.sinh(place / _FINE_BINS) * _FINE_BINS * steps[axis]
+        low, median, high = np.transpose(
+            [
+                np.quantile(values[own], _QUARTILES, weights=count[own], method="inverted_cdf")
+                for own in axis == np.arange(len(steps))[:, None]
+            ]
         )
-    )
+        spreads = np.hypot((high - low) / _NORMAL_QUARTILE_RANGE, least_spreads)
+        estimate = _estimate(histograms["cohort"][0].as_py(), median, np.diag(spreads), np.inf)
+        return estimate if count[axis == 0].sum() >= min_points else estimate.slice(0, 0)
+
+    counts = points.select("cohort", binned.alias("axis", "bin")).groupBy("cohort", "axis", "bin")
+    return counts.count().groupBy("cohort").applyInArrow(from_quartiles, _ESTIMATE)
 
 
 def _concentrate(
@@ -161,11 +169,18 @@ def _concentrate(
     covariance = products + np.tril(products, -1).T - np.outer(shift, shift)
     factor = np.linalg.cholesky(inflation * covariance + np.diag(np.square(least_spreads)))
     log_det = float(2 * np.log(np.diag(factor)).sum())
-    estimate = {
-        "cohort": before["cohort"],
-        "centre": (shift + before["centre"]).tolist(),
+    settled = before["log_det"] - log_det < tolerance
+    return _estimate(before["cohort"], shift + before["centre"], factor, log_det, settled)
+
+
+def _estimate(
+    cohort: int, centre: np.ndarray, factor: np.ndarray, log_det: float, settled: bool = False
+) -> pa.Table:
+    row = {
+        "cohort": cohort,
+        "centre": centre.tolist(),
         "whitening": np.linalg.inv(factor).ravel().tolist(),
         "log_det": log_det,
-        "settled": before["log_det"] - log_det < tolerance,
+        "settled": settled,
     }
-    return pa.Table.from_pylist([estimate])
+    return pa.Table.from_pylist([row])

@@ -26,6 +26,8 @@ def format_conversations(
     chosen. A span is the `start` (from 0) and `length`, in code points of the transcript, of a text
     of one of `trained_roles`. A null role or text is empty. Every row of a message becomes a turn,
     also a repeated one, in the order of role and text. Other columns are ignored.
+
+    A tree may have any size, but a chosen path becomes one value and has to fit into one.
     """
     paths = best_paths(messages, branches).select(tree_key(), "*")
     said = messages.select(tree_key(), "message_id", text_or_empty("role"), text_or_empty())
@@ -35,7 +37,7 @@ def format_conversations(
             "body": escaped(F.col("text")),
         }
     )
-    path = ["conv_id", "branch", "score"]
+    path = ["conv_id", "branch"]
     in_order = Window.partitionBy(*path).orderBy("position", "role", "text")
     size = F.length("head") + F.length("body") + len(TURN_END)
     end = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -47,6 +49,7 @@ def format_conversations(
         turns.withColumn("end", end)
         .groupBy(*path)
         .agg(
+            F.first("score").alias("score"),
             F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("transcript"),
             F.sort_array(spans).alias("loss_spans"),
         )

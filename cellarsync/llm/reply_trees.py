@@ -50,8 +50,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         .withColumn("length", F.lit(1).cast("bigint"))
     )
     levels = _climb(cut_lineage(nodes))
-    parents = levels[0].selectExpr("tree", "ancestor AS node").distinct()
-    leaves = _rooted(levels).join(parents, ["tree", "node"], "left_anti")
+    parents = levels[0].selectExpr("tree", "ancestor AS node", "true AS is_answered").distinct()
+    # Spark would repeat an anti join for every level.
+    leaves = _rooted(levels).join(parents, ["tree", "node"], "left").where("is_answered IS NULL")
     best_first = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "node")
     scored = leaves.withColumn("score", F.col("total") / F.col("length"))
     ranked = scored.withColumn("branch", F.row_number().over(best_first))

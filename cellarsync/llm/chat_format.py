@@ -27,7 +27,8 @@ def format_conversations(
     of one of `trained_roles`. A null role or text is empty. Every row of a message becomes a turn,
     also a repeated one, in the order of role and text. Other columns are ignored.
 
-    A tree may have any size, but a chosen path becomes one value and has to fit into one.
+    No text is shortened, and an empty table gives no rows. A tree may have any size, but a chosen
+    path becomes one value and has to fit into one.
     """
     paths = best_paths(messages, branches).select(tree_key(), "*")
     said = messages.select(tree_key(), "message_id", text_or_empty("role"), text_or_empty())

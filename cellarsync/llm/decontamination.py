@@ -56,7 +56,8 @@ def find_overlaps(
 
     `first_word` (from 0) and `n_words` give the stretch of the document, in which `n_substituted`
     words differ. Repeated rows of either table count once, null ids are reported as they are, null
-    texts match nothing, and other columns are ignored.
+    and empty texts match nothing, and other columns are ignored. A text of any length is searched
+    whole. If either table is empty, so is the result.
     """
     overlaps = _overlaps(documents, benchmark, method).distinct()
     return overlaps.select(F.col("key.id").alias("doc_id"), *overlaps.columns[1:])
@@ -67,7 +68,8 @@ def flag_contaminated(
 ) -> DataFrame:
     """For every row: doc_id, `contaminated`, the `n_items` it overlaps and its `longest_overlap`.
 
-    Each row is judged by its own text, also where ids are null or repeated.
+    Each row is judged by its own text, also where ids are null or repeated. With an empty
+    benchmark no row is contaminated. Other cases are as in `find_overlaps`.
     """
     found = (
         _overlaps(documents, benchmark, method)

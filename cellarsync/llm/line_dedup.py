@@ -43,7 +43,8 @@ def drop_boilerplate_lines(
 
     Every row is a page, also a repeated one or one whose id or text is null; a null text stays
     null. Rows without a host belong to no site and lose nothing. Other columns pass through, but
-    for one named `n_lines_dropped`.
+    for one named `n_lines_dropped`. A text of any length counts whole, a share of exactly
+    `max_ratio` stays, and an empty table gives no rows.
 
     Only hashes are counted, and only the texts that lose a line are shuffled.
     """

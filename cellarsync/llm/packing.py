@@ -58,8 +58,9 @@ def pack_documents(
 
     A sequence has a gapless `sequence_id`, its unpadded `ids` as little-endian unsigned 32-bit
     integers, and its `pieces`. Each id of each row lies in exactly one piece, also for repeated
-    rows and null ids. A null text is an empty one, and other columns are ignored. At most one
-    sequence of each merge has more than `max_padding` free places.
+    rows and null ids. A null text is an empty one, which has only its end id, and a long one
+    fills several sequences. Other columns are ignored, and an empty table gives no sequence. At
+    most one sequence of each merge has more than `max_padding` free places.
     """
     spark = documents.sparkSession
     schema = to_arrow_schema(StructType.fromDDL(_WINDOWS))

@@ -36,9 +36,9 @@ def judge_documents(documents: DataFrame, tail: float = 1e-4, min_peers: int = 3
     mass of copies cannot become the norm. A source with fewer than `min_peers` is compared with its
     whole language; if that is as small, the distance is null and the row is kept.
 
-    A null text has no words, and a null language or source is a value like any other. Repeated
-    rows and null ids are judged like the rest. Other columns are ignored. Texts are read once and
-    never shuffled.
+    A null or empty text has no words, and a null language or source is one more value. Repeated
+    rows and null ids are judged like the rest. Other columns are ignored, and an empty table gives
+    no rows. Texts of any length are read whole and once, and never shuffled.
     """
     counted = documents.select(
         document_id(),

@@ -68,7 +68,8 @@ def assign_shards(
     """Every row with its `shard` and its `slot`, in place of any columns of those names.
 
     Slots run without gaps from 0 in each shard, in an order that the hashes of the key and the
-    `ties` columns decide. Rows with equal or null keys share a shard and get a slot each.
+    `ties` columns decide. Rows with equal or null keys share a shard and get a slot each. Other
+    columns pass through whatever they hold, and an empty table gives no rows.
     """
     packed = rows.select(
         tree.shard_of(F.col(key)).alias("shard"),

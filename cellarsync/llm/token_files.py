@@ -63,7 +63,8 @@ class TokenFiles:
         """Encode `documents` (doc_id, text) in ascending order of id into a new folder.
 
         Every row is written, also a repeated one. Null ids come last, equal ids go by the hash of
-        their text, and a null text is an empty one. Other columns are ignored.
+        their text, and a null text is an empty one, which has only its end id. A long text runs
+        over as many blocks as it needs. Other columns are ignored, and no rows make no blocks.
         """
         spark = documents.sparkSession
         order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))

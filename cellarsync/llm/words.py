@@ -19,7 +19,7 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs that weigh at most `limit` plus their first row."""
     cuts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // limit)) + 1
-    for start, stop in pairwise([0, *cuts.tolist(), len(weights)]):
+    for start, stop in pairwise(sorted({0, *cuts.tolist(), len(weights)})):
         yield slice(start, stop)
 
 

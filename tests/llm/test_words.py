@@ -48,7 +48,7 @@ def test_a_window_depends_only_on_the_words_that_it_reads():
 
 
 @settings(database=None)
-@given(st.lists(st.integers(0, 30), min_size=1))
+@given(st.lists(st.integers(0, 30)))
 def test_runs_cover_all_rows_and_stay_small(weights):
     parts = [weights[run] for run in runs(np.array(weights), 10)]
     assert sum(parts, []) == weights

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where `docs` is what the stage before it kept and `sf_dir`
-is the folder of the input tables. All but the last return the columns of `documents`.
+is the folder of the input tables. All but the last return the columns of `docs`, extra ones of any
+name included. Every stage takes texts of any length whole, and gives no rows for none.
 """
 
 import argparse

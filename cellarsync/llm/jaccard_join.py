@@ -114,10 +114,9 @@ def _candidates(originals: DataFrame, method: BayesianMinHash) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min("doc_id").alias("anchor"))
         .where("size > 1")
     )
-    possible, _ = split_by_keys(entries, F.col("bucket"), shared.select("bucket"))
     buckets = F.collect_list(F.struct("band", "bucket", "size")).alias("buckets")
     return cut_lineage(
-        possible.join(shared, "bucket")
+        entries.join(shared, "bucket")
         .groupBy("doc_id")
         .agg(F.min("anchor").alias("anchor"), buckets)
         .join(originals.drop("fingerprint"), "doc_id")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsync.llm.factorisation_machine import FactorisationMachine, SparseRows
-from cellarsync.llm.rows import document_id
+from cellarsync.llm.rows import document_id, least_hashed
 from cellarsync.llm.text_statistics import count_structure
 from cellarsync.llm.words import Words, as_lists, small_batches, text_runs
 from cellarsync.operators.keyed import latest_per_key
@@ -67,13 +67,12 @@ class QualityClassifier:
         rows one counts. Without any labelled document, every score is 0.5.
         """
         known = labels.select(document_id(), "quality").dropna()
-        chosen = (
+        labelled = (
             known.join(documents.select(document_id()), "doc_id", "left_semi")
             .groupBy("doc_id")
             .agg(F.avg("quality").alias("label"))
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(max_labelled_rows)
         )
+        chosen = least_hashed(labelled, max_labelled_rows, "doc_id")
         examples = (
             documents.select(document_id(), "text", _categories(metadata).alias("categories"))
             .join(F.broadcast(chosen), "doc_id")

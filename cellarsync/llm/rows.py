@@ -25,6 +25,16 @@ def content_key(identifier: Column, *content: Column) -> Column:
     return F.struct(identifier.alias("id"), F.xxhash64(*content).alias("content"))
 
 
+def least_hashed(rows: DataFrame, count: int, *columns: str) -> DataFrame:
+    """A repeatable sample: at most `count` rows, those whose `columns` have the least hashes.
+
+    Rows whose hash is far too great go first, or every task would send `count` of its own.
+    """
+    share = (1.5 * count + 100) / max(1, rows.count())
+    draw = F.xxhash64(*columns)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(count)
+
+
 def group_starts(
     rows: DataFrame, group: str, size: Column, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarsync.llm.forest import fit_forest
-from cellarsync.llm.rows import document_id, text_or_empty
+from cellarsync.llm.rows import document_id, least_hashed, text_or_empty
 from cellarsync.session import cut_lineage
 
 # A quoted value that is assigned to something, or a long run of the characters that keys are made
@@ -82,7 +82,7 @@ class SecretScanner:
         labelled = findings.where("is_secret IS NOT NULL").select(
             "value", "before", "after", "path", F.col("is_secret").cast("double").alias("label")
         )
-        sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings)
+        sample = least_hashed(labelled, max_findings, *labelled.columns)
         examples = cut_lineage(sample.select("label", _features(words)))
         return cls(fit_forest(examples, FEATURES, n_trees, depth), words)
 

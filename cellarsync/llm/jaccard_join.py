@@ -45,7 +45,8 @@ def jaccard_join(documents: DataFrame, method: BayesianMinHash = BayesianMinHash
     the least id that it reaches through any chain of links. `n_rows` counts the rows with its id:
     they are one document, whose text is the one with the greatest hash. Rows without an id are
     left out. Null and blank texts are copies of each other, and a text shorter than a shingle is
-    linked only with texts of the same words.
+    linked only with texts of the same words. A text of any length counts whole, a pair exactly at
+    the threshold is linked, and an empty table gives no rows.
     """
     texts = documents.select(document_id(), text_or_empty()).where("doc_id IS NOT NULL")
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
@@ -79,7 +80,7 @@ def jaccard_join(documents: DataFrame, method: BayesianMinHash = BayesianMinHash
 def drop_near_duplicates(
     documents: DataFrame, method: BayesianMinHash = BayesianMinHash()
 ) -> DataFrame:
-    """One whole row of each class, that of its least id. Rows without an id all stay."""
+    """One row of each class, that of its least id, with all columns. Rows without an id stay."""
     classes = jaccard_join(documents, method)
     surplus = cut_lineage(classes.where("doc_id <> class_id OR n_rows > 1"))
     text_hash = F.xxhash64(text_or_empty()).alias("text_hash")

@@ -89,7 +89,8 @@ class QualityClassifier:
     def scored(self, documents: DataFrame) -> DataFrame:
         """Each row with `score`, from 0 to 1, in place of any column of that name.
 
-        A null text scores as an empty one, and a null is a category like any other.
+        A null text scores as an empty one, and a null is a category like any other. A text of any
+        length counts whole, equal rows score alike, and an empty table gives no rows.
         """
         return documents.withColumn("score", self._score())
 

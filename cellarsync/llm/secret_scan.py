@@ -108,7 +108,8 @@ def find_candidates(documents: DataFrame, path: Column) -> DataFrame:
     text `before` and `after` it.
 
     `start` counts code points from 0. Null and empty texts have no candidate, repeated rows count
-    once, and null ids and paths are reported as they are. Other columns are ignored.
+    once, and null ids and paths are reported as they are. A text of any length is searched whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     values = F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("value")
     # One row for each candidate with the gap before it, and one for the rest of the text.

@@ -79,12 +79,8 @@ class QualityClassifier:
             .withColumn("draw", F.xxhash64("doc_id"))
             .mapInArrow(_examples, "draw long, label double, features array<int>, x array<float>")
         )
-        sample = latest_per_key(examples, ["draw"], ["features", "x"]).toArrow().sort_by("draw")
-        penalties = np.full(_FIRST_WORD + _WORD_BUCKETS, _HASHED_PENALTY)
-        penalties[:_FIRST_METADATA] = _STRUCTURE_PENALTY
-        batches = sample.combine_chunks().to_batches(_BATCH_ROWS)
-        labelled = [_labelled_rows(batch) for batch in batches if len(batch)]
-        return cls(FactorisationMachine.fit(labelled, penalties, rank, _STEPS), tuple(metadata))
+        machine = _fitted(latest_per_key(examples, ["draw"], ["features", "x"]), rank)
+        return cls(machine, tuple(metadata))
 
     def scored(self, documents: DataFrame) -> DataFrame:
         """Each row with `score`, from 0 to 1, in place of any column of that name.
@@ -162,6 +158,14 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns | {"features": features, "x": values})
 
 
+def _fitted(examples: DataFrame, rank: int) -> FactorisationMachine:
+    penalties = np.full(_FIRST_WORD + _WORD_BUCKETS, _HASHED_PENALTY)
+    penalties[:_FIRST_METADATA] = _STRUCTURE_PENALTY
+    batches = examples.toArrow().sort_by("draw").combine_chunks().to_batches(_BATCH_ROWS)
+    labelled = [_labelled_rows(batch) for batch in batches if len(batch)]
+    return FactorisationMachine.fit(labelled, penalties, rank, _STEPS)
+
+
 def _labelled_rows(batch: pa.RecordBatch) -> tuple[SparseRows, np.ndarray]:
     rows = pc.list_parent_indices(batch["x"]).to_numpy()
     features, values = (batch[name].flatten().to_numpy() for name in ("features", "x"))

@@ -74,8 +74,8 @@ class KeyedTable:
     def upsert(self, writes: DataFrame, defer_rewrite: bool = False) -> str | None:
         """Insert new wines and replace those whose incoming version is greater than the stored one.
 
-        The files that held a replaced wine are rewritten without it, which also takes a moved wine
-        out of its old country's folder; all other files stay. With `defer_rewrite` only the winning
+        The folders that held a replaced wine are rewritten without it, which also takes a moved
+        wine out of its old country's; all other folders stay. With `defer_rewrite` only the winning
         rows are written, and old copies are hidden from readers until enough have gathered. That
         suits frequent small commits. Returns the commit's stamp, or None if no write won.
         """

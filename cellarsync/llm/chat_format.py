@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 
 from cellarsync.llm.reply_trees import best_paths, tree_key
 from cellarsync.llm.rows import text_or_empty
+from cellarsync.operators.bitmaps import split_by_keys
+from cellarsync.session import cut_lineage
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 
+# A tree within both bounds goes to one task, which shuffles its texts once. A larger one is spread
+# by message and then by path, which shuffles them twice.
+SMALL_TREE_ROWS = 1024
+SMALL_TREE_BYTES = 4 << 20
+
 
 def format_conversations(
     messages: DataFrame, branches: int | None = 1, trained_roles: Sequence[str] = ("assistant",)
@@ -30,31 +37,19 @@ def format_conversations(
     No text is shortened, and an empty table gives no rows. A tree may have any size, but a chosen
     path becomes one value and has to fit into one.
     """
-    paths = best_paths(messages, branches).select(tree_key(), "*")
+    paths = cut_lineage(best_paths(messages, branches).select(tree_key(), "*").drop("conv_id"))
     said = messages.select(tree_key(), "message_id", text_or_empty("role"), text_or_empty())
-    turns = paths.join(said, ["tree", "message_id"]).withColumns(
-        {
-            "head": F.concat(F.lit(TURN_START), escaped(F.col("role")), F.lit(TEXT_START)),
-            "body": escaped(F.col("text")),
-        }
-    )
-    path = ["conv_id", "branch"]
-    in_order = Window.partitionBy(*path).orderBy("position", "role", "text")
-    size = F.length("head") + F.length("body") + len(TURN_END)
-    end = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    written = F.struct("end", F.concat("head", "body", F.lit(TURN_END)).alias("turn"))
-    start = F.col("end") - len(TURN_END) - F.length("body")
-    span = F.struct(start.alias("start"), F.length("body").alias("length"))
-    spans = F.collect_list(F.when(F.col("role").isin(*trained_roles), span))
-    return (
-        turns.withColumn("end", end)
-        .groupBy(*path)
-        .agg(
-            F.first("score").alias("score"),
-            F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("transcript"),
-            F.sort_array(spans).alias("loss_spans"),
-        )
+    large = cut_lineage(
+        said.groupBy("tree")
+        .agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
+        .where((F.col("rows") > SMALL_TREE_ROWS) | (F.col("bytes") > SMALL_TREE_BYTES))
+        .select("tree")
     )
+    said_in_large, said_in_small = split_by_keys(said, F.col("tree"), large)
+    paths_in_large, paths_in_small = split_by_keys(paths, F.col("tree"), large)
+    spread = paths_in_large.join(said_in_large, ["tree", "message_id"])
+    together = _joined_by_tree(paths_in_small, said_in_small)
+    return _transcripts(spread, trained_roles).union(_transcripts(together, trained_roles))
 
 
 def parsed_turns(transcript: Column) -> Column:
@@ -90,3 +85,34 @@ def escaped(text: Column) -> Column:
 
 def unescaped(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("&lt;"), F.lit("<")), F.lit("&amp;"), F.lit("&"))
+
+
+def _joined_by_tree(paths: DataFrame, said: DataFrame) -> DataFrame:
+    """Each text once for each of its places on a path. Unlike a join, this keeps trees together."""
+    place = F.struct("branch", "score", "position").alias("place")
+    both = said.unionByName(paths.select("tree", "message_id", place), allowMissingColumns=True)
+    places = F.collect_list("place").over(Window.partitionBy("tree", "message_id"))
+    placed = both.repartition("tree").withColumn("places", places).where("place IS NULL")
+    return placed.select("tree", "role", "text", F.inline("places"))
+
+
+def _transcripts(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+    head = F.concat(F.lit(TURN_START), escaped(F.col("role")), F.lit(TEXT_START))
+    in_order = Window.partitionBy("tree", "branch").orderBy("position", "role", "text")
+    size = F.length("head") + F.length("body") + len(TURN_END)
+    end = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    written = F.struct("end", F.concat("head", "body", F.lit(TURN_END)).alias("turn"))
+    start = F.col("end") - len(TURN_END) - F.length("body")
+    span = F.struct(start.alias("start"), F.length("body").alias("length"))
+    spans = F.collect_list(F.when(F.col("role").isin(*trained_roles), span))
+    return (
+        turns.withColumns({"head": head, "body": escaped(F.col("text"))})
+        .withColumn("end", end)
+        .groupBy("tree", "branch")
+        .agg(
+            F.first("score").alias("score"),
+            F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("transcript"),
+            F.sort_array(spans).alias("loss_spans"),
+        )
+        .select("tree.conv_id", "branch", "score", "transcript", "loss_spans")
+    )

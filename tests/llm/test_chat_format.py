@@ -57,6 +57,20 @@ def test_the_best_branch_is_written_with_its_loss_mask(spark):
     assert (row.branch, row.score) == (1, 2.0)
 
 
+@pytest.mark.parametrize("bound, value", [("SMALL_TREE_ROWS", 5), ("SMALL_TREE_BYTES", 20)])
+def test_small_and_large_trees_are_written_alike(spark, monkeypatch, bound, value):
+    monkeypatch.setattr(f"cellarsync.llm.chat_format.{bound}", value)
+    rows, expected = [], []
+    for conv_id, n_answers in ((1, 2), (2, 9), (None, 9)):
+        rows.append((conv_id, 0, None, 0.0, "user", "Red?"))
+        for n in range(1, n_answers + 1):
+            rows += [(conv_id, n, 0, -2.0 * n, "assistant", f"No {n}")] * 2
+            text = "<turn>user<text>Red?</turn>\n" + f"<turn>assistant<text>No {n}</turn>\n" * 2
+            expected.append((conv_id, n, -n, text))
+    written = format_conversations(small_table(spark, rows, MESSAGES), branches=None)
+    assert bag(written.drop("loss_spans")) == bag(expected)
+
+
 def test_orphans_are_roots_and_cycles_lie_on_no_path(spark):
     orphans = [(1, 1, 99, float("nan")), (1, 2, 1, 1.0), (1, 2, 1, 4.0), (1, None, 2, 9.0)]
     cycles = [(1, 5, 6, 9.0), (1, 6, 7, 9.0), (1, 7, 5, 9.0), (1, 8, 7, 9.0), (2, 1, 1, 9.0)]

@@ -6,8 +6,9 @@
 4. The links are counted where they are found, and a forest of them yields the classes.
 
 Steps 2 and 3 work in tiles: a large group is cut into blocks, and one task compares two blocks.
-No group is capped or held by one task, and no pair becomes a row. Copies cost linear work; a
-group of m different but similar texts still takes m * m comparisons, spread over its tiles.
+No group is capped or held by one task, and no pair becomes a row. Copies cost linear work, and so
+do the near copies that `cliques` proves to be linked with each other. If k of a group's m texts lie
+outside its clique, it takes k * m comparisons, spread over its tiles.
 """
 
 from collections.abc import Iterator
@@ -20,10 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarsync.llm.cliques import find_cliques
 from cellarsync.llm.components import connected_components, merge_labels
 from cellarsync.llm.minhash import BayesianMinHash, Overlaps
 from cellarsync.llm.rows import document_id, text_or_empty
-from cellarsync.llm.words import runs, small_batches, text_runs
+from cellarsync.llm.words import runs, small_batches
 from cellarsync.operators.bitmaps import split_by_keys
 from cellarsync.operators.keyed import latest_per_key
 from cellarsync.session import cut_lineage
@@ -35,7 +37,7 @@ BLOCK_BYTES = 2 << 20
 _PAIRS_AT_ONCE = 1 << 17
 
 _SKETCH = "doc_id long, text_hash long, fingerprint binary, signature binary, n_bytes long"
-_MEETING = "doc_id long, copies long, block long, other_block long"
+_MEETING = "doc_id long, copies long, clique long, block long, other_block long"
 
 
 def jaccard_join(documents: DataFrame, method: BayesianMinHash = BayesianMinHash()) -> DataFrame:
@@ -59,8 +61,13 @@ def jaccard_join(documents: DataFrame, method: BayesianMinHash = BayesianMinHash
             F.first("signature").alias("signature"),
         )
     )
-    meetings = cut_lineage(_meetings(_in_blocks(_candidates(originals, method)), method))
-    links = cut_lineage(_verified(meetings, texts, method))
+    candidates = _candidates(originals, method)
+    crowds = cut_lineage(_in_blocks(candidates).where("n_blocks > 1").drop("buckets", "signature"))
+    cliques = cut_lineage(find_cliques(_with_texts(crowds, texts), method))
+    entries = _bucket_entries(candidates, cliques)
+    meetings = cut_lineage(_meetings(entries, method))
+    verified = cut_lineage(_verified(_with_texts(meetings, texts), method))
+    links = verified.unionByName(cliques.withColumnRenamed("clique", "leader"))
 
     roots = connected_components(links.select("doc_id", "leader"))
     facts = (
@@ -132,18 +139,51 @@ def _in_blocks(candidates: DataFrame) -> DataFrame:
     )
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_blocks", F.lit(1)))
     joined = candidates.join(crowded, "anchor", "left")
-    return joined.withColumn("block", F.xxhash64("anchor", part))
+    return joined.withColumns({"part": part, "block": F.xxhash64("anchor", part)})
 
 
-def _meetings(candidates: DataFrame, method: BayesianMinHash) -> DataFrame:
-    """For each candidate, the blocks in which it has a partner that survives the pruning."""
-    n_parts = F.ceil(F.col("size") / BLOCK_ROWS)
-    dealt = candidates.select("doc_id", "copies", "block", "signature", F.inline("buckets")).select(
-        "*",
-        F.pmod(F.xxhash64("doc_id"), n_parts).alias("part"),
-        F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("other"),
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    possible, _ = split_by_keys(texts, F.col("doc_id"), rows.select("doc_id"))
+    return rows.join(_one_per_id(possible).drop("text_hash"), "doc_id")
+
+
+def _bucket_entries(candidates: DataFrame, cliques: DataFrame) -> DataFrame:
+    """One row per candidate and bucket, in which `n_inside` belong to the `largest_clique`.
+
+    A clique gets blocks of its own. A candidate outside all cliques counts as a clique of one.
+    """
+    largest = cut_lineage(
+        candidates.join(cliques, "doc_id")
+        .select("clique", F.explode("buckets.bucket").alias("bucket"))
+        .groupBy("bucket", "clique")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max("count").alias("n_inside"), F.max_by("clique", "count").alias("largest_clique"))
     )
-    member = F.expr("struct(part > other AS is_second, doc_id, copies, block, signature)")
+    regrouped = candidates.join(cliques, "doc_id", "left").withColumns(
+        {"anchor": F.xxhash64("anchor", "clique"), "clique": F.coalesce("clique", "doc_id")}
+    )
+    entries = _in_blocks(regrouped).select(
+        "doc_id", "copies", "clique", "block", "signature", F.inline("buckets")
+    )
+    touched, others = split_by_keys(entries, F.col("bucket"), largest.select("bucket"))
+    return touched.join(largest, "bucket", "left").unionByName(others, allowMissingColumns=True)
+
+
+def _meetings(entries: DataFrame, method: BayesianMinHash) -> DataFrame:
+    """For each candidate, the blocks in which it has a partner that survives the pruning.
+
+    A bucket's largest clique fills its last parts, which meet only the parts before them.
+    """
+    is_inside, n_inside = F.col("clique") == F.col("largest_clique"), F.zeroifnull("n_inside")
+    outer, inner = F.ceil((F.col("size") - n_inside) / BLOCK_ROWS), F.ceil(n_inside / BLOCK_ROWS)
+    draw = F.xxhash64("doc_id")
+    part = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    n_met = F.when(is_inside, outer).otherwise(outer + inner)
+    dealt = entries.where(n_met > 0).select(
+        "*", part.alias("part"), F.explode(F.sequence(F.lit(0), n_met - 1)).alias("other")
+    )
+    member = F.expr("struct(part > other AS is_second, doc_id, copies, clique, block, signature)")
     low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
     return (
         dealt.groupBy("bucket", "band", low, high)
@@ -154,22 +194,19 @@ def _meetings(candidates: DataFrame, method: BayesianMinHash) -> DataFrame:
     )
 
 
-def _verified(meetings: DataFrame, texts: DataFrame, method: BayesianMinHash) -> DataFrame:
+def _verified(meetings: DataFrame, method: BayesianMinHash) -> DataFrame:
     """Per tile and linked document: its `n_links` there, and the least id reached as `leader`.
 
-    A pair lies in exactly one tile, that of its two blocks, so no link is counted twice.
+    A pair lies in exactly one tile, that of its two blocks, so no link is counted twice. Those
+    within a clique are counted already and left out.
     """
-    possible, _ = split_by_keys(texts, F.col("doc_id"), meetings.select("doc_id"))
     low, high = F.least("block", "other_block"), F.greatest("block", "other_block")
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(method, tile)
 
-    return (
-        meetings.join(_one_per_id(possible).drop("text_hash"), "doc_id")
-        .groupBy(low.alias("low"), high.alias("high"))
-        .applyInArrow(verify, "doc_id long, leader long, n_links long")
-    )
+    tiles = meetings.groupBy(low.alias("low"), high.alias("high"))
+    return tiles.applyInArrow(verify, "doc_id long, leader long, n_links long")
 
 
 def _sketch_texts(
@@ -203,25 +240,25 @@ def _prune(method: BayesianMinHash, tiles: pa.RecordBatch) -> Iterator[pa.Record
     signatures = signatures.reshape(len(members), -1)
     blocks, block_of = np.unique(members["block"], return_inverse=True)
     is_one_block = np.asarray(tiles["is_one_block"])[tile_of]
-    for left, right in _pairs(tile_of, np.asarray(members["is_second"]), is_one_block):
+    is_second, cliques = np.asarray(members["is_second"]), np.asarray(members["clique"])
+    for left, right in _pairs(tile_of, is_second, is_one_block, cliques):
         is_own = method.meet_first_in(bands[left], signatures, left, right)
         left, right = method.surviving(signatures, left[is_own], right[is_own])
         met = np.concatenate([left << 32 | block_of[right], right << 32 | block_of[left]])
         rows, others = np.divmod(np.unique(met), 1 << 32)
-        found = members.select(["doc_id", "copies", "block"]).take(rows)
+        found = members.select(["doc_id", "copies", "clique", "block"]).take(rows)
         yield found.append_column("other_block", pa.array(blocks[others]))
 
 
 def _verify_tile(method: BayesianMinHash, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("block")
-    ids, copies, block, other = (
-        tile[name].to_numpy() for name in ("doc_id", "copies", "block", "other_block")
+    ids, copies, cliques, block, other = (
+        tile[name].to_numpy() for name in ("doc_id", "copies", "clique", "block", "other_block")
     )
-    texts = tile["text"].combine_chunks()
-    sets = [own for rows in text_runs(texts) for own in method.shingle_sets(texts[rows])]
+    sets = method.shingle_sets_in_runs(tile["text"])
     signatures, exact = method.signatures(sets), Overlaps.of(sets)
     n_links, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for left, right in _pairs(np.zeros(len(tile), np.int64), block > other, block == other):
+    for left, right in _pairs(np.zeros_like(ids), block > other, block == other, cliques):
         left, right = method.surviving(signatures, left, right)
         linked = exact.similarities(left, right) >= method.threshold
         left, right = left[linked], right[linked]
@@ -235,11 +272,12 @@ def _verify_tile(method: BayesianMinHash, tile: pa.Table) -> pa.Table:
 
 
 def _pairs(
-    tile_of: np.ndarray, is_second: np.ndarray, is_one_block: np.ndarray
+    tile_of: np.ndarray, is_second: np.ndarray, is_one_block: np.ndarray, cliques: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows to compare, a bounded number at a time. Rows are sorted by tile and block.
 
     In a tile of one block a row meets the later rows, in one of two the rows of the second block.
+    It never meets those of its own clique.
     """
     rows, sides = np.arange(len(tile_of)), 2 * tile_of + is_second
     firsts = np.where(is_one_block, rows + 1, np.searchsorted(sides, sides, "right"))
@@ -247,4 +285,6 @@ def _pairs(
     for run in runs(counts, _PAIRS_AT_ONCE):
         left = np.repeat(rows[run], counts[run])
         shifts = firsts[run] - (np.cumsum(counts[run]) - counts[run])
-        yield left, np.arange(len(left)) + np.repeat(shifts, counts[run])
+        right = np.arange(len(left)) + np.repeat(shifts, counts[run])
+        apart = cliques[left] != cliques[right]
+        yield left[apart], right[apart]

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from cellarsync.llm.words import Words
+from cellarsync.llm.words import Words, text_runs
 
 # Exact overlaps are counted in bit sets of this many shingles, for so many 64-bit words at once.
 _SHINGLES_PER_BIT_SET = 1 << 15
@@ -47,6 +47,11 @@ class BayesianMinHash:
             for own, few in zip(shingles, own_words)
         ]
 
+    def shingle_sets_in_runs(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
+        """The same for more texts than should be split into words at once."""
+        texts = texts.combine_chunks()
+        return [own for rows in text_runs(texts) for own in self.shingle_sets(texts[rows])]
+
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """One byte of each MinHash value. Bytes that agree by chance only keep a pair longer."""
         shingles = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)

@@ -8,6 +8,7 @@ import pytest
 
 from cellarsync.llm import jaccard_join as module
 from cellarsync.llm import queries, queries_sql
+from cellarsync.llm.cliques import assured_similarity
 from cellarsync.llm.components import connected_components, merge_labels
 from cellarsync.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from cellarsync.llm.minhash import BayesianMinHash
@@ -72,6 +73,28 @@ def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch):
     assert bag(jaccard_join(numbered(spark, texts))) == bag(expected)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def counted(meetings, method):
+        compared.append(meetings.count())
+        return verified(meetings, method)
+
+    compared, verified = [], module._verified
+    monkeypatch.setattr(module, "_verified", counted)
+    texts = [f"{prose(0, 300)} visitor {n % 3000}" for n in range(3500)]
+    assert bag(jaccard_join(numbered(spark, texts))) == bag((n, 0, 3499, 1) for n in range(3500))
+    assert compared == [0]
+
+
+def test_no_pair_is_less_similar_than_any_centre_assures():
+    pick = np.random.default_rng(0)
+    sets = [np.flatnonzero(pick.random(60) < np.repeat([0.95, 0.1], 30)) for _ in range(60)]
+    for centre in (np.arange(30), sets[0], np.arange(0)):
+        assured = assured_similarity(sets, centre)
+        for a, b in combinations(range(len(sets)), 2):
+            similarity = len(np.intersect1d(sets[a], sets[b])) / len(np.union1d(sets[a], sets[b]))
+            assert similarity >= min(assured[a], assured[b])
+
+
 def test_odd_rows(spark):
     words = [f"w{n}" for n in range(15)]
     more = [

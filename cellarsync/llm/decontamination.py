@@ -6,6 +6,9 @@ item, and the two are then compared word by word along that line.
 
 A Bloom filter of bounded size lets only documents with a likely hit leave the scan. A benchmark
 that overfills it sends more documents to the join, and changes no result.
+
+A seed also carries a few bits of each word around it, and the join drops a hit where too many of
+those differ. So a stock phrase that many items and documents share does not pair them all up.
 """
 
 from collections.abc import Iterator
@@ -33,6 +36,12 @@ _FILTER_WORDS_PER_SEED = 16
 _BIT_SHIFTS = (16, 22, 28, 34)
 _WORD_SHIFT = 40
 
+# The `flanks` of a seed hold so many bits of each word around it, at these shifts.
+_FLANK_BITS = 5
+_FLANK_SHIFTS = range(0, 60, _FLANK_BITS)
+
+_SEED = "struct<seed: long, position: int, flanks: long, reach: int>"
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -102,7 +111,15 @@ def _document_key(documents: DataFrame) -> Column:
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, method: SpacedSeeds) -> DataFrame:
     items = _seeded(benchmark.select("item_id", "text").distinct(), method)
-    item_seeds = items.select("number", F.inline("seeds")).toDF("item", "seed", "item_position")
+    length = F.size("words")
+    n_equal = F.when(length < method.window, length).otherwise(method.window - method.substitutions)
+    item_seeds = items.select("number", n_equal.alias("n_equal"), F.inline("seeds")).selectExpr(
+        "number AS item",
+        "seed",
+        "position AS item_position",
+        "flanks AS item_flanks",
+        "reach - n_equal AS leeway",
+    )
     count = item_seeds.count()
     seed_filter = documents.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds, count))
     keyed = documents.select(_document_key(documents).alias("key"), "text")
@@ -110,13 +127,20 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, method: SpacedSeeds) -
 
     joinable = item_seeds.hint("broadcast" if count <= MAX_BROADCAST_SEEDS else "merge")
     hits = suspects.select("number", F.inline("seeds")).join(joinable, "seed")
-    lines = hits.selectExpr("number", "item", "position - item_position AS shift").distinct()
+    hopeful = hits.where(_differing_flanks() <= F.col("leeway"))
+    lines = hopeful.selectExpr("number", "item", "position - item_position AS shift").distinct()
     # Spark takes an array for one number when it estimates size, so neither side is broadcast.
     item_words = items.selectExpr("number AS item", "item_id", "words AS item_words").hint("merge")
     own_words = suspects.select("number", "key", "words").hint("merge")
     return _verified(lines.join(item_words, "item").join(own_words, "number"), method)
 
 
+def _differing_flanks() -> Column:
+    """How many words around a hit are sure to differ between the document and the item."""
+    folded = " | ".join(f"shiftright(flanks ^ item_flanks, {bit})" for bit in range(_FLANK_BITS))
+    return F.expr(f"bit_count(({folded}) & {sum(1 << shift for shift in _FLANK_SHIFTS)}L)")
+
+
 def _verified(lined_up: DataFrame, method: SpacedSeeds) -> DataFrame:
     """Word i of the item faces word i + shift of the document, for i from `low` up to `high`.
 
@@ -124,7 +148,9 @@ def _verified(lined_up: DataFrame, method: SpacedSeeds) -> DataFrame:
     one that comes `substitutions` + 1 later form a longest stretch that is alike enough.
     """
     reach = method.substitutions + 1
-    differing = "filter(sequence(low, high - 1), i -> item_words[i] <> words[i + shift])"
+    # The generator cuts these out inside the join, or Spark would copy the document for every hit.
+    facing = "explode(array(slice(words, low + shift + 1, high - low)))"
+    differing = "filter(sequence(low, high - 1), i -> item_words[i] <> facing[i - low])"
     stretches = f"""filter(
         transform(
             sequence(0, size(differing)),
@@ -138,6 +164,7 @@ def _verified(lined_up: DataFrame, method: SpacedSeeds) -> DataFrame:
             "greatest(0, -shift) AS low",
             "least(size(item_words), size(words) - shift) AS high",
         )
+        .selectExpr("*", f"{facing} AS facing")
         .selectExpr("*", f"{differing} AS differing")
         .selectExpr("*", f"array(low - 1) || differing || array_repeat(high, {reach}) AS breaks")
         .selectExpr("key", "item_id", "shift", "differing", f"explode(array({stretches})) AS alike")
@@ -158,8 +185,8 @@ def _seeded(
 ) -> DataFrame:
     """The rows that have a seed, numbered, with hashed `words` and `seeds` in place of the text."""
     name, kind = rows.dtypes[0]
-    schema = f"{name} {kind}, words array<long>, seeds array<struct<seed: long, position: int>>"
-    seeded = rows.mapInArrow(partial(_seed_texts, method.masks, seed_filter), schema)
+    schema = f"{name} {kind}, words array<long>, seeds array<{_SEED}>"
+    seeded = rows.mapInArrow(partial(_seed_texts, method, seed_filter), schema)
     return cut_lineage(seeded.withColumn("number", F.monotonically_increasing_id()))
 
 
@@ -182,25 +209,43 @@ def _in_filter(words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return found
 
 
+def _surroundings(
+    words: Words, starts: np.ndarray, mask: str, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The flanks of each seed, and as its reach how many words the windows that hold it cover.
+
+    Places beyond the end of a text get arbitrary bits, which can only keep a hit longer.
+    """
+    margin = "0" * (window - len(mask))
+    covered = margin + mask + margin
+    offsets = [at - len(margin) for at, sign in enumerate(covered) if sign != "1"]
+    flanks = np.zeros(len(starts), np.uint64)
+    for offset, shift in zip(offsets, _FLANK_SHIFTS):
+        flanks |= words.hashes.take(starts + offset, mode="clip") >> (64 - _FLANK_BITS) << shift
+    return flanks.view(np.int64), np.full(len(starts), len(covered), np.int32)
+
+
 def _seed_texts(
-    masks: tuple[str, ...], seed_filter: Broadcast | None, batches: Iterator[pa.RecordBatch]
+    method: SpacedSeeds, seed_filter: Broadcast | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = Words.of(batch["text"]).lowered().without_punctuation()
         found = []
-        for mask in masks:
+        for mask in method.masks:
             starts, seeds = words.windows([i for i, sign in enumerate(mask) if sign == "1"])
             seeds = seeds.view(np.int64)
             kept = _in_filter(seed_filter.value, seeds) if seed_filter else slice(None)
-            found.append((starts[kept], seeds[kept]))
-        starts, seeds = map(np.concatenate, zip(*found))
+            starts, seeds = starts[kept], seeds[kept]
+            found.append((starts, seeds, *_surroundings(words, starts, mask, method.window)))
+        starts, seeds, flanks, reaches = map(np.concatenate, zip(*found))
         order = np.argsort(starts)
         owners = words.owners[starts[order]]
         positions = (starts[order] - words.bounds[owners]).astype(np.int32)
-        pairs = pa.StructArray.from_arrays([seeds[order], positions], ["seed", "position"])
+        fields = [seeds[order], positions, flanks[order], reaches[order]]
+        placed = pa.StructArray.from_arrays(fields, ["seed", "position", "flanks", "reach"])
         seeded = (
             batch.drop_columns("text")
             .append_column("words", as_lists(words.hashes.view(np.int64), words.owners, len(batch)))
-            .append_column("seeds", as_lists(pairs, owners, len(batch)))
+            .append_column("seeds", as_lists(placed, owners, len(batch)))
         )
         yield seeded.take(np.unique(owners))

@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 
 import pytest
@@ -16,7 +17,7 @@ from tests.llm.support import (
     run_corpus_sql,
     with_clashes,
 )
-from tests.support import assert_same_table
+from tests.support import assert_same_table, plan_of
 
 ITEM = [f"q{number}" for number in range(40)]
 
@@ -60,6 +61,30 @@ def test_overlaps_are_located_whatever_their_case_and_punctuation(spark):
     assert bag(find_overlaps(numbered(spark, texts), items)) == bag(expected)
 
 
+def test_a_shared_opening_does_not_pair_all_items_with_all_documents(spark, monkeypatch):
+    compared, verified = [], decontamination._verified
+
+    def counting(lined_up, method):
+        compared.append(lined_up.count())
+        return verified(lined_up, method)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    opening = " ".join(ITEM[:8])
+    items = [(n, f"{opening} {prose(n, 20)}") for n in range(200)]
+    texts = [f"{prose(1000 + n, 20)} {opening} {prose(2000 + n, 20)}" for n in range(200)]
+    found = find_overlaps(numbered(spark, [*texts, items[7][1]]), benchmark(spark, *items))
+    assert bag(found) == bag([(200, 7, 0, 28, 0)])
+    assert compared[0] < len(items) * len(texts) / 20
+
+
+def test_a_dump_of_the_benchmark_is_not_copied_for_each_of_its_items(spark):
+    items = [(n, prose(n, 20)) for n in range(300)]
+    dump = numbered(spark, [" ".join(text for _, text in items)])
+    found = find_overlaps(dump, benchmark(spark, *items))
+    assert bag(found) == bag((0, n, 20 * n, 20, 0) for n, _ in items)
+    assert not re.search(r"lambdafunction.*\bwords#", plan_of(found))
+
+
 def test_each_odd_row_is_judged_by_its_own_text(spark):
     leaked = [LONG_TEXT, prose(6), prose(8), prose(9)]
     items = [(1, LONG_TEXT[-200:]), (2, prose(6)), (2, prose(6)), (2, prose(8)), (None, prose(9))]

@@ -18,6 +18,9 @@ from cellarsync.llm.rows import group_starts
 # The rows of a shard are numbered in this many hash ranges, so that no task sorts a whole shard.
 RANGES_PER_SHARD = 4096
 
+# Where each range starts is broadcast, so very many shards share this many ranges between them.
+MAX_RANGES = 1 << 20
+
 _LEVELS = ("region", "rack", "number")
 
 
@@ -71,11 +74,12 @@ def assign_shards(
     `ties` columns decide. Rows with equal or null keys share a shard and get a slot each. Other
     columns pass through whatever they hold, and an empty table gives no rows.
     """
+    ranges = max(1, min(RANGES_PER_SHARD, MAX_RANGES // len(tree.shards)))
     packed = rows.select(
         tree.shard_of(F.col(key)).alias("shard"),
         F.xxhash64(key, *ties).alias("draw"),
         F.struct("*").alias("row"),
-    ).withColumn("range", F.pmod("draw", F.lit(RANGES_PER_SHARD)))
+    ).withColumn("range", F.pmod("draw", F.lit(ranges)))
     in_range = F.row_number().over(Window.partitionBy("shard", "range").orderBy("draw")) - 1
     starts = group_starts(packed, "range", F.lit(1), within=["shard"])
     numbered = packed.withColumn("in_range", in_range).join(starts, ["shard", "range"])
@@ -84,9 +88,14 @@ def assign_shards(
     return numbered.select(row.alias("row")).select("row.*")
 
 
-def write_shards(rows: DataFrame, tree: ShardTree, path: str, key: str = "doc_id") -> None:
-    """Write the rows with their slots into a new folder, with one subfolder for each shard."""
-    assign_shards(rows, tree, key).write.partitionBy("shard").parquet(path)
+def write_shards(
+    rows: DataFrame, tree: ShardTree, path: str, key: str = "doc_id", ties: Sequence[str] = ()
+) -> None:
+    """Write the rows with their slots into a new folder, with one subfolder for each shard.
+
+    Where a key has many rows, name `ties` in which they differ: those spread it over many tasks.
+    """
+    assign_shards(rows, tree, key, ties).write.partitionBy("shard").parquet(path)
 
 
 def _subtree(shards: Sequence[Shard], levels: Sequence[str], path: str) -> Column:

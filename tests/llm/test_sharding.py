@@ -81,3 +81,11 @@ def test_an_empty_table(spark):
 def test_an_unusable_tree_is_refused(shards):
     with pytest.raises(ValueError):
         ShardTree(shards)
+
+
+@pytest.mark.parametrize("limit", [1, 20])
+def test_shards_that_share_few_ranges_are_still_numbered_without_gaps(spark, monkeypatch, limit):
+    monkeypatch.setattr("cellarsync.llm.sharding.MAX_RANGES", limit)
+    rows = assign_shards(spark.range(500), TREE, key="id").collect()
+    assert sorted(row.id for row in rows) == list(range(500))
+    assert_gapless(rows)

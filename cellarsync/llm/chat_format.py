@@ -23,19 +23,24 @@ TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 SMALL_TREE_ROWS = 1024
 SMALL_TREE_BYTES = 4 << 20
 
+# A part has at most this many messages, and at most this many code points before its last turn.
+PART_MESSAGES = 1024
+PART_CHARS = 1 << 20
+
 
 def format_conversations(
     messages: DataFrame, branches: int | None = 1, trained_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
-    """One row per chosen path: conv_id, branch, score, its `transcript` and its `loss_spans`.
+    """Each chosen path as conv_id, branch, score, `part`, its `transcript` and its `loss_spans`.
 
     `messages` has role and text besides the columns of `best_paths`, which says how paths are
     chosen. A span is the `start` (from 0) and `length`, in code points of the transcript, of a text
     of one of `trained_roles`. A null role or text is empty. Every row of a message becomes a turn,
     also a repeated one, in the order of role and text. Other columns are ignored.
 
-    No text is shortened, and an empty table gives no rows. A tree may have any size, but a chosen
-    path becomes one value and has to fit into one.
+    No text is shortened, and an empty table gives no rows. A path of a small tree is one row, whose
+    `part` is null. One of a large tree may be too long for a value, so it comes in one or more rows
+    of whole turns, each with its own spans. In rising order of `part` they make up its transcript.
     """
     paths = cut_lineage(best_paths(messages, branches).select(tree_key(), "*").drop("conv_id"))
     said = messages.select(tree_key(), "message_id", text_or_empty("role"), text_or_empty())
@@ -49,7 +54,12 @@ def format_conversations(
     paths_in_large, paths_in_small = split_by_keys(paths, F.col("tree"), large)
     spread = paths_in_large.join(said_in_large, ["tree", "message_id"])
     together = _joined_by_tree(paths_in_small, said_in_small)
-    return _transcripts(spread, trained_roles).union(_transcripts(together, trained_roles))
+    whole = _transcripts(_marked_up(together), trained_roles)
+    parts = _transcripts(_in_parts(_marked_up(spread)), trained_roles, "stretch", "piece")
+    parts = parts.withColumn("part", F.expr("coalesce(shiftleft(stretch, 32) + piece, 0)"))
+    return parts.unionByName(whole, allowMissingColumns=True).select(
+        "tree.conv_id", "branch", "score", "part", "transcript", "loss_spans"
+    )
 
 
 def parsed_turns(transcript: Column) -> Column:
@@ -96,23 +106,38 @@ def _joined_by_tree(paths: DataFrame, said: DataFrame) -> DataFrame:
     return placed.select("tree", "role", "text", F.inline("places"))
 
 
-def _transcripts(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+def _marked_up(turns: DataFrame) -> DataFrame:
     head = F.concat(F.lit(TURN_START), escaped(F.col("role")), F.lit(TEXT_START))
-    in_order = Window.partitionBy("tree", "branch").orderBy("position", "role", "text")
-    size = F.length("head") + F.length("body") + len(TURN_END)
-    end = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    marked = turns.withColumns({"head": head, "body": escaped(F.col("text"))})
+    return marked.withColumn("size", F.length("head") + F.length("body") + len(TURN_END))
+
+
+def _end_of_turn(*within: str) -> Column:
+    """How many code points are written up to the end of a turn, in its share of the path."""
+    in_order = Window.partitionBy("tree", "branch", *within).orderBy("position", "role", "text")
+    return F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _in_parts(turns: DataFrame) -> DataFrame:
+    """Cut each path into a `stretch` for every so many messages, and those by size into pieces."""
+    return (
+        turns.withColumn("stretch", F.expr(f"position DIV {PART_MESSAGES}"))
+        .withColumn("end", _end_of_turn("stretch"))
+        .withColumn("piece", F.expr(f"(end - size) DIV {PART_CHARS}"))
+    )
+
+
+def _transcripts(turns: DataFrame, trained_roles: Sequence[str], *within: str) -> DataFrame:
     written = F.struct("end", F.concat("head", "body", F.lit(TURN_END)).alias("turn"))
     start = F.col("end") - len(TURN_END) - F.length("body")
     span = F.struct(start.alias("start"), F.length("body").alias("length"))
     spans = F.collect_list(F.when(F.col("role").isin(*trained_roles), span))
     return (
-        turns.withColumns({"head": head, "body": escaped(F.col("text"))})
-        .withColumn("end", end)
-        .groupBy("tree", "branch")
+        turns.withColumn("end", _end_of_turn(*within))
+        .groupBy("tree", "branch", *within)
         .agg(
             F.first("score").alias("score"),
             F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("transcript"),
             F.sort_array(spans).alias("loss_spans"),
         )
-        .select("tree.conv_id", "branch", "score", "transcript", "loss_spans")
     )

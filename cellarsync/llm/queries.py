@@ -7,7 +7,8 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarsync.llm.chat_format import format_conversations, masked_texts, parsed_turns
+from cellarsync.llm.chat_digests import digest_transcripts
+from cellarsync.llm.chat_format import format_conversations
 from cellarsync.llm.decontamination import flag_contaminated
 from cellarsync.llm.jaccard_join import jaccard_join
 from cellarsync.llm.line_dedup import drop_boilerplate_lines, host_of, page_lines
@@ -122,22 +123,8 @@ def secrets_in(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
     """Format a log of (conv_id, turn, role, text), and digest what the transcripts read back as."""
-    transcript = F.col("transcript")
-    read_back = format_conversations(as_reply_chains(turns)).select(
-        "conv_id",
-        parsed_turns(transcript).alias("turns"),
-        F.array_join(masked_texts(transcript, F.col("loss_spans")), "").alias("trained"),
-        F.length(transcript).cast("bigint").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    use_small_batches(turns.sparkSession)
+    return digest_transcripts(format_conversations(as_reply_chains(turns))).drop("branch")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,17 +13,35 @@ from cellarsync.session import cut_lineage
 
 _LAST_TURN = 2**63 - 1
 
+# The turns of a log are chained in stretches of this many numbers, each on its own.
+STRETCH_TURNS = 1 << 16
+
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """A log of (conv_id, turn, role, text) as unscored messages that each answer the turn before.
 
-    Rows of one turn make one message, and a null turn comes after all others.
+    Rows of one turn make one message, and a null turn comes after all others. Of a long log only
+    the last turn of each stretch meets the others, to become the parent of the next stretch.
     """
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("message_id")
-    earlier = Window.partitionBy("conv_id").orderBy("message_id")
-    parent = F.max("message_id").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
-    messages = turns.select("conv_id", number, "role", "text")
-    return messages.withColumns({"parent_id": parent, "score": F.lit(None).cast("double")})
+    messages = turns.select(tree_key(), "conv_id", number, "role", "text")
+    messages = messages.withColumn("stretch", F.expr(f"message_id DIV {STRETCH_TURNS}"))
+    seams = (
+        messages.groupBy("tree", "stretch")
+        .agg(F.max("message_id").alias("last"))
+        .withColumn("seam", F.lag("last").over(Window.partitionBy("tree").orderBy("stretch")))
+        .where("seam IS NOT NULL")
+    )
+    earlier = Window.partitionBy("tree", "stretch").orderBy("message_id")
+    before = F.max("message_id").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
+    return messages.join(seams, ["tree", "stretch"], "left").select(
+        "conv_id",
+        "message_id",
+        "role",
+        "text",
+        F.coalesce(before, "seam").alias("parent_id"),
+        F.lit(None).cast("double").alias("score"),
+    )
 
 
 def tree_key() -> Column:

@@ -1,15 +1,18 @@
 """Every conversation here is made up for the tests."""
 
 import random
+from hashlib import sha256
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
+from cellarsync.llm.chat_digests import digest_transcripts
 from cellarsync.llm.chat_format import format_conversations, masked_texts, parsed_turns
 from cellarsync.llm.reply_trees import as_reply_chains, best_paths
 from cellarsync.session import small_table
 from tests.llm.support import LONG_TEXT, bag, with_clashes
+from tests.support import plan_of
 
 LINKS = "conv_id bigint, message_id bigint, parent_id bigint, score double"
 MESSAGES = f"{LINKS}, role string, text string"
@@ -68,7 +71,40 @@ def test_small_and_large_trees_are_written_alike(spark, monkeypatch, bound, valu
             text = "<turn>user<text>Red?</turn>\n" + f"<turn>assistant<text>No {n}</turn>\n" * 2
             expected.append((conv_id, n, -n, text))
     written = format_conversations(small_table(spark, rows, MESSAGES), branches=None)
-    assert bag(written.drop("loss_spans")) == bag(expected)
+    assert bag(written.drop("part", "loss_spans")) == bag(expected)
+
+
+def test_a_long_path_comes_in_bounded_parts_that_digest_as_one(spark, monkeypatch):
+    for bound, value in (("SMALL_TREE_ROWS", 5), ("PART_MESSAGES", 4), ("PART_CHARS", 100)):
+        monkeypatch.setattr(f"cellarsync.llm.chat_format.{bound}", value)
+    said = [(n, ("user", "assistant")[n % 2], f"🍷 {n} </turn>" * (n % 3)) for n in range(11)]
+    logs = {1: said[:3], 2: said, None: said + said[-1:] * 9}
+    turns = [(conv_id, *turn) for conv_id, log in logs.items() for turn in log]
+    written = format_conversations(as_reply_chains(small_table(spark, turns, TURNS)))
+    rows = written.orderBy("part").collect()
+    assert all(row.transcript.rindex("<turn>") < 100 for row in rows if row.conv_id != 1)
+
+    expected = []
+    for conv_id, log in logs.items():
+        transcript = "".join(
+            f"<turn>{role}<text>{text.replace('<', '&lt;')}</turn>\n" for _, role, text in log
+        )
+        assert "".join(row.transcript for row in rows if row.conv_id == conv_id) == transcript
+        lines = "".join(f"{role}\n{text}\n" for _, role, text in log)
+        trained = "".join(text for _, role, text in log if role == "assistant")
+        of_lines, of_trained = (sha256(text.encode()).hexdigest() for text in (lines, trained))
+        expected.append((conv_id, 1, len(log), of_lines, len(trained), of_trained, len(transcript)))
+    assert bag(digest_transcripts(written)) == bag(expected)
+
+
+def test_a_log_is_chained_across_stretches_without_moving_its_texts(spark, monkeypatch):
+    monkeypatch.setattr("cellarsync.llm.reply_trees.STRETCH_TURNS", 4)
+    numbers = [-9, -1, 0, 3, 4, 5, 40, 41]
+    turns = [(conv_id, n, "user", "Red?") for conv_id in (1, None) for n in numbers] * 2
+    chained = as_reply_chains(small_table(spark, turns, TURNS))
+    links = [(conv_id, *link) for conv_id in (1, None) for link in zip(numbers, [None, *numbers])]
+    assert bag(chained.select("conv_id", "message_id", "parent_id")) == bag(links * 2)
+    assert "Exchange" not in plan_of(chained.select("conv_id", "message_id", "text"))
 
 
 def test_orphans_are_roots_and_cycles_lie_on_no_path(spark):
@@ -103,3 +139,4 @@ def test_every_odd_row_becomes_a_turn(spark):
 
 def test_an_empty_table(spark):
     assert read_back(spark, []) == {}
+    assert digest_transcripts(format_conversations(small_table(spark, [], MESSAGES))).isEmpty()

@@ -143,7 +143,7 @@ def run_search(spark: SparkSession, args: Args) -> None:
     query = probe.select("probe_id", vector, filters_column())
     if all(value is None for value in filters):
         query = query.drop("filters")
-    if "filters" not in query.columns and args.effort is None and has_postings(index):
+    if args.effort is None and has_postings(index):
         hits = search_postings(index, query, args.k, WINE_COLUMNS)
     else:
         hits = index.search(query, args.k, WINE_COLUMNS, effort=args.effort)

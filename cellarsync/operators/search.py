@@ -69,14 +69,20 @@ def nearest(
 def nearest_by_position(
     postings: DataFrame, entries: DataFrame, queries: DataFrame, k: int
 ) -> DataFrame:
-    """Exactly the `k` nearest wines of queries without filters, whose vectors are mostly zeros.
+    """Exactly the `k` nearest wines of queries whose vectors are mostly zeros.
 
     `postings` are the `entries` with a column for each position, and only those columns are read in
     which some query is not zero. Too many queries to broadcast are joined with the entries instead.
+    For queries with `filters`, both tables need the fields that those test.
     """
+    fields = FIELDS if "filters" in queries.columns else ()
+    described = [KEY, *fields]
+    entries = entries.select(*described, "vector")
     queries, asked = _stored_and_fetched(queries)
     if asked is None:
-        return nearest_in_bulk(entries.select(KEY, "vector"), queries, k)
+        return nearest_in_bulk(entries, queries, k).drop(*fields)
+    if fields:
+        postings = postings.where(loosest_filter(asked["filters"]))
     matrix = to_matrix(asked["vector"])
     positions = np.flatnonzero(matrix.any(axis=0))
     # One more number stands for all the others: it gives an entry its length, and meets a zero.
@@ -84,19 +90,20 @@ def nearest_by_position(
     shared = entries.sparkSession.sparkContext.broadcast(
         asked.drop_columns("vector").append_column("vector", narrowed).combine_chunks()
     )
-    ranking = replace(_Ranking.of(entries.select(KEY), queries, k, [KEY]), width=len(positions) + 1)
+    ranking = replace(_Ranking.of(entries, queries, k, [KEY]), width=len(positions) + 1)
 
     def as_entries(batch: pa.RecordBatch) -> pa.RecordBatch:
-        length, *values = (np.asarray(column.fill_null(0), float) for column in batch.columns[1:])
+        numbers = batch.drop_columns(described).columns
+        length, *values = (np.asarray(column.fill_null(0), float) for column in numbers)
         rest = np.sqrt(np.maximum(0, length**2 - sum(value**2 for value in values)))
         vectors = to_vectors(np.column_stack([*values, rest]))
-        return pa.record_batch({KEY: batch[KEY], "vector": vectors})
+        return batch.select(described).append_column("vector", vectors)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return ranking.running_best(map(as_entries, batches), shared.value)
 
-    read = postings.select(KEY, "length", *(POSITION_COLUMNS[at] for at in positions))
-    return ranking.top(read.mapInArrow(scan, ranking.schema(entries, queries)))
+    read = postings.select(*described, "length", *(POSITION_COLUMNS[at] for at in positions))
+    return ranking.top(read.mapInArrow(scan, ranking.schema(entries, queries))).drop(*fields)
 
 
 def nearest_in_bulk(

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from cellarsync.errors import NotFound
 from cellarsync.functions.matrices import row_lengths, usable_rows
 from cellarsync.operators.search import nearest_by_position
-from cellarsync.schemas import KEY, POSITION_COLUMNS
+from cellarsync.schemas import FIELDS, KEY, POSITION_COLUMNS
 from cellarsync.session import cut_lineage
 from cellarsync.sources.vector_index import VectorIndex
 from cellarsync.sources.versioned import Version
 
-_SCHEMA = ", ".join([f"{KEY} bigint", "length double", *(f"{at} float" for at in POSITION_COLUMNS)])
+_NUMBERS = ["length double", *(f"{at} float" for at in POSITION_COLUMNS)]
 
 
 def write_postings(index: VectorIndex) -> None:
@@ -38,7 +38,7 @@ def has_postings(index: VectorIndex) -> bool:
 def search_postings(
     index: VectorIndex, queries: DataFrame, k: int, columns: Sequence[str] = (KEY,)
 ) -> DataFrame:
-    """`columns` of exactly the `k` nearest entries of each query, which may have no filters."""
+    """`columns` of exactly the `k` nearest entries of each query that pass its `filters`."""
     if not has_postings(index):
         raise NotFound(f"{index.path} has not been inverted since its data was last written")
     postings = index.version.unpatched(_stored(index).rows)
@@ -54,11 +54,16 @@ def _stored(index: VectorIndex) -> Version:
 
 
 def _inverted(entries: DataFrame) -> DataFrame:
+    """The fields that filters test are kept beside the positions."""
+    kept = {name: kind for name, kind in entries.dtypes if name in (KEY, *FIELDS)}
+
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             usable, matrix = usable_rows(batch["vector"])
             positions = [pa.array(values, mask=values == 0) for values in matrix.T]
-            columns = [batch[KEY].take(usable), pa.array(row_lengths(matrix)), *positions]
-            yield pa.record_batch(columns, [KEY, "length", *POSITION_COLUMNS])
+            described = [batch[name].take(usable) for name in kept]
+            columns = [*described, pa.array(row_lengths(matrix)), *positions]
+            yield pa.record_batch(columns, [*kept, "length", *POSITION_COLUMNS])
 
-    return entries.select(KEY, "vector").mapInArrow(invert, _SCHEMA)
+    schema = ", ".join([*map(" ".join, kept.items()), *_NUMBERS])
+    return entries.select(*kept, "vector").mapInArrow(invert, schema)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from cellarsync.errors import NotFound
+from cellarsync.operators.filters import filters_column
 from cellarsync.operators.search import nearest, nearest_by_position
 from cellarsync.schemas import VECTOR_WIDTH
 from cellarsync.sources.postings import search_postings, write_postings
@@ -36,6 +37,35 @@ def test_postings_give_the_exact_hits_of_a_patched_index(request, index, session
     assert_same_table(search_postings(patched, queries, 10).toArrow(), exact)
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_postings_give_the_exact_hits_of_filtered_queries(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+
+    def wines(count: int, seed: int):
+        return vector_table(spark, sparse_vectors(count, 0.1, seed), "wine_id").selectExpr(
+            "*",
+            f"string((wine_id + {seed}) % 3) AS country",
+            "string(wine_id % 2) AS variety",
+            "float(80 + wine_id % 20) AS points",
+            "float(wine_id) AS price",
+        )
+
+    built = VectorIndex.create(str(tmp_path), wines(200, seed=0))
+    write_postings(built)
+    patched = built.replace(wines(20, seed=1))
+    probes = vector_table(spark, sparse_vectors(12, 0.02, seed=2), "query").selectExpr(
+        "*",
+        "string(nullif(query % 5, 4)) AS country",
+        "string(nullif(query % 3, 2)) AS variety",
+        "double(80 + query) AS min_points",
+        "double(nullif(query % 4, 0) * 30) AS max_price",
+    )
+    queries = probes.select("query", "vector", filters_column())
+    exact = patched.search(queries, 10).toArrow()
+    assert 0 < len(exact) < 120
+    assert_same_table(search_postings(patched, queries, 10).toArrow(), exact)
+
+
 def test_a_search_reads_only_the_positions_of_its_query(spark, index):
     query = vector_table(spark, [np.isin(range(VECTOR_WIDTH), (3, 70))], "query")
     hits = nearest_by_position(read_table(spark, f"{index.path}/postings"), index.entries, query, 3)

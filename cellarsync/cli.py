@@ -121,6 +121,7 @@ def run_stream(spark: SparkSession, args: Args) -> None:
     log = WriteLog(spark, args.writes, args.timeline)
     writes = read_arrivals(spark, args.writes, INPUT_SCHEMAS["wine_writes"], args.max_batch_bytes)
     job = jobs.sync_index(log.commits, args.index, _encoder(spark, args))
+    job = jobs.keeping_cells(job, args.index)
     job = jobs.holding_open_commits(job, log.timeline, f"{args.progress}/held")
     _run(Stream(writes, job, args.progress), args.every)
 

@@ -17,7 +17,7 @@ from cellarsync.operators import reviews, timeline, verification
 from cellarsync.operators.embedding import index_rows
 from cellarsync.operators.keyed import latest_per_key, narrow_to_keys, newer_than, rivals_of
 from cellarsync.plans.ingest import merge_wines
-from cellarsync.plans.maintenance import apply_patches
+from cellarsync.plans.maintenance import apply_patches, retrain
 from cellarsync.plans.sync import IndexSync, require_bookmark
 from cellarsync.schemas import KEY, NO_COMMIT, TABLE_TYPES
 from cellarsync.session import cut_lineage, small_table
@@ -52,6 +52,23 @@ def holding_open_commits(job: BatchJob, states: Callable[[], DataFrame], path: s
     return holding_job
 
 
+def keeping_cells(job: BatchJob, index_path: str, growth: float = 4) -> BatchJob:
+    """Keep the index that `job` writes fit for approximate search.
+
+    After a batch its cells are learnt if it has none, or if it holds `growth` times the vectors
+    that they were learnt from. So all retraining together costs little more than the last one.
+    """
+
+    def keeping_job(rows: DataFrame, batch_id: int) -> None:
+        job(rows, batch_id)
+        index = VectorIndex.open(rows.sparkSession, index_path)
+        learnt = index.trained_cells
+        if not learnt or index.cells.sizes.sum() >= growth * learnt.sizes.sum():
+            retrain(index)
+
+    return keeping_job
+
+
 def sync_index(commits: Commits, index_path: str, encoder: Encoder = DEFAULT_ENCODER) -> BatchJob:
     """Embed and replace the wines for which a batch of writes brings a newer version.
 

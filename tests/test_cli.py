@@ -75,8 +75,9 @@ def test_draining_a_stream_of_writes(run, spark, odd_dir, tmp_path):
     write_input(tmp_path / "writes" / "all.parquet", "wine_writes", writes)
     source = "--writes", tmp_path / "writes", "--timeline", f"{odd_dir}/commit_timeline.parquet"
     run("stream", *source, "--index", tmp_path / "index", "--progress", tmp_path / "progress")
-    entries = VectorIndex.open(spark, str(tmp_path / "index")).entries
-    assert entries.count() == len(run_sql(streams_sql.STREAM_SYNC, odd_dir))
+    index = VectorIndex.open(spark, str(tmp_path / "index"))
+    assert index.is_approximate
+    assert index.entries.count() == len(run_sql(streams_sql.STREAM_SYNC, odd_dir))
 
 
 def test_following_a_log_shares_the_bookmark_and_waits_for_open_commits(run, tmp_path):

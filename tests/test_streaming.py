@@ -76,6 +76,19 @@ def test_older_writes_neither_overwrite_nor_bring_back(spark, tmp_path, commits,
     assert encoder.texts() == ["newer"]
 
 
+def test_a_streamed_index_gets_cells_and_new_ones_once_it_has_grown(spark, tmp_path, commits, path):
+    inbox = Inbox(spark, tmp_path, jobs.keeping_cells(jobs.sync_index(commits, path), path))
+    texts = {n: f"{'lime ' * n}chalk" for n in range(1, 21)}
+    inbox.deliver(write(0, 0, None, commit=2))
+    learnt_from = []
+    for wines in (range(1, 6), range(6, 11), range(11, 21)):
+        late = write(100 + wines[0], 0, "older", commit=1)
+        inbox.deliver(late, *(write(n, n, texts[n], commit=1) for n in wines))
+        learnt_from.append(VectorIndex.open(spark, path).trained_cells.sizes.sum())
+    assert learnt_from == [5, 5, 20]
+    assert texts_by_wine(VectorIndex.open(spark, path).entries) == texts
+
+
 def test_an_unverified_batch_is_delivered_again(spark, tmp_path, commits, path, monkeypatch):
     def write_garbled(layout, rows, target, write_whole=Layout.write):
         write_whole(layout, rows.withColumn("vector", F.reverse("vector")), target)

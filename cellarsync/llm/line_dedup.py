@@ -1,6 +1,6 @@
 """Remove the lines that a site repeats on many of its pages, with built-in functions only."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarsync.llm.rows import content_key
@@ -10,6 +10,13 @@ from cellarsync.session import cut_lineage
 BOILERPLATE_RATIO = 0.05
 MIN_PAGES = 5
 
+# A page is a near copy of one that holds this share of its distinct words. Two copies of a text
+# differ more from each other than from that text, so this is looser than the Jaccard join.
+COPY_SHARE = 0.75
+
+# Pages are compared within classes of length, each this many times as long as the one before.
+_SIZE_STEP = 1.25
+
 # HTML that shows nothing, and the tags at which a browser starts a new line.
 _INVISIBLE = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)"
 _LINE_TAGS = r"(?i)</?(article|br|div|footer|h[1-6]|header|li|nav|p|section|title|tr)\b[^<>]*>"
@@ -41,12 +48,15 @@ def drop_boilerplate_lines(
     `min_pages`, so that a host of a few pages keeps its text. Lines are compared by a 64-bit hash
     without their outer blanks. Blank lines stay, and the rest keep their order.
 
-    Every row is a page, also a repeated one or one whose id or text is null; a null text stays
+    Copying a page does not make its lines boilerplate: equal texts of a host are one page, and a
+    line has to be common also when near copies are left out. Copies lose what other pages lose.
+
+    Every row is returned, also a repeated one or one whose id or text is null; a null text stays
     null. Rows without a host belong to no site and lose nothing. Other columns pass through, but
     for one named `n_lines_dropped`. A text of any length counts whole, a share of exactly
     `max_ratio` stays, and an empty table gives no rows.
 
-    Only hashes are counted, and only the texts that lose a line are shuffled.
+    Only hashes are counted and compared, and only the texts that lose a line are shuffled.
     """
     rows = pages.select(
         content_key(F.col(id_column), host, F.col("text")).alias("page"),
@@ -54,8 +64,11 @@ def drop_boilerplate_lines(
         F.col("text"),
         F.struct("*").alias("row"),
     )
-    hashed = cut_lineage(rows.where("host IS NOT NULL").select("page", "host", _line_hashes()))
-    boilerplate = cut_lineage(_boilerplate(hashed, max_ratio, min_pages))
+    hosted = rows.where("host IS NOT NULL")
+    size = F.floor(F.log(_SIZE_STEP, F.length("text"))).alias("size")
+    digest = F.unhex(F.md5("text")).alias("digest")
+    hashed = cut_lineage(hosted.select("page", "host", size, digest, _line_hashes()))
+    boilerplate = cut_lineage(_boilerplate(hosted, hashed, max_ratio, min_pages))
     lines = hashed.select("page", F.posexplode("lines").alias("position", "line"))
     possible, _ = split_by_keys(lines, F.col("line"), boilerplate)
     cuts = cut_lineage(
@@ -75,12 +88,25 @@ def _line_hashes() -> Column:
     return hashes.alias("lines")
 
 
-def _boilerplate(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate(rows: DataFrame, hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    pages = cut_lineage(hashed.dropDuplicates(["host", "digest"]))
+    lines = pages.withColumn("line", F.explode(F.array_distinct("lines"))).drop("lines")
+    common = cut_lineage(_common_lines(pages, lines, max_ratio, min_pages))
+    possible, _ = split_by_keys(lines, F.col("line"), common)
+    n_common = F.count("*").over(Window.partitionBy("page"))
+    held = cut_lineage(possible.join(common, "line", "left_semi").withColumn("n_common", n_common))
+    copies = cut_lineage(_near_copies(rows, held))
+    originals, their_lines = (part.join(copies, "page", "left_anti") for part in (pages, held))
+    return _common_lines(originals, their_lines, max_ratio, min_pages)
+
+
+def _common_lines(
+    pages: DataFrame, lines: DataFrame, max_ratio: float, min_pages: int
+) -> DataFrame:
     # Stored, so that the join shuffles it afresh and Spark can split the lines of a hot host.
-    totals = cut_lineage(hashed.groupBy("host").agg(F.count("*").alias("host_pages")))
+    totals = cut_lineage(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
     return (
-        hashed.select("host", F.explode(F.array_distinct("lines")).alias("line"))
-        .where("line IS NOT NULL")
+        lines.where("line IS NOT NULL")
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
@@ -90,6 +116,31 @@ def _boilerplate(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFra
     )
 
 
+def _near_copies(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """The pages that are near copies of the model of a common line that they hold.
+
+    Of the pages of one size that hold a line, the model is the one with the most common lines: in
+    a group of copies, the least edited. So a group costs a comparison per page, not per pair.
+    """
+    model = F.max_by("page", F.struct("n_common", "digest")).alias("model")
+    models = cut_lineage(held.groupBy("line", "size").agg(model))
+    paired = held.join(models, ["line", "size"]).select("page", "model")
+    pairs = cut_lineage(paired.where("page <> model").distinct())
+
+    def words_of(role: str) -> DataFrame:
+        wanted, _ = split_by_keys(rows, F.col("page"), pairs.select(role))
+        words = F.array_remove(F.split("text", r"\s+"), "")
+        hashes = F.array_distinct(F.transform(words, lambda word: F.hash(word)))
+        # Spark takes an array for one number when it estimates size, so this is not broadcast.
+        return wanted.select(F.col("page").alias(role), hashes.alias(f"{role}_words")).hint("merge")
+
+    shared = F.size(F.array_intersect("page_words", "model_words"))
+    share = F.try_divide(shared, F.size("page_words"))
+    compared = pairs.join(words_of("page"), "page").join(words_of("model"), "model")
+    closest = compared.groupBy("page").agg(F.max(share).alias("share"))
+    return closest.where(F.col("share") >= COPY_SHARE).select("page")
+
+
 def _without_lines(marked: DataFrame) -> DataFrame:
     def rejoin(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")

@@ -57,20 +57,47 @@ BENCHMARK_CONTAMINATION = f"""
     FROM documents LEFT JOIN (FROM found WHERE n_words IS NOT NULL) USING (doc_id) GROUP BY doc_id
 """
 
-DOCUMENTS_WITHOUT_BOILERPLATE = """
+DOCUMENTS_WITHOUT_BOILERPLATE = r"""
     WITH lines AS (
         SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare
         FROM (
-            SELECT doc_id, source, unnest(l) AS line, unnest(range(len(l))) AS place
-            FROM (SELECT *, string_split(text, chr(10)) AS l FROM documents)
+            SELECT doc_id, source, page, unnest(l) AS line, unnest(range(len(l))) AS place
+            FROM (SELECT *, md5(text) AS page, string_split(text, chr(10)) AS l FROM documents)
         )
     ),
+    pages AS (
+        SELECT source, md5(text) AS page, floor(ln(nullif(length(text), 0)) / ln(1.25)) AS size,
+            list_distinct(regexp_extract_all(text, '[^\x20\x09-\x0D]+')) AS words,
+            count(*) OVER (PARTITION BY source) AS total
+        FROM (SELECT DISTINCT source, text FROM documents)
+    ),
+    held AS (
+        SELECT source, page, size, bare
+        FROM (SELECT DISTINCT source, page, bare FROM lines WHERE bare <> '')
+        JOIN pages USING (source, page)
+        WINDOW same AS (PARTITION BY source, bare)
+        QUALIFY count(*) OVER same >= 5 AND 20 * count(*) OVER same > total
+    ),
+    pairs AS (
+        SELECT DISTINCT source, page,
+            first(page) OVER (PARTITION BY source, bare, size ORDER BY n DESC, page DESC) AS model
+        FROM (SELECT *, count(*) OVER (PARTITION BY source, page) AS n FROM held)
+    ),
+    copies AS (
+        SELECT own.source, own.page
+        FROM pairs JOIN pages own USING (source, page)
+        JOIN pages other ON other.source = own.source AND other.page = model
+        WHERE own.page <> model AND len(own.words) > 0
+            AND 4 * len(list_intersect(own.words, other.words)) >= 3 * len(own.words)
+    ),
+    originals AS (
+        SELECT source, page, count(*) OVER (PARTITION BY source) AS total
+        FROM pages ANTI JOIN copies USING (source, page)
+    ),
     boilerplate AS (
         SELECT source, bare, true AS is_cut
-        FROM lines
-        JOIN (SELECT source, count(*) AS total FROM documents GROUP BY ALL) USING (source)
-        WHERE bare <> '' GROUP BY source, bare, total
-        HAVING count(DISTINCT doc_id) >= 5 AND 20 * count(DISTINCT doc_id) > total
+        FROM held JOIN originals USING (source, page) GROUP BY source, bare, total
+        HAVING count(*) >= 5 AND 20 * count(*) > total
     ),
     rewritten AS (
         SELECT doc_id, count(is_cut) AS n_cut,

@@ -32,7 +32,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Cut the lines that are common in a source, and drop the documents that had no others.
 
     `n_chars` follows the new text. A row that loses no line, such as one without a text or a
-    source, passes unchanged. Repeated rows count as so many pages.
+    source, passes unchanged. Exact and near copies count as one page, so that they keep their text
+    for the next stage to choose from.
     """
     pages = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
     cleaned = drop_boilerplate_lines(pages, F.col("source"))

@@ -36,6 +36,14 @@ def prose(seed: int, n_words: int = 80) -> str:
     return "".join(sentence + pick.choice("  \n") for sentence in sentences).strip()
 
 
+def edited(text: str, seed: int, n_edits: int) -> str:
+    """A copy in which some words are replaced by ones made up for the test."""
+    parts = re.split(r"(\s+)", text)
+    for at in random.Random(seed).sample(range(0, len(parts), 2), n_edits):
+        parts[at] = f"edit{seed}x{at}"
+    return "".join(parts)
+
+
 def document(doc_id, text, lang="en", source="web") -> tuple:
     return doc_id, text, lang, source, None if text is None else len(text)
 

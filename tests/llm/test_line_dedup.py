@@ -1,5 +1,7 @@
+import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import md5
 from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
@@ -16,12 +18,33 @@ from tests.llm.support import (
     bag,
     document,
     documents,
+    edited,
+    prose,
     run_corpus_sql,
     with_clashes,
+    words_of,
 )
 from tests.support import assert_same_table
 
 
+def plain_boilerplate(texts: set[str]) -> set[str]:
+    lines = {text: set(map(str.strip, text.split("\n"))) - {""} for text in texts}
+
+    def common_among(pages: set[str]) -> set[str]:
+        seen = Counter(line for text in pages for line in lines[text])
+        return {line for line, n in seen.items() if n >= 5 and 20 * n > len(pages)}
+
+    common, models, copies = common_among(texts), {}, set()
+    ranked = sorted(texts, key=lambda t: (len(lines[t] & common), md5(t.encode()).digest()))
+    for text in reversed(ranked):
+        words = set(words_of(text))
+        for line in lines[text] & common:
+            model = models.setdefault((line, int(math.log(len(text), 1.25))), text)
+            if model != text and 4 * len(words & set(words_of(model))) >= 3 * len(words):
+                copies.add(text)
+    return common & common_among(texts - copies)
+
+
 def test_the_sample_corpus_matches_sql_without_python(spark, sample_dir):
     cleaned = queries.documents_without_boilerplate(spark, sample_dir)
     assert_runs_no_python(cleaned)
@@ -55,6 +78,25 @@ def test_odd_rows_lose_their_footer_and_nothing_else(spark):
     assert bag(drop_boilerplate_lines(corpus, F.col("source"))) == bag(expected)
 
 
+def test_groups_of_copies_lose_the_footer_of_their_host_and_nothing_else(spark):
+    def paragraphs(*sizes: int) -> str:
+        return "\n".join(prose(100 + size, size).replace("\n", " ") for size in sizes)
+
+    body, few_lines, titled = prose(99, 400), paragraphs(130, 140, 150), paragraphs(5, 400)
+    groups = {
+        "exact": [body] * 20,
+        "edited in most lines": [edited(few_lines, seed, 3) for seed in range(20)],
+        "only the title equal": [edited(titled, seed, 3) for seed in range(20)],
+        "extended": [body, *(f"{body}\n{prose(200 + n, 60)}" for n in range(19))],
+        "two groups": [edited(text, n, 3) for n in range(10) for text in (body, body[:1500])],
+    }
+    others = [prose(n, 10 + 10 * n) for n in range(40)]
+    expected = [(host, text, 1) for host, group in groups.items() for text in group + others]
+    rows = [document(n, f"{t}\nfooter", source=host) for n, (host, t, _) in enumerate(expected)]
+    cleaned = drop_boilerplate_lines(documents(spark, rows), F.col("source"))
+    assert bag(cleaned.select("source", "text", "n_lines_dropped")) == bag(expected)
+
+
 def test_an_empty_table(spark):
     assert drop_boilerplate_lines(documents(spark, []), F.col("source")).collect() == []
 
@@ -72,9 +114,10 @@ def test_web_pages_lose_the_common_lines_of_their_host(spark):
     pages = read_corpus_table(spark, data_dir, "pages")
     shown = pages.select("page_id", "url", page_lines(F.col("html"))).collect()
     rows = [(page_id, urlsplit(url).hostname, text.split("\n")) for page_id, url, text in shown]
-    totals = Counter(host for _, host, _ in rows)
-    seen = Counter((host, line) for _, host, lines in rows for line in set(map(str.strip, lines)))
-    common = {key for key, n in seen.items() if key[1] and n >= 5 and 20 * n > totals[key[0]]}
+    sites = defaultdict(set)
+    for _, host, lines in rows:
+        sites[host].add("\n".join(lines))
+    common = {(host, line) for host, texts in sites.items() for line in plain_boilerplate(texts)}
     expected = []
     for page_id, host, lines in rows:
         kept = [line for line in lines if (host, line.strip()) not in common]

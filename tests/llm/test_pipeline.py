@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from cellarsync.llm.rows import read_corpus_table
@@ -8,6 +9,7 @@ from tests.llm.support import (
     bag,
     document,
     documents,
+    edited,
     odd_documents,
     plain_ids,
     prose,
@@ -57,6 +59,17 @@ def test_a_document_of_only_boilerplate_goes_but_an_empty_one_stays(spark):
     assert bag(corpus_pipeline.strip_boilerplate(spark, corpus, "")) == bag(expected)
 
 
+@pytest.mark.parametrize("n_edits", [0, 3])
+def test_one_whole_document_stays_of_copies_that_fill_a_third_of_a_source(spark, n_edits):
+    originals = [prose(n, 500) for n in range(61)]
+    texts = originals + [edited(originals[0], seed, n_edits) for seed in range(30)]
+    corpus = documents(spark, [document(n, f"menu\n{text}") for n, text in enumerate(texts)])
+    stripped = corpus_pipeline.strip_boilerplate(spark, corpus, "").collect()
+    assert bag(stripped) == bag(document(*item) for item in enumerate(texts))
+    kept = corpus_pipeline.keep_one_of_each_class(spark, documents(spark, stripped), "")
+    assert bag(kept) == bag(document(*item) for item in enumerate(originals))
+
+
 def test_empty_tables(spark, tiny_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_table(f"{tiny_dir}/{name}")[:0], tmp_path / name)

@@ -19,10 +19,10 @@ from cellarsync.llm.reply_trees import as_reply_chains
 from cellarsync.llm.rows import read_corpus_table, text_or_empty
 from cellarsync.llm.secret_scan import SecretScanner, frequent_words
 from cellarsync.llm.settings import use_small_batches
-from cellarsync.llm.sharding import ShardTree, assign_shards
+from cellarsync.llm.sharding import ShardTree, write_shards
 from cellarsync.llm.token_files import TokenFiles
 from cellarsync.llm.tokenizing import DocumentEncoder, tokenizer_file
-from cellarsync.session import cut_lineage, new_workspace
+from cellarsync.session import new_workspace
 
 VOCABULARY = "word_bpe_49k.json"
 STREAM_END_ID = 2
@@ -62,17 +62,23 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, and the shard that it would have with one shard more."""
+    """Write the corpus into shards, and report each document as it is read back from them.
+
+    `grown_shard` is the shard that it would have with one shard more.
+    """
     content = text_or_empty().cast("binary")
-    digests = _documents(spark, data_dir).select(
+    digests = {"size": F.length(content).cast("bigint") + 1, "text_crc32": F.crc32(content)}
+    documents = _documents(spark, data_dir)
+    tree, grown = ShardTree.regular(SHARD_COUNT), ShardTree.regular(SHARD_COUNT + 1)
+    stored = write_shards(documents, tree, new_workspace(spark, "shards"), ties=[*digests.values()])
+    return stored.withColumns(digests).select(
         "doc_id",
-        (F.length(content).cast("bigint") + 1).alias("size"),
-        F.crc32(content).alias("text_crc32"),
+        *digests,
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        grown.shard_of(F.col("doc_id")).alias("grown_shard"),
     )
-    described = cut_lineage(digests).withColumn("law", F.lit("key"))
-    placed = assign_shards(described, ShardTree.regular(SHARD_COUNT), ties=["size", "text_crc32"])
-    grown = ShardTree.regular(SHARD_COUNT + 1)
-    return placed.withColumn("grown_shard", grown.shard_of(F.col("doc_id")))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ class ShardTree:
 
 
 def assign_shards(
-    rows: DataFrame, tree: ShardTree, key: str = "doc_id", ties: Sequence[str] = ()
+    rows: DataFrame, tree: ShardTree, key: str = "doc_id", ties: Sequence[str | Column] = ()
 ) -> DataFrame:
     """Every row with its `shard` and its `slot`, in place of any columns of those names.
 
@@ -89,13 +89,20 @@ def assign_shards(
 
 
 def write_shards(
-    rows: DataFrame, tree: ShardTree, path: str, key: str = "doc_id", ties: Sequence[str] = ()
-) -> None:
-    """Write the rows with their slots into a new folder, with one subfolder for each shard.
+    rows: DataFrame,
+    tree: ShardTree,
+    path: str,
+    key: str = "doc_id",
+    ties: Sequence[str | Column] = (),
+) -> DataFrame:
+    """Write the rows with their slots into a new folder, a subfolder per shard, and read them back.
 
     Where a key has many rows, name `ties` in which they differ: those spread it over many tasks.
     """
-    assign_shards(rows, tree, key, ties).write.partitionBy("shard").parquet(path)
+    placed = assign_shards(rows, tree, key, ties)
+    placed.write.partitionBy("shard").parquet(path)
+    # An empty table leaves no file to take the schema from.
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def _subtree(shards: Sequence[Shard], levels: Sequence[str], path: str) -> Column:

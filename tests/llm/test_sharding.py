@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarsync.llm import queries
 from cellarsync.llm.sharding import Shard, ShardTree, assign_shards, write_shards
-from tests.llm.support import assert_runs_no_python, bag, documents, odd_documents
+from tests.llm.support import ODD_ROWS, assert_runs_no_python, bag, documents, odd_documents
 from tests.support import read_rows
 
 TREE = ShardTree.regular(8)
@@ -63,6 +63,21 @@ def test_the_sample_corpus_is_placed_whole_without_python(spark, sample_dir):
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {8}
 
 
+@pytest.mark.parametrize("rows", [ODD_ROWS, []])
+def test_the_placement_is_read_from_shards_of_whole_documents(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(queries, "new_workspace", lambda spark, purpose: f"{tmp_path}/shards")
+    corpus = documents(spark, rows)
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    placement = queries.shard_placement(spark, str(tmp_path))
+    schema = f"{corpus.schema.toDDL()}, slot bigint, shard int"
+    stored = spark.read.schema(schema).parquet(f"{tmp_path}/shards")
+    assert bag(stored.select(corpus.columns)) == bag(rows)
+    assert sorted(placement.inputFiles()) == sorted(stored.inputFiles())
+    texts = [(row, (row.text or "").encode()) for row in stored.collect()]
+    expected = [(r.doc_id, len(text) + 1, zlib.crc32(text), r.shard, r.slot) for r, text in texts]
+    assert bag(placement.drop("law", "grown_shard")) == bag(expected)
+
+
 def test_odd_rows_are_written_and_read_back(spark, tmp_path):
     corpus = odd_documents(spark)
     write_shards(corpus.withColumn("slot", F.lit("clash")), TREE, f"{tmp_path}/shards")

@@ -7,7 +7,8 @@ from cellarsync.llm.rows import content_key
 from cellarsync.operators.bitmaps import split_by_keys
 from cellarsync.session import cut_lineage
 
-BOILERPLATE_RATIO = 0.05
+# A notice, such as a licence, may stand on well under 1% of a site's pages.
+BOILERPLATE_RATIO = 0.002
 MIN_PAGES = 5
 
 # A page is a near copy of one that holds this share of its distinct words. Two copies of a text

@@ -76,7 +76,7 @@ DOCUMENTS_WITHOUT_BOILERPLATE = r"""
         FROM (SELECT DISTINCT source, page, bare FROM lines WHERE bare <> '')
         JOIN pages USING (source, page)
         WINDOW same AS (PARTITION BY source, bare)
-        QUALIFY count(*) OVER same >= 5 AND 20 * count(*) OVER same > total
+        QUALIFY count(*) OVER same >= 5 AND 500 * count(*) OVER same > total
     ),
     pairs AS (
         SELECT DISTINCT source, page,
@@ -97,7 +97,7 @@ DOCUMENTS_WITHOUT_BOILERPLATE = r"""
     boilerplate AS (
         SELECT source, bare, true AS is_cut
         FROM held JOIN originals USING (source, page) GROUP BY source, bare, total
-        HAVING count(*) >= 5 AND 20 * count(*) > total
+        HAVING count(*) >= 5 AND 500 * count(*) > total
     ),
     rewritten AS (
         SELECT doc_id, count(is_cut) AS n_cut,

@@ -32,7 +32,7 @@ def plain_boilerplate(texts: set[str]) -> set[str]:
 
     def common_among(pages: set[str]) -> set[str]:
         seen = Counter(line for text in pages for line in lines[text])
-        return {line for line, n in seen.items() if n >= 5 and 20 * n > len(pages)}
+        return {line for line, n in seen.items() if n >= 5 and 500 * n > len(pages)}
 
     common, models, copies = common_among(texts), {}, set()
     ranked = sorted(texts, key=lambda t: (len(lines[t] & common), md5(t.encode()).digest()))
@@ -97,6 +97,13 @@ def test_groups_of_copies_lose_the_footer_of_their_host_and_nothing_else(spark):
     assert bag(cleaned.select("source", "text", "n_lines_dropped")) == bag(expected)
 
 
+def test_a_notice_on_one_page_in_two_hundred_goes_but_a_line_of_four_pages_stays(spark):
+    texts = [prose(n, 20) + "\nquote" * (n < 4) for n in range(1000)]
+    rows = [document(n, text + "\nnotice" * (n % 200 == 0)) for n, text in enumerate(texts)]
+    cleaned = drop_boilerplate_lines(documents(spark, rows), F.col("source"))
+    assert bag(cleaned.select("doc_id", "text")) == bag(enumerate(texts))
+
+
 def test_an_empty_table(spark):
     assert drop_boilerplate_lines(documents(spark, []), F.col("source")).collect() == []
 

@@ -17,13 +17,30 @@ from cellarsync.llm.forest import fit_forest
 from cellarsync.llm.rows import document_id, least_hashed, text_or_empty
 from cellarsync.session import cut_lineage
 
-# A quoted value that is assigned to something, or a long run of the characters that keys are made
-# of. A run of over 512 characters is judged in several parts.
+# An unquoted value ends at a blank or a quote, before closing punctuation or a closing tag, and
+# where a URL or another assignment begins, so that it does not swallow their values.
+_VALUE_END = (
+    r"""[,;.)\]}>]{1,4}+(?![^\s"'])|</\w++>|://"""
+    r"""|[,;&]\w++=[^\s=]|[=:]\h*+["']?[^\s"']{8}"""
+)
+_UNQUOTED = rf"""(?:(?!{_VALUE_END})[^\s"'])"""
+
+# It may hold an unescaped @ or slash, but a port before a path such as /@name is no password.
+_URL_PASSWORD = r"""(?![0-9]++/@)(?:[^\s/"']{1,512}|(?:(?!://)[^\s@"']){1,512}+)(?=@)"""
+
+# What a match holds before its value: the user of a URL, or blanks and an opening quote.
+_URL_USER = r"""://[^\s:/"']*+:"""
+_LEAD = rf"""\A(?:{_URL_USER}|\h*+["']?)"""
+
+# The password of a URL, a value (quoted or not) that is assigned or follows "Bearer", or a long run
+# of the characters that keys are made of. A run of over 512 characters is judged in several parts.
 CANDIDATE = (
-    r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,512}+(?=["'])"""
+    f"{_URL_USER}{_URL_PASSWORD}"
+    r"""|(?:(?<=[=:])(?!(?<=:)//)|\h(?<=(?i:bearer)\h))\h*+"""
+    rf"""(?:["'][^\s"']{{8,512}}+(?=["'])|{_UNQUOTED}{{8,512}}+(?!{_UNQUOTED})={{0,2}})"""
     r"""|[A-Za-z0-9_+/-]{16,512}+(?:[A-Za-z0-9_+/-]{1,15}+(?![A-Za-z0-9_+/-]))?={0,2}"""
 )
-_SHORTEST_CANDIDATE = 8
+_SHORTEST_MATCH = len("://:x")
 
 # Characters of text that a finding keeps from either side of its value.
 CONTEXT = 40
@@ -37,6 +54,7 @@ _HARMLESS_WORDS = "checksum|commit|digest|dummy|etag|example|fake|hash|md5|sampl
 _SIGNS = {
     "is_assigned": ("before", r"""[=:]\s*["']?\z"""),
     "follows_secret_word": ("before", rf"(?i)({_SECRET_WORDS})\w*\W*(\w+\W+)?\z"),
+    "follows_url_user": ("before", rf"{_URL_USER}\z"),
     "follows_harmless_word": ("before", rf"(?i)(?<![a-z])({_HARMLESS_WORDS})(?![a-z])"),
     "precedes_harmless_word": ("after", rf"(?i)(?<![a-z])({_HARMLESS_WORDS})(?![a-z])"),
     "in_settings_path": ("path", r"(?i)\.env|\.ini|\.properties|\.ya?ml|conf|credential|secret"),
@@ -111,26 +129,29 @@ def find_candidates(documents: DataFrame, path: Column) -> DataFrame:
     once, and null ids and paths are reported as they are. A text of any length is searched whole.
     Other columns are ignored, and an empty table gives no rows.
     """
-    values = F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("value")
+    matches = F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("match")
     # One row for each candidate with the gap before it, and one for the rest of the text.
     parts = documents.select(
         document_id(),
         path.alias("path"),
         F.xxhash64("text").alias("content"),
-        F.posexplode(F.arrays_zip(F.split("text", CANDIDATE).alias("gap"), values)),
+        F.posexplode(F.arrays_zip(F.split("text", CANDIDATE).alias("gap"), matches)),
     )
     document = ["doc_id", "path", "content"]
-    trimmed = parts.where("pos > 0 OR col.value IS NOT NULL").selectExpr(
+    gap = F.concat_ws("", "col.gap", F.regexp_extract("col.match", _LEAD, 0)).alias("gap")
+    value = F.regexp_replace("col.match", _LEAD, "").alias("value")
+    found = parts.where("pos > 0 OR col.match IS NOT NULL").select(*document, "pos", gap, value)
+    trimmed = found.selectExpr(
         *document,
         "pos",
-        "col.value",
-        "length(col.value) AS length",
-        "length(col.gap) AS gap_length",
-        f"left(col.gap, {CONTEXT}) AS gap_head",
-        f"right(col.gap, {CONTEXT}) AS gap_tail",
+        "value",
+        "length(value) AS length",
+        "length(gap) AS gap_length",
+        f"left(gap, {CONTEXT}) AS gap_head",
+        f"right(gap, {CONTEXT}) AS gap_tail",
     )
     in_order = Window.partitionBy(*document).orderBy("pos")
-    steps = range(1, CONTEXT // _SHORTEST_CANDIDATE + 1)
+    steps = range(1, CONTEXT // _SHORTEST_MATCH + 1)
     earlier = [F.lag(F.concat("gap_tail", "value"), n).over(in_order) for n in reversed(steps)]
     later = [F.lead(F.concat_ws("", "gap_head", "value"), n).over(in_order) for n in steps]
     end = F.sum(F.col("gap_length") + F.col("length")).over(in_order)

@@ -1,4 +1,4 @@
-"""Every credential here is made up for the tests, from a seeded random generator."""
+"""Every credential here is made up for the tests, by hand or by a seeded random generator."""
 
 import random
 import re
@@ -104,6 +104,32 @@ def test_candidates_know_their_place_and_their_neighbours(spark):
         assert (row.before, row.after) == (text[: row.start][-CONTEXT:], text[stop:][:CONTEXT])
 
 
+def test_unquoted_aligned_and_url_passwords_are_candidates(spark):
+    # These passwords are made up for the test.
+    key = finding(0)[0]
+    cases = {
+        "password=k3Xq9zPw\n": ["k3Xq9zPw"],
+        "pwd: k3Xq9!zPw#7&r, then": ["k3Xq9!zPw#7&r"],
+        f"pwd: k3!{key}": [f"k3!{key}"],
+        'password   = \t  "k3Xq9zPw"': ["k3Xq9zPw"],
+        f"password ={' ' * 100}k3Xq9zPw": ["k3Xq9zPw"],
+        "url=mysql://app:k3X@db.example.com/shop": ["k3X"],
+        "redis://:k@3@localhost ftp://me:k/3@localhost": ["k@3", "k/3"],
+        f"?a=b&token={key}&c=d;pwd=k3Xq9zPw;": [key, "k3Xq9zPw"],
+        "env: PWD='k3Xq9zPw'": ["k3Xq9zPw"],
+        "s://:a@" * 12: ["a"] * 12,
+        f"key={'k3' * 260}": ["k3" * 260],
+        "pin=k3Xq9zP https://example.com:80/@me": [],
+    }
+    rows = find_candidates(numbered(spark, cases), F.col("source")).orderBy("start").collect()
+    texts = list(cases)
+    assert {t: [row.value for row in rows if texts[row.doc_id] == t] for t in texts} == cases
+    for row in rows:
+        text, stop = texts[row.doc_id], row.start + row["length"]
+        assert text[row.start : stop] == row.value
+        assert (row.before, row.after) == (text[: row.start][-CONTEXT:], text[stop:][:CONTEXT])
+
+
 def test_odd_rows(spark, scanner):
     leak = f' token = "{finding(0)[0]}"'
     leaks = [(20, LONG_TEXT, "web"), (21, "a", "web"), (21, "bc", "web"), (None, "", None)]

@@ -11,7 +11,8 @@ A seed also carries a few bits of each word around it, and the join drops a hit
 those differ. So a stock phrase that many items and documents share does not pair them all up.
 """
 
-from collections.abc import Iterator
+import warnings
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,7 +41,7 @@ _WORD_SHIFT = 40
 _FLANK_BITS = 5
 _FLANK_SHIFTS = range(0, 60, _FLANK_BITS)
 
-_SEED = "struct<seed: long, position: int, flanks: long, reach: int>"
+_SEED = "struct<seed: long, position: int, flanks: long, inside: long, reach: int>"
 
 
 @dataclass(frozen=True)
@@ -48,14 +49,32 @@ class SpacedSeeds:
     """What counts as an overlap, and the masks that find it.
 
     A document overlaps an item if `window` consecutive words of each differ in at most
-    `substitutions` places, or if it holds a shorter item whole. Case and punctuation are ignored.
+    `substitutions` places, or if it holds a shorter item with at most that share of its words
+    replaced: by default one of 7 to 12, and none of fewer. Case and punctuation are ignored.
     Wherever two of 13 words are replaced, one of the default masks fits between them, so the
-    defaults miss no overlap. An item shorter than every mask is no evidence and matches nothing.
+    defaults miss no overlap.
+
+    Items of under `min_words` are not searched, and a warning gives their number. Raise it for a
+    benchmark whose shortest items are everyday phrases.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
+    min_words: int = 1
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """Masks of which one fits an item of so many words, wherever its substitutions lie."""
+        if length < max(1, self.min_words):
+            return ()
+        if length >= self.window:
+            return self.masks
+        allowed = self.substitutions * length // self.window
+        if allowed == 1 and length >= 4:
+            # A word in the middle third falls under the zero, and any other beside the mask.
+            side = "1" * ((length - 1) // 3)
+            return (f"{side}0{side}",)
+        return ("1" * (length // (allowed + 1)),)
 
 
 def find_overlaps(
@@ -111,19 +130,21 @@ def _document_key(documents: DataFrame) -> Column:
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, method: SpacedSeeds) -> DataFrame:
     items = _seeded(benchmark.select("item_id", "text").distinct(), method)
-    length = F.size("words")
-    n_equal = F.when(length < method.window, length).otherwise(method.window - method.substitutions)
-    item_seeds = items.select("number", n_equal.alias("n_equal"), F.inline("seeds")).selectExpr(
+    masks = _masks_of_items(items, method)
+    is_short = f"length < {method.window}"
+    allowed = _allowed("length", method)
+    item_seeds = items.selectExpr("number", "size(words) AS length", "inline(seeds)").selectExpr(
         "number AS item",
         "seed",
         "position AS item_position",
         "flanks AS item_flanks",
-        "reach - n_equal AS leeway",
+        f"if({is_short}, inside, -1L) AS compared",
+        f"if({is_short}, 0, reach - {method.window}) + {allowed} AS leeway",
     )
     count = item_seeds.count()
     seed_filter = documents.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds, count))
     keyed = documents.select(_document_key(documents).alias("key"), "text")
-    suspects = _seeded(keyed, method, seed_filter)
+    suspects = _seeded(keyed, method, masks, seed_filter)
 
     joinable = item_seeds.hint("broadcast" if count <= MAX_BROADCAST_SEEDS else "merge")
     hits = suspects.select("number", F.inline("seeds")).join(joinable, "seed")
@@ -135,10 +156,33 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, method: SpacedSeeds) -
     return _verified(lines.join(item_words, "item").join(own_words, "number"), method)
 
 
+def _masks_of_items(items: DataFrame, method: SpacedSeeds) -> list[str]:
+    """The masks that documents are seeded with: only those that some item uses."""
+    length = F.least(F.size("words"), F.lit(max(method.window, method.min_words)))
+    counts = dict(items.groupBy(length).count().collect())
+    if too_short := sum(n for length, n in counts.items() if not method.masks_for(length)):
+        warnings.warn(f"benchmark items too short to search: {too_short}", stacklevel=4)
+    return list(_lengths_by_mask(counts, method))
+
+
+def _lengths_by_mask(lengths: Iterable[int], method: SpacedSeeds) -> dict[str, list[int]]:
+    found = {}
+    for length in sorted(set(lengths)):
+        for mask in method.masks_for(length):
+            found.setdefault(mask, []).append(length)
+    return found
+
+
+def _allowed(length: str, method: SpacedSeeds) -> str:
+    """SQL for how many words of a window, or of a shorter item, may differ."""
+    return f"({method.substitutions} * least({length}, {method.window}) DIV {method.window})"
+
+
 def _differing_flanks() -> Column:
     """How many words around a hit are sure to differ between the document and the item."""
     folded = " | ".join(f"shiftright(flanks ^ item_flanks, {bit})" for bit in range(_FLANK_BITS))
-    return F.expr(f"bit_count(({folded}) & {sum(1 << shift for shift in _FLANK_SHIFTS)}L)")
+    lowest_bits = sum(1 << shift for shift in _FLANK_SHIFTS)
+    return F.expr(f"bit_count(({folded}) & compared & {lowest_bits}L)")
 
 
 def _verified(lined_up: DataFrame, method: SpacedSeeds) -> DataFrame:
@@ -156,7 +200,8 @@ def _verified(lined_up: DataFrame, method: SpacedSeeds) -> DataFrame:
             sequence(0, size(differing)),
             i -> struct(breaks[i] + 1 AS start, breaks[i + {reach}] AS stop)),
         s -> s.stop - s.start >= {method.window}
-            OR s.stop - s.start = item_length AND size(differing) = 0)"""
+            OR s.stop - s.start = item_length
+                AND size(differing) <= {_allowed("item_length", method)})"""
     return (
         lined_up.selectExpr(
             "*",
@@ -181,12 +226,19 @@ def _verified(lined_up: DataFrame, method: SpacedSeeds) -> DataFrame:
 
 
 def _seeded(
-    rows: DataFrame, method: SpacedSeeds, seed_filter: Broadcast | None = None
+    rows: DataFrame,
+    method: SpacedSeeds,
+    masks: Iterable[str] = (),
+    seed_filter: Broadcast | None = None,
 ) -> DataFrame:
-    """The rows that have a seed, numbered, with hashed `words` and `seeds` in place of the text."""
+    """The rows, numbered, with hashed `words` and `seeds` in place of the text.
+
+    Items get the masks of their length. Documents get `masks`, and only those stay that have a
+    seed in `seed_filter`.
+    """
     name, kind = rows.dtypes[0]
     schema = f"{name} {kind}, words array<long>, seeds array<{_SEED}>"
-    seeded = rows.mapInArrow(partial(_seed_texts, method, seed_filter), schema)
+    seeded = rows.mapInArrow(partial(_seed_texts, method, masks, seed_filter), schema)
     return cut_lineage(seeded.withColumn("number", F.monotonically_increasing_id()))
 
 
@@ -211,41 +263,54 @@ def _in_filter(words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 def _surroundings(
     words: Words, starts: np.ndarray, mask: str, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The flanks of each seed, and as its reach how many words the windows that hold it cover.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each seed's flanks, which of them lie inside its text, and how many words its windows cover.
 
     Places beyond the end of a text get arbitrary bits, which can only keep a hit longer.
     """
     margin = "0" * (window - len(mask))
     covered = margin + mask + margin
     offsets = [at - len(margin) for at, sign in enumerate(covered) if sign != "1"]
-    flanks = np.zeros(len(starts), np.uint64)
+    offsets.sort(key=lambda offset: abs(2 * offset + 1 - len(mask)))
+    owners = words.owners[starts]
+    first, stop = words.bounds[owners] - starts, words.bounds[owners + 1] - starts
+    flanks, inside = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.int64)
     for offset, shift in zip(offsets, _FLANK_SHIFTS):
         flanks |= words.hashes.take(starts + offset, mode="clip") >> (64 - _FLANK_BITS) << shift
-    return flanks.view(np.int64), np.full(len(starts), len(covered), np.int32)
+        inside |= ((first <= offset) & (offset < stop)).astype(np.int64) << shift
+    return flanks.view(np.int64), inside, np.full(len(starts), len(covered), np.int32)
 
 
 def _seed_texts(
-    method: SpacedSeeds, seed_filter: Broadcast | None, batches: Iterator[pa.RecordBatch]
+    method: SpacedSeeds,
+    masks: Iterable[str],
+    seed_filter: Broadcast | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = Words.of(batch["text"]).lowered().without_punctuation()
-        found = []
-        for mask in method.masks:
+        lengths = np.diff(words.bounds)
+        used = masks if seed_filter else _lengths_by_mask(lengths.tolist(), method)
+        found = [[np.empty(0, np.int64)] * 4 + [np.empty(0, np.int32)]]
+        for mask in used:
             starts, seeds = words.windows([i for i, sign in enumerate(mask) if sign == "1"])
             seeds = seeds.view(np.int64)
-            kept = _in_filter(seed_filter.value, seeds) if seed_filter else slice(None)
+            if seed_filter:
+                kept = _in_filter(seed_filter.value, seeds)
+            else:
+                kept = np.isin(lengths, used[mask])[words.owners[starts]]
             starts, seeds = starts[kept], seeds[kept]
             found.append((starts, seeds, *_surroundings(words, starts, mask, method.window)))
-        starts, seeds, flanks, reaches = map(np.concatenate, zip(*found))
+        starts, seeds, *around = map(np.concatenate, zip(*found))
         order = np.argsort(starts)
         owners = words.owners[starts[order]]
         positions = (starts[order] - words.bounds[owners]).astype(np.int32)
-        fields = [seeds[order], positions, flanks[order], reaches[order]]
-        placed = pa.StructArray.from_arrays(fields, ["seed", "position", "flanks", "reach"])
+        fields = [seeds[order], positions, *(values[order] for values in around)]
+        names = ["seed", "position", "flanks", "inside", "reach"]
+        placed = pa.StructArray.from_arrays(fields, names)
         seeded = (
             batch.drop_columns("text")
             .append_column("words", as_lists(words.hashes.view(np.int64), words.owners, len(batch)))
             .append_column("seeds", as_lists(placed, owners, len(batch)))
         )
-        yield seeded.take(np.unique(owners))
+        yield seeded.take(np.unique(owners)) if seed_filter else seeded

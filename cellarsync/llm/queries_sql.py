@@ -41,7 +41,8 @@ BENCHMARK_CONTAMINATION = f"""
     ),
     lined_up AS (
         SELECT doc_id, item_id, d.place - i.place AS shift, i.n, d.n AS own_n, list(i.place) AS same
-        FROM own d JOIN items i USING (word) GROUP BY ALL HAVING count(*) >= 7
+        FROM own d JOIN items i USING (word) GROUP BY ALL
+        HAVING count(*) >= least(11, i.n - 2 * i.n // 13)
     ),
     found AS (
         SELECT doc_id, item_id,
@@ -49,7 +50,8 @@ BENCHMARK_CONTAMINATION = f"""
                 range(greatest(0, -shift), least(n, own_n - shift) - 12),
                 lambda s: len(list_filter(same, lambda p: p BETWEEN s AND s + 12)) >= 11
             ) AS starts,
-            if(len(same) = n, n, list_max(starts) + 13 - list_min(starts)) AS n_words
+            if(n < 13 AND shift BETWEEN 0 AND own_n - n,
+                n, list_max(starts) + 13 - list_min(starts)) AS n_words
         FROM lined_up
     )
     SELECT doc_id, count(n_words) > 0 AS contaminated, count(DISTINCT item_id) AS n_items,

@@ -1,6 +1,7 @@
 import re
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from cellarsync.llm import decontamination, queries, queries_sql
@@ -58,9 +59,32 @@ def test_overlaps_are_located_whatever_their_case_and_punctuation(spark):
     ]
     items = benchmark(spark, (1, " ".join(ITEM)), (2, short), (3, tiny))
     expected = [(0, 1, 3, 40, 0), (1, 1, 3, 34, 6), (2, 2, 1, 8, 0)]
+    expected += [(5, 2, 0, 8, 1), (5, 3, 8, 6, 0)]
     assert bag(find_overlaps(numbered(spark, texts), items)) == bag(expected)
 
 
+def test_short_items_may_differ_in_proportion_to_their_length(spark, tmp_path):
+    items = {n: [f"w{n}x{at}" for at in range(n)] for n in range(1, 13)}
+    cases = [(n, places) for n in items for k in range(3) for places in combinations(range(n), k)]
+    texts = [f"so {replaced(items[n], places)} on" for n, places in cases]
+    corpus = numbered(spark, texts + [" ".join(words[1:]) for words in items.values()])
+    tests = benchmark(spark, *((n, " ".join(words)) for n, words in items.items()))
+    expected = [(d, n, 1, n, len(at)) for d, (n, at) in enumerate(cases) if len(at) <= (n >= 7)]
+    assert bag(find_overlaps(corpus, tests)) == bag(expected)
+    for name, table in (("documents", corpus), ("benchmark", tests), ("conversations", tests)):
+        pq.write_table(table.toArrow(), tmp_path / f"{name}.parquet")
+    by_brute_force = run_corpus_sql(queries_sql.BENCHMARK_CONTAMINATION, tmp_path)
+    assert_same_table(flag_contaminated(corpus, tests).toArrow(), by_brute_force)
+
+
+def test_items_too_short_to_search_are_counted(spark):
+    items = benchmark(spark, (1, "yes"), (2, "?!"), (3, None), (4, "red wine"))
+    method = decontamination.SpacedSeeds(min_words=2)
+    with pytest.warns(UserWarning, match="too short to search: 3"):
+        found = find_overlaps(numbered(spark, ["yes red wine"]), items, method)
+    assert bag(found) == bag([(0, 4, 1, 2, 0)])
+
+
 def test_a_shared_opening_does_not_pair_all_items_with_all_documents(spark, monkeypatch):
     compared, verified = [], decontamination._verified
 

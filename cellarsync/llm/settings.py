@@ -1,4 +1,4 @@
-"""The one session setting that the ready-made corpus jobs choose for themselves."""
+"""The one session setting that the vector operators and the ready-made corpus jobs choose."""
 
 from pyspark.sql import SparkSession
 
@@ -7,7 +7,7 @@ BATCH_BYTES = 4 << 20
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python 4 MiB at a time, unless the session has chosen a size of its own.
+    """Hand rows to Python 4 MiB at a time, unless the session has chosen a size of its own.
 
     Spark's default is 64 MiB, of which both the JVM and Python hold several copies for every core,
     outside the heap. No result depends on the size.

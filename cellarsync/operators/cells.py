@@ -23,6 +23,8 @@ from cellarsync.functions.matrices import (
     unit_rows,
     usable_rows,
 )
+from cellarsync.functions.pieces import piecewise
+from cellarsync.llm.settings import use_small_batches
 from cellarsync.schemas import DISTANCE_DECIMALS, VECTOR_WIDTH
 
 CELLS_SCHEMA = (
@@ -118,9 +120,11 @@ def rows_by(rows: DataFrame, column: str) -> dict[int, int]:
 
 def home_cell(spark: SparkSession, cells: Cells) -> Column:
     """The cell that stores `vector`, and that a search for it reads first; null if unusable."""
+    use_small_batches(spark)
     shared = shared_centres(spark.sparkContext, cells)
 
     @F.arrow_udf("int")
+    @piecewise
     def cell_of(vectors: pa.Array) -> pa.Array:
         usable, rows = usable_rows(vectors)
         return scattered(shared.cells_of(unit_rows(rows, np.float32)), usable, len(vectors))

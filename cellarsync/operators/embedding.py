@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellarsync.functions.encoders import DEFAULT_ENCODER, Encode, Encoder
 from cellarsync.functions.matrices import to_vectors
+from cellarsync.functions.pieces import pieces_of
 from cellarsync.schemas import VECTOR_WIDTH
 from cellarsync.session import task_count
 
@@ -31,15 +32,15 @@ def described(rows: DataFrame) -> DataFrame:
 def embedding(text: Column | str, encoder: Encoder = DEFAULT_ENCODER) -> Column:
     """The vector of each text, null for null.
 
-    The model is loaded once per task and sees each distinct text of a batch once. The job fails
+    The model is loaded once per task and sees each distinct text of a piece once. The job fails
     if it returns anything but finite vectors of the index's width.
     """
 
     @F.arrow_udf("array<float>")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = encoder.load()
-        for batch in batches:
-            texts = batch.dictionary_encode()
+        for piece in pieces_of(batches):
+            texts = piece.dictionary_encode()
             matrix = _encode_checked(encode, texts.dictionary.to_pylist(), encoder.batch_size)
             yield to_vectors(matrix).take(texts.indices)
 

@@ -30,3 +30,16 @@ def piecewise(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
         return pa.concat_arrays(list(map(function, *(pieces_of([column]) for column in columns))))
 
     return in_pieces
+
+
+def tables_of(batches: Iterable[pa.RecordBatch], least_rows: int) -> Iterator[pa.Table]:
+    """The same rows, in tables of as few pieces as reach `least_rows`. The last may have less."""
+    waiting, count = [], 0
+    for piece in pieces_of(batches):
+        waiting.append(piece)
+        count += len(piece)
+        if count >= least_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)

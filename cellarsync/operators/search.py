@@ -24,8 +24,10 @@ from pyspark.sql.types import StructType
 
 from cellarsync.functions.matrices import positions_by_value, to_matrix, to_vectors, usable_rows
 from cellarsync.functions.neighbours import Block, nearest_pairs
+from cellarsync.functions.pieces import tables_of
 from cellarsync.functions.predicates import is_among
 from cellarsync.functions.vectors import fingerprint, is_usable
+from cellarsync.llm.settings import use_small_batches
 from cellarsync.operators.cells import rows_by
 from cellarsync.operators.filters import loosest_filter, pair_filter
 from cellarsync.operators.tiles import TILE_ROWS, cogroup_tiles
@@ -35,6 +37,9 @@ from cellarsync.session import cut_and_measure, cut_lineage
 # Queries that fit into this many bytes are broadcast; more are joined with the entries.
 MAX_BROADCAST_BYTES = 64 << 20
 
+# Each step of a scan goes over all queries, so it waits for as many entries, up to this number.
+_MAX_STEP_ROWS = 8192
+
 # A cell normally holds the square root of all entries; with this many times that it is crowded.
 _CROWDED_FACTOR = 8
 
@@ -58,6 +63,7 @@ def nearest(
     if "filters" in asked.column_names:
         entries = entries.where(loosest_filter(asked["filters"]))
     ranking = _Ranking.of(entries, queries, k, tie_break)
+    use_small_batches(entries.sparkSession)
     shared = entries.sparkSession.sparkContext.broadcast(asked.combine_chunks())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,8 +199,8 @@ class _Ranking:
         """Each query's `k` best among all the entries of a task."""
         order = [(name, "ascending") for name in ("_asker", "distance", *self.tie_break)]
         kept = []
-        for batch in batches:
-            hits = pa.concat_tables([*kept, self.best(pa.table(batch), queries)]).sort_by(order)
+        for entries in tables_of(batches, min(len(queries), _MAX_STEP_ROWS)):
+            hits = pa.concat_tables([*kept, self.best(entries, queries)]).sort_by(order)
             askers = hits["_asker"].to_numpy()
             kept = [hits.filter(np.arange(len(hits)) - np.searchsorted(askers, askers) < self.k)]
         for hits in kept:

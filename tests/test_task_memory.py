@@ -12,11 +12,13 @@ from pyspark import AccumulatorParam, cloudpickle
 from pyspark.sql import functions as F
 
 from cellarsync.functions.matrices import to_vectors, unit_rows
+from cellarsync.functions.pieces import tables_of
 from cellarsync.llm.settings import BATCH_BYTES, BATCH_SETTING
 from cellarsync.operators.cells import Cells, assign_cells
 from cellarsync.operators.embedding import with_vectors
+from cellarsync.operators.search import nearest
 from cellarsync.schemas import VECTOR_WIDTH
-from tests.support import clustered_vectors
+from tests.support import clustered_vectors, vector_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -99,3 +101,16 @@ def test_vectors_reach_python_in_small_batches_by_default(spark, cells):
     session = spark.newSession()
     assign_cells(session.sql("SELECT array(1F) AS vector"), cells)
     assert session.conf.get(BATCH_SETTING) == str(BATCH_BYTES)
+
+
+def test_a_search_never_copies_a_whole_batch(session, entries, peak):
+    queries = vector_table(session, clustered_vectors(ROWS, 20)[[0, ROWS // 2, -1]], "query")
+    hits = nearest(entries, queries, 1).collect()
+    assert {hit.query: hit.wine_id for hit in hits} == {0: 0, 1: ROWS // 2, 2: ROWS - 1}
+    assert 0 < peak.value < VECTOR_BYTES
+
+
+def test_short_batches_are_joined_without_losing_a_row():
+    rows = pa.table({"number": range(25)})
+    tables = list(tables_of(rows.to_batches(4), 10))
+    assert list(map(len, tables)) == [12, 12, 1] and pa.concat_tables(tables) == rows

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cellarsync.functions.matrices import unit_rows
+from cellarsync.functions.matrices import positions_by_value, unit_rows
 from cellarsync.schemas import VECTOR_WIDTH
 
 Encode = Callable[[list[str]], np.ndarray]
@@ -23,6 +23,9 @@ _TOKEN_BYTES = bytes(
 
 _REMEMBERED_TOKENS = 100_000
 
+# Tokens take many times the memory of their text, so about this many characters are split at once.
+_CHARACTERS_AT_ONCE = 1 << 17
+
 
 class Encoder(ABC):
     """A small, picklable description of a model."""
@@ -55,6 +58,14 @@ class HashedEncoder(Encoder):
 
 
 def _hash_words(slot_of: Callable[[str], tuple[int, int]], texts: list[str]) -> np.ndarray:
+    vectors = np.empty((len(texts), VECTOR_WIDTH))
+    ends = np.cumsum([len(text) for text in texts])
+    for run in positions_by_value(ends // _CHARACTERS_AT_ONCE).values():
+        vectors[run] = _hash_run(slot_of, [texts[number] for number in run])
+    return vectors
+
+
+def _hash_run(slot_of: Callable[[str], tuple[int, int]], texts: list[str]) -> np.ndarray:
     spaced = pa.array([text.encode().translate(_TOKEN_BYTES) for text in texts], pa.string())
     pieces = pc.ascii_split_whitespace(spaced)
     tokens = pieces.flatten().dictionary_encode()

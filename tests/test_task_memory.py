@@ -11,6 +11,7 @@ import pytest
 from pyspark import AccumulatorParam, cloudpickle
 from pyspark.sql import functions as F
 
+from cellarsync.functions.encoders import HashedEncoder
 from cellarsync.functions.matrices import to_vectors, unit_rows
 from cellarsync.functions.pieces import tables_of
 from cellarsync.llm.settings import BATCH_BYTES, BATCH_SETTING
@@ -114,3 +115,15 @@ def test_short_batches_are_joined_without_losing_a_row():
     rows = pa.table({"number": range(25)})
     tables = list(tables_of(rows.to_batches(4), 10))
     assert list(map(len, tables)) == [12, 12, 1] and pa.concat_tables(tables) == rows
+
+
+def test_long_texts_are_not_split_into_tokens_all_at_once():
+    encode = HashedEncoder().load()
+    texts = [f"lot {number} " + "dry red " * 4000 for number in range(300)]
+    one_by_one = np.vstack([encode([text]) for text in texts])
+    tracemalloc.start()
+    vectors = encode(texts)
+    _, most_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(vectors, one_by_one)
+    assert most_bytes < sum(map(len, texts))

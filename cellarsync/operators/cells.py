@@ -23,7 +23,7 @@ from cellarsync.functions.matrices import (
     unit_rows,
     usable_rows,
 )
-from cellarsync.functions.pieces import piecewise
+from cellarsync.functions.pieces import pieces_of, piecewise
 from cellarsync.llm.settings import use_small_batches
 from cellarsync.schemas import DISTANCE_DECIMALS, VECTOR_WIDTH
 
@@ -168,7 +168,7 @@ def totals_by_cell(rows: DataFrame, shape: tuple[int, int], tally: Tally) -> np.
 
     def add_up(batches: Iterable[pa.RecordBatch], read: Tally) -> dict[int, np.ndarray]:
         totals = defaultdict(float)
-        for cells, values in map(read, batches):
+        for cells, values in map(read, pieces_of(batches)):
             for cell, members in positions_by_value(cells).items():
                 totals[cell] += values[members].sum(axis=0)
         return totals
@@ -184,6 +184,7 @@ def totals_by_cell(rows: DataFrame, shape: tuple[int, int], tally: Tally) -> np.
     def subtotals(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return batch["cell_id"].to_numpy(), to_matrix(batch["totals"], shape[1])
 
+    use_small_batches(rows.sparkSession)
     partial = task_totals(rows, tally)
     if rows.rdd.getNumPartitions() * math.prod(shape) * 8 > MAX_COLLECTED_BYTES:
         partial = task_totals(partial.repartition("cell_id"), subtotals)

@@ -23,7 +23,9 @@ from cellarsync.functions.matrices import (
     unit_rows,
     usable_rows,
 )
+from cellarsync.functions.pieces import piecewise
 from cellarsync.functions.vectors import is_usable
+from cellarsync.llm.settings import use_small_batches
 from cellarsync.operators.cells import (
     MIN_EFFORT,
     REACH,
@@ -81,6 +83,7 @@ def train_cells(rows: DataFrame, reach: int | None = REACH) -> Cells:
     With a `reach` of None every vector lies in the cell of its very nearest centre, at the price of
     comparing it with all of them.
     """
+    use_small_batches(rows.sparkSession)
     vectors = rows.select("vector")
     count = vectors.where(is_usable()).count()
     if not count:
@@ -129,6 +132,7 @@ def _other_directions(vectors: DataFrame, known: Cells) -> DataFrame:
     shared = shared_centres(vectors.sparkSession.sparkContext, known)
 
     @F.arrow_udf("boolean")
+    @piecewise
     def is_new(batch: pa.Array) -> pa.Array:
         usable, matrix = usable_rows(batch)
         rows = unit_rows(matrix, np.float32)
@@ -143,6 +147,7 @@ def _gathered(vectors: DataFrame, seeds: Cells) -> DataFrame:
     heads = shared_centres(vectors.sparkSession.sparkContext, seeds).heads.astype(np.float32)
 
     @F.arrow_udf("int")
+    @piecewise
     def family_of(batch: pa.Array) -> pa.Array:
         usable, rows = usable_rows(batch)
         return scattered(nearest_centres(unit_rows(rows, np.float32), heads), usable, len(batch))

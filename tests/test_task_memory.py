@@ -18,6 +18,7 @@ from cellarsync.llm.settings import BATCH_BYTES, BATCH_SETTING
 from cellarsync.operators.cells import Cells, assign_cells
 from cellarsync.operators.embedding import with_vectors
 from cellarsync.operators.search import nearest
+from cellarsync.operators.training import train_cells
 from cellarsync.schemas import VECTOR_WIDTH
 from tests.support import clustered_vectors, vector_table
 
@@ -127,3 +128,9 @@ def test_long_texts_are_not_split_into_tokens_all_at_once():
     tracemalloc.stop()
     np.testing.assert_array_equal(vectors, one_by_one)
     assert most_bytes < sum(map(len, texts))
+
+
+def test_training_never_copies_a_whole_batch(session, entries, peak):
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    assert train_cells(entries).sizes.sum() == ROWS
+    assert 0 < peak.value < VECTOR_BYTES

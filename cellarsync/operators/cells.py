@@ -150,9 +150,11 @@ def mean_directions(entries: DataFrame, n_cells: int) -> np.ndarray:
 
 def with_centre_distance(entries: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add `centre_distance`: how far each entry lies from its cell's centre of unit length."""
+    use_small_batches(entries.sparkSession)
     shared = Shelves.of(entries.sparkSession.sparkContext, centres)
 
     @F.arrow_udf("double")
+    @piecewise
     def distance(vectors: pa.Array, cells: pa.Array) -> pa.Array:
         usable, rows = usable_rows(vectors)
         own = shared.take(cells.take(usable).to_numpy())

@@ -15,7 +15,7 @@ from cellarsync.functions.encoders import HashedEncoder
 from cellarsync.functions.matrices import to_vectors, unit_rows
 from cellarsync.functions.pieces import tables_of
 from cellarsync.llm.settings import BATCH_BYTES, BATCH_SETTING
-from cellarsync.operators.cells import Cells, assign_cells
+from cellarsync.operators.cells import Cells, assign_cells, mean_directions, with_centre_distance
 from cellarsync.operators.embedding import with_vectors
 from cellarsync.operators.search import nearest
 from cellarsync.operators.training import train_cells
@@ -134,3 +134,12 @@ def test_training_never_copies_a_whole_batch(session, entries, peak):
     session.conf.set("spark.sql.shuffle.partitions", 1)
     assert train_cells(entries).sizes.sum() == ROWS
     assert 0 < peak.value < VECTOR_BYTES
+
+
+def test_measuring_cells_never_copies_a_whole_batch(entries, peak):
+    placed = entries.withColumn("cell_id", F.lit(0))
+    measured = with_centre_distance(placed, mean_directions(placed, 1)).drop("vector").toArrow()
+    rows = unit_rows(clustered_vectors(ROWS, 20))
+    expected = 1 - rows @ unit_rows(rows.sum(axis=0, keepdims=True))[0]
+    np.testing.assert_allclose(measured.sort_by("wine_id")["centre_distance"], expected, atol=1e-6)
+    assert 0 < peak.value < VECTOR_BYTES

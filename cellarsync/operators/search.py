@@ -14,11 +14,12 @@ hits are ranked by that rounded value and then by `tie_break`. Unusable vectors
 import math
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +31,7 @@ from cellarsync.functions.vectors import fingerprint, is_usable
 from cellarsync.llm.settings import use_small_batches
 from cellarsync.operators.cells import rows_by
 from cellarsync.operators.filters import loosest_filter, pair_filter
-from cellarsync.operators.tiles import TILE_ROWS, cogroup_tiles
+from cellarsync.operators.tiles import TILE_ROWS, StoredTiles, cogroup_tiles
 from cellarsync.schemas import FIELDS, KEY, POSITION_COLUMNS, VECTOR_WIDTH
 from cellarsync.session import cut_and_measure, cut_lineage
 
@@ -48,16 +49,21 @@ Entries = DataFrame | Callable[[Collection[int]], DataFrame]
 
 
 def nearest(
-    entries: Entries, queries: DataFrame, k: int, tie_break: Sequence[str] = (KEY,)
+    entries: Entries,
+    queries: DataFrame,
+    k: int,
+    tie_break: Sequence[str] = (KEY,),
+    stored: Callable[[], StoredTiles] | None = None,
 ) -> DataFrame:
     """The `k` nearest entries of each query.
 
     Few queries are broadcast and the entries scanned in place, without a shuffle of any vector.
     Too many are handed to `nearest_in_bulk`. Either way the queries are computed once.
+    Only in that case is `stored` called, for the tiles to hand over with them.
     """
     queries, asked = _stored_and_fetched(queries)
     if asked is None:
-        return nearest_in_bulk(entries, queries, k, tie_break)
+        return nearest_in_bulk(entries, queries, k, tie_break, stored=stored() if stored else None)
     if "cells" in asked.column_names:
         entries = _of_cells(entries, pc.list_flatten(asked["cells"]).unique().to_pylist())
     if "filters" in asked.column_names:
@@ -118,12 +124,14 @@ def nearest_in_bulk(
     k: int,
     tie_break: Sequence[str] = (KEY,),
     tile_rows: int = TILE_ROWS,
+    stored: StoredTiles | None = None,
 ) -> DataFrame:
     """The `k` nearest entries of each query, when neither side fits in one place.
 
     The two sides meet in tiles of bounded size. Where copies crowd a cell, only the first `k` of
     equal entries are compared, since no other can be a hit. Both inputs are read more than once
-    and should be stored.
+    and should be stored. Given what `store_tiles` made of these entries for the same `k` and
+    `tie_break`, routed queries go to those tiles, and the entries are not shuffled.
     """
     if "cells" not in queries.columns:
         entries = entries.withColumn("cell_id", F.lit(0))
@@ -131,13 +139,33 @@ def nearest_in_bulk(
     read = queries.selectExpr("explode(cells) AS cell_id").distinct()
     entries = _of_cells(entries, [row.cell_id for row in read.collect()])
     ranking = _Ranking.of(entries, queries, k, tie_break)
-    entries, cell_sizes = _without_surplus_copies(entries, ranking, "filters" in queries.columns)
+    schema = ranking.schema(entries, queries)
 
     def search_tile(found: pa.Table, asked: pa.Table) -> pa.Table:
         return ranking.best(found, asked).drop_columns("_asker")
 
-    tiles = cogroup_tiles(entries, tie_break, queries, ranking.query_columns, cell_sizes, tile_rows)
-    return ranking.top(tiles.applyInArrow(search_tile, ranking.schema(entries, queries)))
+    def top_of(*cogroups: PandasCogroupedOps) -> DataFrame:
+        hits = (tiles.applyInArrow(search_tile, schema) for tiles in cogroups)
+        return ranking.top(reduce(DataFrame.union, hits))
+
+    query_key = ranking.query_columns
+    if stored:
+        return top_of(*stored.cogroups(queries, query_key))
+    entries, sizes = _without_surplus_copies(entries, k, tie_break, "filters" in queries.columns)
+    return top_of(cogroup_tiles(entries, tie_break, queries, query_key, sizes, tile_rows))
+
+
+def store_tiles(
+    entries: DataFrame,
+    k: int,
+    tie_break: Sequence[str] = (KEY,),
+    filtered: bool = False,
+    tile_rows: int = TILE_ROWS,
+) -> StoredTiles:
+    """Prepare entries with a `cell_id` once, for any number of calls of `nearest_in_bulk`."""
+    in_cells = entries.where("cell_id IS NOT NULL")
+    entries, sizes = _without_surplus_copies(in_cells, k, tie_break, filtered)
+    return StoredTiles.write(entries, tie_break, sizes, tile_rows)
 
 
 def nearest_others(wines: DataFrame, k: int) -> DataFrame:
@@ -241,7 +269,7 @@ def _of_cells(entries: Entries, cells: Collection[int]) -> DataFrame:
 
 
 def _without_surplus_copies(
-    entries: DataFrame, ranking: _Ranking, filtered: bool
+    entries: DataFrame, k: int, tie_break: Sequence[str], filtered: bool
 ) -> tuple[DataFrame, dict[int, int]]:
     """The entries less the copies that crowd a cell and cannot be hits, and the rows per cell."""
     sizes = rows_by(entries, "cell_id")
@@ -250,12 +278,12 @@ def _without_surplus_copies(
     if not crowded:
         return entries, sizes
     fields = [F.to_json(F.struct(*FIELDS))] if filtered else []
-    copies = Window.partitionBy("_same").orderBy(*ranking.tie_break)
+    copies = Window.partitionBy("_same").orderBy(*tie_break)
     first_copies = cut_lineage(
         entries.where(is_among("cell_id", crowded))
         .withColumn("_same", fingerprint("vector", F.size("vector"), "cell_id", *fields))
         .withColumn("_copy", F.row_number().over(copies))
-        .where(F.col("_copy") <= ranking.k)
+        .where(F.col("_copy") <= k)
         .drop("_same", "_copy")
     )
     others = entries.where(~is_among("cell_id", crowded))

@@ -8,12 +8,14 @@ one tile. Neither a large cell nor a popular one can therefore land in a single
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
+from cellarsync.functions.predicates import is_among
 from cellarsync.operators.cells import cells_per_group, rows_by
-from cellarsync.session import small_table, task_count
+from cellarsync.session import small_table, store_in_buckets, task_count
 
 # A tile holds about this many entries and this many queries at most: 48 MiB of vectors for each.
 TILE_ROWS = 32_768
@@ -34,27 +36,99 @@ def cogroup_tiles(
     tile_rows: int = TILE_ROWS,
 ) -> PandasCogroupedOps:
     """Group both sides so that a query meets each entry of its `cells` in exactly one tile."""
-    spark = entries.sparkSession
-    width = cells_per_group(1 + max(cell_sizes, default=0), tile_rows // 2)
-    groups_read = f"explode(array_distinct(transform(cells, cell -> cell DIV {width})))"
-    entries = entries.withColumn("_group", F.expr(f"cell_id DIV {width}"))
-    queries = queries.withColumn("_group", F.expr(groups_read))
-
-    supply, demand = Counter(), rows_by(queries, "_group")
-    for cell, size in cell_sizes.items():
-        supply[cell // width] += size
-    groups, n_tiles = [], 0
-    for group in supply:
-        blocks = math.ceil(supply[group] / tile_rows), math.ceil(demand[group] / tile_rows)
-        groups.append((group, n_tiles, *blocks))
-        n_tiles += math.prod(blocks)
-
-    # One short row per group of cells, and there are only as many cells as the root of the entries.
-    layout = F.broadcast(small_table(spark, groups, _LAYOUT_SCHEMA))
-    tasks = max(1, min(n_tiles, _TASKS_PER_CORE * task_count(spark)))
-    found = _tiled(entries, layout, entry_key, "entry", "query").repartitionById(tasks, "_tile")
-    asked = _tiled(queries, layout, query_key, "query", "entry").repartitionById(tasks, "_tile")
-    return found.groupBy("_tile").cogroup(asked.groupBy("_tile"))
+    groups = _Groups.of(cell_sizes, tile_rows)
+    queries = groups.of_queries(queries)
+    demand = rows_by(queries, "_group")
+    return groups.cogroup(groups.of_entries(entries), entry_key, queries, query_key, demand)
+
+
+@dataclass(frozen=True)
+class StoredTiles:
+    """Entries that were written in blocks once, so that only the queries travel to meet them."""
+
+    entries: DataFrame
+    entry_key: Sequence[str]
+    groups: "_Groups"
+    layout: DataFrame
+
+    @classmethod
+    def write(
+        cls,
+        entries: DataFrame,
+        entry_key: Sequence[str],
+        cell_sizes: Mapping[int, int],
+        tile_rows: int = TILE_ROWS,
+    ) -> "StoredTiles":
+        """Nothing is shuffled, so `entries` should lie by cell, or the files will be many."""
+        groups = _Groups.of(cell_sizes, tile_rows)
+        layout, n_tiles = groups.layout(entries.sparkSession, dict.fromkeys(groups.supply, 1))
+        tiled = _tiled(groups.of_entries(entries), layout, entry_key, "entry", "query")
+        return cls(store_in_buckets(tiled, "_tile", n_tiles), entry_key, groups, layout)
+
+    def cogroups(self, queries: DataFrame, query_key: Sequence[str]) -> list[PandasCogroupedOps]:
+        """Between them, these have a query meet each entry of its `cells` in exactly one tile.
+
+        Only a group with more than one block of queries has its entries copied to further tasks.
+        """
+        queries = self.groups.of_queries(queries)
+        demand = rows_by(queries, "_group")
+        popular = {group: count for group, count in demand.items() if count > self.groups.tile_rows}
+        is_popular = is_among("_group", popular)
+        visitors = _tiled(queries.where(~is_popular), self.layout, query_key, "query", "entry")
+        in_place = self.entries.groupBy("_tile").cogroup(visitors.groupBy("_tile"))
+        if not popular:
+            return [in_place]
+        found, asked = self.entries.where(is_popular).drop("_tile"), queries.where(is_popular)
+        return [in_place, self.groups.cogroup(found, self.entry_key, asked, query_key, popular)]
+
+
+@dataclass(frozen=True)
+class _Groups:
+    """Runs of `width` neighbouring cells, and as `supply` the number of entries in each."""
+
+    width: int
+    supply: Mapping[int, int]
+    tile_rows: int
+
+    @classmethod
+    def of(cls, cell_sizes: Mapping[int, int], tile_rows: int) -> "_Groups":
+        width = cells_per_group(1 + max(cell_sizes, default=0), tile_rows // 2)
+        supply = Counter()
+        for cell, size in cell_sizes.items():
+            supply[cell // width] += size
+        return cls(width, supply, tile_rows)
+
+    def of_entries(self, entries: DataFrame) -> DataFrame:
+        return entries.withColumn("_group", F.expr(f"cell_id DIV {self.width}"))
+
+    def of_queries(self, queries: DataFrame) -> DataFrame:
+        groups_read = f"explode(array_distinct(transform(cells, cell -> cell DIV {self.width})))"
+        return queries.withColumn("_group", F.expr(groups_read))
+
+    def layout(self, spark: SparkSession, demand: Mapping[int, int]) -> tuple[DataFrame, int]:
+        """The blocks of each group for `demand` queries in it, and the number of all tiles."""
+        groups, n_tiles = [], 0
+        for group, size in self.supply.items():
+            blocks = [math.ceil(rows / self.tile_rows) for rows in (size, demand.get(group, 0))]
+            groups.append((group, n_tiles, *blocks))
+            n_tiles += math.prod(blocks)
+        # One short row per group, and there are only as many cells as the root of the entries.
+        return F.broadcast(small_table(spark, groups, _LAYOUT_SCHEMA)), n_tiles
+
+    def cogroup(
+        self,
+        entries: DataFrame,
+        entry_key: Sequence[str],
+        queries: DataFrame,
+        query_key: Sequence[str],
+        demand: Mapping[int, int],
+    ) -> PandasCogroupedOps:
+        layout, n_tiles = self.layout(entries.sparkSession, demand)
+        tasks = max(1, min(n_tiles, _TASKS_PER_CORE * task_count(entries.sparkSession)))
+        found = _tiled(entries, layout, entry_key, "entry", "query")
+        asked = _tiled(queries, layout, query_key, "query", "entry")
+        found, asked = (side.repartitionById(tasks, "_tile") for side in (found, asked))
+        return found.groupBy("_tile").cogroup(asked.groupBy("_tile"))
 
 
 def _tiled(

@@ -68,6 +68,21 @@ def cut_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, li
     return cut_lineage(rows.observe(seen, *named)), list(seen.get.values())
 
 
+def store_in_buckets(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """Keep `rows` in the shared folder, so that grouping them by `column` needs no shuffle.
+
+    Spark takes buckets only from a table, so one is registered until the files have been opened.
+    """
+    spark, name = rows.sparkSession, f"cellarsync_{uuid.uuid4().hex}"
+    count = max(1, min(count, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))))
+    path = new_workspace(spark, "buckets")
+    rows.write.bucketBy(count, column).saveAsTable(name, format="parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def task_count(spark: SparkSession) -> int:
     """A number of tasks that keeps every core busy, also on a cluster that has yet to scale up."""
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))

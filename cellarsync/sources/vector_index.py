@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from cellarsync.functions.predicates import is_among
 from cellarsync.operators import routing
 from cellarsync.operators.cells import Cells, assign_cells, cells_per_group, home_cell
 from cellarsync.operators.keyed import narrow_to_keys
-from cellarsync.operators.search import Entries, nearest
+from cellarsync.operators.search import Entries, nearest, store_tiles
+from cellarsync.operators.tiles import StoredTiles
 from cellarsync.operators.training import train_cells
 from cellarsync.schemas import FIELDS, KEY
 from cellarsync.sources.layout import Layout
@@ -214,14 +215,32 @@ class VectorIndex:
         columns: Sequence[str] = (KEY,),
         tie_break: Sequence[str] = (KEY,),
         effort: int | None = None,
+        recurring: bool = False,
     ) -> DataFrame:
-        """`columns` of each query's `k` nearest entries, through the cells if there are any."""
+        """`columns` of each query's `k` nearest entries, through the cells if there are any.
+
+        `recurring` says that more batches of queries will follow. The first that is too large to
+        broadcast then copies the cells to the shared folder in tiles, which spares each a shuffle.
+        """
         filtered_on = FIELDS if "filters" in queries.columns else ()
         unasked = [name for name in filtered_on if name not in columns]
         candidates = self.candidates([*columns, *unasked])
-        hits = nearest(candidates, self.route(queries, k, effort), k, tie_break)
+        tiles = partial(self._tiles, (*columns, *unasked), k, tuple(tie_break), bool(filtered_on))
+        stored = tiles if recurring and self.is_approximate else None
+        hits = nearest(candidates, self.route(queries, k, effort), k, tie_break, stored)
         return hits.drop(*unasked)
 
+    @cached_property
+    def _tiles(self) -> Callable[..., StoredTiles]:
+        """Gives this version's entries in tiles, which are written once for each kind of search."""
+
+        @cache
+        def tiles(columns: tuple, k: int, tie_break: tuple, filtered: bool) -> StoredTiles:
+            entries = self.entries.select(*columns, "vector", "cell_id")
+            return store_tiles(entries, k, tie_break, filtered)
+
+        return tiles
+
     def _as_findable(self, stored: DataFrame) -> DataFrame:
         """A search at any effort starts in its query's home cell, in the folder of that cell."""
         if not self.is_approximate:

@@ -198,7 +198,7 @@ def answer_requests(index: VectorIndex, answers_path: str) -> BatchJob:
         if answers.number:
             answered = narrow_to_keys(answers.rows, requests, "request_id")
             asked = asked.join(answered, "request_id", "left_anti")
-        hits = index.search(asked, 1, columns=("entry_id", KEY), tie_break=["entry_id"])
+        hits = index.search(asked, 1, ("entry_id", KEY), tie_break=["entry_id"], recurring=True)
         merge_into_table(hits.drop("hit_rank"), answers_path, key="request_id")
 
     return job

@@ -81,10 +81,16 @@ def peak(spark, monkeypatch):
 
         return wraps(function)(iterate if isgeneratorfunction(function) else call)
 
+    def map_traced(rows, function, schema):
+        def drained(batches):
+            yield from function(batches)
+
+        return mapped(rows, traced(drained), schema)
+
     frame = type(spark.range(0))
     udf, mapped = F.arrow_udf, frame.mapInArrow
     monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda function: udf(kind)(traced(function)))
-    monkeypatch.setattr(frame, "mapInArrow", lambda rows, f, kind: mapped(rows, traced(f), kind))
+    monkeypatch.setattr(frame, "mapInArrow", map_traced)
     return greatest
 
 
